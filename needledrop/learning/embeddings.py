@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.analytics.sequences import SESSION_KEYS, session_plays
+from needledrop.analytics.sequences import SESSION_KEYS
+from needledrop.functions.scoring import is_identified
 from needledrop.learning.factors import dot, factorize
 
 
@@ -11,19 +12,23 @@ def session_embeddings(listens: DataFrame, dimensions: int = 32, iterations: int
     """(`track_id`, `session_count`, `embedding`) for every track played in a listener's session.
 
     The session-by-track table is factorized with ALS, which keeps the vectors distributed where
-    Word2Vec would hold them all on one machine. Embeddings have length 1, so a dot product is a
-    cosine. `session_count` tells how much evidence stands behind one.
+    Word2Vec would hold them all on one machine. Most tracks are in few sessions, so an artist's
+    plays count as one more session. Embeddings have length 1, so a dot product is a cosine.
     """
-    plays = (
-        session_plays(listens, "track_id")
-        .groupBy(F.xxhash64(*SESSION_KEYS).alias("session"), "track_id")
+    plays = listens.where(is_identified()).dropna(subset=["session_id", "track_id"])
+    session = F.xxhash64(*SESSION_KEYS)
+    artist = F.when(F.col("artist").isNotNull(), F.xxhash64("artist"))
+    cells = (
+        plays.select("track_id", F.explode(F.array(session, artist)).alias("context"))
+        .dropna()
+        .groupBy("context", "track_id")
         .agg(F.log1p(F.count("*")).alias("strength"))
     )
-    vectors = factorize(plays, "session", "track_id", dimensions, maxIter=iterations, alpha=20.0)
+    vectors = factorize(cells, "context", "track_id", dimensions, maxIter=iterations, alpha=20.0)
     length = F.greatest(F.sqrt(dot("vector", "vector")), F.lit(1e-30))
     return (
         plays.groupBy("track_id")
-        .agg(F.count("*").alias("session_count"))
+        .agg(F.count_distinct(*SESSION_KEYS).alias("session_count"))
         .join(vectors.columns.withColumn("length", length), "track_id")
         .selectExpr("track_id", "session_count", "transform(vector, x -> x / length) AS embedding")
     )

@@ -85,12 +85,11 @@ def latest_picks(
     succeeds. Only the others' histories are searched, for the event that ended their supply.
     """
     current = materialize(current_picks(activity, shelves, 1, min_events).drop("place"))
-    stuck = join_by(active_users(activity, min_events), current.select(*USER), USER, "left_anti")
-    past, rows = materialize_measuring(
-        join_by(activity, stuck.select(*USER), USER, "left_semi"), F.count("*")
-    )
-    if not rows:
+    unserved = join_by(active_users(activity, min_events), current.select(*USER), USER, "left_anti")
+    unserved, user_count = materialize_measuring(unserved.select(*USER), F.count("*"))
+    if not user_count:
         return current
+    past = materialize(join_by(activity, unserved, USER, "left_semi"))
     while_supplied = join_by(past, _end_of_supply(past, shelves), USER).where("position < ended")
     earlier = current_picks(materialize(while_supplied), shelves, 1, min_events)
     return current.unionByName(earlier.drop("place"))

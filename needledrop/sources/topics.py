@@ -147,8 +147,7 @@ class FolderTopic(Topic):
         self._scanned_files: set[str] = set()
 
     def read(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-        exists = Location(self.spark, self.path).exists()
-        records = self._load([self.path] if exists else []).drop("headers")
+        records = self._load([self.path]).drop("headers")
         if start_offsets is None:
             return records
         first = _by_partition(start_offsets)

@@ -10,7 +10,7 @@ from needledrop.analytics.changelog import restore_counts, to_messages
 from needledrop.functions.scoring import is_identified
 from needledrop.functions.times import arrival_order
 from needledrop.operators.running import running_count
-from needledrop.sinks.tables import KeyedTable
+from needledrop.sinks.tables import SEED_VERSION, KeyedTable
 from needledrop.sources.events import decode_listens, schemaless
 from needledrop.sources.topics import FolderTopic, Topic
 from needledrop.streaming.ingest import start_defect_report
@@ -111,10 +111,13 @@ def start_counters(
             "1L AS songplays",
         )
         table.upsert(plays, batch_id)
-        # A replayed batch publishes the same values again, which a changelog tolerates.
-        for counter, topic in (changelogs or {}).items():
-            touched = table.changes(batch_id).select(*_COUNTER_KEYS)
-            topic.publish(to_messages(only(table.read(matching=touched), counter)))
+        if changelogs:
+            # The first batch logs the restored keys too, so the new logs stand on their own.
+            is_first = all(part.version == SEED_VERSION for part in table.parts(before=batch_id))
+            touched = None if is_first else table.changes(batch_id).select(*_COUNTER_KEYS)
+            # A replayed batch publishes the same values again, which a changelog tolerates.
+            for counter, topic in changelogs.items():
+                topic.publish(to_messages(only(table.read(matching=touched), counter)))
 
     listens = decode_listens(records, *COUNTER_FIELDS.values(), on_bad="drop")
     return job.each_batch(listens.select("user_id", "artist"), count)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: where they write, when they run, and how they end."""
 
+import threading
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -114,11 +115,15 @@ class StreamJob:
         """An output as of the last finished batch; by default the one named like the job."""
         return self.outputs[output or self.name]()
 
-    def wait(self) -> "StreamJob":
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    def wait(self, until: threading.Event | None = None) -> "StreamJob":
+        """Block until all queries have ended, or stop them cleanly once `until` is set.
+
+        If one query fails, the others are stopped and its error is raised.
+        """
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                pass
+                if until is not None and until.is_set():
+                    self.stop()
         finally:
             for query in self.queries:
                 query.stop()

@@ -5,7 +5,8 @@ import json
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,19 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     """Rows given as tuples, or as dicts in which missing columns are null."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]

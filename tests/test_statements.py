@@ -1,0 +1,24 @@
+"""Every query that has a SQL statement returns exactly what the statement does."""
+
+import pytest
+
+from needledrop.queries.registry import named_queries
+from needledrop.queries.statements import expected_sql, stated_queries
+from tests.support import assert_matches_sql, data_folder
+
+
+def check(spark, name: str, folder: str) -> None:
+    result = named_queries()[name](spark, folder)
+    if name == "live_recommender":
+        result = result.drop("generated_at")
+    assert_matches_sql(result, expected_sql(name), folder)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement_on_typical_tables(spark, name):
+    check(spark, name, data_folder("sf0.01"))
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement_on_awkward_tables(spark, awkward_folder, name):
+    check(spark, name, awkward_folder)
