@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from needledrop.functions.payloads import json_text, utf8_text, with_tagged_fields
+from needledrop.functions.payloads import explode_fields, json_text, utf8_text, with_computed
 from needledrop.operators.ranking import top_rows
 from needledrop.schemas import RECORD_POSITION
 
@@ -71,8 +71,8 @@ def _volume() -> list[Column]:
 def field_profile(records: DataFrame, *keys: str) -> DataFrame:
     """Per keys: how many JSON objects carry each top-level field, by JSON type."""
     return (
-        with_tagged_fields(records)
-        .select(*keys, F.inline("tagged_fields"))
+        explode_fields(records)
+        .where(F.col("field_name").isNotNull())
         .groupBy(*keys, "field_name", "json_type")
         .agg(F.count("*").alias("record_count"))
     )
@@ -83,30 +83,22 @@ def schema_violations(records: DataFrame, declared: StructType) -> DataFrame:
 
     A payload that is no JSON object gets the single problem `not_object`, for field '*'.
     """
-    fields = F.col("tagged_fields")
-    missing = F.array_except(F.lit(declared.names), fields["field_name"])
-    mistyped = F.filter(fields, lambda field: _is_mistyped(field, declared))["field_name"]
+    name, json_type = F.col("field_name"), F.col("json_type")
+    problem = (
+        F.when(name.isNull(), "not_object")
+        .when(json_type.isNull(), "missing")
+        .when(json_type == "null", None)
+    )
+    for data_type in dict.fromkeys(field.dataType for field in declared):
+        names = [field.name for field in declared if field.dataType == data_type]
+        problem = problem.when(name.isin(names), F.when(~_holds(data_type), "wrong_type"))
+    checked = with_computed(explode_fields(records, declared.names), "problem", problem)
+    return checked.where("problem IS NOT NULL").selectExpr(
+        *RECORD_POSITION, "coalesce(field_name, '*') AS field_name", "problem"
+    )
 
-    def labeled(names: Column, problem: str) -> Column:
-        return F.transform(
-            names, lambda name: F.struct(name.alias("field_name"), F.lit(problem).alias("problem"))
-        )
 
-    violations = F.when(fields.isNull(), labeled(F.lit(["*"]), "not_object")).otherwise(
-        F.concat(labeled(missing, "missing"), labeled(mistyped, "wrong_type"))
-    )
-    return with_tagged_fields(records).select(*RECORD_POSITION, F.inline(violations))
-
-
-def _is_mistyped(field: Column, declared: StructType) -> Column:
-    mistyped = F.lit(False)
-    for data_type in dict.fromkeys(each.dataType for each in declared):
-        names = [each.name for each in declared if each.dataType == data_type]
-        if isinstance(data_type, StringType):
-            fits = field["json_type"] == "string"
-        elif isinstance(data_type, IntegralType):
-            fits = field["json_value"].try_cast(data_type).isNotNull()
-        else:
-            fits = field["json_type"] == "number"
-        mistyped |= field["field_name"].isin(names) & ~fits
-    return (field["json_type"] != "null") & mistyped
+def _holds(data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return F.col("number_text").try_cast(data_type).isNotNull()
+    return F.col("json_type") == ("string" if isinstance(data_type, StringType) else "number")

@@ -2,13 +2,16 @@
 
 Spark's JSON functions stop reading after the first value, so `{"a": 1} junk` would pass. Each
 payload is therefore parsed as the first element of an array whose second element is a seal. The
-parser reaches the seal, in second place, only if the payload is exactly one document. The seal
-holds the payload's own hash, so a payload cannot bring a forged one along.
+parser reaches the seal, in second place, only if the payload is exactly one document. The seal is
+a secret of this process, so a payload cannot bring a forged one along.
 """
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from needledrop import schemas
 
@@ -17,8 +20,9 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "irregular",
 }
-_SEAL = "__seal"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_SEAL_FIELD, _SEAL_VALUE = "__seal", secrets.token_hex(12)
+_SEAL = f'{{"{_SEAL_FIELD}":"{_SEAL_VALUE}"}}'
+_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -29,23 +33,23 @@ def utf8_text(data: Column | str) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether text is exactly one standard JSON document of any kind. Never null."""
-    elements = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(_seal(text)))
+    sealed = F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+    elements = F.from_json(sealed, "array<string>", _STANDARD_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.lit([_SEAL]))
 
 
-def json_text(data: Column | str) -> Column:
-    """Bytes as unchanged text if they are one JSON document in UTF-8, otherwise null."""
-    text = utf8_text(data)
-    return F.when(is_json(text), text)
+def json_text(data: str) -> Column:
+    """A binary column as unchanged text if it is one JSON document in UTF-8, otherwise null."""
+    return F.when(is_json(utf8_text(data)), F.col(data).cast("string"))
 
 
-def payload_defect(data: Column) -> Column:
+def payload_defect(data: str) -> Column:
     """Why a payload isn't JSON: null_payload, empty, not_utf8 or not_json. Null if it is JSON."""
-    text = utf8_text(data)
+    text = F.col(data).cast("string")
     return (
-        F.when(data.isNull(), "null_payload")
-        .when(F.length(data) == 0, "empty")
-        .when(text.isNull(), "not_utf8")
+        F.when(text.isNull(), "null_payload")
+        .when(text == "", "empty")
+        .when(~F.is_valid_utf8(text), "not_utf8")
         .when(~is_json(text), "not_json")
     )
 
@@ -65,68 +69,59 @@ def with_payload(records: DataFrame, declared: StructType) -> DataFrame:
     A number field that holds anything but a number of its type is null on its own. A text field
     takes any non-string as its JSON text. Declare only the fields you need; others are skipped.
     """
-    text = utf8_text("record_value")
-    element = StructType([*declared.fields, StructField(_SEAL, schemas.LONG)])
-    wrapper = schemas.fields(elements=ArrayType(element), irregular=schemas.TEXT)
-    wrapped = F.concat(F.lit('{"elements":'), _sealed(text), F.lit("}"))
-    parsed = with_computed(records, "payload", F.from_json(wrapped, wrapper, _STANDARD_JSON))
-
-    elements = F.col("payload.elements")
-    sealed = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == F.xxhash64("record_value"))
-    # Spark steps over a field it can't convert, be it mistyped or broken. Only such rare
-    # payloads are read a second time to tell the two apart.
-    intact = F.col("payload.irregular").isNull() | is_json(text)
-    return parsed.withColumn("payload", F.when(sealed & intact, F.get(elements, 0)))
+    shape = StructType([*declared.fields, StructField(_SEAL_FIELD, schemas.TEXT)])
+    return _with_object(records, utf8_text("record_value"), shape)
 
 
 def payload_columns(declared: StructType) -> list[Column]:
     """The fields of `payload` as columns, under the names the tables use."""
-    return [
-        F.col("payload")[name].alias(schemas.COLUMN_NAMES.get(name, name))
-        for name in declared.names
-    ]
+    payload = F.col("payload")
+    return [payload[name].alias(schemas.COLUMN_NAMES.get(name, name)) for name in declared.names]
 
 
-def with_tagged_fields(records: DataFrame) -> DataFrame:
-    """Add `tagged_fields`: every top-level field of a JSON object, declared or not.
+def explode_fields(records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Each record once per top-level field, with `field_name`, `json_type` and `number_text`.
 
-    It is an array of (field_name, json_type, json_value) with the last value of a repeated name,
-    or null for a payload that is no object. `json_value` is given for numbers only.
+    A repeated name counts with its last value. An absent `required` field has a null type, and a
+    payload that is no JSON object has one row with a null name.
     """
-    text = F.when(F.col("payload").isNotNull(), F.col("record_value").cast("string"))
-    # Parsed values all come back as text; a mark on every string keeps "7" apart from 7.
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string,string>", _STANDARD_JSON))
-    parsed = with_computed(with_payload(records, StructType()), "entries", F.reverse(entries))
-    parsed = parsed.withColumn("names", F.col("entries.key"))
-
-    unrepeated = F.when(F.size(F.array_distinct("names")) == F.size("names"), F.col("entries"))
-    last_values = unrepeated.otherwise(
-        F.filter("entries", lambda entry, at: F.array_position("names", entry["key"]) == at + 1)
+    # Parsed values all come back as text; an "s" in front of every string keeps "7" apart from 7.
+    marked = F.regexp_replace(utf8_text("record_value"), _STRING_LITERAL, '"s$1')
+    parsed = _with_object(records, marked, MapType(schemas.TEXT, schemas.TEXT)).selectExpr(
+        *records.columns, "map_keys(payload) AS names", "map_values(payload) AS texts"
     )
-    return parsed.select(*records.columns, F.transform(last_values, _tag).alias("tagged_fields"))
-
-
-def _tag(entry: Column) -> Column:
-    name, value = entry["key"], entry["value"]
+    absent = F.array_except(F.lit([f"s{name}" for name in required]), "names")
+    value = F.get("texts", "at")
     json_type = (
-        F.when(value.isNull(), "null")
+        F.when(F.col("at") >= F.size("names"), None)
+        .when(value.isNull(), "null")
         .when(value.startswith("s"), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-    return F.struct(
-        F.substr(name, F.lit(2)).alias("field_name"),
-        json_type.alias("json_type"),
-        F.when(json_type == "number", value).alias("json_value"),
+    return (
+        parsed.selectExpr("*", "size(array_distinct(names)) < size(names) AS repeats")
+        .select("*", F.posexplode_outer(F.concat("names", absent)).alias("at", "name"))
+        .where("if(repeats, NOT array_contains(slice(names, at + 2, size(names)), name), true)")
+        .select(
+            *records.columns,
+            F.substr("name", F.lit(2)).alias("field_name"),
+            json_type.alias("json_type"),
+            F.when(json_type == "number", value).alias("number_text"),
+        )
     )
 
 
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
-
+def _with_object(records: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
+    wrapper = schemas.fields(elements=ArrayType(shape), irregular=schemas.TEXT)
+    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f",{_SEAL}]}}"))
+    parsed = with_computed(records, "payload", F.from_json(wrapped, wrapper, _STANDARD_JSON))
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    elements, irregular = F.col("payload.elements"), F.col("payload.irregular")
+    sealed = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL_FIELD] == _SEAL_VALUE)
+    # Spark steps over a field it can't convert, be it mistyped or broken, and hands back the text
+    # as `irregular`. Only those rare payloads are read a second time to tell the two apart.
+    intact = irregular.isNull() | is_json(irregular)
+    return parsed.withColumn("payload", F.when(sealed & intact, F.get(elements, 0)))

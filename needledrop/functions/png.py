@@ -8,7 +8,9 @@ import numpy as np
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel by PNG color type: grey, RGB, grey with alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# Halves of the left and the upper pixel that each line filter adds: none, sub, up, average, Paeth.
+_HALVES = [(0, 0), (2, 0), (0, 2), (1, 1), (0, 0)]
+_PAETH = 4
 
 
 def decode_png(data: bytes | None) -> np.ndarray | None:
@@ -68,19 +70,30 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     Pixels on one anti-diagonal don't depend on each other, so each diagonal is one vector step.
     """
     height, width, channels = residuals.shape
-    padded = np.zeros((height + 1, width + 1, channels), np.int16)
-    padded[1:, 1:] = residuals
-    flat = padded.reshape(-1, channels)
+    # With one spare pixel per line, the pixels of a diagonal lie exactly `width` apart.
+    pixels = np.pad(residuals, [(0, 0), (0, 1), (0, 0)])
+    flat = pixels.reshape(-1, channels).view(f"V{channels}").ravel()
+    kinds = filters.repeat(channels)
+    left_halves, up_halves = np.array(_HALVES, np.int16)[kinds].T.copy()
+    is_paeth = kinds == _PAETH
+    previous, before_that = np.zeros((2, (height + 1) * channels), np.int16)
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        first = (top + 1) * (width + 1) + diagonal - top + 1
-        here, left, up, corner = (
-            flat[first - back :: width][: bottom - top] for back in (0, 1, width + 1, width + 2)
-        )
-        from_left, from_up = np.abs(up - corner), np.abs(left - corner)
-        from_corner = np.abs(left + up - 2 * corner)
-        paeth = np.where(from_up <= from_corner, up, corner)
-        paeth = np.where(from_left <= np.minimum(from_up, from_corner), left, paeth)
-        here += np.choose(filters[top:bottom, None], (0, left, up, (left + up) >> 1, paeth))
-        here &= 0xFF
-    return padded[1:, 1:].astype(np.uint8)
+        cells = slice(diagonal + top * width, diagonal + bottom * width, width)
+        lines = slice(top * channels, bottom * channels)
+        left, up, corner = previous[channels:][lines], previous[lines], before_that[lines]
+        blend = (left * left_halves[lines] + up * up_halves[lines]) >> 1
+        predicted = np.where(is_paeth[lines], _paeth(left, up, corner), blend)
+        samples = flat[cells].copy().view(np.uint8) + predicted.astype(np.uint8)
+        flat[cells] = samples.view(flat.dtype)
+        before_that[channels:][lines] = samples
+        previous, before_that = before_that, previous
+    return pixels[:, :-1]
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """The neighbor closest to left + up - corner."""
+    down, across = up - corner, left - corner
+    to_left, to_up, to_corner = np.abs(down), np.abs(across), np.abs(down + across)
+    above = np.where(to_up <= to_corner, up, corner)
+    return np.where(to_left <= np.minimum(to_up, to_corner), left, above)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
-from needledrop.operators.running import running_sum, with_running
 from needledrop.plans.tasks import parallelism
-from needledrop.plans.workspace import materialize
+from needledrop.plans.workspace import materialize, materialize_measuring
 
 MAX_CELLS_PER_SHARD = 100_000
 
@@ -31,47 +30,38 @@ def factorize(
 ) -> Factors:
     """Run implicit ALS on distinct (`row`, `column`, `strength`) cells with keys of any type.
 
-    ALS gathers all cells of one id in one task. A key with more than `shard_size` cells therefore
-    gets several ids, each with a random share of them, and the mean of their vectors.
+    ALS wants 32-bit ids, so keys are hashed; the rare keys that collide share a vector. It also
+    gathers all cells of an id in one task. A key with more than `shard_size` cells therefore gets
+    several ids, each with a random share of the cells, and the mean of their vectors.
     """
-    cells = materialize(cells)
-    row_ids, column_ids = _id_ranges(cells, row, shard_size), _id_ranges(cells, column, shard_size)
-
-    def shard_id(other_key: str) -> Column:
-        return (F.col("last_id") - F.pmod(F.xxhash64(other_key), "shards")).cast("int")
-
-    ratings = join_by(cells, row_ids, [row]).select(*cells.columns, shard_id(column).alias("user"))
-    ratings = join_by(ratings, column_ids, [column]).select(
-        "user", shard_id(row).alias("item"), F.col("strength").alias("rating")
-    )
-    if cells.isEmpty():
+    cells, cell_count = materialize_measuring(cells, F.count("*"))
+    if not cell_count:
         no_vector = F.array().cast("array<float>").alias("vector")
         return Factors(cells.select(row, no_vector), cells.select(column, no_vector))
 
+    shard_count = F.ceil(F.count("*") / shard_size).alias("shards")
+    shards = {key: cells.groupBy(key).agg(shard_count) for key in (row, column)}
+    ratings = cells.withColumnRenamed("strength", "rating")
+    for id_column, key, other_key in [("user", row, column), ("item", column, row)]:
+        shard = F.pmod(F.xxhash64(other_key), F.coalesce("shards", F.lit(1)))
+        ratings = join_by(ratings, materialize(shards[key].where("shards > 1")), [key], "left")
+        ratings = ratings.withColumn(id_column, F.hash(key, shard)).drop("shards")
+
     als = ALS(rank=dimensions, implicitPrefs=True, seed=0, **als_settings)
     model = als.setNumBlocks(parallelism(cells.sparkSession)).fit(materialize(ratings))
-    return Factors(
-        _mean_vectors(row_ids, row, model.userFactors, dimensions),
-        _mean_vectors(column_ids, column, model.itemFactors, dimensions),
-    )
+
+    def vectors(key: str, learned: DataFrame) -> DataFrame:
+        ids = shards[key].selectExpr(key, "explode(sequence(0L, shards - 1)) AS shard")
+        means = [f"float(avg(features[{at}]))" for at in range(dimensions)]
+        return (
+            ids.join(learned, F.hash(key, "shard") == F.col("id"))
+            .groupBy(key)
+            .agg(F.expr(f"array({', '.join(means)})").alias("vector"))
+        )
+
+    return Factors(vectors(row, model.userFactors), vectors(column, model.itemFactors))
 
 
 def dot(left: str, right: str) -> Column:
     """The dot product of two vector columns."""
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
-
-
-def mean_vector(column: str, dimensions: int) -> Column:
-    """Aggregate: the mean of a vector column."""
-    return F.expr(f"array({', '.join(f'float(avg({column}[{at}]))' for at in range(dimensions))})")
-
-
-def _id_ranges(cells: DataFrame, key: str, shard_size: int) -> DataFrame:
-    sizes = cells.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    return materialize(with_running(materialize(sizes), [], [key], last_id=running_sum("shards")))
-
-
-def _mean_vectors(ids: DataFrame, key: str, factors: DataFrame, dimensions: int) -> DataFrame:
-    shards = ids.selectExpr(key, "explode(sequence(last_id - shards + 1, last_id)) AS id")
-    vector = mean_vector("features", dimensions).alias("vector")
-    return shards.join(factors, "id").groupBy(key).agg(vector)

@@ -18,33 +18,26 @@ def best_covering(
     covers drop out.
 
     Joining points to intervals is quadratic within a key. Instead, the number line is tiled with
-    cells of 1, 2, 4, ... points. An interval is the union of at most two cells per size and a
+    cells of 1, 4, 16, ... points. An interval is the union of at most six cells per size and a
     point lies in one cell per size, so both meet in an equi-join on the cell. Work grows with
     n log n, and a hot key spreads over as many tasks as it has cells.
     """
-    cell_keys = [*keys, "level", "cell"]
+    cell_keys = [*keys, "bits", "cell"]
     cells = (
         intervals.where("start < stop")
-        .selectExpr("*", "explode(sequence(0, length(bin(stop - start)) - 1)) AS level")
-        .selectExpr(
-            *keys,
-            value,
-            "level",
-            "shiftright(start - 1, level) + 1 AS first_cell",
-            "shiftright(stop, level) - 1 AS last_cell",
-        )
-        .where("first_cell <= last_cell")
-        # A cell whose sibling is inside the interval too is covered by their parent.
-        .selectExpr(
-            "*",
-            """explode(array(if(first_cell % 2 = 1, first_cell, NULL),
-                             if(last_cell % 2 = 0, last_cell, NULL))) AS cell""",
-        )
-        .where("cell IS NOT NULL")
+        .selectExpr("*", _sizes_up_to("stop - start"))
+        .selectExpr("*", "shiftright(start - 1, bits) + 1 AS low", "shiftright(stop, bits) AS high")
+        .selectExpr("*", "explode(array(low, low + 1, low + 2, high - 3, high - 2, high - 1)) cell")
+        .where("cell >= low AND cell < high")
+        # Four sibling cells that are all inside the interval are left to their parent.
+        .where("(cell & ~3) < low OR (cell | 3) >= high")
         .groupBy(*cell_keys)
         .agg(F.min(value).alias(value))
     )
-    probes = points.selectExpr(
-        "*", f"explode(sequence(0, length(bin({at})) - 1)) AS level"
-    ).selectExpr("*", f"shiftright({at}, level) AS cell")
+    probes = points.selectExpr("*", _sizes_up_to(at)).selectExpr("*", f"{at} >> bits AS cell")
     return join_by(probes, cells, cell_keys).groupBy(*points.columns).agg(F.min(value).alias(value))
+
+
+def _sizes_up_to(limit: str) -> str:
+    """A generator of `bits`, the base-2 logarithm of each cell size that is at most `limit`."""
+    return f"explode(sequence(0, length(bin({limit})) - 1, 2)) AS bits"

@@ -118,7 +118,7 @@ def _co_occurrences(members: DataFrame) -> DataFrame:
         "owner", "member AS other", "explode(sequence(0L, tile)) AS low", "tile AS high"
     )
     return (
-        rows.join(columns.hint("shuffle_hash"), ["owner", "low", "high"])
+        rows.join(columns, ["owner", "low", "high"])
         .where("low < high OR one < other")
         .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     )

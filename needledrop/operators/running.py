@@ -19,6 +19,9 @@ from needledrop.plans.tasks import parallelism
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# Keyed input up to this size, such as a typical micro-batch, is not worth sampling.
+SMALL_INPUT_ROWS = 10_000
+
 _SLICES_PER_TASK = 2
 _POSITION, _SLICE = "_position", "_slice"
 
@@ -89,8 +92,9 @@ def with_running(
     parts = [part.alias(f"order_{index}") for index, part in enumerate(order)]
     placed = rows.withColumn(_POSITION, F.struct(key_hash.alias("key_hash"), *parts))
 
-    cuts = _choose_cuts(placed)
-    if not cuts.count:
+    row_count = rows.count()
+    cuts = None if keys and row_count <= SMALL_INPUT_ROWS else _choose_cuts(placed, row_count)
+    if cuts is None:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: how.over_rows(whole_key) for name, how in values.items()})
 
@@ -127,10 +131,10 @@ class _Cuts(NamedTuple):
     key_hashes: list[int]
 
 
-def _choose_cuts(placed: DataFrame) -> _Cuts:
+def _choose_cuts(placed: DataFrame, row_count: int) -> _Cuts | None:
     """Evenly spaced sample positions, kept where one key fills the whole stretch before them."""
     slices = min(_SLICES_PER_TASK * parallelism(placed.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(placed.count(), 1))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
     cuts = (
         placed.select(_POSITION)
         .sample(fraction, seed=0)
@@ -143,7 +147,8 @@ def _choose_cuts(placed: DataFrame) -> _Cuts:
     text, count, key_hashes = cuts.selectExpr(
         "to_json(cuts)", "size(cuts)", "array_distinct(cuts.key_hash)"
     ).first()
-    return _Cuts(F.from_json(F.lit(text), cuts.schema["cuts"].dataType), count, key_hashes)
+    positions = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
+    return _Cuts(positions, count, key_hashes) if count else None
 
 
 def _with_slice(placed: DataFrame, cuts: _Cuts) -> DataFrame:

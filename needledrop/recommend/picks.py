@@ -71,9 +71,10 @@ def current_picks(
     activity: DataFrame, shelves: Shelves, count: int = 1, min_events: int = MIN_INTERACTIONS
 ) -> DataFrame:
     """Each active user's best `count` tracks, by `place`, as of their `last_position`."""
-    candidates = shelves.first_unseen(_liked_artists(activity, min_events), activity, count)
+    candidates = shelves.first_unseen(materialize(_liked_artists(activity)), activity, count)
     best = top_per_group(candidates, USER, [F.desc("score"), "first_met", "shelf_rank"], count)
-    return best.select(*USER, "place", "last_position", *pick_columns())
+    due = join_by(best, active_users(activity, min_events), USER)
+    return due.select(*USER, "place", "last_position", *pick_columns())
 
 
 def latest_picks(
@@ -108,7 +109,8 @@ def candidate_supply(
         .groupBy(*USER_ARTIST)
         .agg(F.count("*").alias("seen"))
     )
-    liked = join_by(_liked_artists(activity, min_events), seen, USER_ARTIST, "left")
+    liked = join_by(_liked_artists(activity), active_users(activity, min_events), USER, "left_semi")
+    liked = join_by(liked, seen, USER_ARTIST, "left")
     return join_by(liked, stocked, ["artist_name"], "left").selectExpr(
         *USER_ARTIST,
         "score AS artist_score",
@@ -117,13 +119,12 @@ def candidate_supply(
     )
 
 
-def _liked_artists(activity: DataFrame, min_events: int) -> DataFrame:
-    liked = (
+def _liked_artists(activity: DataFrame) -> DataFrame:
+    return (
         activity.groupBy(*USER_ARTIST)
         .agg(F.sum("score").alias("score"), F.min("position").alias("first_met"))
         .where(F.col("score") > 0)
     )
-    return join_by(liked, active_users(activity, min_events), USER)
 
 
 def _end_of_supply(activity: DataFrame, shelves: Shelves) -> DataFrame:

@@ -6,7 +6,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -76,7 +75,7 @@ def apply_handler(records: DataFrame, handler: JsonHandler, result: StructType)
             yield batch.select(position).append_column("result", results).append_column("error", errors)
 
     output = schemas.subset(schemas.RECORD, *position).add("result", result).add("error", schemas.TEXT)
-    documents = records.select(*position, json_text(F.col("record_value")).alias("document"))
+    documents = records.select(*position, json_text("record_value").alias("document"))
     return documents.mapInArrow(handle_batches, output)
 
 

@@ -120,7 +120,7 @@ def start_counters(
                 topic.publish(to_messages(only(table.read(matching=touched), counter)))
 
     listens = decode_listens(records, *COUNTER_FIELDS.values(), on_bad="drop")
-    return job.each_batch(listens.select("user_id", "artist"), count)
+    return job.each_batch(listens.select("user_id", "artist"), count, cache=False)
 
 
 def _restored(changelog: DataFrame) -> DataFrame:

@@ -99,4 +99,4 @@ def start_routing(
 
 
 def _with_reason(records: DataFrame) -> DataFrame:
-    return with_computed(records, "reason", payload_defect(F.col("record_value")))
+    return with_computed(records, "reason", payload_defect("record_value"))

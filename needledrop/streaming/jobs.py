@@ -3,6 +3,7 @@
 import threading
 import zlib
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +67,16 @@ class StreamJob:
         self.outputs[name] = read
         self._views.append(name)
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler) -> "StreamJob":
-        """Start handing each batch of a stateless stream to `handle`, cached, unless it is empty.
+    def each_batch(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> "StreamJob":
+        """Start handing each batch of a stateless stream to `handle`, unless it is empty.
 
-        After a crash the last batch comes again under the same id.
+        After a crash the last batch comes again under the same id. A handler that reads the batch
+        only once can do without the `cache`.
         """
 
         def unless_empty(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                if batch.count():
+            with cached(batch) if cache else nullcontext():
+                if not batch.isEmpty():
                     handle(batch, batch_id)
 
         return self.each_result(stream, unless_empty, "append")

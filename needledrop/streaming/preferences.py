@@ -73,7 +73,7 @@ def start_backfilled_scores(
     table = KeyedTable(job.spark, job.folder, live.schema, ["user_id", "artist_name"], merge)
     table.seed(as_totals(archive, "archive"))
     job.offer_view(job.name, table.read)
-    return job.each_batch(live, table.upsert)
+    return job.each_batch(live, table.upsert, cache=False)
 
 
 def start_seen_tracks(interactions: DataFrame, settings: JobSettings) -> StreamJob:
@@ -85,7 +85,7 @@ def start_seen_tracks(interactions: DataFrame, settings: JobSettings) -> StreamJ
     job = StreamJob(interactions.sparkSession, "seen_tracks", settings)
     table = KeyedTable(job.spark, job.folder, actions.schema, ["user_id", "track_id"], latest)
     job.offer_view(job.name, table.read)
-    return job.each_batch(actions, table.upsert)
+    return job.each_batch(actions, table.upsert, cache=False)
 
 
 def start_unlock_notices(

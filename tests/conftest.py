@@ -3,6 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from needledrop.operators import running
 from needledrop.session import build_session
 from needledrop.streaming.jobs import JobSettings
 from tests import awkward
@@ -23,6 +24,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def slice_small_inputs_too(monkeypatch) -> None:
+    """Send the tests' small tables down the path that large ones take."""
+    monkeypatch.setattr(running, "SMALL_INPUT_ROWS", 100)
+
+
 @pytest.fixture
 def settings(tmp_path) -> JobSettings:
     return JobSettings.under(str(tmp_path / "job"))

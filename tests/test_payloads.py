@@ -60,7 +60,7 @@ def test_what_counts_as_json_agrees_with_a_standard_parser(spark):
     payloads = corruptions(20_000) + [b'{"name":"\t}', b'{"name":"\\x,"id":1}', b'{},{"__seal":0}]}']
     decoded = with_payload(topic(spark, payloads), DECLARED)
     verdicts = in_order(
-        decoded, payload_defect(F.col("record_value")).isNull(), F.col("payload").isNotNull()
+        decoded, payload_defect("record_value").isNull(), F.col("payload").isNotNull()
     )
     for payload, verdict in zip(payloads, verdicts):
         found = standard_document(payload)
@@ -93,7 +93,7 @@ def test_bad_payloads_are_kept_dropped_or_fatal(spark):
 
 def test_each_defect_is_named(spark):
     broken = topic(spark, [None, b"", b"\xc3", b" ", b"\xef\xbb\xbf{}", b" null "])
-    assert [reason for (reason,) in in_order(broken, payload_defect(F.col("record_value")))] == [
+    assert [reason for (reason,) in in_order(broken, payload_defect("record_value"))] == [
         "null_payload",
         "empty",
         "not_utf8",
