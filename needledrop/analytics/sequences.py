@@ -7,7 +7,6 @@ from needledrop.functions.scoring import is_identified
 from needledrop.operators.graphs import page_rank
 from needledrop.operators.ranking import top_per_group
 from needledrop.operators.running import next_value, with_running
-from needledrop.plans.workspace import materialize
 
 SESSION_KEYS = ("user_id", "session_id")
 
@@ -40,5 +39,5 @@ def next_tracks(listens: DataFrame, count: int = 3) -> DataFrame:
 def artist_flow(listens: DataFrame, iterations: int = 20) -> DataFrame:
     """Each artist's PageRank in the graph of who is played after whom."""
     artists = session_plays(listens, "artist").selectExpr("artist AS node").distinct()
-    ranks = page_rank(artists, materialize(transitions(listens, "artist")), iterations)
+    ranks = page_rank(artists, transitions(listens, "artist"), iterations)
     return ranks.selectExpr("node AS artist", "rank AS flow_rank")

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from needledrop.queries.registry import named_queries
 from needledrop.session import build_session
+from needledrop.sinks.tables import open_table
 from needledrop.sources.catalog import playable_tracks
 from needledrop.sources.database import import_catalog
 from needledrop.sources.events import decode_interactions, decode_listens
 from needledrop.sources.tables import read_table
-from needledrop.sources.topics import FolderTopic, KafkaTopic, Topic
+from needledrop.sources.topics import START_POLICIES, FolderTopic, KafkaTopic, Topic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
 from needledrop.streaming.jobs import JobSettings, StreamJob
 from needledrop.streaming.recommender import start_recommender
@@ -76,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
     query.set_defaults(run=_run_query)
 
+    read = commands.add_parser("read", help="read a table that a job keeps, even while it runs")
+    read.add_argument("table", help="the table's folder")
+    read.add_argument("--output", help="a new folder for a copy; without it, rows are shown")
+    read.set_defaults(run=_read_table)
+
     database = commands.add_parser("import-catalog", help="copy the catalog out of a database")
     database.add_argument("--connection", required=True, type=_json_file, help="JDBC options file")
     database.add_argument("--tables", required=True, help="the folder for the three new tables")
@@ -103,11 +109,15 @@ def _stream_options() -> argparse.ArgumentParser:
     options.add_argument("--topic", required=True, help="a topic folder, or a name with --kafka")
     options.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     options.add_argument("--kafka-settings", type=_json_file, help="JSON file of client properties")
+    options.add_argument(
+        "--start", choices=START_POLICIES, default="earliest", help="where a first run begins"
+    )
     options.add_argument("--batch-size", type=int, help="most files or Kafka records in a batch")
     options.add_argument("--output", required=True, help="folder for the job's tables")
     options.add_argument("--checkpoint", required=True, help="folder for its position and state")
     options.add_argument("--continuous", action="store_true", help="keep running until stopped")
     options.add_argument("--interval", default=JobSettings.interval, help="time between batches")
+    options.add_argument("--show", action="store_true", help="show each output at the end")
     return options
 
 
@@ -117,9 +127,16 @@ def _json_file(path: str) -> dict[str, str]:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(named_queries()[options.name](spark, options.tables), options.output)
+
+
+def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(open_table(spark, options.table).read(), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -135,10 +152,13 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        _start_job(spark, options).wait(until=stop_requested)
+        job = _start_job(spark, options).wait(until=stop_requested)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
+    for name in job.outputs if options.show else ():
+        print(name)
+        job.read(name).show()
 
 
 def _start_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
@@ -147,7 +167,7 @@ def _start_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
             return KafkaTopic(spark, options.kafka, name, options.kafka_settings, options.batch_size)
         return FolderTopic(spark, name, files_per_batch=options.batch_size)
 
-    records = topic(options.topic).stream()
+    records = topic(options.topic).stream(options.start, options.checkpoint)
     settings = JobSettings(options.output, options.checkpoint, options.continuous, options.interval)
     if options.job == "recommender":
         saved = read_table(spark, options.tables, "saved_recommendations", missing_ok=True)

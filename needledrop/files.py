@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,15 @@ class Location:
         return {status.getPath().toString(): status.getModificationTime() for status in found}
 
     def write_json(self, content: Any) -> None:
-        """Create a small JSON file; fails if it exists."""
-        stream = self._system.create(self._path, False)
+        """Create a small JSON file that appears whole or not at all."""
+        draft = self._hadoop_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())
 
     def read_json(self) -> Any:
         stream = self._system.open(self._path)

@@ -42,8 +42,8 @@ def factorize(
     shard_count = F.ceil(F.count("*") / shard_size).alias("shards")
     shards = {key: cells.groupBy(key).agg(shard_count) for key in (row, column)}
     ratings = cells.withColumnRenamed("strength", "rating")
-    for id_column, key, other_key in [("user", row, column), ("item", column, row)]:
-        shard = F.pmod(F.xxhash64(other_key), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64(row, column), F.coalesce("shards", F.lit(1)))
+    for id_column, key in [("user", row), ("item", column)]:
         ratings = join_by(ratings, materialize(shards[key].where("shards > 1")), [key], "left")
         ratings = ratings.withColumn(id_column, F.hash(key, shard)).drop("shards")
 

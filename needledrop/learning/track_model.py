@@ -70,7 +70,7 @@ class TrackModel(NamedTuple):
         """
         history = history.where(is_identified())
         active = history.groupBy(*USER).count().where(F.col("count") >= min_events).select(*USER)
-        shelves = Shelves(self._stock(), ["shelf"], "track_id", [-F.col("weight"), "track_id"])
+        shelves = Shelves.arrange(self._stock(), ["shelf"], "track_id", [-F.col("weight"), "track_id"])
         candidates = shelves.first_unseen(materialize(self._shelves_of(active)), history, count)
 
         latent = F.coalesce(dot("user_vector", "vector"), F.lit(0.0))

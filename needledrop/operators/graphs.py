@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.plans.tasks import parallelism
+from needledrop.plans.workspace import cached, materialize, materialize_measuring
+
+MAX_EDGES_PER_SHARD = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,27 +55,47 @@ def page_rank(
     """Weighted PageRank: a `rank` per distinct `node` from (`source`, `target`, `weight`) edges.
 
     Whatever doesn't flow along an edge, by damping or for want of one, is shared equally by all
-    nodes. That share is a single number, measured while each iteration's flows are written.
+    nodes. That share is a single number, measured while each iteration's flows are written. The
+    edges are partitioned once, a busy node's in several shards, and only the ranks move.
     """
     nodes, node_count = materialize_measuring(nodes.select("node"), F.count("*"))
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    passed_on = F.lit(damping) * F.col("weight") / F.col("outflow")
-    shares = materialize(
-        join_by(edges, outflow, ["source"]).select(
-            F.col("source").alias("node"), "target", passed_on.alias("share")
-        )
-    )
-
-    inflows, flowing = nodes.select("node", F.lit(0.0).alias("inflow")), 0.0
+    inflows, flowing = nodes.selectExpr("node", "0L AS shard", "0D AS inflow"), 0.0
 
     def with_rank(rows: DataFrame) -> DataFrame:
         equal_share = (1.0 - (flowing or 0.0)) / (node_count or 1)
         rank = F.coalesce("inflow", F.lit(0.0)) + equal_share
-        return rows.join(inflows, "node", "left").withColumn("rank", rank)
-
-    for _ in range(iterations):
-        flows = with_rank(shares).groupBy(F.col("target").alias("node"))
-        inflows, flowing = materialize_measuring(
-            flows.agg(F.expr("sum(rank * share)").alias("inflow")), F.sum("inflow")
+        return rows.join(inflows, ["node", "shard"], "left").withColumn("rank", rank)
+
+    with cached(_edge_shares(materialize(edges), damping)) as shares:
+        for _ in range(iterations):
+            inflows, flowing = materialize_measuring(
+                with_rank(shares)
+                .groupBy("target", "shards")
+                .agg(F.expr("sum(rank * share)").alias("inflow"))
+                .selectExpr("target AS node", "explode(sequence(0L, shards - 1)) shard", "inflow"),
+                F.expr("sum(if(shard = 0, inflow, 0))"),
+            )
+    return with_rank(nodes.withColumn("shard", F.lit(0))).select("node", "rank")
+
+
+def _edge_shares(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge's `share` of its `node`'s rank, its `shard`, and the `shards` of its `target`."""
+    sources = materialize(
+        edges.groupBy("source").agg(
+            F.sum("weight").alias("outflow"),
+            F.ceil(F.count("*") / MAX_EDGES_PER_SHARD).alias("source_shards"),
+        )
+    )
+    targets = sources.selectExpr("source AS target", "source_shards AS shards")
+    shares = edges.join(sources, "source").join(targets, "target", "left")
+    return (
+        shares.select(
+            F.col("source").alias("node"),
+            F.pmod(F.xxhash64("target"), "source_shards").alias("shard"),
+            (F.col("weight") / F.col("outflow") * damping).alias("share"),
+            "target",
+            F.coalesce("shards", F.lit(1)).alias("shards"),
         )
-    return with_rank(nodes).select("node", "rank")
+        .repartition(parallelism(edges.sparkSession), "node", "shard")
+        .sortWithinPartitions("node", "shard")
+    )

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needledrop.plans.workspace import materialize_measuring
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def join_by(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +21,16 @@ def join_by(
     aliases = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with some row of `keys` in all of its columns.
+
+    Left to itself, Spark shuffles the whole table before it learns how few the keys are. So they
+    are measured first: few are broadcast and filter the scan, many are joined by a shuffle.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct(*keys.columns)))
+    distinct, size = materialize_measuring(keys.distinct(), F.sum(row_bytes))
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        distinct = F.broadcast(distinct)
+    return join_by(table, distinct, keys.columns, "left_semi")

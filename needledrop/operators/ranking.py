@@ -1,11 +1,12 @@
 """Top-k selections, and the first items of a ranked list that a user has not seen."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needledrop.operators.joins import join_by
+from needledrop.operators.joins import join_by, restrict_to
 from needledrop.operators.running import running_count, with_running
 from needledrop.plans.workspace import materialize
 
@@ -32,17 +33,28 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+@dataclass(frozen=True)
 class Shelves:
     """Items sorted into shelves, such as each artist's tracks from the priciest down.
 
-    The ranking is computed once and shared by all users. An item is on one shelf at most once.
+    `items` has a `shelf_rank` from 1 within the shelf that its `keys` columns name. The ranking
+    is computed once and shared by all users. An `item` is on one shelf at most once.
     """
 
-    def __init__(
-        self, items: DataFrame, keys: Sequence[str], item: str, order: Sequence[Column | str]
-    ):
-        self.keys, self.item = list(keys), item
-        self.items = materialize(with_running(items, keys, order, shelf_rank=running_count()))
+    items: DataFrame
+    keys: Sequence[str]
+    item: str
+
+    @classmethod
+    def arrange(
+        cls, items: DataFrame, keys: Sequence[str], item: str, order: Sequence[Column | str]
+    ) -> "Shelves":
+        ranked = with_running(items, keys, order, shelf_rank=running_count())
+        return cls(materialize(ranked), keys, item)
+
+    def named_in(self, rows: DataFrame) -> "Shelves":
+        """Only the shelves that some row names, so that later joins needn't move the others."""
+        return replace(self, items=materialize(restrict_to(self.items, rows.select(*self.keys))))
 
     def sizes(self) -> DataFrame:
         """The number of items on each shelf, as `shelf_size`."""

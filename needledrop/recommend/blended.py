@@ -50,9 +50,9 @@ def _contenders(
     that the user has touched, and within a genre across all of an artist's untouched albums.
     """
     by_price = [-F.col("unit_price"), "track_id"]
-    album_tracks = Shelves(tracks.where("unit_price > 0"), ["album_id", "genre"], "track_id", by_price)
+    album_tracks = Shelves.arrange(tracks.where("unit_price > 0"), ["album_id", "genre"], "track_id", by_price)
     album_leads = album_tracks.items.where("shelf_rank = 1").drop("shelf_rank")
-    artist_albums = Shelves(album_leads, ["artist_id", "genre"], "album_id", by_price)
+    artist_albums = Shelves.arrange(album_leads, ["artist_id", "genre"], "album_id", by_price)
     artist_genres = artist_albums.items.where("shelf_rank = 1").select("artist_id", "genre")
 
     touched = (

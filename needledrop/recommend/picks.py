@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.functions.scoring import MIN_INTERACTIONS
-from needledrop.operators.joins import join_by
+from needledrop.operators.joins import join_by, restrict_to
 from needledrop.operators.ranking import Shelves, top_per_group
 from needledrop.operators.running import running_sum, with_running
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.plans.workspace import materialize
 
 USER = ["user_id"]
 USER_ARTIST = ["user_id", "artist_name"]
@@ -52,7 +52,7 @@ def active_users(activity: DataFrame, min_events: int = MIN_INTERACTIONS) -> Dat
 def artist_shelves(playable: DataFrame, unpriced_first: bool = True) -> Shelves:
     """Each artist name's tracks in the order they are offered."""
     tracks = materialize(_named_tracks(playable))
-    return Shelves(tracks, ["artist_name"], "track_id", _offer_order(unpriced_first))
+    return Shelves.arrange(tracks, ["artist_name"], "track_id", _offer_order(unpriced_first))
 
 
 def priciest_tracks(playable: DataFrame, unpriced_first: bool = True) -> DataFrame:
@@ -87,10 +87,9 @@ def latest_picks(
     """
     current = materialize(current_picks(activity, shelves, 1, min_events).drop("place"))
     unserved = join_by(active_users(activity, min_events), current.select(*USER), USER, "left_anti")
-    unserved, user_count = materialize_measuring(unserved.select(*USER), F.count("*"))
-    if not user_count:
+    past = materialize(restrict_to(activity, unserved.select(*USER)))
+    if past.isEmpty():
         return current
-    past = materialize(join_by(activity, unserved, USER, "left_semi"))
     while_supplied = join_by(past, _end_of_supply(past, shelves), USER).where("position < ended")
     earlier = current_picks(materialize(while_supplied), shelves, 1, min_events)
     return current.unionByName(earlier.drop("place"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from needledrop.files import Location, escape_glob
-from needledrop.operators.joins import join_by
+from needledrop.operators.joins import restrict_to
 from needledrop.sources.tables import empty_table
 
 SEED_VERSION = -1
@@ -58,9 +58,17 @@ class VersionedTable:
 
     def commit(self, part: Part) -> Part:
         """Make staged rows visible."""
-        Location(self.spark, f"{part.path}/{_MARKER}").write_json({"version": part.version})
+        definition = {
+            "kind": type(self).__name__,
+            "schema": self.schema.jsonValue(),
+            "options": self._options(),
+        }
+        Location(self.spark, f"{part.path}/{_MARKER}").write_json(definition)
         return part
 
+    def _options(self) -> dict:
+        return {"file_format": self.file_format}
+
     def _write(self, rows: DataFrame, version: int, level: int = 0) -> Part:
         part = self.commit(self.stage(rows, version, level))
         self._written.append(part)
@@ -99,9 +107,9 @@ class SnapshotTable(VersionedTable):
             self._write(rows, version)
         self._expire(version - self.grace_versions, needed=[])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete snapshot below version `before`; empty if there is none."""
-        return self._scan(self.parts(before)[-1:])
+    def read(self) -> DataFrame:
+        """The newest complete snapshot; empty if there is none."""
+        return self._scan(self.parts()[-1:])
 
 
 class AppendTable(VersionedTable):
@@ -114,18 +122,14 @@ class AppendTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._scan(self.parts())
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self._scan(self._find(f"v{version}_*"))
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, null keys included, that is updated batch by batch.
 
     An upsert writes only the rows it is given. Rows with the same key are combined on reading:
-    the newest wins, unless `merge` names an associative aggregate for every other column. Runs of
-    MERGE_FAN_IN parts are merged into one, so both the number of parts and the number of times a
-    row is rewritten grow with the logarithm of the number of batches.
+    the newest wins, unless `merge` gives an associative SQL aggregate for every other column. Runs
+    of MERGE_FAN_IN parts are merged into one, so both the number of parts and the number of times
+    a row is rewritten grow with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -134,7 +138,7 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        merge: Mapping[str, Column] | None = None,
+        merge: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys, self.merge = list(keys), merge
@@ -175,8 +179,8 @@ class KeyedTable(VersionedTable):
         rows = self._scan(parts[:1]).withColumn("_age", F.lit(0))
         for age, part in enumerate(parts[1:], start=1):
             rows = rows.unionByName(self._scan([part]).withColumn("_age", F.lit(-age)))
-        if matching is not None:
-            rows = join_by(rows, matching, matching.columns, "left_semi")
+        if parts and matching is not None:
+            rows = restrict_to(rows, matching)
         if len(parts) <= 1:
             return rows.drop("_age")
         if self.merge:
@@ -186,8 +190,22 @@ class KeyedTable(VersionedTable):
         return newest.select(*self.keys, "newest.*").select(*self.schema.names)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*self.keys).agg(*[how.alias(n) for n, how in self.merge.items()])
-        return merged.select(*self.schema.names)
+        merged = [F.expr(aggregate).alias(name) for name, aggregate in self.merge.items()]
+        return rows.groupBy(*self.keys).agg(*merged).select(*self.schema.names)
+
+    def _options(self) -> dict:
+        return {"keys": self.keys, "merge": self.merge}
+
+
+def open_table(spark: SparkSession, path: str) -> SnapshotTable | AppendTable | KeyedTable:
+    """Open a table that another process writes, by the definition in its newest marker."""
+    markers = Location(spark, path).find(f"v*/{_MARKER}")
+    if not markers:
+        raise FileNotFoundError(f"no table has been published in {path}")
+    definition = Location(spark, max(markers, key=markers.get)).read_json()
+    kinds = {kind.__name__: kind for kind in (SnapshotTable, AppendTable, KeyedTable)}
+    schema = StructType.fromJson(definition["schema"])
+    return kinds[definition["kind"]](spark, path, schema, **definition["options"])
 
 
 def _live(parts: Sequence[Part]) -> list[Part]:

@@ -20,6 +20,7 @@ from needledrop.sources.tables import empty_table, stream_files
 
 START_POLICIES = ("earliest", "latest", "none")
 
+_START = "start.json"
 _WITH_HEADERS = StructType([*RECORD.fields, StructField("headers", HEADERS)])
 
 
@@ -32,14 +33,14 @@ class Topic(ABC):
     def stream(self, start: str = "earliest", checkpoint: str | None = None) -> DataFrame:
         """Subscribe at the oldest record, at the current end, or only at a saved position.
 
-        `checkpoint` is the folder in which the reading query saves its position. A position
-        saved there overrides `start`.
+        `checkpoint` is the folder in which, or right below which, the reading queries save their
+        positions. A position saved there overrides `start`.
         """
         if start not in START_POLICIES:
             raise ValueError(f"start must be one of {', '.join(START_POLICIES)}, not {start!r}")
         if start != "earliest" and checkpoint is None:
             raise ValueError(f"start policy {start!r} needs the reader's checkpoint folder")
-        if start == "none" and not Location(self.spark, checkpoint).find("{offsets/*,start.json}"):
+        if start == "none" and not self._has_position(checkpoint):
             raise LookupError(f"no position in topic {self.name} is saved in {checkpoint}")
         return self._subscribe(start == "latest", checkpoint)
 
@@ -60,6 +61,9 @@ class Topic(ABC):
     def read(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The records there now: all, or those of the given partitions from an offset on."""
 
+    def _has_position(self, checkpoint: str) -> bool:
+        return bool(Location(self.spark, checkpoint).find(f"{{{_START},offsets/*,*/offsets/*}}"))
+
     @abstractmethod
     def _subscribe(self, at_end: bool, checkpoint: str | None) -> DataFrame: ...
 
@@ -162,8 +166,8 @@ class FolderTopic(Topic):
         records = stream_files(self.spark, self.path, RECORD, self.files_per_batch)
         if checkpoint is None:
             return records
-        start = Location(self.spark, f"{checkpoint}/start.json")
-        if at_end and not Location(self.spark, checkpoint).find("{offsets/*,start.json}"):
+        start = Location(self.spark, f"{checkpoint}/{_START}")
+        if at_end and not self._has_position(checkpoint):
             files = self._files()
             newest = max(files.values(), default=0)
             names = [_file_name(path) for path, written in files.items() if written == newest]

@@ -14,7 +14,7 @@ from needledrop.functions.payloads import json_text
 from needledrop.plans.tasks import ship_with_tasks
 from needledrop.sources.topics import Topic
 from needledrop.streaming.ingest import start_routing
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
+from needledrop.streaming.jobs import JobSettings, StreamJob, Transform, unchanged
 
 JsonHandler = Callable[[Any], Mapping[str, Any]]
 
@@ -26,7 +26,7 @@ def start_reader(
     topic: Topic,
     settings: JobSettings,
     start: str = "earliest",
-    transform: Transform = lambda records: records,
+    transform: Transform = unchanged,
 ) -> StreamJob:
     """Append what the reader hasn't received yet to its output, from `start` on its first run."""
     job = StreamJob(topic.spark, name, settings)

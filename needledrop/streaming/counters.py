@@ -92,7 +92,7 @@ def start_counters(
     records of those topics: `restore_from` is applied once, before the first batch.
     """
     job = StreamJob(records.sparkSession, "play_counters", settings)
-    added_up = {"restored_count": F.sum("restored_count"), "songplays": F.sum("songplays")}
+    added_up = {"restored_count": "sum(restored_count)", "songplays": "sum(songplays)"}
     table = KeyedTable(job.spark, job.folder, _COUNTER_TABLE, _COUNTER_KEYS, added_up)
     if restore_from is not None:
         table.seed(_restored(restore_from))
@@ -116,8 +116,9 @@ def start_counters(
             is_first = all(part.version == SEED_VERSION for part in table.parts(before=batch_id))
             touched = None if is_first else table.changes(batch_id).select(*_COUNTER_KEYS)
             # A replayed batch publishes the same values again, which a changelog tolerates.
+            changed = table.read(matching=touched)
             for counter, topic in changelogs.items():
-                topic.publish(to_messages(only(table.read(matching=touched), counter)))
+                topic.publish(to_messages(only(changed, counter)))
 
     listens = decode_listens(records, *COUNTER_FIELDS.values(), on_bad="drop")
     return job.each_batch(listens.select("user_id", "artist"), count, cache=False)
@@ -133,28 +134,22 @@ def _restored(changelog: DataFrame) -> DataFrame:
 
 
 def start_sql_view(
-    name: str,
-    statement: str,
-    keys: Sequence[str],
-    topics: Mapping[str, DataFrame],
-    settings: JobSettings,
+    name: str, statement: str, keys: Sequence[str], records: DataFrame, settings: JobSettings
 ) -> StreamJob:
     """Keep the result of an aggregating SQL statement current as the view `name`.
 
-    The statement sees each of `topics` under its name, as the one schemaless column `data`.
+    The statement reads the records as `{topic}`, which has the one schemaless column `data`.
     `keys` are the columns it groups by. Each batch reads only the new records.
     """
-    for source, records in topics.items():
-        schemaless(records).createOrReplaceTempView(source)
-    return maintain(name, records.sparkSession.sql(statement), keys, settings)
+    totals = records.sparkSession.sql(statement, topic=schemaless(records))
+    return maintain(name, totals, keys, settings)
 
 
 def start_song_counts_view(records: DataFrame, settings: JobSettings) -> StreamJob:
     """The view `user_song_counts`: all records per user, unreadable ones under null."""
     statement = """
         SELECT from_json(data, 'userId STRING').userId AS user_id, count(*) AS total_songs
-        FROM listen_documents
+        FROM {topic}
         GROUP BY user_id
     """
-    topics = {"listen_documents": records}
-    return start_sql_view("user_song_counts", statement, ["user_id"], topics, settings)
+    return start_sql_view("user_song_counts", statement, ["user_id"], records, settings)

@@ -19,6 +19,10 @@ Transform = Callable[[DataFrame], DataFrame]
 _POLL_SECONDS = 0.2
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class JobSettings:
     """Where a job keeps its tables and its progress. Starting it again with both resumes it.
@@ -170,7 +174,7 @@ def maintain(
     totals: DataFrame,
     keys: Sequence[str],
     settings: JobSettings,
-    present: Transform = lambda stored: stored,
+    present: Transform = unchanged,
     mode: str = "update",
 ) -> StreamJob:
     """Keep a streaming aggregate in a stored table and offer `present(table)` under `name`.

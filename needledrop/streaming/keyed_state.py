@@ -15,7 +15,7 @@ from needledrop.operators.running import Running, with_running
 from needledrop.plans.workspace import cached
 from needledrop.sinks.tables import AppendTable, KeyedTable
 from needledrop.sources.tables import empty_table
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
+from needledrop.streaming.jobs import JobSettings, StreamJob, Transform, unchanged
 
 
 def start_keyed_folds(
@@ -26,10 +26,12 @@ def start_keyed_folds(
     folds: Mapping[str, Running],
     emit: Transform,
     settings: JobSettings,
+    narrow: Transform = unchanged,
 ) -> StreamJob:
     """Give each event its key's `folds` so far, and append what `emit` makes of those rows.
 
     Folds come from `running_fold` and its shorthands. Within a batch, events count in `order`.
+    `narrow` can first remove those of a batch's events that cannot affect what is emitted.
     """
     job = StreamJob(events.sparkSession, name, settings)
 
@@ -50,11 +52,13 @@ def start_keyed_folds(
     emitted = AppendTable(job.spark, f"{job.folder}/emitted", emitted_schema)
     job.outputs[name] = emitted.read
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*keys).distinct()
-        with cached(state.read(before=batch_id, matching=touched)) as earlier:
+    def advance(whole_batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(narrow(whole_batch)) as batch,
+            cached(state.read(before=batch_id, matching=batch.select(*keys))) as earlier,
+        ):
             running = with_running(batch, keys, order, **folds)
             emitted.append(emit(continued(running, earlier)), batch_id)
             state.upsert(continued(summarize(batch), earlier), batch_id)
 
-    return job.each_batch(events, advance)
+    return job.each_batch(events, advance, cache=False)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from needledrop.analytics import preferences
 from needledrop.functions.scoring import MIN_INTERACTIONS
+from needledrop.operators.ranking import top_per_group
 from needledrop.operators.running import running_count, running_min, running_sum
 from needledrop.sinks.tables import KeyedTable
 from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
@@ -25,22 +26,24 @@ def start_user_interactions(
 
 def start_artist_preferences(scored: DataFrame, settings: JobSettings) -> StreamJob:
     """The view `artist_preferences`: the artists each user likes, highest score first."""
+    keys = ["user_id", "artist_name"]
 
     def liked(stored: DataFrame) -> DataFrame:
-        return preferences.liked_only(stored, "artist").orderBy(F.desc("artist_score"), "user_id")
+        return preferences.liked_only(stored, "artist").orderBy(F.desc("artist_score"), *keys)
 
     totals = preferences.preference_totals(scored, "artist", "artist_name")
-    return maintain("artist_preferences", totals, ["user_id", "artist_name"], settings, liked)
+    return maintain("artist_preferences", totals, keys, settings, liked)
 
 
 def start_track_revenue(scored: DataFrame, settings: JobSettings) -> StreamJob:
     """The view `track_revenue`: popular tracks, highest revenue score first."""
+    keys = preferences.TRACK_KEYS
 
     def popular(stored: DataFrame) -> DataFrame:
-        return preferences.popular_only(stored).orderBy(F.desc("revenue_score"), "track_id")
+        return preferences.popular_only(stored).orderBy(F.desc("revenue_score"), *keys)
 
     totals = preferences.track_totals(scored)
-    return maintain("track_revenue", totals, preferences.TRACK_KEYS, settings, popular)
+    return maintain("track_revenue", totals, keys, settings, popular)
 
 
 def start_backfilled_scores(
@@ -61,12 +64,10 @@ def start_backfilled_scores(
         )
 
     merge = {
-        "artist_interactions": F.sum("artist_interactions"),
-        "artist_score": F.sum("artist_score"),
-        "origin": F.expr(
-            """CASE WHEN every(origin = 'archive') THEN 'archive'
-                    WHEN every(origin = 'live') THEN 'live' ELSE 'both' END"""
-        ),
+        "artist_interactions": "sum(artist_interactions)",
+        "artist_score": "sum(artist_score)",
+        "origin": """CASE WHEN every(origin = 'archive') THEN 'archive'
+                          WHEN every(origin = 'live') THEN 'live' ELSE 'both' END""",
     }
     job = StreamJob(scored.sparkSession, "artist_scores", settings)
     live = as_totals(scored, "live")
@@ -81,7 +82,7 @@ def start_seen_tracks(interactions: DataFrame, settings: JobSettings) -> StreamJ
     actions = interactions.where(F.col("track_id").isNotNull()).selectExpr(
         "user_id", "track_id", "seq AS last_seq", "action_type AS last_action"
     )
-    latest = {"last_seq": F.max("last_seq"), "last_action": F.max_by("last_action", "last_seq")}
+    latest = {"last_seq": "max(last_seq)", "last_action": "max_by(last_action, last_seq)"}
     job = StreamJob(interactions.sparkSession, "seen_tracks", settings)
     table = KeyedTable(job.spark, job.folder, actions.schema, ["user_id", "track_id"], latest)
     job.offer_view(job.name, table.read)
@@ -102,5 +103,10 @@ def start_unlock_notices(
         unlocking = events.where(F.col("interactions") == min_interactions)
         return unlocking.selectExpr("user_id", "first_seq", "seq AS unlock_seq", "score_at_unlock")
 
+    def earliest(batch: DataFrame) -> DataFrame:
+        return top_per_group(batch, ["user_id"], ["seq"], min_interactions).drop("place")
+
     events = scored.select("user_id", "seq", "action_score")
-    return start_keyed_folds("unlocks", events, ["user_id"], ["seq"], folds, notices, settings)
+    return start_keyed_folds(
+        "unlocks", events, ["user_id"], ["seq"], folds, notices, settings, narrow=earliest
+    )

@@ -38,20 +38,23 @@ def start_reaction_matches(
         .select(*_PAIR, "slot", "action_id", "action_type", "micros")
     )
     job = StreamJob(actions.sparkSession, "play_reactions", settings)
-    action_keys = [*_PAIR, "slot", "action_id", "action_type"]
     stored = KeyedTable(
-        job.spark, f"{job.folder}/actions", relevant.schema, action_keys, {"micros": F.min("micros")}
+        job.spark,
+        f"{job.folder}/actions",
+        relevant.schema,
+        [*_PAIR, "slot", "action_id", "action_type"],
+        {"micros": "min(micros)"},
     )
     matches = KeyedTable(
-        job.spark, f"{job.folder}/matches", _MATCH, ["action_id", *_PAIR], {"first": F.min("first")}
+        job.spark, f"{job.folder}/matches", _MATCH, ["action_id", *_PAIR], {"first": "min(first)"}
     )
     shown = ["action_id", *_PAIR, "first.reaction_id", "first.reaction", "first.reaction_micros"]
     job.offer_view(job.name, lambda: matches.read().select(*shown))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         slots = f"explode(array(slot - {limit}, slot, slot + {limit})) AS slot"
-        nearby = stored.read(before=batch_id, matching=batch.selectExpr(*_PAIR, slots).distinct())
-        with cached(nearby):
+        close_in_time = batch.selectExpr(*_PAIR, slots)
+        with cached(stored.read(before=batch_id, matching=close_in_time)) as nearby:
             matches.upsert(_first_reactions(batch.unionByName(nearby), limit), batch_id)
         stored.upsert(batch, batch_id)
 

@@ -51,7 +51,7 @@ def start_recommender(
     shelves = artist_shelves(playable)
 
     def pick(activity: DataFrame, batch_id: int) -> None:
-        picks = latest_picks(activity, shelves, min_events)
+        picks = latest_picks(activity, shelves.named_in(activity), min_events)
         fresh = picks.where(F.col("last_position.batch") == batch_id)
         table.upsert(fresh.withColumn("generated_at", iso_utc(F.current_timestamp())), batch_id)
 
@@ -116,13 +116,12 @@ def _follow_profiles(
         f"{job.folder}/profiles",
         in_batch(stream, 0).schema,
         [*USER_ARTIST, "track_id"],
-        {"events": F.sum("events"), "score": F.sum("score"), "position": F.min("position")},
+        {"events": "sum(events)", "score": "sum(score)", "position": "min(position)"},
     )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         events = in_batch(batch, batch_id)
-        users = batch.select(*USER).distinct()
-        with cached(profiles.read(before=batch_id, matching=users)) as earlier:
+        with cached(profiles.read(before=batch_id, matching=batch.select(*USER))) as earlier:
             handle(events.unionByName(earlier), batch_id)
         profiles.upsert(events, batch_id)
 

@@ -29,7 +29,7 @@ def start_retry_filter(
     limit = within_seconds * MICROS_PER_SECOND
     job = StreamJob(records.sparkSession, "deduplicated_records", settings)
     kept = AppendTable(job.spark, f"{job.folder}/records", schemas.RECORD)
-    latest = {"last_micros": F.max("last_micros")}
+    latest = {"last_micros": "max(last_micros)"}
     seen = KeyedTable(job.spark, f"{job.folder}/seen", _SIGHTING, ["fingerprint", "slot"], latest)
     job.outputs[job.name] = kept.read
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from needledrop.operators import overlap
+from needledrop.operators import graphs, joins, overlap
 from needledrop.operators.graphs import connected_components, page_rank
 from needledrop.operators.intervals import best_covering
 from needledrop.operators.joins import join_by
@@ -31,6 +31,17 @@ def test_join_by_matches_null_with_null_but_not_with_empty(spark):
     assert bag(joined) == bag([(None, 1, 4), ("", 2, None), ("a", 3, 5)])
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(1000, True), (10, False)])
+def test_keys_are_broadcast_only_below_a_measured_size(spark, monkeypatch, capsys, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    table = frame(spark, [(None, 1), ("", 2), ("a", 3)], "key string, value int")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = joins.restrict_to(table, frame(spark, zip([None, "a", "a", "b"]), "key string"))
+        found.explain()
+        assert bag(found) == bag([(None, 1), ("a", 3)])
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_are_exact_across_slices(spark, keys):
     dice = random.Random(3)
@@ -85,7 +96,7 @@ def test_first_unseen_items_of_a_shelf(spark, count):
         for user, shelf in wanted
         for item in [each for each in shelves[shelf][::-1] if (user, each) not in seen][:count]
     ]
-    ranked = Shelves(frame(spark, stock, "shelf string, item int"), ["shelf"], "item", [-F.col("item")])
+    ranked = Shelves.arrange(frame(spark, stock, "shelf string, item int"), ["shelf"], "item", [-F.col("item")])
     found = ranked.first_unseen(
         frame(spark, wanted, "user_id string, shelf string"),
         frame(spark, seen * 2, "user_id string, item int"),
@@ -132,9 +143,11 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert bag(components) == bag(lowest_reachable(edges).items())
 
 
-def test_page_rank_with_dead_ends_and_lone_nodes(spark):
+def test_page_rank_with_dead_ends_lone_nodes_and_sharded_edges(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_EDGES_PER_SHARD", 1)
     nodes = "abcdef"
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "d", 2), ("e", "a", 5)]
+    edges += [("b", target, 2) for target in "cde"]
     outflow = {node: sum(weight for source, _, weight in edges if source == node) for node in nodes}
     ranks = dict.fromkeys(nodes, 1 / 6)
     for _ in range(20):

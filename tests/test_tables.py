@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from needledrop import schemas
 from needledrop.sinks import tables
-from needledrop.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from needledrop.sinks.tables import AppendTable, KeyedTable, SnapshotTable, open_table
 from tests.support import bag, frame
 
 PAIRS = schemas.fields(key=schemas.TEXT, value=schemas.LONG)
@@ -65,7 +65,7 @@ def test_an_upsert_replaces_its_keys_and_keeps_the_others(spark, path, pairs):
 @pytest.mark.parametrize("summed", [False, True])
 def test_merging_parts_changes_no_version_of_the_table(spark, path, pairs, monkeypatch, summed):
     monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
-    table = KeyedTable(spark, path, PAIRS, ["key"], {"value": F.sum("value")} if summed else None)
+    table = KeyedTable(spark, path, PAIRS, ["key"], {"value": "sum(value)"} if summed else None)
     table.grace_versions = 1
     expected = {}
     for version, key in enumerate(["once", None, "a", None, "a", "a", None, "a", "b"]):
@@ -92,3 +92,12 @@ def test_a_writer_cleans_up_only_what_it_wrote_itself(spark, path, pairs):
     for version in range(1, 5):
         table.publish(pairs(("this run", version)))
     assert [part.version for part in table.parts()] == [0, 3, 4]
+
+
+def test_another_process_opens_a_table_without_knowing_its_definition(spark, path, pairs):
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, path)
+    table = KeyedTable(spark, path, PAIRS, ["key"], {"value": "max(value)"})
+    table.upsert(pairs(("a", 5), ("a", 2)), 0)
+    table.upsert(pairs(("a", 3)), 1)
+    assert bag(open_table(spark, path).read()) == bag([("a", 5)])
