@@ -43,7 +43,7 @@ def audience_by_day(listens: DataFrame) -> DataFrame:
 
 
 def listener_sketches(listens: DataFrame, *keys: str) -> DataFrame:
-    """Per key: the signed-in `event_count` and a mergeable, fixed-size `sketch` of its listeners."""
+    """Per key: the signed-in `event_count` and a mergeable, fixed-size `sketch` of listeners."""
     return (
         listens.where(is_identified())
         .groupBy(*keys)

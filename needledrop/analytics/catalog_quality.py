@@ -72,7 +72,10 @@ def metadata_drift(interactions: DataFrame, playable: DataFrame) -> DataFrame:
 
     def differing_events(field: str) -> Column:
         sent, expected = F.col(field), F.col("listed")[field]
-        differs = prices_differ(sent, expected) if field == "unit_price" else ~sent.eqNullSafe(expected)
+        if field == "unit_price":
+            differs = prices_differ(sent, expected)
+        else:
+            differs = ~sent.eqNullSafe(expected)
         return F.sum(F.when(in_catalog & differs, F.col("events")).otherwise(0))
 
     return (

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.functions.times import MICROS_PER_SECOND, floor_to, is_plausible
+from needledrop.functions.times import MICROS_PER_SECOND, floor_div, floor_to, is_plausible
 from needledrop.operators.running import running_max, with_running
 from needledrop.sources.events import decode_listens
 
 _RANK_ACCURACY = 10_000
 
 
-def late_events(listens: DataFrame, window_seconds: int = 60, delay_seconds: int = 120) -> DataFrame:
+def late_events(
+    listens: DataFrame, window_seconds: int = 60, delay_seconds: int = 120
+) -> DataFrame:
     """Events whose window a watermark could have closed before they arrived, by `seq`.
 
     `needed_delay` is the shortest watermark delay that would have kept the event.
@@ -32,8 +34,7 @@ def delay_percentiles(
     records: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
     """Approximate percentiles of the seconds from event time to arrival, per subscription level."""
-    arrival = floor_to(F.unix_micros("broker_time"), MICROS_PER_SECOND) / MICROS_PER_SECOND
-    delay = arrival.cast("bigint") - F.col("ts")
+    delay = floor_div(F.unix_micros("broker_time"), MICROS_PER_SECOND) - F.col("ts")
     shares = [permille / 1000 for permille in permilles]
     per_level = (
         decode_listens(records, "ts", "level")

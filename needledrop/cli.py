@@ -164,7 +164,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _start_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     def topic(name: str) -> Topic:
         if options.kafka:
-            return KafkaTopic(spark, options.kafka, name, options.kafka_settings, options.batch_size)
+            client = options.kafka_settings
+            return KafkaTopic(spark, options.kafka, name, client, options.batch_size)
         return FolderTopic(spark, name, files_per_batch=options.batch_size)
 
     records = topic(options.topic).stream(options.start, options.checkpoint)

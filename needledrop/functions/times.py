@@ -31,8 +31,13 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def floor_div(value: Column, step: int) -> Column:
+    """A whole number divided by `step`, rounded down without a detour through floating point."""
+    return F.call_function("div", floor_to(value, step), F.lit(step))
+
+
 def utc_date(epoch_seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(epoch_seconds, SECONDS_PER_DAY).cast("int"))
 
 
 def iso_utc(instant: Column) -> Column:

@@ -5,6 +5,7 @@ user with the track's artist. A logistic regression learns how far to trust each
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -49,7 +50,7 @@ class ActionModel:
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "ActionModel":
+    def fit(cls, examples: DataFrame) -> Self:
         """Learn the weights on the newest examples, from rates over the ones before them.
 
         Rates that included an example's own label would look more telling than they are.
@@ -68,9 +69,10 @@ class ActionModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """(`seq`, `label`, `probability`); unknown users and tracks fall back on what is known."""
-        terms = " + ".join(f"{weight!r}D * features[{at}]" for at, weight in enumerate(self.weights))
-        probability = f"1 / (1 + exp(-({self.intercept!r}D + {terms}))) AS probability"
-        return _with_features(examples, self.lifts).selectExpr("seq", "label", probability)
+        terms = [weight * F.col("features")[at] for at, weight in enumerate(self.weights)]
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        featured = _with_features(examples, self.lifts)
+        return featured.select("seq", "label", probability.alias("probability"))
 
     def save(self, folder: str) -> None:
         self.lifts.write.parquet(f"{folder}/lifts")
@@ -78,7 +80,7 @@ class ActionModel:
         Location(self.lifts.sparkSession, f"{folder}/regression.json").write_json(regression)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ActionModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         regression = Location(spark, f"{folder}/regression.json").read_json()
         return cls(spark.read.parquet(f"{folder}/lifts"), **regression)
 
@@ -103,12 +105,14 @@ def _memberships(examples: DataFrame) -> DataFrame:
 def _group_lifts(examples: DataFrame) -> DataFrame:
     overall = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
     positives, negatives = F.sum("label"), F.sum(1 - F.col("label"))
-    lift = F.log1p(positives / (_SMOOTHING * overall)) - F.log1p(negatives / (_SMOOTHING * (1 - overall)))
+    prior_positives, prior_negatives = _SMOOTHING * overall, _SMOOTHING * (1 - overall)
+    lift = F.log1p(positives / prior_positives) - F.log1p(negatives / prior_negatives)
     return _memberships(examples).groupBy("group").agg(lift.alias("lift"))
 
 
 def _with_features(examples: DataFrame, lifts: DataFrame) -> DataFrame:
-    lift_of_kind = [f"nvl(max(if(kind = {kind}, lift, NULL)), 0)" for kind in range(len(RATED_GROUPS))]
+    kinds = range(len(RATED_GROUPS))
+    lift_of_kind = [f"sum(if(kind = {kind}, nvl(lift, 0), 0))" for kind in kinds]
     return (
         join_by(_memberships(examples), lifts, ["group"], "left")
         .groupBy("seq", "label")

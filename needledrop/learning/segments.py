@@ -42,7 +42,10 @@ def segment_users(
     )
     means = materialize(
         genre_sums.join(F.broadcast(per_segment), "segment").selectExpr(
-            "segment", "genre", "share_sum / size AS mean_share", "square_sum / pow(size, 2) AS square"
+            "segment",
+            "genre",
+            "share_sum / size AS mean_share",
+            "square_sum / pow(size, 2) AS square",
         )
     )
     distance = F.expr("greatest(0D, sum(share * (share - 2 * mean_share)) + max(square))")
@@ -63,14 +66,16 @@ def _genre_shares(interactions: DataFrame, tracks: DataFrame, min_rows: int) ->
     )
     totals = per_genre.groupBy("user_id").agg(F.sum("count").alias("positive_rows"))
     regulars = join_by(per_genre, totals.where(F.col("positive_rows") >= min_rows), ["user_id"])
-    return regulars.selectExpr("user_id", "positive_rows", "genre", "count / positive_rows AS share")
+    return regulars.withColumn("share", F.col("count") / F.col("positive_rows")).drop("count")
 
 
 def _assign(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
     weights = tastes.groupBy("genre").agg(F.sum("share").alias("weight"))
     common = top_rows(weights, [F.desc("weight"), "genre"], _OWN_AXES)
-    axis = F.coalesce(F.col("place") - 1, _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_SHARED_AXES)))
-    coordinates = f"transform(sequence(0L, {_OWN_AXES + _SHARED_AXES - 1}), at -> nvl(by_axis[at], 0))"
+    shared_axis = _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_SHARED_AXES))
+    axis = F.coalesce(F.col("place") - 1, shared_axis)
+    last_axis = _OWN_AXES + _SHARED_AXES - 1
+    coordinates = f"transform(sequence(0L, {last_axis}), at -> nvl(by_axis[at], 0))"
     points, users = materialize_measuring(
         tastes.join(F.broadcast(common), "genre", "left")
         .groupBy("user_id", axis.alias("axis"))

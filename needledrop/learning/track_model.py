@@ -8,7 +8,7 @@ Scoring every track for every user is out of reach at scale. The model ranks tra
 per artist, one per factor and one overall, and scores the first unseen tracks of a user's shelves.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class TrackModel(NamedTuple):
     tracks: DataFrame
 
     @classmethod
-    def fit(cls, scored: DataFrame, playable: DataFrame, dimensions: int = 16) -> "TrackModel":
+    def fit(cls, scored: DataFrame, playable: DataFrame, dimensions: int = 16) -> Self:
         """Learn from identified users' scores for playable tracks."""
         ratings = materialize(
             scored.where(is_identified())
@@ -45,7 +45,8 @@ class TrackModel(NamedTuple):
         factors = factorize(enjoyed, "user_id", "track_id", dimensions, maxIter=5, alpha=2.0)
 
         liked = ratings.groupBy(*USER, "artist_id").agg(F.sum("strength").alias("taste"))
-        reach = ratings.groupBy("track_id", "artist_id").agg(F.expr("count_if(strength > 0) AS fans"))
+        fans = F.count_if(F.col("strength") > 0).alias("fans")
+        reach = ratings.groupBy("track_id", "artist_id").agg(fans)
         tracks = _as_share(reach.withColumn("appeal", F.col("fans") + 1), "appeal", "artist_id")
         return cls(
             factors.rows,
@@ -58,7 +59,7 @@ class TrackModel(NamedTuple):
             table.write.parquet(f"{folder}/{name}")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TrackModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))
 
     def recommend(
@@ -70,7 +71,8 @@ class TrackModel(NamedTuple):
         """
         history = history.where(is_identified())
         active = history.groupBy(*USER).count().where(F.col("count") >= min_events).select(*USER)
-        shelves = Shelves.arrange(self._stock(), ["shelf"], "track_id", [-F.col("weight"), "track_id"])
+        heaviest_first = [-F.col("weight"), "track_id"]
+        shelves = Shelves.arrange(self._stock(), ["shelf"], "track_id", heaviest_first)
         candidates = shelves.first_unseen(materialize(self._shelves_of(active)), history, count)
 
         latent = F.coalesce(dot("user_vector", "vector"), F.lit(0.0))
@@ -83,11 +85,12 @@ class TrackModel(NamedTuple):
             .join(self.users.withColumnRenamed("vector", "user_vector"), USER, "left")
             .withColumn("model_score", score)
         )
-        best = top_per_group(rated, USER, [F.desc("model_score"), F.desc("fans"), "track_id"], count)
+        best_first = [F.desc("model_score"), F.desc("fans"), "track_id"]
+        best = top_per_group(rated, USER, best_first, count)
         return best.select(*USER, "place", "track_id", "model_score")
 
     def hit_rate(self, lists: DataFrame, history: DataFrame, later: DataFrame) -> dict:
-        """Of the users who later enjoyed a track they could have been offered, the share who were."""
+        """How often a list names a track its user later enjoyed, where any candidate would have."""
         pair = [*USER, "track_id"]
         discoveries = (
             later.where(is_positive_action())
@@ -97,7 +100,8 @@ class TrackModel(NamedTuple):
             .join(history.select(*pair).distinct(), pair, "left_anti")
             .join(lists.where("place = 1"), USER, "left_semi")
         )
-        hits = discoveries.join(lists, pair, "left").groupBy(*USER).agg(F.count("place").alias("hits"))
+        listed = discoveries.join(lists, pair, "left")
+        hits = listed.groupBy(*USER).agg(F.count("place").alias("hits"))
         summary = hits.selectExpr("count(*) AS testable_users", "avg(int(hits > 0)) AS hit_rate")
         return summary.first().asDict()
 
@@ -112,14 +116,12 @@ class TrackModel(NamedTuple):
         ).where("shelf IS NOT NULL")
 
     def _shelves_of(self, users: DataFrame) -> DataFrame:
-        favorites = [F.desc("taste"), "artist_id"]
-        by_artist = top_per_group(self.tastes, USER, favorites, _ARTIST_SHELVES_PER_USER).selectExpr(
-            *USER, "'artist ' || artist_id AS shelf"
-        )
-        strongest = f"array_distinct(slice(sort_array(vector, false), 1, {_FACTOR_SHELVES_PER_USER}))"
-        by_factor = self.users.selectExpr(
-            *USER, f"explode(transform({strongest}, x -> 'factor ' || array_position(vector, x))) AS shelf"
-        )
+        by_taste = [F.desc("taste"), "artist_id"]
+        favorites = top_per_group(self.tastes, USER, by_taste, _ARTIST_SHELVES_PER_USER)
+        by_artist = favorites.selectExpr(*USER, "'artist ' || artist_id AS shelf")
+        strongest = F.slice(F.sort_array("vector", asc=False), 1, _FACTOR_SHELVES_PER_USER)
+        loadings = self.users.withColumn("loading", F.explode(F.array_distinct(strongest)))
+        by_factor = loadings.selectExpr(*USER, "'factor ' || array_position(vector, loading) shelf")
         personal = by_artist.unionByName(by_factor).join(users, USER, "left_semi")
         return personal.unionByName(users.withColumn("shelf", F.lit("overall")))
 
@@ -127,4 +129,5 @@ class TrackModel(NamedTuple):
 def _as_share(rows: DataFrame, value: str, key: str) -> DataFrame:
     """Divide a column by its sum per key."""
     totals = rows.groupBy(key).agg(F.sum(value).alias("total"))
-    return join_by(rows, totals, [key]).withColumn(value, F.col(value) / F.col("total")).drop("total")
+    share = F.col(value) / F.col("total")
+    return join_by(rows, totals, [key]).withColumn(value, share).drop("total")

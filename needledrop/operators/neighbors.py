@@ -20,9 +20,8 @@ def cosine_neighbors(vectors: DataFrame, count: int, breadth: int = 3) -> DataFr
     norms = vectors.groupBy("id").agg(
         F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias("size")
     )
-    entries = materialize(
-        join_by(vectors, norms, ["id"]).selectExpr("id", "size", "feature", "weight / norm AS weight")
-    )
+    scaled = join_by(vectors, norms, ["id"]).withColumn("weight", F.col("weight") / F.col("norm"))
+    entries = materialize(scaled.drop("norm"))
 
     shortlist = count * breadth
     champions = top_per_group(entries, ["feature"], [F.desc("weight"), "id"], shortlist + 1)

@@ -59,10 +59,11 @@ class FanOverlap:
 
         masked = items.where(F.bit_count("hubs") >= min_shared)
         smallest = top_per_group(masked, ["hubs"], ["fans", "item"], nearest + 1)
+        partners = smallest.select(F.col("hubs").alias("partner"), profile.alias("other"))
         through_hubs = (
             masked.select("hubs", profile.alias("one"))
             .join(_overlapping_masks(masked, min_shared), "hubs")
-            .join(smallest.select(F.col("hubs").alias("partner"), profile.alias("other")), "partner")
+            .join(partners, "partner")
             .where("one.item <> other.item")
             .selectExpr("one", "other", "0L AS ordinary_fans")
         )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,11 +49,11 @@ class Shelves:
     @classmethod
     def arrange(
         cls, items: DataFrame, keys: Sequence[str], item: str, order: Sequence[Column | str]
-    ) -> "Shelves":
+    ) -> Self:
         ranked = with_running(items, keys, order, shelf_rank=running_count())
         return cls(materialize(ranked), keys, item)
 
-    def named_in(self, rows: DataFrame) -> "Shelves":
+    def named_in(self, rows: DataFrame) -> Self:
         """Only the shelves that some row names, so that later joins needn't move the others."""
         return replace(self, items=materialize(restrict_to(self.items, rows.select(*self.keys))))
 

@@ -27,7 +27,7 @@ def publish_folder(folder: str, topic: Topic, pattern: str = "*") -> DataFrame:
 
 
 def payload_digests(records: DataFrame) -> DataFrame:
-    """Per distinct payload: its SHA-256 and size, and how many records carry it, with a key or not."""
+    """Per distinct payload: its SHA-256 and size, its records, and how many of them have a key."""
     payload = F.col("record_value")
     return records.groupBy(
         F.sha2(payload, 256).alias("sha256"), F.length(payload).cast("bigint").alias("byte_count")

@@ -67,7 +67,8 @@ def _convert(
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, _FRAMES_PER_BATCH):
-                rows = [convert(frame) for frame in batch.slice(first, _FRAMES_PER_BATCH).to_pylist()]
+                rows = list(map(convert, batch.slice(first, _FRAMES_PER_BATCH).to_pylist()))
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return use_all_cores(frames.select("frame_id", "image_bytes")).mapInArrow(convert_batches, schema)
+    images = use_all_cores(frames.select("frame_id", "image_bytes"))
+    return images.mapInArrow(convert_batches, schema)

@@ -86,7 +86,8 @@ def level_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def level_watermark_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: archived events per level and minute, with a two-minute watermark on the state."""
     listens, settings = stream_table(spark, folder, "listens"), JobSettings.scratch(spark)
-    return windows.start_window_updates(listens, settings, watermark=windows.WATERMARK_DELAY).result()
+    job = windows.start_window_updates(listens, settings, watermark=windows.WATERMARK_DELAY)
+    return job.result()
 
 
 def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,9 @@ def daily_audience(spark: SparkSession, folder: str) -> DataFrame:
     return audience.audience_by_day(read_table(spark, folder, "listens"))
 
 
-def approx_audience_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_audience_rollup(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Distinct listeners by day and location, rolled up from sketches stored in `output`."""
     sketches = audience.day_location_sketches(read_table(spark, folder, "listens"))
     stored = SnapshotTable(spark, output or scratch_folder(spark), sketches.schema)

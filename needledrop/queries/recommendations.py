@@ -90,7 +90,8 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Which saved recommendations are removed, repriced, already seen or no longer liked."""
     saved = read_table(spark, folder, "saved_recommendations")
-    return evaluation.staleness(saved, scored_archive(spark, folder), playable_tracks(spark, folder))
+    scored, playable = scored_archive(spark, folder), playable_tracks(spark, folder)
+    return evaluation.staleness(saved, scored, playable)
 
 
 def lookup_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT sent.track_id, listed.track_id IS NOT NULL AS in_catalog, count(*) AS event_count,
-    count(listed.track_id) FILTER (sent.track_name IS DISTINCT FROM listed.track_name) AS name_diffs,
+    count(listed.track_id) FILTER (sent.track_name IS DISTINCT FROM listed.track_name)
+        AS name_diffs,
     count(listed.track_id) FILTER (sent.artist_name IS DISTINCT FROM listed.artist_name)
         AS artist_diffs,
     count(listed.track_id) FILTER (sent.album_title IS DISTINCT FROM listed.album_title)

@@ -1,5 +1,7 @@
 SELECT track_id,
-    row_number() OVER (PARTITION BY track_id ORDER BY count(*) DESC, next_track_id)::INTEGER AS place,
+    row_number() OVER (
+        PARTITION BY track_id ORDER BY count(*) DESC, next_track_id
+    )::INTEGER AS place,
     next_track_id, count(*) AS transitions
 FROM (
     SELECT track_id, lead(track_id) OVER (

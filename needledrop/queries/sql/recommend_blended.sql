@@ -10,7 +10,8 @@ WITH rated AS (
     SELECT user_id, genre, sum(action_score) AS score FROM rated GROUP BY ALL
 )
 SELECT by_artist.user_id, track_id,
-    (by_artist.score + coalesce(by_album.score, 0) + coalesce(by_genre.score, 0))::BIGINT AS affinity,
+    (by_artist.score + coalesce(by_album.score, 0) + coalesce(by_genre.score, 0))::BIGINT
+        AS affinity,
     unit_price, (affinity * unit_price)::DECIMAL(30, 2) AS revenue_score
 FROM by_artist
 JOIN playable USING (artist_id)

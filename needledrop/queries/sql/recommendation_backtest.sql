@@ -22,5 +22,6 @@ SELECT picked.*, count(later.seq) AS later_rows,
     count(*) FILTER (enjoyed AND later.track_id = picked.track_id) > 0 AS track_hit,
     count(*) FILTER (enjoyed AND later.artist_name = picked.artist_name) > 0 AS artist_hit
 FROM picked
-LEFT JOIN (FROM marked WHERE NOT early) AS later ON later.user_id IS NOT DISTINCT FROM picked.user_id
+LEFT JOIN (FROM marked WHERE NOT early) AS later
+    ON later.user_id IS NOT DISTINCT FROM picked.user_id
 GROUP BY ALL

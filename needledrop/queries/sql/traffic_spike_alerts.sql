@@ -1,5 +1,6 @@
 SELECT make_timestamp(minute * 60000000) AS minute_start, record_count, recent / 30 AS baseline,
-    record_count >= 5 AND record_count * 10 >= recent AND minute >= min(minute) OVER () + 30 AS spike
+    record_count >= 5 AND record_count * 10 >= recent
+        AND minute >= min(minute) OVER () + 30 AS spike
 FROM (
     SELECT minute, count(*) AS record_count,
         coalesce(sum(count(*)) OVER (

@@ -19,7 +19,8 @@ def blended_picks(
     Scores go to the artist, album and genre that the catalog gives an event's track. A track's
     `affinity` adds the user's three sums and must be positive, as must its price.
     """
-    tracks = materialize(playable.select("track_id", "artist_id", "album_id", "genre", "unit_price"))
+    tracks = playable.select("track_id", "artist_id", "album_id", "genre", "unit_price")
+    tracks = materialize(tracks)
     per_track = activity.groupBy(*USER, "track_id").agg(F.sum("score").alias("score"))
     active = active_users(activity, min_events).select(*USER)
     rated = materialize(join_by(per_track, active, USER, "left_semi").join(tracks, "track_id"))
@@ -31,9 +32,9 @@ def blended_picks(
     albums = score_sums(rated, "album_score", "artist_id", "album_id")
     genres = score_sums(rated.where("genre IS NOT NULL"), "genre_score", "genre")
 
-    candidates = join_by(_contenders(tracks, rated, artists, albums), genres, [*USER, "genre"], "left")
     offers = (
-        candidates.withColumn("affinity", F.expr("artist_score + album_score + nvl(genre_score, 0)"))
+        join_by(_contenders(tracks, rated, artists, albums), genres, [*USER, "genre"], "left")
+        .withColumn("affinity", F.expr("artist_score + album_score + nvl(genre_score, 0)"))
         .where("affinity > 0")
         .withColumn("revenue_score", exact_revenue(F.col("affinity"), F.col("unit_price")))
     )
@@ -50,7 +51,8 @@ def _contenders(
     that the user has touched, and within a genre across all of an artist's untouched albums.
     """
     by_price = [-F.col("unit_price"), "track_id"]
-    album_tracks = Shelves.arrange(tracks.where("unit_price > 0"), ["album_id", "genre"], "track_id", by_price)
+    priced = tracks.where("unit_price > 0")
+    album_tracks = Shelves.arrange(priced, ["album_id", "genre"], "track_id", by_price)
     album_leads = album_tracks.items.where("shelf_rank = 1").drop("shelf_rank")
     artist_albums = Shelves.arrange(album_leads, ["artist_id", "genre"], "album_id", by_price)
     artist_genres = artist_albums.items.where("shelf_rank = 1").select("artist_id", "genre")

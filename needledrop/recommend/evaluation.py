@@ -56,7 +56,7 @@ def staleness(stored: DataFrame, scored: DataFrame, playable: DataFrame) -> Data
             F.coalesce("seen", F.lit(False)).alias("seen"),
             "artist_score",
         )
-        .withColumn("stale", F.expr("NOT in_catalog OR repriced OR seen OR nvl(artist_score, 1) <= 0"))
+        .selectExpr("*", "NOT in_catalog OR repriced OR seen OR nvl(artist_score, 1) <= 0 AS stale")
     )
 
 

@@ -1,6 +1,6 @@
 """The track catalog: tracks on albums by artists."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ class Catalog(NamedTuple):
     artists: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Catalog":
+    def read(cls, spark: SparkSession, folder: str) -> Self:
         return cls(*(read_table(spark, folder, name) for name in cls._fields))
 
     def playable(self) -> DataFrame:

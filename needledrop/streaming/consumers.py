@@ -62,6 +62,9 @@ def apply_handler(records: DataFrame, handler: JsonHandler, result: StructType)
     """
     result_type = to_arrow_type(result)
     position = list(schemas.RECORD_POSITION)
+    output = schemas.fields(
+        partition_id=schemas.INT, record_offset=schemas.LONG, result=result, error=schemas.TEXT
+    )
 
     def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,9 +75,8 @@ def apply_handler(records: DataFrame, handler: JsonHandler, result: StructType)
                 outcomes = [_type_checked(outcome, result_type) for outcome in outcomes]
                 results = pa.array([value for value, _ in outcomes], result_type)
             errors = pa.array([error for _, error in outcomes], pa.string())
-            yield batch.select(position).append_column("result", results).append_column("error", errors)
+            yield pa.record_batch([*batch.select(position).columns, results, errors], output.names)
 
-    output = schemas.subset(schemas.RECORD, *position).add("result", result).add("error", schemas.TEXT)
     documents = records.select(*position, json_text("record_value").alias("document"))
     return documents.mapInArrow(handle_batches, output)
 

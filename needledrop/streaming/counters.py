@@ -56,11 +56,14 @@ def start_location_counts(
     return maintain("location_counts", totals, ["location"], settings, mode=mode)
 
 
-def start_play_counter(records: DataFrame, settings: JobSettings, counter: str = "user") -> StreamJob:
+def start_play_counter(
+    records: DataFrame, settings: JobSettings, counter: str = "user"
+) -> StreamJob:
     """Emit the 'user' or 'artist' counter's new value, and a message, after every event."""
     field = COUNTER_FIELDS[counter]
     key = schemas.COLUMN_NAMES.get(field, field)
-    message = F.format_string(COUNTER_MESSAGES[counter], F.coalesce(key, F.lit("None")), "songplays")
+    shown_key = F.coalesce(key, F.lit("None"))
+    message = F.format_string(COUNTER_MESSAGES[counter], shown_key, "songplays")
     columns = [*schemas.RECORD_POSITION, key, "songplays", message.alias("message")]
     return start_keyed_folds(
         f"{counter}_play_counter",

@@ -19,7 +19,9 @@ from needledrop.sources.events import decode_listens
 from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
 
 
-def start_listen_ingest(records: DataFrame, settings: JobSettings, on_bad: str = "keep") -> StreamJob:
+def start_listen_ingest(
+    records: DataFrame, settings: JobSettings, on_bad: str = "keep"
+) -> StreamJob:
     """Append every listen record once, as its position and 18 typed columns."""
     listens = decode_listens(records, on_bad=on_bad).drop("broker_time")
     return StreamJob(records.sparkSession, "listens", settings).append_files(listens)

@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,11 +38,11 @@ class JobSettings:
     interval: str = "3 seconds"
 
     @classmethod
-    def under(cls, folder: str, **timing) -> "JobSettings":
+    def under(cls, folder: str, **timing) -> Self:
         return cls(f"{folder}/output", f"{folder}/checkpoint", **timing)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "JobSettings":
+    def scratch(cls, spark: SparkSession) -> Self:
         """Settings for a one-off run from the beginning, in the cluster's shared folder."""
         return cls.under(scratch_folder(spark))
 
@@ -71,7 +72,7 @@ class StreamJob:
         self.outputs[name] = read
         self._views.append(name)
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> "StreamJob":
+    def each_batch(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> Self:
         """Start handing each batch of a stateless stream to `handle`, unless it is empty.
 
         After a crash the last batch comes again under the same id. A handler that reads the batch
@@ -85,7 +86,7 @@ class StreamJob:
 
         return self.each_result(stream, unless_empty, "append")
 
-    def each_result(self, stream: DataFrame, handle: BatchHandler, mode: str) -> "StreamJob":
+    def each_result(self, stream: DataFrame, handle: BatchHandler, mode: str) -> Self:
         """Start handing over each batch's result as it is. `handle` must read all of it, once."""
 
         def handle_and_offer(batch: DataFrame, batch_id: int) -> None:
@@ -95,18 +96,18 @@ class StreamJob:
         self._renew_views()
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle_and_offer))
 
-    def append_files(self, stream: DataFrame) -> "StreamJob":
+    def append_files(self, stream: DataFrame) -> Self:
         """Start appending each row exactly once to Parquet files in the job's folder."""
         reader = self.spark.read.schema(stream.schema)
         self.outputs[self.name] = lambda: reader.parquet(escape_glob(self.folder))
         return self._start(stream.writeStream.format("parquet").option("path", self.folder))
 
-    def show(self, stream: DataFrame, mode: str = "append", rows: int = 20) -> "StreamJob":
+    def show(self, stream: DataFrame, mode: str = "append", rows: int = 20) -> Self:
         """Start printing the first rows of each batch's result, with values in full."""
         writer = stream.writeStream.format("console").outputMode(mode)
         return self._start(writer.options(numRows=rows, truncate=False))
 
-    def start_alongside(self, start: Callable[[], "StreamJob"]) -> "StreamJob":
+    def start_alongside(self, start: Callable[[], "StreamJob"]) -> Self:
         """Start another job as part of this one: they share their outputs and end together."""
         try:
             other = start()
@@ -121,7 +122,7 @@ class StreamJob:
         """An output as of the last finished batch; by default the one named like the job."""
         return self.outputs[output or self.name]()
 
-    def wait(self, until: threading.Event | None = None) -> "StreamJob":
+    def wait(self, until: threading.Event | None = None) -> Self:
         """Block until all queries have ended, or stop them cleanly once `until` is set.
 
         If one query fails, the others are stopped and its error is raised.
@@ -139,7 +140,7 @@ class StreamJob:
         """Wait for the job to end, then read an output."""
         return self.wait().read(output)
 
-    def stop(self) -> "StreamJob":
+    def stop(self) -> Self:
         """Let each query finish the batch it is working on, then stop it."""
         for query in self.queries:
             finished = _last_batch(query)
@@ -153,7 +154,7 @@ class StreamJob:
         for name in self._views:
             self.read(name).createOrReplaceTempView(name)
 
-    def _start(self, writer: DataStreamWriter) -> "StreamJob":
+    def _start(self, writer: DataStreamWriter) -> Self:
         if self.settings.continuous:
             writer = writer.trigger(processingTime=self.settings.interval)
         else:

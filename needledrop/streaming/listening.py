@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from needledrop.analytics.audience import listener_sketches
 from needledrop.functions.scoring import is_identified
-from needledrop.functions.times import MICROS_PER_SECOND, floor_to, is_plausible
+from needledrop.functions.times import MICROS_PER_SECOND, floor_div, floor_to, is_plausible
 from needledrop.operators.ranking import top_per_group
 from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
 
@@ -97,7 +97,7 @@ def start_spike_alerts(
 
     No minute is flagged until a whole baseline's worth of time has been observed.
     """
-    minute = (floor_to(F.unix_micros("broker_time"), _MINUTE_MICROS) / _MINUTE_MICROS).cast("bigint")
+    minute = floor_div(F.unix_micros("broker_time"), _MINUTE_MICROS)
     arrivals = records.groupBy(minute.alias("minute")).agg(F.count("*").alias("record_count"))
 
     def alerts(stored: DataFrame) -> DataFrame:

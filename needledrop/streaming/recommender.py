@@ -81,7 +81,9 @@ def start_profile_summaries(
 def summarize_profiles(activity: DataFrame) -> DataFrame:
     """Per user: the events, the distinct tracks and artists, and the best-liked artist."""
     per_artist = activity.groupBy(*USER_ARTIST).agg(
-        F.sum("events").alias("events"), F.sum("score").alias("score"), F.min("position").alias("met")
+        F.sum("events").alias("events"),
+        F.sum("score").alias("score"),
+        F.min("position").alias("met"),
     )
     standing = F.struct((-F.col("score")).alias("negated_score"), "met", "artist_name")
     liked = (F.col("score") > 0) & F.col("artist_name").isNotNull()

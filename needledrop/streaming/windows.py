@@ -29,7 +29,7 @@ def level_counts(
     return (
         timed.groupBy(F.window("event_time", length, slide or length), "level")
         .agg(F.count("*").alias("event_count"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "level", "event_count")
+        .selectExpr("window.start window_start", "window.end window_end", "level", "event_count")
     )
 
 

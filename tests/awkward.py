@@ -19,7 +19,10 @@ from tests.images import png_file, random_pixels
 from tests.support import NOON, arrow_table, record
 
 WIDE = 5_000_000_000
-ODD_TEXT = [None, "", " ", "zo\u00eb", "zoe\u0308", "\U0001f3a7", "\uff5e", 'a"b\\\n\t', "None", "%s"]
+LOOKALIKES = ["zo\N{LATIN SMALL LETTER E WITH DIAERESIS}", "zoe\N{COMBINING DIAERESIS}"]
+# These two sort differently by code point than by UTF-16 unit.
+HIGH_CHARACTERS = ["\N{HEADPHONE}", "\N{FULLWIDTH TILDE}"]
+ODD_TEXT = [None, "", " ", *LOOKALIKES, *HIGH_CHARACTERS, 'a"b\\\n\t', "None", "%s"]
 USERS = ODD_TEXT + ["Guest", "7"] + [f"user{number}" for number in range(24)]
 ACTIONS = ["play"] * 5 + ["like", "skip", "dislike"] * 3 + ["LIKE", "like ", "", None]
 EVENT_PRICES = [0.99, 1.29, 0.125, 1.005, 0.985, 0.995, -0.015, 0.0, None]
@@ -58,9 +61,9 @@ def tables() -> dict[str, list[dict]]:
     albums = {row["album_id"]: artists.get(row["artist_id"], {}) | row for row in catalog["albums"]}
     tracks = [albums.get(row["album_id"], {}) | row for row in catalog["tracks"]]
     tracks += [{"track_id": None}, {"track_id": 404, "artist_name": "Unlisted"}]
-    unusable_prices = [float("nan"), float("inf")]
+    archive_prices = [*EVENT_PRICES, float("nan"), float("inf")]
     return catalog | {
-        "interactions": _archived(dice, _interactions(dice, tracks, EVENT_PRICES + unusable_prices)),
+        "interactions": _archived(dice, _interactions(dice, tracks, archive_prices)),
         "interaction_records": _published(dice, _interactions(dice, tracks, EVENT_PRICES)),
         "listens": _archived(dice, _listens(dice, tracks)),
         "listen_records": _published(dice, _listens(dice, tracks)[:-3]),
@@ -80,8 +83,9 @@ def _catalog(dice: random.Random) -> dict[str, list[dict]]:
     names = ["Twin", "Twin", "twin", *ODD_TEXT[:8], "x" * 5000, "Solo", "Duo"]
     artists = [{"artist_id": WIDE + at, "artist_name": name} for at, name in enumerate(names)]
     owners = [row["artist_id"] for row in artists] + [WIDE, WIDE, WIDE + 2, None, 404]
+    titles = ["Live", "Live ", None]
     albums = [
-        {"album_id": at - 3, "album_title": dice.choice(["Live", "Live ", None]), "artist_id": owner}
+        {"album_id": at - 3, "album_title": dice.choice(titles), "artist_id": owner}
         for at, owner in enumerate(owners)
     ]
     homes = [row["album_id"] for row in albums] + [None, 404]
@@ -104,7 +108,8 @@ def _interactions(dice: random.Random, tracks: list[dict], prices: list) -> list
     for _ in range(700):
         user, track = _user(dice), dice.choice(tracks)
         event = {name: track.get(name) for name in schemas.TABLES["interactions"].names[1:]}
-        event |= {"user_id": user, "action_type": dice.choice(ACTIONS), "unit_price": dice.choice(prices)}
+        event |= {"user_id": user, "action_type": dice.choice(ACTIONS)}
+        event["unit_price"] = dice.choice(prices)
         if dice.random() < 0.1:
             event["artist_name"] = dice.choice(tracks).get("artist_name")
         if user in ("", "7", "user1") and len(events) > 400:

@@ -59,7 +59,11 @@ def add_file(folder: Path, rows: Iterable, schema: StructType = schemas.RECORD)
 
 
 def record(
-    value: object, offset: int, partition: int = 0, key: bytes | None = None, at: float | None = None
+    value: object,
+    offset: int,
+    partition: int = 0,
+    key: bytes | None = None,
+    at: float | None = None,
 ) -> dict:
     """A topic record that arrived `at` seconds after noon; by default one per second."""
     return {

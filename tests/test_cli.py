@@ -27,7 +27,7 @@ def test_a_query_writes_its_result(spark, tmp_path):
 def test_a_new_counter_job_continues_from_the_changelog_of_a_lost_one(spark, tmp_path):
     def run(name: str, *more: str) -> str:
         add_file(tmp_path / name / "topic", records([{"userId": "7"}, {"userId": name}]))
-        places = [f"--{each}={tmp_path / name / each}" for each in ("topic", "output", "checkpoint")]
+        places = [f"--{to}={tmp_path / name / to}" for to in ("topic", "output", "checkpoint")]
         cli.main(["stream", "counters", *places, *more])
         return str(tmp_path / name / "output" / "changelogs" / "user-counts")
 

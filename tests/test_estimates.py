@@ -51,7 +51,8 @@ def test_audience_rollup(spark, folder):
     listeners = defaultdict(list)
     for row in table_rows(folder, "listens"):
         if row["user_id"] and plausible(row["ts"]):
-            day, place = datetime.datetime.fromtimestamp(row["ts"], datetime.UTC).date(), row["location"]
+            day = datetime.datetime.fromtimestamp(row["ts"], datetime.UTC).date()
+            place = row["location"]
             listeners["day_location", day, place].append(row["user_id"])
             listeners["day", day, None].append(row["user_id"])
             listeners["location", None, place].append(row["user_id"])
@@ -61,7 +62,7 @@ def test_audience_rollup(spark, folder):
 
 
 def test_a_sketch_stays_small_for_a_large_audience(spark):
-    listens = spark.range(300_000).selectExpr("string(id) AS user_id", "0L AS ts", "'x' AS location")
+    listens = spark.range(300_000).selectExpr("string(id) user_id", "0L ts", "'x' location")
     sketches = audience.day_location_sketches(listens)
     assert len(sketches.first().sketch) < 9_000
     assert audience.roll_up_audience(sketches).first().listeners == pytest.approx(300_000, rel=0.05)
@@ -102,7 +103,8 @@ def test_arrival_delay_percentiles(spark, folder):
     result = listening.approx_arrival_delay(spark, folder).collect()
     assert len(result) == 4 * len(delays)
     for level, permille, count, delay in result:
-        first, last = bisect.bisect_left(delays[level], delay) + 1, bisect.bisect(delays[level], delay)
+        first = bisect.bisect_left(delays[level], delay) + 1
+        last = bisect.bisect_right(delays[level], delay)
         slack = 0.001 * count + 1
         assert count == len(delays[level]) and first <= last
         assert first - slack <= count * permille / 1000 <= last + slack

@@ -86,7 +86,8 @@ def test_unreadable_frames_get_a_row_of_nulls(spark, awkward_folder):
 
 def test_published_frames_are_keyless_jpegs_of_the_resized_pixels(spark):
     folder = data_folder("sf0.01")
-    resized = dict(topics.resize_frames(spark, folder).dropna().select("frame_id", "pixels").collect())
+    frames = topics.resize_frames(spark, folder).where("decoded")
+    resized = dict(frames.select("frame_id", "pixels").collect())
     published = topics.camera_frame_publish(spark, folder).collect()
     assert sorted(row.frame_id for row in published) == sorted(resized)
     for row in published:

@@ -19,7 +19,8 @@ def column_of(spark, rows, schema, expression) -> list:
 
 
 def exact_mean(prices) -> float | None:
-    usable = [Fraction(repr(price)) for price in prices if price is not None and math.isfinite(price)]
+    finite = [price for price in prices if price is not None and math.isfinite(price)]
+    usable = [Fraction(repr(price)) for price in finite]
     if not usable:
         return None
     mean = sum(usable) / len(usable)
@@ -45,7 +46,8 @@ def test_equal_revenues_compare_equal(spark):
 def test_prices_differ_from_half_a_cent_on(spark):
     same = [(0.99, 0.9949), (None, None), (1e30, 1e30)]
     different = [(1.29, 1.295), (0.99, 0.985), (None, 0.0), (math.nan, 0.99), (1e30, 0.99)]
-    verdicts = column_of(spark, same + different, "a double, b double", prices_differ(F.col("a"), F.col("b")))
+    differ = prices_differ(F.col("a"), F.col("b"))
+    verdicts = column_of(spark, same + different, "a double, b double", differ)
     assert verdicts == [False] * len(same) + [True] * len(different)
 
 

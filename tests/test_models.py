@@ -27,6 +27,10 @@ def early_and_later(folder: str) -> tuple[list[dict], list[dict]]:
     return rows[:count], rows[count:]
 
 
+def examples_in(rows: list[dict]) -> list[dict]:
+    return [row for row in rows if row["action_type"] in LABELS]
+
+
 def area_under_roc(labels: list[int], scores: list[float]) -> float:
     positives = sum(labels)
     rank_sum = pd.Series(scores).rank() @ labels
@@ -64,7 +68,7 @@ def test_learned_lists_beat_random_ones(spark, tmp_path):
             enjoyed[row["user_id"]].add(row["track_id"])
 
     hit_rate = np.mean([bool(lists[user] & tracks) for user, tracks in enjoyed.items()])
-    by_chance = np.mean([10 * len(tracks) / len(candidates[user]) for user, tracks in enjoyed.items()])
+    by_chance = np.mean([10 * len(enjoyed[user]) / len(candidates[user]) for user in enjoyed])
     assert hit_rate >= 20 * by_chance
     assert len(set().union(*lists.values())) >= 1000
     reported = json.loads((tmp_path / "quality.json").read_text())
@@ -78,7 +82,7 @@ def test_learned_lists_are_as_long_as_a_small_catalog_allows(spark, awkward_fold
 
 def test_action_model_beats_each_users_own_rate(spark, tmp_path):
     folder = data_folder("sf0.01")
-    early, later = ([row for row in part if row["action_type"] in LABELS] for part in early_and_later(folder))
+    early, later = map(examples_in, early_and_later(folder))
     by_user = defaultdict(list)
     for row in early:
         by_user[row["user_id"]].append(LABELS[row["action_type"]])
@@ -90,7 +94,8 @@ def test_action_model_beats_each_users_own_rate(spark, tmp_path):
     assert list(zip(seqs, labels)) == [(row["seq"], LABELS[row["action_type"]]) for row in later]
     area = area_under_roc(labels, probabilities)
     assert area > area_under_roc(labels, baseline) + 0.02
-    assert json.loads((tmp_path / "quality.json").read_text()) == pytest.approx({"area_under_roc": area})
+    reported = json.loads((tmp_path / "quality.json").read_text())
+    assert reported == pytest.approx({"area_under_roc": area})
 
     _, held_out = split_by_arrival(read_table(spark, folder, "interactions"))
     relabeled = held_out.withColumn("action_type", F.lit("skip"))
@@ -101,7 +106,7 @@ def test_action_model_beats_each_users_own_rate(spark, tmp_path):
 
 
 def test_every_awkward_example_gets_a_probability(spark, awkward_folder):
-    expected = [row["seq"] for row in early_and_later(awkward_folder)[1] if row["action_type"] in LABELS]
+    expected = [row["seq"] for row in examples_in(early_and_later(awkward_folder)[1])]
     predictions = sorted(models.positive_action_model(spark, awkward_folder).collect())
     assert [row.seq for row in predictions] == expected
     assert all(0 <= row.probability <= 1 for row in predictions)
@@ -124,11 +129,12 @@ def test_segments_are_about_as_tight_as_ordinary_k_means(spark, awkward_folder,
     for row in table_rows(folder, "interactions"):
         if row["user_id"] and LABELS.get(row["action_type"]) and genres.get(row["track_id"]):
             counts[row["user_id"]][genres[row["track_id"]]] += 1
-    table = pd.DataFrame({user: each for user, each in counts.items() if each.total() >= 5}).fillna(0)
+    regulars = {user: per_genre for user, per_genre in counts.items() if per_genre.total() >= 5}
+    table = pd.DataFrame(regulars).fillna(0)
     tastes = (table / table.sum()).T
 
     output = str(tmp_path / "means")
-    members = models.taste_segments(spark, folder, output).toArrow().to_pandas().set_index("user_id")
+    members = models.taste_segments(spark, folder, output).toPandas().set_index("user_id")
     means = tastes.groupby(members.segment).mean()
     distances = ((tastes - tastes.groupby(members.segment).transform("mean")) ** 2).sum(axis=1)
     assert members.positive_rows.to_dict() == table.sum().to_dict()
@@ -137,17 +143,19 @@ def test_segments_are_about_as_tight_as_ordinary_k_means(spark, awkward_folder,
     for segment, genre, share in spark.read.parquet(output).collect():
         assert share == pytest.approx(means.loc[segment, genre])
     if len(tastes) >= 100:
-        assert distances.sum() <= 1.25 * min(k_means_cost(tastes.values, seed) for seed in range(10))
+        best = min(k_means_cost(tastes.values, seed) for seed in range(10))
+        assert distances.sum() <= 1.25 * best
 
 
 def test_embeddings_place_tracks_of_held_out_sessions_together(spark):
     listens = read_table(spark, data_folder("sf0.01"), "listens").dropna(subset="track_id")
     training = listens.where("session_id % 5 <> 0")
-    vectors = {row.track_id: np.array(row.embedding) for row in session_embeddings(training).collect()}
+    learned = session_embeddings(training).collect()
+    vectors = {row.track_id: np.array(row.embedding) for row in learned}
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for vector in vectors.values())
 
-    held_out = listens.where("session_id % 5 = 0").orderBy("session_id", "item_in_session").collect()
-    plays = [row for row in held_out if row.track_id in vectors]
+    held_out = listens.where("session_id % 5 = 0").orderBy("session_id", "item_in_session")
+    plays = [row for row in held_out.collect() if row.track_id in vectors]
     pairs = [
         (vectors[one.track_id], vectors[other.track_id])
         for one, other in zip(plays, plays[1:])
@@ -164,5 +172,5 @@ def test_a_busy_key_is_learned_in_shards_and_gets_one_vector(spark):
     factors = factorize(table, "fan", "item", 2, shard_size=5, maxIter=8)
     fans, items = factors.rows.collect(), factors.columns.collect()
     assert (len(fans), len(items)) == (8, 24)
-    scores = {item: np.dot(dict(fans)["fan0"], vector) for item, vector in items}
-    assert min(scores[item] for item in range(0, 24, 2)) > max(scores[item] for item in range(1, 24, 2))
+    scores = [np.dot(dict(fans)["fan0"], vector) for _, vector in sorted(items)]
+    assert min(scores[0::2]) > max(scores[1::2])

@@ -32,7 +32,7 @@ def test_join_by_matches_null_with_null_but_not_with_empty(spark):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(1000, True), (10, False)])
-def test_keys_are_broadcast_only_below_a_measured_size(spark, monkeypatch, capsys, limit, broadcast):
+def test_only_few_keys_are_broadcast(spark, monkeypatch, capsys, limit, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     table = frame(spark, [(None, 1), ("", 2), ("a", 3)], "key string, value int")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -71,7 +71,8 @@ def test_running_values_are_exact_across_slices(spark, keys):
     }
     with configured(spark, {"spark.sql.shuffle.partitions": "8"}):
         table = frame(spark, rows, "key string, day int, at long, value int")
-        assert bag(with_running(table, keys, ["day", "at"], **values), "at", *values) == bag(expected)
+        found = with_running(table, keys, ["day", "at"], **values)
+        assert bag(found, "at", *values) == bag(expected)
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
@@ -89,14 +90,15 @@ def test_first_unseen_items_of_a_shelf(spark, count):
     shelves = {None: range(6), "one": range(6, 7), "long": range(7, 90), "missing": range(0)}
     stock = [(shelf, item) for shelf, items in shelves.items() for item in items]
     users = {None: 0.5, "none": 0, "all": 1, "most": 0.95, "some": 0.7}
-    seen = [(user, item) for user, odds in users.items() for item in range(99) if dice.random() < odds]
+    seen = [(user, item) for user in users for item in range(99) if dice.random() < users[user]]
     wanted = list(itertools.product(users, shelves))
     expected = [
         (user, shelf, item)
         for user, shelf in wanted
         for item in [each for each in shelves[shelf][::-1] if (user, each) not in seen][:count]
     ]
-    ranked = Shelves.arrange(frame(spark, stock, "shelf string, item int"), ["shelf"], "item", [-F.col("item")])
+    items = frame(spark, stock, "shelf string, item int")
+    ranked = Shelves.arrange(items, ["shelf"], "item", [-F.col("item")])
     found = ranked.first_unseen(
         frame(spark, wanted, "user_id string, shelf string"),
         frame(spark, seen * 2, "user_id string, item int"),
@@ -167,7 +169,7 @@ def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_mi
     monkeypatch.setattr(overlap, "TILE_SIZE", 16)
     dice = random.Random(7)
     sizes = [140, 120, 90, 60] + [dice.randrange(1, 7) for _ in range(120)]
-    likes = [(fan, item) for fan, size in enumerate(sizes) for item in dice.sample(range(150), size)]
+    likes = [(fan, item) for fan, n in enumerate(sizes) for item in dice.sample(range(150), n)]
     fans = defaultdict(set)
     for fan, item in likes:
         fans[item].add(fan)
@@ -182,7 +184,7 @@ def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_mi
         return [list(group)[:3] for _, group in itertools.groupby(ranked, lambda pair: pair[0])]
 
     def components(pairs):
-        return lowest_reachable([(a, b) for a, b, shared, either in pairs if shared >= 0.7 * either])
+        return lowest_reachable([(a, b) for a, b, both, either in pairs if both >= 0.7 * either])
 
     fan_bases = overlap.FanOverlap(frame(spark, likes, "fan int, item int"), hub_min_items)
     listed = list(bag(fan_bases.closest_pairs(3, 2)).elements())

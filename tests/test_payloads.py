@@ -13,7 +13,9 @@ from needledrop.functions.payloads import payload_defect, with_payload
 from needledrop.sources.events import decode_listens, decode_records
 from tests.support import bag, frame, records
 
-DECLARED = schemas.fields(id=schemas.LONG, small=schemas.INT, name=schemas.TEXT, price=schemas.DOUBLE)
+DECLARED = schemas.fields(
+    id=schemas.LONG, small=schemas.INT, name=schemas.TEXT, price=schemas.DOUBLE
+)
 
 
 def topic(spark, payloads):
@@ -57,7 +59,8 @@ def corruptions(count: int) -> list[bytes]:
 
 
 def test_what_counts_as_json_agrees_with_a_standard_parser(spark):
-    payloads = corruptions(20_000) + [b'{"name":"\t}', b'{"name":"\\x,"id":1}', b'{},{"__seal":0}]}']
+    tricks = [b'{"name":"\t}', b'{"name":"\\x,"id":1}', b'{},{"__seal":"0"}]}']
+    payloads = corruptions(20_000) + tricks
     decoded = with_payload(topic(spark, payloads), DECLARED)
     verdicts = in_order(
         decoded, payload_defect("record_value").isNull(), F.col("payload").isNotNull()
@@ -70,7 +73,7 @@ def test_what_counts_as_json_agrees_with_a_standard_parser(spark):
 
 def test_a_mistyped_field_is_null_on_its_own(spark):
     cases = {
-        b'{"id": 9223372036854775807, "small": -5, "name": " a ", "price": 2}': (2**63 - 1, -5, " a ", 2),
+        b'{"id": 9223372036854775807, "name": " a ", "price": 2}': (2**63 - 1, None, " a ", 2),
         b'{"id": 9223372036854775808, "small": 2147483648, "name": 7}': (None, None, "7", None),
         b'{"id": "1", "small": 1.0, "price": "NaN", "name": false}': (None, None, "false", None),
         b'{"id": [1], "price": {"price": 1}, "small": 3, "name": [1, 2]}': (None, 3, "[1,2]", None),

@@ -55,7 +55,8 @@ def playable(spark):
         for track, artist in ARTISTS.items()
     ]
     columns = "track_id long, artist_name string, unit_price decimal(10,2)"
-    return frame(spark, rows, f"{columns}, track_name string, album_title string, track_length_ms int")
+    details = "track_name string, album_title string, track_length_ms int"
+    return frame(spark, rows, f"{columns}, {details}")
 
 
 @pytest.fixture(scope="module")

@@ -99,7 +99,8 @@ def test_recommender_and_its_three_views(spark, interrupted, expect, settings, a
     ],
 )
 def test_state_per_user(interrupted, expect, settings, query, start):
-    expect(interrupted("interactions", lambda rows: start(with_scores(rows), settings)).read(), query)
+    job = interrupted("interactions", lambda stream: start(with_scores(stream), settings))
+    expect(job.read(), query)
 
 
 def test_the_archive_is_merged_in_once(spark, interrupted, expect, settings, awkward_folder):
@@ -129,7 +130,8 @@ def test_counters_can_be_rebuilt_from_their_changelogs(spark, interrupted, expec
     job = interrupted("listen_records", lambda rows: counters.start_counters(rows, settings, logs))
     expect(job.read().drop("restored_count"), "user_artist_counters")
     for counter, topic in logs.items():
-        assert bag(restore_counts(topic.read()).drop("topic")) == bag(spark.table(f"{counter}_plays"))
+        rebuilt = restore_counts(topic.read()).drop("topic")
+        assert bag(rebuilt) == bag(spark.table(f"{counter}_plays"))
 
 
 def test_restored_counts_are_applied_once(spark, interrupted, expect, settings, awkward_folder):
@@ -143,14 +145,16 @@ def test_restored_counts_are_applied_once(spark, interrupted, expect, settings,
 def test_every_interaction_is_either_scored_or_rejected(
     spark, interrupted, expect, settings, awkward_folder
 ):
-    job = interrupted("interaction_records", lambda rows: ingest.start_interaction_ingest(rows, settings))
+    job = interrupted(
+        "interaction_records", lambda stream: ingest.start_interaction_ingest(stream, settings)
+    )
     expect(job.read("scored"), "interaction_stream_ingest")
     everything = read_table(spark, awkward_folder, "interaction_records")
     others = everything.join(job.read("scored"), list(schemas.RECORD_POSITION), "left_anti")
     assert bag(job.read("rejects")) == bag(others, *schemas.RECORD.names)
 
 
-def test_passed_and_quarantined_records_make_up_the_input(spark, interrupted, settings, awkward_folder):
+def test_every_record_is_passed_or_quarantined(spark, interrupted, settings, awkward_folder):
     job = interrupted("listen_records", lambda stream: ingest.start_quarantine(stream, settings))
     both = bag(job.read("passed")) + bag(job.read("quarantined").drop("reason"))
     assert both == bag(read_table(spark, awkward_folder, "listen_records"))

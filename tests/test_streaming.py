@@ -83,7 +83,7 @@ def test_a_batch_publishes_its_changes_or_the_whole_table(spark, feed, settings,
     feed.send({"location": "b"})
     job = counters.start_location_counts(feed.stream, settings, mode).wait()
     [second_batch] = Path(job.folder).glob("v1_*")
-    assert sorted(row.location for row in spark.read.parquet(str(second_batch)).collect()) == published
+    assert bag(spark.read.parquet(str(second_batch)), "location") == bag(zip(published))
     assert bag(job.read()) == bag([("a", 1), ("b", 2)])
 
 
@@ -127,7 +127,8 @@ def test_unreadable_records_are_reported_beside_the_counts(feed, settings):
     feed.send({"userId": 7}, b"oops", {"userId": "7"}, {"userId": ""}, [1])
     job = counters.start_identified_counts(feed.stream, settings).wait()
     assert bag(job.read()) == bag([("7", 2)])
-    assert bag(job.read("unreadable_records"), "record_value", "reason") == bag([(b"oops", "not_json")])
+    reported = job.read("unreadable_records")
+    assert bag(reported, "record_value", "reason") == bag([(b"oops", "not_json")])
 
 
 def test_a_continuous_job_is_readable_between_batches_and_stops_cleanly(spark, feed, settings):

@@ -39,7 +39,7 @@ def test_readers_see_the_newest_complete_snapshot(spark, path, pairs, file_forma
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, path, pairs):
     table = SnapshotTable(spark, path, PAIRS)
     table.publish(pairs(("kept", 1)))
-    failing = spark.range(4).selectExpr("'x' AS key", "if(id = 3, raise_error('full'), id) AS value")
+    failing = spark.range(4).selectExpr("'x' key", "if(id = 3, raise_error('full'), id) value")
     with pytest.raises(Exception, match="full"):
         table.publish(failing)
     assert bag(table.read()) == bag([("kept", 1)])

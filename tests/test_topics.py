@@ -115,7 +115,8 @@ def test_player_events_carry_nine_fields_with_nulls_written_out(spark, awkward_f
     assert sorted(row.action_id for row in published) == sorted(playable)
     for row in published:
         action, track = actions[row.action_id], catalog[row.track_id]
-        known = action | track.asDict() | {"timestamp": action["acted_at"].isoformat("T", "microseconds")}
+        stamp = action["acted_at"].isoformat(timespec="microseconds")
+        known = action | track.asDict() | {"timestamp": stamp}
         known["unit_price"] = None if track.unit_price is None else float(track.unit_price)
         expected = {name: known[name] for name in schemas.INTERACTION_PAYLOAD.names}
         assert json.loads(row.record_value) == expected
@@ -136,7 +137,7 @@ def test_a_folder_of_files_can_be_published(topic, tmp_path):
     (tmp_path / "photos" / "march" / "a.png").write_bytes(b"\x00\xff")
     (tmp_path / "photos" / "notes.txt").write_bytes(b"left out")
     landed = publish_folder(str(tmp_path / "photos"), topic, "*.png")
-    [(key, value, path)] = landed.select("record_key", "record_value", header_text("path")).collect()
+    [(key, value, path)] = bag(landed.select("record_key", "record_value", header_text("path")))
     assert (key, value, path.split("/")[-1]) == (None, b"\x00\xff", "a.png")
 
 
@@ -154,11 +155,13 @@ def test_kafka_topics_ask_the_connector_for_the_right_things(spark, monkeypatch,
         calls.append(options)
         return connector_rows
 
-    for owner, method in [(DataFrameReader, "load"), (DataStreamReader, "load"), (DataFrameWriter, "save")]:
-        monkeypatch.setattr(owner, method, remember)
+    monkeypatch.setattr(DataFrameReader, "load", remember)
+    monkeypatch.setattr(DataStreamReader, "load", remember)
+    monkeypatch.setattr(DataFrameWriter, "save", remember)
     # The server and its settings are made up for the test; nothing connects to them.
     topic = KafkaTopic(spark, "broker.invalid:9092", "plays", {"security.protocol": "SSL"}, 500)
-    assert topic.read({2: 40}).schema == topic.stream("latest", str(tmp_path)).schema == schemas.RECORD
+    assert topic.read({2: 40}).schema == schemas.RECORD
+    assert topic.stream("latest", str(tmp_path)).schema == schemas.RECORD
     topic.publish(frame(spark, [(b"x", 1)], "record_value binary, at int"), ["at"])
 
     seek, subscribe, write, _ = calls
