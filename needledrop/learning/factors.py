@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.operators.joins import join_by
+from needledrop.operators.joins import broadcast_if_small, join_by
 from needledrop.plans.tasks import parallelism
 from needledrop.plans.workspace import materialize, materialize_measuring
 
@@ -44,7 +44,8 @@ def factorize(
     ratings = cells.withColumnRenamed("strength", "rating")
     shard = F.pmod(F.xxhash64(row, column), F.coalesce("shards", F.lit(1)))
     for id_column, key in [("user", row), ("item", column)]:
-        ratings = join_by(ratings, materialize(shards[key].where("shards > 1")), [key], "left")
+        busy = broadcast_if_small(shards[key].where("shards > 1"))
+        ratings = join_by(ratings, busy, [key], "left")
         ratings = ratings.withColumn(id_column, F.hash(key, shard)).drop("shards")
 
     als = ALS(rank=dimensions, implicitPrefs=True, seed=0, **als_settings)

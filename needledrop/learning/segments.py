@@ -1,7 +1,10 @@
 """Users clustered by the genres they play and like."""
 
+from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,11 +13,14 @@ from pyspark.sql import functions as F
 from needledrop.functions.scoring import is_identified, is_positive_action
 from needledrop.operators.joins import join_by
 from needledrop.operators.ranking import top_rows
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.plans.workspace import materialize
 
 # Genres are free text. The most common get an axis each while clustering; any others share a few.
 _OWN_AXES = 48
 _SHARED_AXES = 16
+_CLUSTERS_PER_SEGMENT = 8
+
+_Cluster = tuple[np.ndarray, int]
 
 
 class Segmentation(NamedTuple):
@@ -27,12 +33,12 @@ class Segmentation(NamedTuple):
 def segment_users(
     interactions: DataFrame, tracks: DataFrame, segments: int = 8, min_rows: int = 5, seed: int = 0
 ) -> Segmentation:
-    """Run k-means on each genre's share of a user's plays and likes.
+    """Cluster users by each genre's share of their plays and likes.
 
     `distance` is the exact squared distance to the mean of the segment, over all genres.
     """
     tastes = materialize(_genre_shares(interactions, tracks, min_rows))
-    assigned = _assign(tastes, segments, seed)
+    assigned = _assign(materialize(_as_points(tastes)), segments, seed)
     shares = materialize(tastes.join(assigned, "user_id"))
 
     genre_sums = shares.groupBy("segment", "genre").agg(F.sum("share").alias("share_sum"))
@@ -69,23 +75,64 @@ def _genre_shares(interactions: DataFrame, tracks: DataFrame, min_rows: int) ->
     return regulars.withColumn("share", F.col("count") / F.col("positive_rows")).drop("count")
 
 
-def _assign(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
+def _as_points(tastes: DataFrame) -> DataFrame:
+    """Each user's shares as a `point`, an array of fixed length."""
     weights = tastes.groupBy("genre").agg(F.sum("share").alias("weight"))
     common = top_rows(weights, [F.desc("weight"), "genre"], _OWN_AXES)
     shared_axis = _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_SHARED_AXES))
-    axis = F.coalesce(F.col("place") - 1, shared_axis)
-    last_axis = _OWN_AXES + _SHARED_AXES - 1
-    coordinates = f"transform(sequence(0L, {last_axis}), at -> nvl(by_axis[at], 0))"
-    points, users = materialize_measuring(
+    axes = f"sequence(0L, {_OWN_AXES + _SHARED_AXES - 1})"
+    return (
         tastes.join(F.broadcast(common), "genre", "left")
-        .groupBy("user_id", axis.alias("axis"))
+        .groupBy("user_id", F.coalesce(F.col("place") - 1, shared_axis).alias("axis"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("by_axis"))
-        .select("user_id", array_to_vector(F.expr(coordinates)).alias("features")),
-        F.count("*"),
+        .selectExpr("user_id", f"transform({axes}, axis -> nvl(by_axis[axis], 0)) AS point")
     )
-    if not users:
+
+
+def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Cluster in two levels: many fine clusters on Spark, whose few centers are then merged.
+
+    One run of k-means with few centers often settles on a poor local optimum, and restarts would
+    each read all users again.
+    """
+    fine = _fine_clusters(points, segments * _CLUSTERS_PER_SEGMENT, seed)
+    if not fine:
         return points.select("user_id", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
-    return model.transform(points).select("user_id", "segment")
+    centers = _merge_clusters(fine, segments)
+    distances = """transform(centers, center ->
+        aggregate(zip_with(center, point, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"""
+    return (
+        points.withColumn("centers", F.array(*map(F.lit, centers)))
+        .withColumn("distances", F.expr(distances))
+        .selectExpr("user_id", "int(array_position(distances, array_min(distances))) - 1 segment")
+    )
+
+
+def _fine_clusters(points: DataFrame, count: int, seed: int) -> list[_Cluster]:
+    """At most `count` centers with their sizes. Users with one taste are one weighted point."""
+    distinct, size = materialize_measuring(points.groupBy("point").count(), F.count("*"))
+    if (size or 0) <= count:
+        return [(np.array(point), users) for point, users in distinct.take(count)]
+    k_means = KMeans(k=count, maxIter=5, initMode="random", weightCol="count", seed=seed)
+    features = distinct.withColumn("features", array_to_vector("point"))
+    model = k_means.fit(features)
+    centers = model.clusterCenters()
+    sizes = model.transform(features).groupBy("prediction").sum("count").take(count)
+    return [(centers[cluster], users) for cluster, users in sorted(sizes)]
+
+
+def _merge_clusters(fine: Sequence[_Cluster], count: int) -> list[np.ndarray]:
+    """Ward's method: keep joining the two clusters that add the least squared distance."""
+    clusters = list(fine)
+
+    def cost(pair: tuple[int, int]) -> float:
+        (one, one_size), (other, other_size) = clusters[pair[0]], clusters[pair[1]]
+        return one_size * other_size / (one_size + other_size) * np.square(one - other).sum()
+
+    while len(clusters) > count:
+        first, second = min(combinations(range(len(clusters)), 2), key=cost)
+        members, weights = zip(clusters.pop(second), clusters.pop(first))
+        clusters.append((np.average(members, axis=0, weights=weights), sum(weights)))
+    return [center for center, _ in clusters]

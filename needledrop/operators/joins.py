@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and broadcasts that are measured first."""
 
 from collections.abc import Sequence
 
@@ -23,14 +23,16 @@ def join_by(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that agree with some row of `keys` in all of its columns.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join and mark it for broadcast if its measured size allows.
 
-    Left to itself, Spark shuffles the whole table before it learns how few the keys are. So they
-    are measured first: few are broadcast and filter the scan, many are joined by a shuffle.
+    Left to itself, Spark shuffles the whole other side before it learns how small this one is.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*keys.columns)))
-    distinct, size = materialize_measuring(keys.distinct(), F.sum(row_bytes))
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        distinct = F.broadcast(distinct)
-    return join_by(table, distinct, keys.columns, "left_semi")
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
+    stored, size = materialize_measuring(rows, F.sum(row_bytes))
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
+def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with some row of `keys` in all of its columns."""
+    return join_by(table, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")

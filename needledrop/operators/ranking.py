@@ -72,24 +72,37 @@ class Shelves:
     def first_unseen(self, wanted: DataFrame, seen: DataFrame, count: int = 1) -> DataFrame:
         """Extend each (`user_id`, shelf) row of `wanted` by its first `count` unseen items.
 
-        Users are never paired with whole shelves. A free rank among the first `count` lies at most
-        `count` places after the shelf's start or after a seen item, so only those are tried, and
-        the work grows with what users have seen rather than with the size of the shelves.
+        Users are never paired with whole shelves: the work grows with what they have seen.
         """
         owner = ["user_id", *self.keys]
+        taken = self.locate(seen.select("user_id", self.item)).select(*owner, "shelf_rank")
+        starts = wanted.select(*owner, F.lit(0).alias("shelf_rank"))
+        free = _first_free_ranks(taken.unionByName(starts), owner, count)
+        return self.fetch(join_by(wanted, free, owner))
 
-        def steps(first: int) -> Column:
-            return F.explode(F.sequence(F.lit(first), F.lit(count))).alias("step")
 
-        after_seen = self.locate(seen.select("user_id", self.item)).select(
-            *owner, "shelf_rank", steps(0)
-        )
-        after_start = wanted.select(*owner, F.lit(0).alias("shelf_rank"), steps(1))
-        free = (
-            after_seen.unionByName(after_start)
-            .groupBy(*owner, (F.col("shelf_rank") + F.col("step")).alias("shelf_rank"))
-            .agg(F.min("step").alias("step"))
-            .where(F.col("step") > 0)
+def _first_free_ranks(taken: DataFrame, owner: Sequence[str], count: int) -> DataFrame:
+    """Per owner, the lowest `count` values of `shelf_rank` not in `taken`, which must include 0.
+
+    Taken ranks are gathered in 64-bit words. Each rank sought lies at most `count` places after a
+    taken one, so only the words within that reach are needed.
+    """
+    words = (
+        taken.selectExpr(
+            "*", f"explode(sequence(shelf_rank div 64, (shelf_rank + {count}) div 64)) AS word"
         )
-        first_free = top_per_group(free, owner, ["shelf_rank"], count).select(*owner, "shelf_rank")
-        return self.fetch(join_by(wanted, first_free, owner))
+        .withColumn("mark", F.expr("if(word = shelf_rank div 64, 1L << int(shelf_rank % 64), 0)"))
+        .groupBy(*owner, "word")
+        .agg(F.bitwise_not(F.bit_or("mark")).alias("free"))
+        .where("free <> 0")
+    )
+    earlier_words = Window.partitionBy(*owner).orderBy("word").rowsBetween(-count, -1)
+    free_earlier = F.coalesce(F.sum(F.bit_count("free")).over(earlier_words), F.lit(0))
+    return (
+        top_per_group(words, owner, ["word"], count)
+        .withColumn("needed", count - free_earlier)
+        .where("needed > 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(free, bit) = 1 AND bit_count(free << (63 - bit)) <= needed")
+        .selectExpr(*owner, "word * 64 + bit AS shelf_rank")
+    )

@@ -84,13 +84,13 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(size for _, size in per_task) < 60_000 / 8
 
 
-@pytest.mark.parametrize("count", [1, 4])
+@pytest.mark.parametrize("count", [1, 4, 150])
 def test_first_unseen_items_of_a_shelf(spark, count):
     dice = random.Random(4)
-    shelves = {None: range(6), "one": range(6, 7), "long": range(7, 90), "missing": range(0)}
+    shelves = {None: range(6), "one": range(6, 7), "long": range(7, 400), "missing": range(0)}
     stock = [(shelf, item) for shelf, items in shelves.items() for item in items]
-    users = {None: 0.5, "none": 0, "all": 1, "most": 0.95, "some": 0.7}
-    seen = [(user, item) for user in users for item in range(99) if dice.random() < users[user]]
+    users = {None: 0.5, "none": 0, "all": 1, "most": 0.99, "some": 0.7, "few": 0.01}
+    seen = [(user, item) for user in users for item in range(420) if dice.random() < users[user]]
     wanted = list(itertools.product(users, shelves))
     expected = [
         (user, shelf, item)
