@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from needledrop import schemas
 from needledrop.functions import jpeg, png
-from needledrop.plans.tasks import ship_with_tasks, use_all_cores
+from needledrop.plans.tasks import parallelism, ship_with_tasks
 from needledrop.publishing.files import publish_bytes
 from needledrop.sources.topics import Topic
 
@@ -18,51 +19,53 @@ JPEG_QUALITY = 70
 
 # A small file can swell to a large frame, so results go back a few at a time.
 _FRAMES_PER_BATCH = 16
+_OUTCOME = schemas.fields(decoded=schemas.FLAG, source_width=schemas.INT, source_height=schemas.INT)
 
 ship_with_tasks(__name__, png.__name__, jpeg.__name__)
 
 
-def resize(frames: DataFrame, size: tuple[int, int] = FRAME_SIZE) -> DataFrame:
-    """Each frame's `pixels` at (width, height): lines from the top, each pixel blue, green, red.
+def resize(frames: DataFrame, image: str, size: tuple[int, int] = FRAME_SIZE) -> DataFrame:
+    """Replace the `image` column by `pixels` at (width, height), and note the source's size.
 
-    A frame that is no readable image has `decoded` false and nulls otherwise.
+    The column holds PNG files, or the images of Spark's `image` source, which also reads JPEG.
+    Pixels are lines from the top, each pixel blue, green, red. A frame that is no readable image
+    has `decoded` false and nulls otherwise.
     """
-    return _convert(frames, size, "pixels", lambda pixels: pixels.tobytes())
+    return _convert(frames, image, size, "pixels", lambda pixels: pixels.tobytes())
 
 
 def to_jpeg(
-    frames: DataFrame, size: tuple[int, int] = FRAME_SIZE, quality: int = JPEG_QUALITY
+    frames: DataFrame, image: str, size: tuple[int, int] = FRAME_SIZE, quality: int = JPEG_QUALITY
 ) -> DataFrame:
     """Like `resize`, but with each frame as the file `jpeg`."""
     if not 1 <= quality <= 100:
         raise ValueError(f"quality must be from 1 to 100, not {quality}")
-    return _convert(frames, size, "jpeg", lambda pixels: jpeg.encode_jpeg(pixels, quality))
+    return _convert(frames, image, size, "jpeg", lambda pixels: jpeg.encode_jpeg(pixels, quality))
 
 
-def publish_frames(frames: DataFrame, topic: Topic, quality: int = JPEG_QUALITY) -> DataFrame:
-    """Publish each readable frame as a keyless JPEG record with its `frame_id` in a header."""
-    return publish_bytes(to_jpeg(frames, quality=quality), "jpeg", topic, headers=["frame_id"])
+def publish_frames(frames: DataFrame, image: str, topic: Topic) -> DataFrame:
+    """Publish each readable frame as a keyless JPEG record, with its other columns as headers."""
+    return publish_bytes(to_jpeg(frames, image), "jpeg", topic, frames.drop(image).columns)
 
 
 def _convert(
-    frames: DataFrame, size: tuple[int, int], column: str, encode: Callable[[np.ndarray], bytes]
+    frames: DataFrame,
+    image: str,
+    size: tuple[int, int],
+    result: str,
+    encode: Callable[[np.ndarray], bytes],
 ) -> DataFrame:
-    schema = schemas.fields(
-        frame_id=schemas.LONG,
-        decoded=schemas.FLAG,
-        source_width=schemas.INT,
-        source_height=schemas.INT,
-        **{column: schemas.BYTES},
-    )
+    decode = png.decode_png if frames.schema[image].dataType == schemas.BYTES else _unpack
+    schema = StructType([*frames.drop(image).schema, *_OUTCOME]).add(result, schemas.BYTES)
     arrow_schema = to_arrow_schema(schema)
 
     def convert(frame: dict) -> dict:
-        pixels = png.decode_png(frame["image_bytes"])
-        row = {"frame_id": frame["frame_id"], "decoded": pixels is not None}
+        pixels = decode(frame.pop(image))
+        frame["decoded"] = pixels is not None
         if pixels is not None:
-            row["source_height"], row["source_width"], _ = pixels.shape
-            row[column] = encode(png.resize_bilinear(pixels, *size))
-        return row
+            frame["source_height"], frame["source_width"], _ = pixels.shape
+            frame[result] = encode(png.resize_bilinear(pixels, *size))
+        return frame
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,5 +73,13 @@ def _convert(
                 rows = list(map(convert, batch.slice(first, _FRAMES_PER_BATCH).to_pylist()))
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    images = use_all_cores(frames.select("frame_id", "image_bytes"))
-    return images.mapInArrow(convert_batches, schema)
+    # Scans are split by bytes, and decoding an image costs far more than shuffling it.
+    return frames.repartition(parallelism(frames.sparkSession)).mapInArrow(convert_batches, schema)
+
+
+def _unpack(image: dict | None) -> np.ndarray | None:
+    """The blue, green and red of an image that Spark has decoded."""
+    if not image or not image["data"]:
+        return None
+    samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    return samples[:, :, [0, 1, 2] if image["nChannels"] >= 3 else [0, 0, 0]]

@@ -115,13 +115,15 @@ def binary_file_publish(spark: SparkSession, folder: str, output: str | None = N
 
 def resize_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Camera frames decoded to three channels and scaled to 360 by 240."""
-    return frames.resize(read_table(spark, folder, "camera_frames"))
+    images = read_table(spark, folder, "camera_frames").drop("captured_at")
+    return frames.resize(images, "image_bytes")
 
 
 def camera_frame_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Readable camera frames published to `output` as keyless 360 by 240 JPEGs, and read back."""
-    images = read_table(spark, folder, "camera_frames")
-    return frames.publish_frames(images, _target(spark, output, "camera-frames")).select(
+    images = read_table(spark, folder, "camera_frames").drop("captured_at")
+    landed = frames.publish_frames(images, "image_bytes", _target(spark, output, "camera-frames"))
+    return landed.select(
         header_text("frame_id").cast("bigint").alias("frame_id"),
         "record_key",
         "record_value",

@@ -196,7 +196,7 @@ def maintain(
 
     def store(result: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
-            drain(result)
+            _drain(result)
         else:
             write(result, batch_id)
 
@@ -204,6 +204,6 @@ def maintain(
     return job.each_result(totals, store, mode)
 
 
-def drain(result: DataFrame) -> None:
+def _drain(result: DataFrame) -> None:
     """Run a replayed batch without output; Spark saves an aggregate's state only as it is read."""
     result.write.format("noop").mode("append").save()

@@ -1,0 +1,18 @@
+"""No query fails on a service that has no data yet."""
+
+import pytest
+
+from needledrop.queries.registry import named_queries
+from tests import awkward
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    awkward.write_tables(folder, empty=True)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_no_rows_in_no_rows_out(spark, empty_folder, name):
+    assert named_queries()[name](spark, empty_folder).collect() == []

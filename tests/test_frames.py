@@ -8,6 +8,7 @@ from hypothesis.extra.numpy import arrays
 
 from needledrop.functions.jpeg import encode_jpeg
 from needledrop.functions.png import decode_png, resize_bilinear
+from needledrop.publishing.frames import resize
 from needledrop.queries import topics
 from tests.images import bilinear_pixel, png_file, random_pixels
 from tests.support import data_folder, table_rows
@@ -84,6 +85,17 @@ def test_unreadable_frames_get_a_row_of_nulls(spark, awkward_folder):
     assert [row[1:] for row in frames[4:]] == [(False, None, None, None)] * 4
 
 
+def test_jpeg_files_are_resized_through_the_image_source(spark, tmp_path):
+    orange = np.full((30, 50, 3), (20, 120, 240), np.uint8)
+    (tmp_path / "orange.jpg").write_bytes(encode_jpeg(orange, 95))
+    (tmp_path / "broken.jpg").write_bytes(b"no image")
+    frames = resize(spark.read.load(str(tmp_path), "image"), "image")
+    broken, readable = frames.orderBy("decoded").collect()
+    assert broken == (False, None, None, None) and readable[:3] == (True, 50, 30)
+    pixels = np.frombuffer(readable.pixels, np.uint8).reshape(240, 360, 3)
+    assert np.abs(pixels.astype(int) - (20, 120, 240)).max() <= 2
+
+
 def test_published_frames_are_keyless_jpegs_of_the_resized_pixels(spark):
     folder = data_folder("sf0.01")
     frames = topics.resize_frames(spark, folder).where("decoded")

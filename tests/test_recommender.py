@@ -8,10 +8,12 @@ import pytest
 from needledrop import schemas
 from needledrop.analytics import preferences
 from needledrop.functions.scoring import with_scores
+from needledrop.publishing.player import publish_actions
 from needledrop.queries.recommendations import lookup_recommendations
 from needledrop.recommend import picks
 from needledrop.recommend.fallbacks import random_picks
 from needledrop.recommend.history import pick_history
+from needledrop.recommend.serving import answer_recommendations
 from needledrop.sources.topics import FolderTopic
 from needledrop.streaming.recommender import recommendation_table, start_recommender
 from tests.support import NOON, add_file, bag, frame, records
@@ -128,6 +130,25 @@ def test_live_picks_replace_saved_ones_and_only_fresh_picks_are_stamped(
     assert [row.track_id for row in spark.table("track_revenue").collect()] == [9, 1, 4, 6, 5]
 
 
+def test_from_button_presses_to_an_answered_request(spark, playable, settings, tmp_path):
+    presses = [
+        event | {"action_id": -number, "acted_at": NOON + datetime.timedelta(seconds=number)}
+        for number, event in enumerate(events())
+    ]
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish_actions(frame(spark, presses[::-1], schemas.TABLES["player_actions"]), playable, topic)
+    start_recommender(topic.stream(), playable, settings).wait()
+
+    asking = [(number, "recommendation", user, NOON) for number, user in enumerate(HISTORIES)]
+    answers = answer_recommendations(
+        frame(spark, asking, schemas.TABLES["lookup_requests"]),
+        recommendation_table(spark, settings.output).read(),
+    )
+    expected = [(user, track, f"${PRICES[track] or 0:.2f}") for user, track, _ in LATEST]
+    expected.append(("below threshold", None, None))
+    assert bag(answers, "user_id", "track_id", "price_text") == bag(expected)
+
+
 def test_nobody_is_found_before_a_table_is_published(spark, tmp_path):
     requests = [(1, "recommendation", "guest", NOON)]
     add_file(tmp_path / "lookup_requests.parquet", requests, schemas.TABLES["lookup_requests"])
