@@ -1,17 +1,22 @@
-"""Command line: run a named query, or run one of the topic jobs as a service."""
+"""Run named queries, streaming jobs and publishers from the command line."""
 
-import argparse
 import inspect
 import json
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
-from functools import reduce
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from needledrop.analytics.topic_health import landing_report
+from needledrop.publishing.files import publish_folder
+from needledrop.publishing.frames import publish_frames
+from needledrop.publishing.player import publish_actions
 from needledrop.queries.registry import named_queries
 from needledrop.session import build_session
 from needledrop.sinks.tables import open_table
@@ -21,14 +26,14 @@ from needledrop.sources.events import decode_interactions, decode_listens
 from needledrop.sources.tables import read_table
 from needledrop.sources.topics import START_POLICIES, FolderTopic, KafkaTopic, Topic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
-from needledrop.streaming.jobs import JobSettings, StreamJob
+from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
 from needledrop.streaming.recommender import start_recommender
 from needledrop.streaming.retries import start_retry_filter
 
 Starter = Callable[[DataFrame, JobSettings], StreamJob]
 
 
-def _decoding(decode: Callable[[DataFrame], DataFrame], start: Starter) -> Starter:
+def _decoding(decode: Transform, start: Starter) -> Starter:
     return lambda records, settings: start(decode(records), settings)
 
 
@@ -65,8 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(build_session(local_cores=options.local), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="needledrop", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="needledrop", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
@@ -77,48 +82,52 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
     query.set_defaults(run=_run_query)
 
+    stream = commands.add_parser("stream", help="run a job on a topic, resuming where it stopped")
+    stream.set_defaults(run=_run_stream)
+    choice = stream.add_subparsers(dest="job", required=True)
+    jobs = {name: choice.add_parser(name) for name in ("recommender", "counters", *TOPIC_JOBS)}
+    for job in jobs.values():
+        _add_topic_options(job)
+        _add_job_options(job)
+    jobs["recommender"].add_argument(
+        "--tables", required=True, help="folder with the catalog and any saved_recommendations"
+    )
+    jobs["counters"].add_argument(
+        "--restore-from", nargs="+", default=[], metavar="TOPIC", help="changelogs to start from"
+    )
+
     read = commands.add_parser("read", help="read a table that a job keeps, even while it runs")
     read.add_argument("table", help="the table's folder")
     read.add_argument("--output", help="a new folder for a copy; without it, rows are shown")
     read.set_defaults(run=_read_table)
 
+    publish = commands.add_parser("publish", help="put actions, frames or files on a topic")
+    publish.add_argument("what", choices=["actions", "frames", "files"])
+    publish.add_argument("folder", help="the folder of tables, or of the files")
+    _add_topic_options(publish)
+    publish.set_defaults(run=_publish, batch_size=None)
+
     database = commands.add_parser("import-catalog", help="copy the catalog out of a database")
     database.add_argument("--connection", required=True, type=_json_file, help="JDBC options file")
     database.add_argument("--tables", required=True, help="the folder for the three new tables")
     database.set_defaults(run=_import_catalog)
-
-    stream = commands.add_parser("stream", help="run a job on a topic, resuming where it stopped")
-    stream.set_defaults(run=_run_stream)
-    jobs = stream.add_subparsers(dest="job", required=True)
-    common = [_stream_options()]
-    recommender = jobs.add_parser("recommender", parents=common)
-    recommender.add_argument(
-        "--tables", required=True, help="folder with the catalog and any saved_recommendations"
-    )
-    both_counters = jobs.add_parser("counters", parents=common)
-    both_counters.add_argument(
-        "--restore-from", nargs="+", default=[], metavar="TOPIC", help="changelogs to start from"
-    )
-    for name in TOPIC_JOBS:
-        jobs.add_parser(name, parents=common)
     return parser
 
 
-def _stream_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--topic", required=True, help="a topic folder, or a name with --kafka")
-    options.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    options.add_argument("--kafka-settings", type=_json_file, help="JSON file of client properties")
-    options.add_argument(
-        "--start", choices=START_POLICIES, default="earliest", help="where a first run begins"
-    )
-    options.add_argument("--batch-size", type=int, help="most files or Kafka records in a batch")
-    options.add_argument("--output", required=True, help="folder for the job's tables")
-    options.add_argument("--checkpoint", required=True, help="folder for its position and state")
-    options.add_argument("--continuous", action="store_true", help="keep running until stopped")
-    options.add_argument("--interval", default=JobSettings.interval, help="time between batches")
-    options.add_argument("--show", action="store_true", help="show each output at the end")
-    return options
+def _add_topic_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic", required=True, help="a topic folder, or a name with --kafka")
+    parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    parser.add_argument("--kafka-settings", type=_json_file, help="JSON file of client properties")
+
+
+def _add_job_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the job's tables")
+    parser.add_argument("--checkpoint", required=True, help="folder for its position and state")
+    parser.add_argument("--start", choices=START_POLICIES, default="earliest")
+    parser.add_argument("--batch-size", type=int, help="most files or Kafka records in a batch")
+    parser.add_argument("--continuous", action="store_true", help="keep running until stopped")
+    parser.add_argument("--interval", default=JobSettings.interval, help="time between batches")
+    parser.add_argument("--show", action="store_true", help="show each output at the end")
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -126,12 +135,10 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(named_queries()[options.name](spark, options.tables), options.output)
-
-
-def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(open_table(spark, options.table).read(), options.output)
+def _topic(spark: SparkSession, options: Namespace, name: str) -> Topic:
+    if options.kafka:
+        return KafkaTopic(spark, options.kafka, name, options.kafka_settings, options.batch_size)
+    return FolderTopic(spark, name, files_per_batch=options.batch_size)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -141,38 +148,61 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
-def _import_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_query(spark: SparkSession, options: Namespace) -> None:
+    _deliver(named_queries()[options.name](spark, options.tables), options.output)
+
+
+def _read_table(spark: SparkSession, options: Namespace) -> None:
+    _deliver(open_table(spark, options.table).read(), options.output)
+
+
+def _import_catalog(spark: SparkSession, options: Namespace) -> None:
     import_catalog(spark, options.connection, options.tables)
 
 
-def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    stop_requested = threading.Event()
-    handlers = {
-        number: signal.signal(number, lambda *_: stop_requested.set())
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    topic, folder = _topic(spark, options, options.topic), options.folder
+    if options.what == "actions":
+        actions = read_table(spark, folder, "player_actions")
+        landed = publish_actions(actions, playable_tracks(spark, folder), topic)
+    elif options.what == "frames":
+        landed = publish_frames(read_table(spark, folder, "camera_frames"), "image_bytes", topic)
+    else:
+        landed = publish_folder(folder, topic)
+    landing_report(landed).orderBy("partition_id").show()
+
+
+def _run_stream(spark: SparkSession, options: Namespace) -> None:
+    with _stop_requests() as stop_requested:
+        job = _start_job(spark, options).wait(until=stop_requested)
+    if options.show:
+        for name in job.outputs:
+            print(name)
+            job.read(name).show()
+
+
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    requested = threading.Event()
+    replaced = {
+        number: signal.signal(number, lambda *_: requested.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        job = _start_job(spark, options).wait(until=stop_requested)
+        yield requested
     finally:
-        for number, handler in handlers.items():
+        for number, handler in replaced.items():
             signal.signal(number, handler)
-    for name in job.outputs if options.show else ():
-        print(name)
-        job.read(name).show()
-
 
-def _start_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
-    def topic(name: str) -> Topic:
-        if options.kafka:
-            client = options.kafka_settings
-            return KafkaTopic(spark, options.kafka, name, client, options.batch_size)
-        return FolderTopic(spark, name, files_per_batch=options.batch_size)
 
+def _start_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    topic = partial(_topic, spark, options)
     records = topic(options.topic).stream(options.start, options.checkpoint)
     settings = JobSettings(options.output, options.checkpoint, options.continuous, options.interval)
     if options.job == "recommender":
+        catalog = partial(playable_tracks, spark, options.tables)
         saved = read_table(spark, options.tables, "saved_recommendations", missing_ok=True)
-        return start_recommender(records, playable_tracks(spark, options.tables), settings, saved)
+        return start_recommender(records, catalog, settings, saved)
     if options.job == "counters":
         folder = "" if options.kafka else f"{options.output}/changelogs/"
         changelogs = {key: topic(folder + name) for key, name in counters.CHANGELOG_TOPICS.items()}

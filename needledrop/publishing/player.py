@@ -1,19 +1,24 @@
 """Button presses in the player as JSON records, complete with their track's metadata."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needledrop.analytics.topic_health import landing_report
 from needledrop.functions.headers import as_headers, header_text
 from needledrop.functions.payloads import payload_columns, with_payload
 from needledrop.functions.times import iso_utc
 from needledrop.schemas import INTERACTION_PAYLOAD
 from needledrop.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
 
 def publish_actions(actions: DataFrame, playable: DataFrame, topic: Topic) -> DataFrame:
     """Publish each distinct action on a playable track, keyed by user and in order of time.
 
-    Returns the records as they landed.
+    Logs how many records each partition received, and returns the records as they landed.
     """
     events = (
         actions.distinct()
@@ -28,7 +33,10 @@ def publish_actions(actions: DataFrame, playable: DataFrame, topic: Topic) -> Da
         as_headers(["action_id"]),
         *order,
     )
-    return topic.publish(messages, order)
+    landed = topic.publish(messages, order)
+    for report in landing_report(landed).collect():
+        logger.info("%d records landed in partition %d", report.record_count, report.partition_id)
+    return landed
 
 
 def read_back(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def live_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: the saved recommendations, brought up to date from the interaction topic."""
     job = start_recommender(
         interaction_topic(spark, folder).stream(),
-        playable_tracks(spark, folder),
+        lambda: playable_tracks(spark, folder),
         JobSettings.scratch(spark),
         saved=read_table(spark, folder, "saved_recommendations", missing_ok=True),
     )

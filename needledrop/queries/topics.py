@@ -1,6 +1,5 @@
 """Queries that publish to topics, inspect them and ingest from them."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from needledrop.streaming.retries import start_retry_filter
 
 _EVENT_TOPICS = ("listen_records", "interaction_records")
 
-logger = logging.getLogger(__name__)
-
 
 def listen_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: every record of the listen topic, once, as 18 typed columns."""
@@ -101,8 +98,6 @@ def player_event_publish(spark: SparkSession, folder: str, output: str | None =
     """Button presses published as JSON records to the topic folder `output`, and read back."""
     actions, playable = read_table(spark, folder, "player_actions"), playable_tracks(spark, folder)
     landed = player.publish_actions(actions, playable, _target(spark, output, "player-events"))
-    for row in topic_health.landing_report(landed).collect():
-        logger.info("%d records landed in partition %d", row.record_count, row.partition_id)
     return player.read_back(landed)
 
 

@@ -75,6 +75,7 @@ class KafkaTopic(Topic):
     """A topic on a Kafka cluster. Spark needs its spark-sql-kafka-0-10 package for it.
 
     `client_settings` are Kafka client properties, such as security.protocol or sasl.jaas.config.
+    What `publish` returns is read back by time, so it includes other producers' newer records.
     """
 
     def __init__(

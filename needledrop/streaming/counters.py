@@ -1,6 +1,6 @@
 """Play counters over the listen topic. Every event counts as a play, whatever its page."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,23 +136,17 @@ def _restored(changelog: DataFrame) -> DataFrame:
     )
 
 
-def start_sql_view(
-    name: str, statement: str, keys: Sequence[str], records: DataFrame, settings: JobSettings
-) -> StreamJob:
-    """Keep the result of an aggregating SQL statement current as the view `name`.
+def start_song_counts_view(records: DataFrame, settings: JobSettings) -> StreamJob:
+    """The view `user_song_counts`: all records per user, unreadable ones under null.
 
-    The statement reads the records as `{topic}`, which has the one schemaless column `data`.
-    `keys` are the columns it groups by. Each batch reads only the new records.
+    Any aggregating statement over a schemaless topic can be kept current in the same way.
     """
-    totals = records.sparkSession.sql(statement, topic=schemaless(records))
-    return maintain(name, totals, keys, settings)
-
-
-def start_song_counts_view(records: DataFrame, settings: JobSettings) -> StreamJob:
-    """The view `user_song_counts`: all records per user, unreadable ones under null."""
-    statement = """
+    schemaless(records).createOrReplaceTempView("listen_documents")
+    totals = records.sparkSession.sql(
+        """
         SELECT from_json(data, 'userId STRING').userId AS user_id, count(*) AS total_songs
-        FROM {topic}
+        FROM listen_documents
         GROUP BY user_id
-    """
-    return start_sql_view("user_song_counts", statement, ["user_id"], records, settings)
+        """
+    )
+    return maintain("user_song_counts", totals, ["user_id"], settings)

@@ -5,7 +5,9 @@ name and track, with the events, score and first position there. A shared accoun
 thus spread over many tasks like any other data.
 """
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from needledrop.functions.scoring import ACTION_SCORES, MIN_INTERACTIONS
 from needledrop.functions.times import arrival_order, iso_utc
 from needledrop.operators.joins import join_by
+from needledrop.operators.ranking import Shelves
 from needledrop.plans.workspace import cached
 from needledrop.recommend.picks import USER, USER_ARTIST, artist_shelves, as_activity, latest_picks
 from needledrop.schemas import RECOMMENDATION
@@ -31,16 +34,18 @@ def recommendation_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def start_recommender(
     records: DataFrame,
-    playable: DataFrame,
+    load_catalog: Callable[[], DataFrame],
     settings: JobSettings,
     saved: DataFrame | None = None,
     scores: Mapping[str, int] = ACTION_SCORES,
     min_events: int = MIN_INTERACTIONS,
+    catalog_seconds: float = 600,
 ) -> StreamJob:
     """Turn the interaction topic into `recommendations` and the three preference views.
 
     The table starts as `saved`, if given. It always holds what picking after every single event
-    would have left, however the events were batched. The catalog is ranked once per start.
+    would have left, however the events were batched. `load_catalog` returns the playable tracks;
+    they are loaded and ranked again every `catalog_seconds`.
     """
     scored = decode_interactions(records, scores)
     job = StreamJob(records.sparkSession, _RECOMMENDER, settings)
@@ -48,10 +53,16 @@ def start_recommender(
     if saved is not None:
         table.seed(saved)
     job.offer_view(job.name, table.read)
-    shelves = artist_shelves(playable)
+    started = time.monotonic()
+
+    @lru_cache(maxsize=1)
+    def shelves_during(period: float) -> Shelves:
+        return artist_shelves(load_catalog())
 
     def pick(activity: DataFrame, batch_id: int) -> None:
+        shelves = shelves_during((time.monotonic() - started) // catalog_seconds)
         picks = latest_picks(activity, shelves.named_in(activity), min_events)
+        # Stored profile rows are sums, so only a pick made at one of this batch's events is news.
         fresh = picks.where(F.col("last_position.batch") == batch_id)
         table.upsert(fresh.withColumn("generated_at", iso_utc(F.current_timestamp())), batch_id)
 

@@ -34,3 +34,13 @@ def test_a_new_counter_job_continues_from_the_changelog_of_a_lost_one(spark, tmp
     changelog = FolderTopic(spark, run("new", "--restore-from", run("lost")))
     counts = restore_counts(changelog.read()).drop("topic")
     assert bag(counts) == bag([("7", 2), ("lost", 1), ("new", 1)])
+
+
+def test_published_actions_can_be_streamed_and_the_table_read(spark, tmp_path):
+    topic, output, copy = (str(tmp_path / name) for name in ("topic", "output", "copy"))
+    places = ["--topic", topic, "--output", output, "--checkpoint", str(tmp_path / "checkpoint")]
+    cli.main(["publish", "actions", data_folder("sf0.001"), "--topic", topic])
+    cli.main(["stream", "user-interactions", *places])
+    cli.main(["read", f"{output}/user_interactions", "--output", copy])
+    counted = sum(row.interaction_count for row in spark.read.parquet(copy).collect())
+    assert counted == FolderTopic(spark, topic).read().count() > 0

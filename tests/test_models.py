@@ -1,4 +1,4 @@
-"""Learned models, judged on events that they were not trained on."""
+"""Learned models, measured on events that they were not trained on."""
 
 import json
 import math

@@ -111,7 +111,7 @@ def test_live_picks_replace_saved_ones_and_only_fresh_picks_are_stamped(
 
     def run():
         topic = FolderTopic(spark, str(tmp_path / "topic"))
-        return start_recommender(topic.stream(), playable, settings, saved).wait()
+        return start_recommender(topic.stream(), lambda: playable, settings, saved).wait()
 
     old = {"track_id": 99, "score": 7.0, "generated_at": "long ago"}
     users = ["at threshold", "below threshold"]
@@ -130,6 +130,16 @@ def test_live_picks_replace_saved_ones_and_only_fresh_picks_are_stamped(
     assert [row.track_id for row in spark.table("track_revenue").collect()] == [9, 1, 4, 6, 5]
 
 
+def test_the_catalog_is_read_again_when_it_is_due(spark, playable, settings, tmp_path):
+    play = {"user_id": "fan", "action_type": "play", "track_id": 1, "artist_name": "A"}
+    add_file(tmp_path / "topic", records([play] * 10))
+    add_file(tmp_path / "topic", records([play], 10))
+    stream = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1).stream()
+    catalogs = iter([playable, playable.where("track_id <> 2")])
+    job = start_recommender(stream, lambda: next(catalogs), settings, catalog_seconds=0.001)
+    assert bag(job.result(), *PICK) == bag([("fan", 3, 11)])
+
+
 def test_from_button_presses_to_an_answered_request(spark, playable, settings, tmp_path):
     presses = [
         event | {"action_id": -number, "acted_at": NOON + datetime.timedelta(seconds=number)}
@@ -137,7 +147,7 @@ def test_from_button_presses_to_an_answered_request(spark, playable, settings, t
     ]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     publish_actions(frame(spark, presses[::-1], schemas.TABLES["player_actions"]), playable, topic)
-    start_recommender(topic.stream(), playable, settings).wait()
+    start_recommender(topic.stream(), lambda: playable, settings).wait()
 
     asking = [(number, "recommendation", user, NOON) for number, user in enumerate(HISTORIES)]
     answers = answer_recommendations(

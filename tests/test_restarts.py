@@ -84,7 +84,7 @@ def test_recommender_and_its_three_views(spark, interrupted, expect, settings, a
     saved = read_table(spark, awkward_folder, "saved_recommendations")
     job = interrupted(
         "interaction_records",
-        lambda stream: recommender.start_recommender(stream, playable, settings, saved),
+        lambda stream: recommender.start_recommender(stream, lambda: playable, settings, saved),
     )
     expect(job.read().drop("generated_at"), "live_recommender")
     for view in ("user_interactions", "artist_preferences", "track_revenue"):

@@ -107,12 +107,14 @@ def test_a_consumer_skips_failures_and_resumes(topic, folder, settings):
     assert offsets(job.read("skipped")) == [1, 2, 3, 4]
 
 
-def test_player_events_carry_nine_fields_with_nulls_written_out(spark, awkward_folder):
+def test_player_events_carry_nine_fields_with_nulls_written_out(spark, awkward_folder, caplog):
+    caplog.set_level("INFO", "needledrop")
     catalog = {row.track_id: row for row in playable_tracks(spark, awkward_folder).collect()}
     actions = {row["action_id"]: row for row in table_rows(awkward_folder, "player_actions")}
     published = queries.player_event_publish(spark, awkward_folder).collect()
     playable = [number for number, action in actions.items() if action["track_id"] in catalog]
     assert sorted(row.action_id for row in published) == sorted(playable)
+    assert sum(int(message.split()[0]) for message in caplog.messages) == len(playable)
     for row in published:
         action, track = actions[row.action_id], catalog[row.track_id]
         stamp = action["acted_at"].isoformat(timespec="microseconds")
