@@ -85,17 +85,16 @@ def explode_fields(records: DataFrame, required: Sequence[str] = ()) -> DataFram
     A repeated name counts with its last value. An absent `required` field has a null type, and a
     payload that is no JSON object has one row with a null name.
     """
-    # Parsed values all come back as text; an "s" in front of every string keeps "7" apart from 7.
-    marked = F.regexp_replace(utf8_text("record_value"), _STRING_LITERAL, '"s$1')
+    marked = F.when(utf8_text("record_value").isNotNull(), _mark_strings("record_value"))
     parsed = _with_object(records, marked, MapType(schemas.TEXT, schemas.TEXT)).selectExpr(
         *records.columns, "map_keys(payload) AS names", "map_values(payload) AS texts"
     )
-    absent = F.array_except(F.lit([f"s{name}" for name in required]), "names")
+    absent = F.array_except(F.lit([f" {name}" for name in required]), "names")
     value = F.get("texts", "at")
     json_type = (
         F.when(F.col("at") >= F.size("names"), None)
         .when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
+        .when(value.startswith(" "), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -114,6 +113,17 @@ def explode_fields(records: DataFrame, required: Sequence[str] = ()) -> DataFram
     )
 
 
+def _mark_strings(data: str) -> Column:
+    """Start every JSON string with a space, so that "7" and 7 stay apart when both are text.
+
+    A space after a closing quote does no harm, so only escaped quotes call for a pattern.
+    """
+    text = F.col(data).cast("string")
+    by_pattern = F.regexp_replace(text, _STRING_LITERAL, '" $1')
+    after_every_quote = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.when(text.contains('\\"'), by_pattern).otherwise(after_every_quote)
+
+
 def _with_object(records: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
     wrapper = schemas.fields(elements=ArrayType(shape), irregular=schemas.TEXT)
     wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f",{_SEAL}]}}"))
