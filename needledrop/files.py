@@ -18,8 +18,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._hadoop_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import broadcast_if_small, join_by
-from needledrop.plans.tasks import parallelism
+from needledrop.plans.tasks import tasks_for
 from needledrop.plans.workspace import materialize, materialize_measuring
 
 MAX_CELLS_PER_SHARD = 100_000
+# Every block of ALS sends to every other one.
+_MAX_BLOCKS = 2_000
 
 
 class Factors(NamedTuple):
@@ -49,7 +51,8 @@ def factorize(
         ratings = ratings.withColumn(id_column, F.hash(key, shard)).drop("shards")
 
     als = ALS(rank=dimensions, implicitPrefs=True, seed=0, **als_settings)
-    model = als.setNumBlocks(parallelism(cells.sparkSession)).fit(materialize(ratings))
+    blocks = min(tasks_for(cells.sparkSession, cell_count), _MAX_BLOCKS)
+    model = als.setNumBlocks(blocks).fit(materialize(ratings))
 
     def vectors(key: str, learned: DataFrame) -> DataFrame:
         ids = shards[key].selectExpr(key, "explode(sequence(0L, shards - 1)) AS shard")

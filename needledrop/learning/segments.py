@@ -113,7 +113,7 @@ def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
 def _fine_clusters(points: DataFrame, count: int, seed: int) -> list[_Cluster]:
     """At most `count` centers with their sizes. Users with one taste are one weighted point."""
     distinct, size = materialize_measuring(points.groupBy("point").count(), F.count("*"))
-    if (size or 0) <= count:
+    if size <= count:
         return [(np.array(point), users) for point, users in distinct.take(count)]
     k_means = KMeans(k=count, maxIter=5, initMode="random", weightCol="count", seed=seed)
     features = distinct.withColumn("features", array_to_vector("point"))

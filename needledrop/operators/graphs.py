@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
-from needledrop.plans.tasks import parallelism
+from needledrop.plans.tasks import tasks_for
 from needledrop.plans.workspace import cached, materialize, materialize_measuring
 
 MAX_EDGES_PER_SHARD = 10_000
@@ -62,11 +62,11 @@ def page_rank(
     inflows, flowing = nodes.selectExpr("node", "0L AS shard", "0D AS inflow"), 0.0
 
     def with_rank(rows: DataFrame) -> DataFrame:
-        equal_share = (1.0 - (flowing or 0.0)) / (node_count or 1)
+        equal_share = (1.0 - flowing) / (node_count or 1)
         rank = F.coalesce("inflow", F.lit(0.0)) + equal_share
         return rows.join(inflows, ["node", "shard"], "left").withColumn("rank", rank)
 
-    with cached(_edge_shares(materialize(edges), damping)) as shares:
+    with cached(_edge_shares(edges, damping)) as shares:
         for _ in range(iterations):
             inflows, flowing = materialize_measuring(
                 with_rank(shares)
@@ -80,6 +80,7 @@ def page_rank(
 
 def _edge_shares(edges: DataFrame, damping: float) -> DataFrame:
     """Each edge's `share` of its `node`'s rank, its `shard`, and the `shards` of its `target`."""
+    edges, edge_count = materialize_measuring(edges, F.count("*"))
     sources = materialize(
         edges.groupBy("source").agg(
             F.sum("weight").alias("outflow"),
@@ -96,6 +97,6 @@ def _edge_shares(edges: DataFrame, damping: float) -> DataFrame:
             "target",
             F.coalesce("shards", F.lit(1)).alias("shards"),
         )
-        .repartition(parallelism(edges.sparkSession), "node", "shard")
+        .repartition(tasks_for(edges.sparkSession, edge_count), "node", "shard")
         .sortWithinPartitions("node", "shard")
     )

@@ -30,7 +30,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
     stored, size = materialize_measuring(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle is expected to have."""
@@ -12,6 +14,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The parallelism for a fixed partitioning, which adaptive execution won't shrink later."""
+    return min(parallelism(spark), row_count // _MIN_ROWS_PER_TASK + 1)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with each task, so executors need not install the package."""
     for name in module_names:

@@ -37,11 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Materialize rows and, in the same pass, evaluate one aggregate over them."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
+    """Materialize rows and, in the same pass, evaluate a numeric aggregate; 0 without rows."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get.get("value")
+    return stored, observation.get.get("value") or 0
 
 
 @contextmanager

@@ -135,14 +135,16 @@ def _end_of_supply(activity: DataFrame, shelves: Shelves) -> DataFrame:
     progress = (
         shelves.locate(first_seen)
         .groupBy(*USER_ARTIST)
-        .agg(F.count("*").alias("shelf_size"), F.max("position").alias("used_up"))
+        .agg(F.count("*").alias("seen"), F.max("position").alias("used_up"))
     )
-    used_up = progress.join(shelves.sizes(), ["artist_name", "shelf_size"]).drop("shelf_size")
+    used_up = join_by(progress, shelves.sizes(), ["artist_name"]).where("seen = shelf_size")
 
     traced = with_running(activity, USER_ARTIST, ["position"], so_far=running_sum("score"))
     while_stocked = join_by(traced, used_up, USER_ARTIST, "left").where(
         "artist_name IS NOT NULL AND (used_up IS NULL OR position < used_up)"
     )
+    # An artist that was liked to the end was used up. Otherwise the last event that found the
+    # score above 0 is the one that brought it down.
     ended = "if(sum(score) > 0, max(used_up), max(position) FILTER (WHERE so_far - score > 0))"
     return (
         while_stocked.groupBy(*USER_ARTIST)
