@@ -8,7 +8,6 @@ from needledrop.operators.graphs import connected_components
 from needledrop.operators.joins import join_by
 from needledrop.operators.neighbors import cosine_neighbors
 from needledrop.operators.overlap import FanOverlap
-from needledrop.operators.ranking import top_per_group
 
 MIN_SHARED_FANS = 2
 
@@ -25,9 +24,7 @@ def fandom(scored: DataFrame) -> DataFrame:
 
 def nearest_artists(scored: DataFrame, count: int = 10) -> DataFrame:
     """For each artist, exactly those with the highest Jaccard similarity of fan bases."""
-    pairs = _overlap(scored).closest_pairs(count, MIN_SHARED_FANS)
-    rated = pairs.withColumn("similarity", F.col("shared_fans") / F.col("either_fans"))
-    return top_per_group(rated, ["item"], [F.desc("similarity"), "other"], count).selectExpr(
+    return _overlap(scored).nearest(count).selectExpr(
         "item AS artist_name", "place", "other AS similar_artist", "shared_fans", "similarity"
     )
 
@@ -35,11 +32,7 @@ def nearest_artists(scored: DataFrame, count: int = 10) -> DataFrame:
 def scenes(scored: DataFrame, min_similarity: float = 0.2) -> DataFrame:
     """Artists grouped by chains of overlapping fan bases; a `scene` bears its lowest name."""
     overlap = _overlap(scored)
-    links = (
-        overlap.closest_pairs(1, MIN_SHARED_FANS)
-        .where(F.col("shared_fans") / F.col("either_fans") >= min_similarity)
-        .selectExpr("item AS source", "other AS target")
-    )
+    links = overlap.links(min_similarity).toDF("source", "target")
     joined = connected_components(links).selectExpr("node AS artist_name", "component AS scene")
     sizes = joined.groupBy("scene").agg((F.count("*") + 1).alias("scene_size"))
     members = (
@@ -59,4 +52,5 @@ def nearest_users(scored: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _overlap(scored: DataFrame) -> FanOverlap:
-    return FanOverlap(fandom(scored).selectExpr("user_id AS fan", "artist_name AS item"))
+    fans = fandom(scored).selectExpr("user_id AS fan", "artist_name AS item")
+    return FanOverlap(fans, MIN_SHARED_FANS)

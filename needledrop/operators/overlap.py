@@ -9,6 +9,9 @@ hubs here, are therefore never paired. Each item notes its hubs in a bit mask in
 * Two items that share nothing but hubs overlap by an amount that their masks alone decide. Among
   the items with one mask, those with the fewest fans are the most similar ones, so only they can
   be anybody's nearest. The others need not be listed.
+
+No fan and no pair that matters is left out. What remains quadratic is an ordinary fan's own number
+of items, and that work is cut into tiles of equal size.
 """
 
 from pyspark.sql import DataFrame
@@ -16,17 +19,22 @@ from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
 from needledrop.operators.ranking import top_per_group, top_rows
-from needledrop.plans.workspace import materialize
+from needledrop.plans.tasks import tasks_for
+from needledrop.plans.workspace import materialize, materialize_measuring
 
 MAX_HUBS = 63
 HUB_MIN_ITEMS = 128
 TILE_SIZE = 128
 
+_SHARED_FANS = "ordinary_fans + bit_count(one.hubs & other.hubs)"
+_SMALLEST_FIRST = ("member.fans", "member.item")
+
 
 class FanOverlap:
-    """Fan bases given as distinct (`fan`, `item`) rows."""
+    """Fan bases given as distinct (`fan`, `item`) rows. Related items share `min_shared` fans."""
 
-    def __init__(self, fans: DataFrame, hub_min_items: int = HUB_MIN_ITEMS):
+    def __init__(self, fans: DataFrame, min_shared: int, hub_min_items: int = HUB_MIN_ITEMS):
+        self._min_shared = min_shared
         fans = materialize(fans)
         activity = fans.groupBy("fan").count().where(F.col("count") >= hub_min_items)
         hubs = top_rows(activity, [F.desc("count"), "fan"], MAX_HUBS).selectExpr(
@@ -38,48 +46,76 @@ class FanOverlap:
                 F.count("*").alias("fans"), F.expr("coalesce(bit_or(hub_bit), 0)").alias("hubs")
             )
         )
+        self._members = self.items.selectExpr("item", "hubs", "struct(item, fans, hubs) AS member")
+        self._masked = self._members.where(F.bit_count("hubs") >= min_shared).drop("item")
+        self._mask_pairs = materialize(_overlapping_masks(self._masked, min_shared))
 
-    def closest_pairs(self, nearest: int, min_shared: int) -> DataFrame:
-        """(`item`, `other`, `shared_fans`, `either_fans`) for pairs with `min_shared` fans or more.
+    def nearest(self, count: int) -> DataFrame:
+        """Each `item`'s most similar `other` items by `place`, ties to the lower one.
 
-        The counts are exact. The pairs include each item's `nearest` best partners by Jaccard
-        similarity, ties to the lower item. Any pair left out is bridged by listed pairs that are
-        at least as similar, so components under a similarity threshold are exact as well.
+        `similarity` is `shared_fans` divided by the number of fans of one or both.
         """
-        items = self.items.where(F.col("fans") >= min_shared)
-        profile = F.struct("item", "fans", "hubs").alias("member")
-        ordinary = self._fans.where("hub_bit IS NULL").join(items, "item")
-        through_ordinary = (
-            _co_occurrences(ordinary.select(F.col("fan").alias("owner"), profile))
+        both_ways = self._through_ordinary_fans().selectExpr(
+            "stack(2, one, other, other, one) AS (one, other)", "ordinary_fans"
+        )
+        pairs = (
+            both_ways.unionByName(self._best_through_hubs(count))
             .groupBy("one", "other")
-            .agg(F.count("*").alias("ordinary_fans"))
-            .where(f"ordinary_fans + bit_count(one.hubs & other.hubs) >= {min_shared}")
-            .selectExpr("stack(2, one, other, other, one) AS (one, other)", "ordinary_fans")
+            .agg(F.max("ordinary_fans").alias("ordinary_fans"))
         )
+        return top_per_group(_rated(pairs), ["item"], [F.desc("similarity"), "other"], count)
+
+    def links(self, min_similarity: float) -> DataFrame:
+        """Enough (`item`, `other`) pairs of that similarity to connect all that such pairs do.
 
-        masked = items.where(F.bit_count("hubs") >= min_shared)
-        smallest = top_per_group(masked, ["hubs"], ["fans", "item"], nearest + 1)
-        partners = smallest.select(F.col("hubs").alias("partner"), profile.alias("other"))
-        through_hubs = (
-            masked.select("hubs", profile.alias("one"))
-            .join(_overlapping_masks(masked, min_shared), "hubs")
-            .join(partners, "partner")
-            .where("one.item <> other.item")
+        If two items are linked by hubs alone, so are the smallest items of their two masks, and
+        each of the two reaches its mask's smallest by way of its own best partner.
+        """
+        smallest = self._smallest_per_mask(1)
+        between_masks = (
+            self._mask_pairs.join(smallest.selectExpr("hubs", "member AS one"), "hubs")
+            .join(smallest.selectExpr("hubs AS partner", "member AS other"), "partner")
             .selectExpr("one", "other", "0L AS ordinary_fans")
         )
+        through_hubs = self._best_through_hubs(1).unionByName(between_masks)
+        pairs = _rated(self._through_ordinary_fans().unionByName(through_hubs))
+        return pairs.where(F.col("similarity") >= min_similarity).select("item", "other")
+
+    def _through_ordinary_fans(self) -> DataFrame:
+        members = self._members.where(F.col("member.fans") >= self._min_shared)
+        ordinary = self._fans.where("hub_bit IS NULL").join(members, "item")
         return (
-            through_ordinary.unionByName(through_hubs)
-            .selectExpr(
-                "one.item AS item",
-                "other.item AS other",
-                "one.fans + other.fans AS both_counts",
-                "ordinary_fans + bit_count(one.hubs & other.hubs) AS shared_fans",
-            )
-            .groupBy("item", "other", "both_counts")
-            .agg(F.max("shared_fans").alias("shared_fans"))
-            .selectExpr("item", "other", "shared_fans", "both_counts - shared_fans AS either_fans")
+            _co_occurrences(ordinary.selectExpr("fan AS owner", "member"))
+            .groupBy("one", "other")
+            .agg(F.count("*").alias("ordinary_fans"))
+            .where(f"{_SHARED_FANS} >= {self._min_shared}")
+        )
+
+    def _best_through_hubs(self, count: int) -> DataFrame:
+        """For each item and number of shared hubs, the `count` partners with the fewest fans."""
+        partners = self._smallest_per_mask(count + 1).withColumnRenamed("hubs", "partner")
+        offered = self._mask_pairs.join(partners, "partner").selectExpr(
+            "hubs", "bit_count(hubs & partner) AS shared_hubs", "member"
+        )
+        shortlists = top_per_group(offered, ["hubs", "shared_hubs"], _SMALLEST_FIRST, count + 1)
+        return (
+            join_by(self._masked.withColumnRenamed("member", "one"), shortlists, ["hubs"])
+            .where("one <> member")
+            .selectExpr("one", "member AS other", "0L AS ordinary_fans")
         )
 
+    def _smallest_per_mask(self, count: int) -> DataFrame:
+        return top_per_group(self._masked, ["hubs"], _SMALLEST_FIRST, count).drop("place")
+
+
+def _rated(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("shared_fans", F.expr(_SHARED_FANS)).selectExpr(
+        "one.item AS item",
+        "other.item AS other",
+        "shared_fans",
+        "shared_fans / (one.fans + other.fans - shared_fans) AS similarity",
+    )
+
 
 def _overlapping_masks(masked: DataFrame, min_shared: int) -> DataFrame:
     """(`hubs`, `partner`) for masks in use that share enough bits, each mask with itself too."""
@@ -94,7 +130,7 @@ def _overlapping_masks(masked: DataFrame, min_shared: int) -> DataFrame:
         f"explode(filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit(rest, bit) = 1)) AS owner",
     )
     different = (
-        _co_occurrences(materialize(by_bit))
+        _co_occurrences(by_bit)
         .where(f"bit_count(one & other) >= {min_shared}")
         .distinct()
         .selectExpr("stack(2, one, other, other, one) AS (hubs, partner)")
@@ -109,8 +145,9 @@ def _co_occurrences(members: DataFrame) -> DataFrame:
     tiles, so no task gets more than two tiles' worth of one owner at a time.
     """
     tiling = members.groupBy("owner").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    tiled = join_by(members, tiling, ["owner"]).withColumn(
-        "tile", F.pmod(F.xxhash64("member"), "tiles")
+    tile = F.pmod(F.xxhash64("member"), "tiles")
+    tiled, copies = materialize_measuring(
+        join_by(members, tiling, ["owner"]).withColumn("tile", tile), F.sum("tiles")
     )
     rows = tiled.selectExpr(
         "owner", "member AS one", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high"
@@ -118,8 +155,11 @@ def _co_occurrences(members: DataFrame) -> DataFrame:
     columns = tiled.selectExpr(
         "owner", "member AS other", "explode(sequence(0L, tile)) AS low", "tile AS high"
     )
+    # Adaptive execution would size the tasks by the join's input, which is the small part.
+    tile_pair = ["owner", "low", "high"]
     return (
-        rows.join(columns, ["owner", "low", "high"])
+        rows.repartition(tasks_for(members.sparkSession, copies), *tile_pair)
+        .join(columns, tile_pair)
         .where("low < high OR one < other")
         .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     )

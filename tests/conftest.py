@@ -13,6 +13,8 @@ from tests import awkward
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # The optimizing compiler costs more than it gains on tables this small.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         # No result may depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

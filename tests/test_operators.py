@@ -173,27 +173,24 @@ def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_mi
     fans = defaultdict(set)
     for fan, item in likes:
         fans[item].add(fan)
-    truth = {
-        (a, b, len(fans[a] & fans[b]), len(fans[a] | fans[b]))
+    ranked = sorted(
+        (a, -len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b, len(fans[a] & fans[b]))
         for a, b in itertools.permutations(fans, 2)
         if len(fans[a] & fans[b]) >= 2
-    }
-
-    def nearest(pairs):
-        ranked = sorted(pairs, key=lambda pair: (pair[0], -pair[2] / pair[3], pair[1]))
-        return [list(group)[:3] for _, group in itertools.groupby(ranked, lambda pair: pair[0])]
-
-    def components(pairs):
-        return lowest_reachable([(a, b) for a, b, both, either in pairs if both >= 0.7 * either])
-
-    fan_bases = overlap.FanOverlap(frame(spark, likes, "fan int, item int"), hub_min_items)
-    listed = list(bag(fan_bases.closest_pairs(3, 2)).elements())
-    assert set(listed) <= truth
-    assert nearest(listed) == nearest(truth)
-    assert components(listed) == components(truth)
+    )
+    nearest = [
+        (a, b, shared, -negated, place)
+        for _, partners in itertools.groupby(ranked, lambda pair: pair[0])
+        for place, (a, negated, b, shared) in zip([1, 2, 3], partners)
+    ]
+    fan_bases = overlap.FanOverlap(frame(spark, likes, "fan int, item int"), 2, hub_min_items)
+    assert bag(fan_bases.nearest(3)) == bag(nearest)
+    for threshold in (0.5, 0.7):
+        every_link = [(a, b) for a, negated, b, _ in ranked if -negated >= threshold]
+        assert lowest_reachable(bag(fan_bases.links(threshold))) == lowest_reachable(every_link)
 
 
 def test_items_of_shared_accounts_are_not_paired_up(spark):
     items = 20_000
     likes = spark.range(3 * items).selectExpr("id % 3 AS fan", "id div 3 AS item")
-    assert overlap.FanOverlap(likes).closest_pairs(10, 2).count() <= 11 * items
+    assert items - 1 <= overlap.FanOverlap(likes, 2).links(1.0).count() <= 2 * items
