@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,8 +14,6 @@ from tests import awkward
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # The optimizing compiler costs more than it gains on tables this small.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         # No result may depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -26,10 +25,11 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def slice_small_inputs_too(monkeypatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def slice_small_inputs_too() -> Iterator[None]:
     """Send the tests' small tables down the path that large ones take."""
-    monkeypatch.setattr(running, "SMALL_INPUT_ROWS", 100)
+    with patch.object(running, "SMALL_INPUT_ROWS", 100):
+        yield
 
 
 @pytest.fixture
