@@ -64,7 +64,7 @@ def page_rank(
     def with_rank(rows: DataFrame) -> DataFrame:
         equal_share = (1.0 - flowing) / (node_count or 1)
         rank = F.coalesce("inflow", F.lit(0.0)) + equal_share
-        return rows.join(inflows, ["node", "shard"], "left").withColumn("rank", rank)
+        return rows.join(inflows.hint("merge"), ["node", "shard"], "left").withColumn("rank", rank)
 
     with cached(_edge_shares(edges, damping)) as shares:
         for _ in range(iterations):

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from needledrop.operators.joins import join_by
 from needledrop.plans.tasks import parallelism
 
-# These bound the sample, the list of cuts and the table of summaries, whatever the input's size.
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 16
-
 # Keyed input up to this size, such as a typical micro-batch, is not worth sampling.
 SMALL_INPUT_ROWS = 10_000
 
-_SLICES_PER_TASK = 2
+# This bounds the sample, and with it the cuts and the summaries, whatever the input's size.
+_MAX_SAMPLES = 2**18
+# A key is hot from half a task's rows on. Its slices are smaller, so that they hash out evenly.
+_SAMPLES_PER_TASK, _SAMPLES_OF_HOT_KEY, _SAMPLES_PER_SLICE = 64, 32, 8
 _POSITION, _SLICE = "_position", "_slice"
 
 
@@ -115,7 +114,7 @@ def with_running(
     )
     within_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     local = sliced.withColumns({name: how.over_rows(within_slice) for name, how in values.items()})
-    # `carried` has at most two rows per cut, and there are at most about MAX_SLICES cuts.
+    # `carried` has at most two rows per cut, and the cuts are a part of the bounded sample.
     return join_by(local, F.broadcast(carried), slice_keys, "left").select(
         *rows.columns,
         *[
@@ -132,16 +131,15 @@ class _Cuts(NamedTuple):
 
 
 def _choose_cuts(placed: DataFrame, row_count: int) -> _Cuts | None:
-    """Evenly spaced sample positions, kept where one key fills the whole stretch before them."""
-    slices = min(_SLICES_PER_TASK * parallelism(placed.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
+    """Evenly spaced sample positions, kept where one key fills a long stretch before them."""
+    samples = min(_SAMPLES_PER_TASK * parallelism(placed.sparkSession), _MAX_SAMPLES)
     cuts = (
         placed.select(_POSITION)
-        .sample(fraction, seed=0)
+        .sample(samples / max(row_count, samples), seed=0)
         .selectExpr(f"sort_array(collect_list({_POSITION})) AS sample")
         .selectExpr(
-            f"""filter(sample, (position, at) -> at % {SAMPLES_PER_SLICE} = 0
-                AND position.key_hash = get(sample, at - {SAMPLES_PER_SLICE}).key_hash) AS cuts"""
+            f"""filter(sample, (position, at) -> at % {_SAMPLES_PER_SLICE} = 0
+                AND position.key_hash = get(sample, at - {_SAMPLES_OF_HOT_KEY}).key_hash) AS cuts"""
         )
     )
     text, count, key_hashes = cuts.selectExpr(
