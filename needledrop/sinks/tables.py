@@ -5,6 +5,7 @@ visible when a marker file is added last. Readers therefore never see half a wri
 version twice changes nothing. A table has one writer at a time.
 """
 
+import itertools
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -50,6 +51,16 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return bool(self._find(f"v{version}_*"))
 
+    def read(self) -> DataFrame:
+        """The table as of its last complete write; empty if there is none."""
+        return self._scan(self._current(self.parts()))
+
+    def superseded(self) -> list[Part]:
+        """The parts that no reader needs any more, and which are therefore safe to remove."""
+        parts = self.parts()
+        settled = [p for p in parts if p.version <= parts[-1].version - self.grace_versions]
+        return sorted(set(settled) - set(self._current(settled)))
+
     def stage(self, rows: DataFrame, version: int, level: int = 0) -> Part:
         """Write rows without making them visible."""
         part = Part(version, level, f"{self.path}/v{version}_{level}_{uuid.uuid4().hex}")
@@ -88,9 +99,13 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).format(self.file_format)
         return reader.load([escape_glob(part.path) for part in parts], mode="FAILFAST")
 
-    def _expire(self, before: int, needed: Sequence[Part]) -> None:
-        """Remove old parts that this object wrote itself; those of earlier runs are left alone."""
-        for part in [p for p in self._written if p.version < before and p not in needed]:
+    def _current(self, parts: Sequence[Part]) -> list[Part]:
+        """Those of the parts, given oldest first, that make up the table."""
+        return list(parts)
+
+    def _clean_up(self) -> None:
+        """Remove superseded parts that this object wrote; those of earlier runs are left alone."""
+        for part in set(self._written) & set(self.superseded()):
             Location(self.spark, part.path).delete()
             self._written.remove(part)
 
@@ -105,11 +120,10 @@ class SnapshotTable(VersionedTable):
         version = self.next_version() if version is None else version
         if not self.has(version):
             self._write(rows, version)
-        self._expire(version - self.grace_versions, needed=[])
+        self._clean_up()
 
-    def read(self) -> DataFrame:
-        """The newest complete snapshot; empty if there is none."""
-        return self._scan(self.parts()[-1:])
+    def _current(self, parts: Sequence[Part]) -> list[Part]:
+        return list(parts[-1:])
 
 
 class AppendTable(VersionedTable):
@@ -119,9 +133,6 @@ class AppendTable(VersionedTable):
         if not self.has(version):
             self.commit(self.stage(rows, version))
 
-    def read(self) -> DataFrame:
-        return self._scan(self.parts())
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, null keys included, that is updated batch by batch.
@@ -157,11 +168,13 @@ class KeyedTable(VersionedTable):
         if parts and parts[-1].version >= version:
             return
         parts.append(self._write(self._merged(rows) if self.merge else rows, version))
-        while len(run := [p for p in _live(parts) if p.level == parts[-1].level]) >= MERGE_FAN_IN:
+        for level in itertools.count():
+            run = [part for part in self._current(parts) if part.level == level]
+            if len(run) < MERGE_FAN_IN:
+                break
             merged = self._combine(run) if retain is None else self._combine(run).where(retain)
-            parts.append(self._write(merged, version, parts[-1].level + 1))
-        horizon = version - self.grace_versions
-        self._expire(horizon, _live([part for part in parts if part.version < horizon]))
+            parts.append(self._write(merged, version, level + 1))
+        self._clean_up()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it was before a version, by default as it is now.
@@ -169,12 +182,19 @@ class KeyedTable(VersionedTable):
         `matching` holds some of the key columns and keeps only the rows with those values. It is
         applied to the stored parts, so the rest of the table isn't combined.
         """
-        return self._combine(_live(self.parts(before)), matching)
+        return self._combine(self._current(self.parts(before)), matching)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a recent version wrote."""
         return self._scan(self._find(f"v{version}_0_*"))
 
+    def _current(self, parts: Sequence[Part]) -> list[Part]:
+        """A part has absorbed all earlier ones of a lower level."""
+        current: list[Part] = []
+        for part in parts:
+            current = [earlier for earlier in current if earlier.level >= part.level] + [part]
+        return current
+
     def _combine(self, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts[:1]).withColumn("_age", F.lit(0))
         for age, part in enumerate(parts[1:], start=1):
@@ -197,7 +217,7 @@ class KeyedTable(VersionedTable):
         return {"keys": self.keys, "merge": self.merge}
 
 
-def open_table(spark: SparkSession, path: str) -> SnapshotTable | AppendTable | KeyedTable:
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
     """Open a table that another process writes, by the definition in its newest marker."""
     markers = Location(spark, path).find(f"v*/{_MARKER}")
     if not markers:
@@ -206,11 +226,3 @@ def open_table(spark: SparkSession, path: str) -> SnapshotTable | AppendTable |
     kinds = {kind.__name__: kind for kind in (SnapshotTable, AppendTable, KeyedTable)}
     schema = StructType.fromJson(definition["schema"])
     return kinds[definition["kind"]](spark, path, schema, **definition["options"])
-
-
-def _live(parts: Sequence[Part]) -> list[Part]:
-    """Drop the parts that a later one of a higher level has absorbed."""
-    live: list[Part] = []
-    for part in parts:
-        live = [earlier for earlier in live if earlier.level >= part.level] + [part]
-    return live

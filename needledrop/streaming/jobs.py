@@ -61,11 +61,15 @@ class StreamJob:
         self.outputs: dict[str, Callable[[], DataFrame]] = {}
         self._views: list[str] = []
 
-        progress = Location(spark, self.checkpoint)
-        if Location(spark, self.folder).exists() and not progress.exists():
-            # Batch ids would start over, and the tables would take new batches for replays.
+        # Alone, the tables would take new batches for replays, and the checkpoint would go on
+        # counting from nothing.
+        tables, progress = Location(spark, self.folder), Location(spark, self.checkpoint)
+        if tables.exists() and not progress.exists():
             raise ValueError(f"{self.folder} was not written with checkpoint {self.checkpoint}")
+        if not tables.exists() and progress.find("commits/*"):
+            raise ValueError(f"{self.folder} is missing, but checkpoint {self.checkpoint} needs it")
         progress.make_folder()
+        tables.make_folder()
 
     def offer_view(self, name: str, read: Callable[[], DataFrame]) -> None:
         """Add an output that is also a SQL view of this name, renewed after every batch."""

@@ -3,12 +3,14 @@
 import dataclasses
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from needledrop.operators.running import running_fold
+from needledrop.sinks.tables import VersionedTable
 from needledrop.sources.events import decode_interactions, decode_listens
 from needledrop.sources.topics import FolderTopic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
@@ -163,14 +165,34 @@ def test_a_job_ends_when_any_of_its_outputs_fails(feed, settings):
     assert not any(query.isActive for query in job.queries)
 
 
-def test_an_output_is_not_resumed_with_another_checkpoint(feed, settings, tmp_path):
+@pytest.mark.parametrize(
+    ("moved", "complaint"), [("checkpoint", "was not written with"), ("output", "is missing")]
+)
+def test_output_and_checkpoint_are_only_resumed_together(feed, settings, moved, complaint):
     feed.send({})
     ingest.start_listen_ingest(feed.stream, settings).wait()
-    mismatched = dataclasses.replace(settings, checkpoint=str(tmp_path / "elsewhere"))
-    with pytest.raises(ValueError, match="was not written with checkpoint"):
+    mismatched = dataclasses.replace(settings, **{moved: f"{settings.output}-elsewhere"})
+    with pytest.raises(ValueError, match=complaint):
         ingest.start_listen_ingest(feed.stream, mismatched)
 
 
+@pytest.mark.parametrize("failing_write", ["emitted/v1_", "state/v1_"])
+def test_a_crash_between_the_writes_of_a_batch_is_harmless(feed, settings, failing_write):
+    commit = VersionedTable.commit
+
+    def commit_or_crash(table, part):
+        if failing_write in part.path:
+            raise OSError("the disk is gone")
+        return commit(table, part)
+
+    feed.send_times([1, 2], [3], [4])
+    with patch.object(VersionedTable, "commit", commit_or_crash):
+        with pytest.raises(StreamingQueryException, match="the disk is gone"):
+            counters.start_play_counter(feed.stream, settings).wait()
+    emitted = counters.start_play_counter(feed.stream, settings).result()
+    assert bag(emitted, "record_offset", "songplays") == bag([(0, 1), (1, 2), (2, 3), (3, 4)])
+
+
 def test_empty_batches_are_not_handed_over(spark, feed, settings):
     feed.send_times([1], [], [2, 3])
     sizes = {}
