@@ -1,13 +1,13 @@
 """What users like and what tracks earn, from scored interactions.
 
-The `*_totals` functions are plain aggregations that run on batches and streams alike. Thresholds
-and sorting are separate steps, because a stream must keep counting a group that is below them.
+The `*_totals` functions are plain sums, which run on batches and streams alike and can be added up
+again. Means and thresholds are separate steps, because a stream must keep counting every group.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.functions.prices import exact_revenue, mean_price, weighted_price
+from needledrop.functions.prices import exact_revenue, price_sums, weighted_price, with_mean_price
 from needledrop.functions.scoring import MIN_INTERACTIONS, is_identified
 from needledrop.operators.ranking import top_rows
 from needledrop.operators.running import running_count, running_sum, with_running
@@ -25,26 +25,21 @@ def user_totals(scored: DataFrame) -> DataFrame:
 
 
 def preference_totals(scored: DataFrame, subject: str, *keys: str) -> DataFrame:
-    """Per user and keys: `<subject>_interactions`, `<subject>_score` and `avg_price`."""
+    """Per user and keys: `<subject>_interactions`, `<subject>_score` and sums of prices."""
     return scored.groupBy("user_id", *keys).agg(
         F.count("*").alias(f"{subject}_interactions"),
         F.sum("action_score").alias(f"{subject}_score"),
-        mean_price(F.col("unit_price")).alias("avg_price"),
+        *price_sums(F.col("unit_price")),
     )
 
 
 def track_totals(scored: DataFrame) -> DataFrame:
-    """Popularity per track as the events spell it, and that popularity weighted by price.
-
-    `revenue_score` ranks tracks by what they might earn; it is not money earned.
-    """
-    totals = scored.groupBy(*TRACK_KEYS).agg(
+    """Interactions, score and sums of prices per track, as the events spell it."""
+    return scored.groupBy(*TRACK_KEYS).agg(
         F.count("*").alias("total_interactions"),
         F.sum("action_score").alias("popularity_score"),
-        mean_price(F.col("unit_price")).alias("avg_price"),
+        *price_sums(F.col("unit_price")),
     )
-    revenue = weighted_price(F.col("popularity_score"), F.col("avg_price"))
-    return totals.withColumn("revenue_score", revenue)
 
 
 def active_only(totals: DataFrame, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
@@ -53,13 +48,18 @@ def active_only(totals: DataFrame, min_interactions: int = MIN_INTERACTIONS) ->
 
 
 def liked_only(totals: DataFrame, subject: str) -> DataFrame:
-    """The preference totals with a positive score."""
-    return totals.where(F.col(f"{subject}_score") > 0)
+    """The preference totals with a positive score, and their `avg_price`."""
+    return with_mean_price(totals.where(F.col(f"{subject}_score") > 0))
 
 
 def popular_only(totals: DataFrame) -> DataFrame:
-    """The track totals with a positive score."""
-    return totals.where(F.col("popularity_score") > 0)
+    """The track totals with a positive score, their `avg_price`, and the product of the two.
+
+    That `revenue_score` ranks tracks by what they might earn; it is not money earned.
+    """
+    popularity = F.col("popularity_score")
+    popular = with_mean_price(totals.where(popularity > 0))
+    return popular.withColumn("revenue_score", weighted_price(popularity, F.col("avg_price")))
 
 
 def liked_artists(scored: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def _decoding(decode: Transform, start: Starter) -> Starter:
 
 # The jobs that need nothing but a topic's records.
 TOPIC_JOBS: dict[str, Starter] = {
-    "user-interactions": _decoding(decode_interactions, preferences.start_user_interactions),
-    "artist-preferences": _decoding(decode_interactions, preferences.start_artist_preferences),
-    "track-revenue": _decoding(decode_interactions, preferences.start_track_revenue),
+    "user-interactions": _decoding(decode_interactions, preferences.user_view().start),
+    "artist-preferences": _decoding(decode_interactions, preferences.artist_view().start),
+    "track-revenue": _decoding(decode_interactions, preferences.track_view().start),
     "interaction-ingest": ingest.start_interaction_ingest,
     "listen-ingest": ingest.start_listen_ingest,
     "play-counter": counters.start_play_counter,

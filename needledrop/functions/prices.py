@@ -4,25 +4,33 @@ Events carry prices as floating-point numbers, whose sums depend on the order of
 on a half-cent boundary would then round differently from one run or batching to the next.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,18)"
 _HALF_CENT = 0.005
+# Prices from ten billion on don't fit the decimals and are summed apart, as they come.
+_SUMS = ("price_count", "price_sum", "oversized_price_sum")
 
 
-def mean_price(price: Column) -> Column:
-    """Aggregate: the mean of the finite prices, rounded half up to cents; null without any."""
+def price_sums(price: Column) -> list[Column]:
+    """Aggregates over the finite prices that can be added up again, for `with_mean_price`."""
     finite = F.when(F.abs(price) < float("inf"), price)
-    exact = finite.try_cast(_EXACT)
-    count, total = F.count(finite), F.try_sum(exact)
-    # Decimal division would round once on its own. Every half-cent boundary times the count is a
+    exact, oversized = finite.try_cast("decimal(28,18)"), F.when(F.abs(finite) >= 1e10, finite)
+    sums = [F.count(finite), F.sum(exact), F.sum(oversized)]
+    return [total.alias(name) for name, total in zip(_SUMS, sums)]
+
+
+def with_mean_price(totals: DataFrame) -> DataFrame:
+    """Replace the `price_sums` by `avg_price`, rounded half up to cents; null without prices."""
+    count, total, oversized = map(F.col, _SUMS)
+    # Decimal division would lose digits on its own. Every half-cent boundary times the count is a
     # whole number of tenths of a cent, so whole-number division of those decides exactly.
     tenths = F.floor(F.abs(total), F.lit(3)) * 1000 + count * 5
-    cents = (tenths - tenths % (count * 10)) / (count * 10)
-    mean = F.when(total < 0, -cents).otherwise(cents) / 100
-    fits_decimals = (F.count(exact) == count) & total.isNotNull()
-    return F.when(fits_decimals, mean.cast("double")).otherwise(F.round(F.avg(finite), 2))
+    cents = F.call_function("div", tenths, F.nullifzero(count * 10))
+    exact = F.when(total < 0, -cents).otherwise(cents) / 100
+    rough = F.round((oversized + F.coalesce(total, F.lit(0))) / count, 2)
+    mean = F.when(oversized.isNull(), exact).otherwise(rough)
+    return totals.withColumn("avg_price", mean).drop(*_SUMS)
 
 
 def weighted_price(weight: Column, price: Column) -> Column:

@@ -81,19 +81,19 @@ def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:
 def live_user_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: users with at least ten records on the interaction topic, and their total score."""
     scored = scored_topic_stream(spark, folder)
-    return live.start_user_interactions(scored, JobSettings.scratch(spark)).result()
+    return live.user_view().start(scored, JobSettings.scratch(spark)).result()
 
 
 def live_artist_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: the artists each user likes on the interaction topic, highest score first."""
     scored = scored_topic_stream(spark, folder)
-    return live.start_artist_preferences(scored, JobSettings.scratch(spark)).result()
+    return live.artist_view().start(scored, JobSettings.scratch(spark)).result()
 
 
 def live_track_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: the popular tracks of the interaction topic, highest revenue score first."""
     scored = scored_topic_stream(spark, folder)
-    return live.start_track_revenue(scored, JobSettings.scratch(spark)).result()
+    return live.track_view().start(scored, JobSettings.scratch(spark)).result()
 
 
 def preference_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,17 +76,18 @@ class StreamJob:
         self.outputs[name] = read
         self._views.append(name)
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler, cache: bool = True) -> Self:
-        """Start handing each batch of a stateless stream to `handle`, unless it is empty.
+    def each_batch(self, stream: DataFrame, *handlers: BatchHandler, cache: bool = True) -> Self:
+        """Start handing each batch of a stateless stream to the handlers, unless it is empty.
 
-        After a crash the last batch comes again under the same id. A handler that reads the batch
-        only once can do without the `cache`.
+        If one of them fails, the job ends, and the batch comes again under the same id on the
+        next start. A batch that is read only once can do without the `cache`.
         """
 
         def unless_empty(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if cache else nullcontext():
                 if not batch.isEmpty():
-                    handle(batch, batch_id)
+                    for handle in handlers:
+                        handle(batch, batch_id)
 
         return self.each_result(stream, unless_empty, "append")
 

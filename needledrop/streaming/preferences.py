@@ -1,5 +1,8 @@
 """Live tables of what users like, from a stream of scored interactions."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,42 +11,61 @@ from needledrop.functions.scoring import MIN_INTERACTIONS
 from needledrop.operators.ranking import top_per_group
 from needledrop.operators.running import running_count, running_min, running_sum
 from needledrop.sinks.tables import KeyedTable
-from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
+from needledrop.streaming.jobs import BatchHandler, JobSettings, StreamJob, Transform, maintain
 from needledrop.streaming.keyed_state import start_keyed_folds
 
 
-def start_user_interactions(
-    scored: DataFrame, settings: JobSettings, min_interactions: int = MIN_INTERACTIONS
-) -> StreamJob:
-    """The view `user_interactions`: active users with their count and total score."""
+class SummedView(NamedTuple):
+    """A named view over `totals`, which sums scored interactions per `keys`."""
+
+    name: str
+    keys: Sequence[str]
+    totals: Transform
+    present: Transform
+
+    def start(self, scored: DataFrame, settings: JobSettings) -> StreamJob:
+        """Keep the view current as a job of its own."""
+        return maintain(self.name, self.totals(scored), self.keys, settings, self.present)
+
+    def attach(self, job: StreamJob, scored: DataFrame) -> BatchHandler:
+        """Make the view an output of a job that reads `scored` anyway and calls the handler."""
+        schema = self.totals(scored).schema
+        added_up = {name: f"sum({name})" for name in schema.names if name not in self.keys}
+        table = KeyedTable(job.spark, f"{job.folder}/{self.name}", schema, self.keys, added_up)
+        job.offer_view(self.name, lambda: self.present(table.read()))
+        return lambda batch, batch_id: table.upsert(self.totals(batch), batch_id)
+
+
+def user_view(min_interactions: int = MIN_INTERACTIONS) -> SummedView:
+    """`user_interactions`: active users with their count and total score."""
 
     def active(stored: DataFrame) -> DataFrame:
         return preferences.active_only(stored, min_interactions)
 
-    totals = preferences.user_totals(scored)
-    return maintain("user_interactions", totals, ["user_id"], settings, active)
+    return SummedView("user_interactions", ["user_id"], preferences.user_totals, active)
 
 
-def start_artist_preferences(scored: DataFrame, settings: JobSettings) -> StreamJob:
-    """The view `artist_preferences`: the artists each user likes, highest score first."""
+def artist_view() -> SummedView:
+    """`artist_preferences`: the artists each user likes, highest score first."""
     keys = ["user_id", "artist_name"]
 
+    def totals(scored: DataFrame) -> DataFrame:
+        return preferences.preference_totals(scored, "artist", "artist_name")
+
     def liked(stored: DataFrame) -> DataFrame:
         return preferences.liked_only(stored, "artist").orderBy(F.desc("artist_score"), *keys)
 
-    totals = preferences.preference_totals(scored, "artist", "artist_name")
-    return maintain("artist_preferences", totals, keys, settings, liked)
+    return SummedView("artist_preferences", keys, totals, liked)
 
 
-def start_track_revenue(scored: DataFrame, settings: JobSettings) -> StreamJob:
-    """The view `track_revenue`: popular tracks, highest revenue score first."""
+def track_view() -> SummedView:
+    """`track_revenue`: popular tracks, highest revenue score first."""
     keys = preferences.TRACK_KEYS
 
     def popular(stored: DataFrame) -> DataFrame:
         return preferences.popular_only(stored).orderBy(F.desc("revenue_score"), *keys)
 
-    totals = preferences.track_totals(scored)
-    return maintain("track_revenue", totals, keys, settings, popular)
+    return SummedView("track_revenue", keys, preferences.track_totals, popular)
 
 
 def start_backfilled_scores(

@@ -41,13 +41,13 @@ def start_recommender(
     min_events: int = MIN_INTERACTIONS,
     catalog_seconds: float = 600,
 ) -> StreamJob:
-    """Turn the interaction topic into `recommendations` and the three preference views.
+    """Turn the interaction topic into `recommendations` and three preference views, in one pass.
 
     The table starts as `saved`, if given. It always holds what picking after every single event
     would have left, however the events were batched. `load_catalog` returns the playable tracks;
     they are loaded and ranked again every `catalog_seconds`.
     """
-    scored = decode_interactions(records, scores)
+    scored = decode_interactions(records, scores).drop("client_time", "track_length_ms")
     job = StreamJob(records.sparkSession, _RECOMMENDER, settings)
     table = recommendation_table(job.spark, settings.output)
     if saved is not None:
@@ -66,16 +66,13 @@ def start_recommender(
         fresh = picks.where(F.col("last_position.batch") == batch_id)
         table.upsert(fresh.withColumn("generated_at", iso_utc(F.current_timestamp())), batch_id)
 
-    return (
-        _follow_profiles(job, scored, arrival_order(), pick)
-        .start_alongside(lambda: preferences.start_user_interactions(scored, settings, min_events))
-        .start_alongside(lambda: preferences.start_artist_preferences(scored, settings))
-        .start_alongside(lambda: preferences.start_track_revenue(scored, settings))
-    )
+    views = [preferences.user_view(min_events), preferences.artist_view(), preferences.track_view()]
+    summing = [view.attach(job, scored) for view in views]
+    return job.each_batch(scored, _with_profiles(job, scored, arrival_order(), pick), *summing)
 
 
 def start_profile_summaries(
-    scored: DataFrame, settings: JobSettings, order: Sequence[Column | str] = ("seq",)
+    scored: DataFrame, settings: JobSettings, order: Sequence[str] = ("seq",)
 ) -> StreamJob:
     """The view `user_profiles`, in which each batch renews the rows of the users it touched."""
     job = StreamJob(scored.sparkSession, "user_profiles", settings)
@@ -86,7 +83,8 @@ def start_profile_summaries(
     def publish(activity: DataFrame, batch_id: int) -> None:
         table.upsert(summarize_profiles(activity), batch_id)
 
-    return _follow_profiles(job, scored, order, publish)
+    needed = scored.select(*USER_ARTIST, "track_id", "action_score", *order)
+    return job.each_batch(needed, _with_profiles(job, needed, order, publish))
 
 
 def summarize_profiles(activity: DataFrame) -> DataFrame:
@@ -114,28 +112,26 @@ def summarize_profiles(activity: DataFrame) -> DataFrame:
     )
 
 
-def _follow_profiles(
+def _with_profiles(
     job: StreamJob, scored: DataFrame, order: Sequence[Column | str], handle: BatchHandler
-) -> StreamJob:
-    """Start handing `handle` each batch's events together with their users' stored profiles."""
+) -> BatchHandler:
+    """A handler that gives `handle` a batch's events with their users' profiles, as activity."""
 
-    def in_batch(events: DataFrame, batch_id: int) -> DataFrame:
-        position = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), "position.*")
-        return events.withColumn("position", position)
+    def activity_of(events: DataFrame, batch_id: int) -> DataFrame:
+        return as_activity(events, F.struct(F.lit(batch_id).cast("bigint").alias("batch"), *order))
 
-    stream = as_activity(scored, F.struct(*order))
     profiles = KeyedTable(
         job.spark,
         f"{job.folder}/profiles",
-        in_batch(stream, 0).schema,
+        activity_of(scored, 0).schema,
         [*USER_ARTIST, "track_id"],
         {"events": "sum(events)", "score": "sum(score)", "position": "min(position)"},
     )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        events = in_batch(batch, batch_id)
+        events = activity_of(batch, batch_id)
         with cached(profiles.read(before=batch_id, matching=batch.select(*USER))) as earlier:
             handle(events.unionByName(earlier), batch_id)
         profiles.upsert(events, batch_id)
 
-    return job.each_batch(stream, advance)
+    return advance

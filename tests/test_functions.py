@@ -8,7 +8,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from needledrop.functions.prices import mean_price, price_text, prices_differ, weighted_price
+from needledrop.functions.prices import (
+    price_sums,
+    price_text,
+    prices_differ,
+    weighted_price,
+    with_mean_price,
+)
 from needledrop.functions.scoring import with_scores
 from needledrop.functions.times import event_time, iso_utc, utc_date
 from tests.support import frame
@@ -33,8 +39,8 @@ def test_mean_price_rounds_the_exact_mean_half_up(spark):
     groups = [dice.choices(choices, k=dice.randrange(1, 7)) for _ in range(2000)]
     groups += [[1e300, 1e300], [1e19] * 3, [9e19] * 4, [123456789012.345]]
     rows = [(group, price) for group, prices in enumerate(groups) for price in prices]
-    means = frame(spark, rows, "g int, p double").groupBy("g").agg(mean_price(F.col("p")))
-    assert dict(means.collect()) == dict(enumerate(map(exact_mean, groups)))
+    sums = frame(spark, rows, "g int, p double").groupBy("g").agg(*price_sums(F.col("p")))
+    assert dict(with_mean_price(sums).collect()) == dict(enumerate(map(exact_mean, groups)))
 
 
 def test_equal_revenues_compare_equal(spark):

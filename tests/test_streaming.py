@@ -1,4 +1,7 @@
-"""How streaming jobs behave from batch to batch, and how they start and stop."""
+"""How streaming jobs behave from batch to batch, and how they start and stop.
+
+The events, and the broken payloads among them, are made up for the tests.
+"""
 
 import dataclasses
 import time
@@ -92,7 +95,7 @@ def test_a_batch_publishes_its_changes_or_the_whole_table(spark, feed, settings,
 def test_a_pair_leaves_the_view_when_its_score_stops_being_positive(spark, feed, settings):
     def view_after(*actions: tuple[str, str]) -> list[tuple]:
         feed.send(*[{"artist_name": artist, "action_type": action} for artist, action in actions])
-        preferences.start_artist_preferences(decode_interactions(feed.stream), settings).wait()
+        preferences.artist_view().start(decode_interactions(feed.stream), settings).wait()
         view = spark.sql("SELECT artist_name, artist_score FROM artist_preferences")
         return [tuple(row) for row in view.collect()]
 

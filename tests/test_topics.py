@@ -1,4 +1,7 @@
-"""Publishing, seeking, start policies and named consumers."""
+"""Publishing, seeking, start policies and named consumers.
+
+The records, and the broken payloads among them, are made up for the tests.
+"""
 
 import hashlib
 import json
