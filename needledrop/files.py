@@ -34,6 +34,12 @@ class Location:
     def delete(self) -> None:
         self._system.delete(self._path, True)
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder a name that is still free in its folder."""
+        target = self._hadoop_path(self._path.getParent(), name)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"cannot rename {self._path.toString()} to {name}")
+
     def find(self, pattern: str) -> dict[str, int]:
         """Paths below this folder that match a glob, with their modification times in ms."""
         glob = self._hadoop_path(f"{escape_glob(self._path.toString())}/{pattern}")

@@ -26,7 +26,11 @@ _FACTOR_SHELVES_PER_USER = 2
 
 
 class TrackModel(NamedTuple):
-    """Three tables, none of which has to fit on one machine."""
+    """Three tables, none of which has to fit on one machine.
+
+    `users` has each user's `vector`. `tastes` has an artist's share, `taste`, of a user's liking.
+    `tracks` has each track's `vector`, its `fans`, and its share, `appeal`, of its artist's.
+    """
 
     users: DataFrame
     tastes: DataFrame

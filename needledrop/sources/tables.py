@@ -39,7 +39,7 @@ def stream_files(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, name = pattern.rpartition("/")
         pattern = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(pattern)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,8 +5,9 @@ Both kinds read as the columns of `schemas.RECORD`, so every job runs on either.
 
 import json
 import time
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from needledrop.files import Location, escape_glob
 from needledrop.operators.running import running_count, with_running
 from needledrop.plans.workspace import materialize
 from needledrop.schemas import HEADERS, RECORD
-from needledrop.sources.tables import empty_table, stream_files
+from needledrop.sources.tables import stream_files
 
 START_POLICIES = ("earliest", "latest", "none")
 
 _START = "start.json"
+_VISIBLE = "[!_.]*"
 _WITH_HEADERS = StructType([*RECORD.fields, StructField("headers", HEADERS)])
 
 
@@ -136,7 +138,11 @@ class KafkaTopic(Topic):
 
 
 class FolderTopic(Topic):
-    """A topic kept as Parquet files, such as an archived one. It has one publisher at a time."""
+    """A topic kept as Parquet files, such as an archived one.
+
+    It has one publisher at a time. Each publish is a subfolder that appears all at once, so that a
+    reader can't see a key's later records before its earlier ones.
+    """
 
     def __init__(
         self,
@@ -149,7 +155,7 @@ class FolderTopic(Topic):
         super().__init__(spark, name or _file_name(path))
         self.path, self.partitions, self.files_per_batch = path, partitions, files_per_batch
         self._last_offsets: dict[int, int] = {}
-        self._scanned_files: set[str] = set()
+        self._scanned: set[str] = set()
 
     def read(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         records = self._load([self.path]).drop("headers")
@@ -169,10 +175,7 @@ class FolderTopic(Topic):
             return records
         start = Location(self.spark, f"{checkpoint}/{_START}")
         if at_end and not self._has_position(checkpoint):
-            files = self._files()
-            newest = max(files.values(), default=0)
-            names = [_file_name(path) for path, written in files.items() if written == newest]
-            start.write_json({"written": newest, "files": names})
+            start.write_json(self._newest_files())
         if not start.exists():
             return records
         # A filter on file metadata skips the history without opening it.
@@ -182,8 +185,7 @@ class FolderTopic(Topic):
         return records.where((written >= end["written"]) & ~known).select(*RECORD.names)
 
     def _append(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        earlier_files = set(self._files())
-        last_offset = F.coalesce(_by_partition(self._scan_ends(earlier_files)), F.lit(-1))
+        last_offset = F.coalesce(_by_partition(self._scan_ends()), F.lit(-1))
         route = F.when(F.col("record_key").isNull(), F.xxhash64("_serial"))
         route = route.otherwise(F.xxhash64("record_key"))
         routed = materialize(
@@ -199,28 +201,32 @@ class FolderTopic(Topic):
                 "broker_time": F.current_timestamp(),
             }
         )
-        landed.select(*_WITH_HEADERS.names).write.mode("append").parquet(self.path)
-        return self._load(sorted(self._files().keys() - earlier_files))
-
-    def _scan_ends(self, files: set[str]) -> dict[int, int]:
-        """Each partition's last offset, reading only the files not looked at before."""
-        if new_files := sorted(files - self._scanned_files):
-            ends = self._load(new_files).groupBy("partition_id").agg(F.max("record_offset"))
+        name = f"publish={uuid.uuid4().hex}"
+        draft = f"{self.path}/.{name}"
+        landed.select(*_WITH_HEADERS.names).write.parquet(draft)
+        Location(self.spark, draft).rename(name)
+        return self._load([f"{self.path}/{name}"])
+
+    def _scan_ends(self) -> dict[int, int]:
+        """Each partition's last offset, reading only what hasn't been looked at before."""
+        if unread := set(Location(self.spark, self.path).find(_VISIBLE)) - self._scanned:
+            ends = self._load(unread).groupBy("partition_id").agg(F.max("record_offset"))
             for partition, offset in ends.collect():
                 self._last_offsets[partition] = max(offset, self._last_offsets.get(partition, -1))
-            self._scanned_files = files
+            self._scanned |= unread
         return self._last_offsets
 
-    def _files(self) -> dict[str, int]:
-        folder, _, name = self.path.rstrip("/").rpartition("/")
-        if Location(self.spark, self.path).is_file():
-            return Location(self.spark, folder or ".").find(escape_glob(name))
-        return Location(self.spark, self.path).find("[!_.]*")
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, _WITH_HEADERS)
-        return self.spark.read.schema(_WITH_HEADERS).parquet(*map(escape_glob, paths))
+    def _newest_files(self) -> dict:
+        """The topic's end: its latest modification time, and the files that have it."""
+        topic = Location(self.spark, self.path)
+        below = f"{{{_VISIBLE},{_VISIBLE}/{_VISIBLE}}}"
+        times = topic.find("" if topic.is_file() else below)
+        newest = max(times.values(), default=0)
+        return {"written": newest, "files": [_file_name(p) for p in times if times[p] == newest]}
+
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(_WITH_HEADERS)
+        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True)
 
 
 def _file_name(path: str) -> str:

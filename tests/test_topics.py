@@ -5,6 +5,7 @@ The records, and the broken payloads among them, are made up for the tests.
 
 import hashlib
 import json
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,13 +14,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from needledrop import schemas
 from needledrop.analytics.changelog import compact
+from needledrop.files import Location
 from needledrop.functions.headers import header_text
 from needledrop.publishing.files import publish_folder
 from needledrop.queries import topics as queries
 from needledrop.sources.catalog import playable_tracks
 from needledrop.sources.topics import FolderTopic, KafkaTopic
 from needledrop.streaming.consumers import start_json_consumer, start_reader
-from tests.support import add_file, bag, frame, record, records, table_rows
+from tests.support import add_file, bag, data_folder, frame, record, records, table_rows
 
 
 @pytest.fixture
@@ -92,6 +94,24 @@ def test_start_policies_apply_only_without_a_saved_position(topic, folder, setti
     assert run("replaying", "earliest") == [0, 0, 1, 2]
 
 
+def test_subscribing_at_the_end_skips_earlier_publishes_and_lone_files(spark, topic, settings):
+    topic.publish(frame(spark, [(b"before",)], "record_value binary"))
+    assert start_reader("late", topic, settings, "latest").result().isEmpty()
+    topic.publish(frame(spark, [(b"after",)], "record_value binary"))
+    assert bag(start_reader("late", topic, settings).result(), "record_value") == bag([(b"after",)])
+
+    lone_file = FolderTopic(spark, f"{data_folder('sf0.001')}/listen_records.parquet")
+    assert start_reader("archive", lone_file, settings, "latest").result().isEmpty()
+
+
+def test_an_unfinished_publish_is_invisible(spark, topic, settings):
+    topic.publish(frame(spark, [(b"whole",)], "record_value binary"))
+    with patch.object(Location, "rename", side_effect=OSError), pytest.raises(OSError):
+        topic.publish(frame(spark, [(b"cut short",)], "record_value binary"))
+    for seen in (topic.read(), start_reader("reader", topic, settings).result()):
+        assert bag(seen, "record_value") == bag([(b"whole",)])
+
+
 def test_a_consumer_skips_failures_and_resumes(topic, folder, settings):
     def run():
         return start_json_consumer(
