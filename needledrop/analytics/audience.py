@@ -1,4 +1,4 @@
-"""Who listens, and how much, from the archive of listen events."""
+"""Who listens, and how much."""
 
 import math
 
@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from needledrop.functions.scoring import is_identified
 from needledrop.functions.times import is_plausible, utc_date
 from needledrop.operators.running import running_count, with_running
+from needledrop.sources.events import decode_listens
 
 # A sketch of 2^13 registers takes at most 8 KB and has a standard error of about 1.2%.
 _SKETCH_BITS = 13
 _SKETCH_SHARDS = 32
 
 
+def plays_per_user(records: DataFrame) -> DataFrame:
+    """(`user_id`, `songplays`) over the listen records that are JSON objects."""
+    listens = decode_listens(records, "userId", on_bad="drop")
+    return listens.groupBy("user_id").agg(F.count("*").alias("songplays"))
+
+
 def running_plays(listens: DataFrame, key: str) -> DataFrame:
     """Every event with its key's count so far, as `songplays`; null is a key too."""
     return with_running(listens.select("seq", key), [key], ["seq"], songplays=running_count())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from needledrop import schemas
 
@@ -69,7 +69,7 @@ def with_payload(records: DataFrame, declared: StructType) -> DataFrame:
     A number field that holds anything but a number of its type is null on its own. A text field
     takes any non-string as its JSON text. Declare only the fields you need; others are skipped.
     """
-    shape = StructType([*declared.fields, StructField(_SEAL_FIELD, schemas.TEXT)])
+    shape = schemas.extended(declared, **{_SEAL_FIELD: schemas.TEXT})
     return _with_object(records, utf8_text("record_value"), shape)
 
 

@@ -51,7 +51,7 @@ def counter_restore_continue(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Play-count requests answered from the listen topic; an unknown listener gets zero."""
-    counts = counters.plays_per_user(listen_topic(spark, folder).read())
+    counts = audience.plays_per_user(listen_topic(spark, folder).read())
     return answer_counts(read_table(spark, folder, "lookup_requests"), counts)
 
 

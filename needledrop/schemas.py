@@ -24,6 +24,11 @@ def fields(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def extended(schema: StructType, **types: DataType) -> StructType:
+    """A copy of a schema with more fields at its end."""
+    return StructType([*schema, *fields(**types)])
+
+
 def subset(schema: StructType, *names: str) -> StructType:
     """The named fields of a schema, or all of them if none is named."""
     return StructType([schema[name] for name in names]) if names else schema

@@ -11,19 +11,18 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from needledrop.files import Location, escape_glob
 from needledrop.operators.running import running_count, with_running
 from needledrop.plans.workspace import materialize
-from needledrop.schemas import HEADERS, RECORD
+from needledrop.schemas import HEADERS, RECORD, extended
 from needledrop.sources.tables import stream_files
 
 START_POLICIES = ("earliest", "latest", "none")
 
 _START = "start.json"
 _VISIBLE = "[!_.]*"
-_WITH_HEADERS = StructType([*RECORD.fields, StructField("headers", HEADERS)])
+_WITH_HEADERS = extended(RECORD, headers=HEADERS)
 
 
 class Topic(ABC):

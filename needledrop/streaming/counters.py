@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from needledrop import schemas
 from needledrop.analytics.changelog import restore_counts, to_messages
+from needledrop.functions.payloads import payload_defect, with_payload
 from needledrop.functions.scoring import is_identified
 from needledrop.functions.times import arrival_order
 from needledrop.operators.running import running_count
-from needledrop.sinks.tables import SEED_VERSION, KeyedTable
+from needledrop.sinks.tables import SEED_VERSION, AppendTable, KeyedTable
 from needledrop.sources.events import decode_listens, schemaless
 from needledrop.sources.topics import FolderTopic, Topic
-from needledrop.streaming.ingest import start_defect_report
 from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
 from needledrop.streaming.keyed_state import start_keyed_folds
 
@@ -32,19 +32,32 @@ _COUNTER_TABLE = schemas.fields(
     restored_count=schemas.LONG,
     songplays=schemas.LONG,
 )
-
-
-def plays_per_user(records: DataFrame) -> DataFrame:
-    """(`user_id`, `songplays`) over the records that are JSON objects, as a batch or a stream."""
-    listens = decode_listens(records, "userId", on_bad="drop")
-    return listens.groupBy("user_id").agg(F.count("*").alias("songplays"))
+_USER_COUNT = schemas.fields(user_id=schemas.TEXT, songplays=schemas.LONG)
+_UNREADABLE = schemas.extended(schemas.RECORD, reason=schemas.TEXT)
+_ADDED_UP = {"songplays": "sum(songplays)"}
 
 
 def start_identified_counts(records: DataFrame, settings: JobSettings) -> StreamJob:
     """Count plays per signed-in user, and list skipped payloads in `unreadable_records`."""
-    counts = plays_per_user(records).where(is_identified())
-    job = maintain("identified_play_counts", counts, ["user_id"], settings)
-    return job.start_alongside(lambda: start_defect_report("unreadable_records", records, settings))
+    job = StreamJob(records.sparkSession, "identified_play_counts", settings)
+    counts = KeyedTable(job.spark, f"{job.folder}/counts", _USER_COUNT, ["user_id"], _ADDED_UP)
+    unreadable = AppendTable(job.spark, f"{job.folder}/unreadable", _UNREADABLE)
+    job.offer_view(job.name, counts.read)
+    job.outputs["unreadable_records"] = unreadable.read
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts.upsert(batch.where(is_identified()).withColumn("songplays", F.lit(1)), batch_id)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        others = batch.where("no_object IS NOT NULL").select("no_object.*")
+        explained = others.withColumn("reason", payload_defect("record_value"))
+        unreadable.append(explained.where("reason IS NOT NULL"), batch_id)
+
+    decoded = with_payload(records, schemas.subset(schemas.LISTEN_PAYLOAD, "userId")).select(
+        F.col("payload.userId").alias("user_id"),
+        F.when(F.col("payload").isNull(), F.struct(*schemas.RECORD.names)).alias("no_object"),
+    )
+    return job.each_batch(decoded, count, report)
 
 
 def start_location_counts(
@@ -95,7 +108,7 @@ def start_counters(
     records of those topics: `restore_from` is applied once, before the first batch.
     """
     job = StreamJob(records.sparkSession, "play_counters", settings)
-    added_up = {"restored_count": "sum(restored_count)", "songplays": "sum(songplays)"}
+    added_up = {"restored_count": "sum(restored_count)", **_ADDED_UP}
     table = KeyedTable(job.spark, job.folder, _COUNTER_TABLE, _COUNTER_KEYS, added_up)
     if restore_from is not None:
         table.seed(_restored(restore_from))

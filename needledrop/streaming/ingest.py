@@ -48,19 +48,13 @@ def start_quarantine(records: DataFrame, settings: JobSettings) -> StreamJob:
     """Split records, unchanged, into `passed` JSON and `quarantined` others with their `reason`."""
     return start_routing(
         "payload_check",
-        _with_reason(records),
+        with_computed(records, "reason", payload_defect("record_value")),
         settings,
         passed=lambda batch: batch.where("reason IS NULL").drop("reason"),
         quarantined=lambda batch: batch.where("reason IS NOT NULL"),
     )
 
 
-def start_defect_report(name: str, records: DataFrame, settings: JobSettings) -> StreamJob:
-    """Append the records that aren't JSON, with their `reason`, beside a job that skips them."""
-    defective = _with_reason(records).where("reason IS NOT NULL")
-    return StreamJob(records.sparkSession, name, settings).append_files(defective)
-
-
 def enrich(listens: DataFrame, playable: DataFrame) -> DataFrame:
     """Each listen event with what the catalog says about its track, if it is `in_catalog`."""
     details = ["track_name", "album_title", "artist_name", "genre", "track_length_ms"]
@@ -98,7 +92,3 @@ def start_routing(
             tables[output].append(route(batch), batch_id)
 
     return job.each_batch(stream, append)
-
-
-def _with_reason(records: DataFrame) -> DataFrame:
-    return with_computed(records, "reason", payload_defect("record_value"))

@@ -51,13 +51,13 @@ class JobSettings:
 
 
 class StreamJob:
-    """Running queries and the named outputs they keep current."""
+    """A streaming query and the named outputs that it keeps current."""
 
     def __init__(self, spark: SparkSession, name: str, settings: JobSettings):
         self.spark, self.name, self.settings = spark, name, settings
         self.folder = f"{settings.output}/{name}"
         self.checkpoint = settings.checkpoint_of(name)
-        self.queries: list[StreamingQuery] = []
+        self.query: StreamingQuery | None = None
         self.outputs: dict[str, Callable[[], DataFrame]] = {}
         self._views: list[str] = []
 
@@ -112,33 +112,15 @@ class StreamJob:
         writer = stream.writeStream.format("console").outputMode(mode)
         return self._start(writer.options(numRows=rows, truncate=False))
 
-    def start_alongside(self, start: Callable[[], "StreamJob"]) -> Self:
-        """Start another job as part of this one: they share their outputs and end together."""
-        try:
-            other = start()
-        except BaseException:
-            self.stop()
-            raise
-        self.queries += other.queries
-        self.outputs |= other.outputs
-        return self
-
     def read(self, output: str | None = None) -> DataFrame:
         """An output as of the last finished batch; by default the one named like the job."""
         return self.outputs[output or self.name]()
 
     def wait(self, until: threading.Event | None = None) -> Self:
-        """Block until all queries have ended, or stop them cleanly once `until` is set.
-
-        If one query fails, the others are stopped and its error is raised.
-        """
-        try:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                if until is not None and until.is_set():
-                    self.stop()
-        finally:
-            for query in self.queries:
-                query.stop()
+        """Block until the job ends, or stop it cleanly once `until` is set. Raises if it failed."""
+        while not self.query.awaitTermination(_POLL_SECONDS):
+            if until is not None and until.is_set():
+                self.stop()
         return self
 
     def result(self, output: str | None = None) -> DataFrame:
@@ -146,13 +128,12 @@ class StreamJob:
         return self.wait().read(output)
 
     def stop(self) -> Self:
-        """Let each query finish the batch it is working on, then stop it."""
-        for query in self.queries:
-            finished = _last_batch(query)
-            while query.isActive and query.status["isTriggerActive"]:
-                if _last_batch(query) != finished or query.awaitTermination(_POLL_SECONDS):
-                    break
-            query.stop()
+        """Let the batch in progress finish, then stop."""
+        finished = _last_batch(self.query)
+        while self.query.status["isTriggerActive"] and _last_batch(self.query) == finished:
+            if self.query.awaitTermination(_POLL_SECONDS):
+                break
+        self.query.stop()
         return self
 
     def _renew_views(self) -> None:
@@ -166,7 +147,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         # Query names must be unique in a session, in which one job may run on several topics.
         name = f"{self.name}-{zlib.crc32(self.checkpoint.encode()):08x}"
-        self.queries.append(writer.start(queryName=name, checkpointLocation=self.checkpoint))
+        self.query = writer.start(queryName=name, checkpointLocation=self.checkpoint)
         return self
 
 

@@ -51,7 +51,7 @@ def counts_by_start(rows) -> dict[int, int]:
 
 
 def windows_in_state(job: StreamJob) -> int:
-    return job.queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
+    return job.query.lastProgress["stateOperators"][0]["numRowsTotal"]
 
 
 def test_a_closed_window_is_emitted_once_and_leaves_the_state(feed, settings):
@@ -154,18 +154,26 @@ def test_a_continuous_job_is_readable_between_batches_and_stops_cleanly(spark, f
             assert becomes([("7", total)])
     finally:
         job.stop()
-    assert not job.queries[0].isActive and job.queries[0].exception() is None
+    assert not job.query.isActive and job.query.exception() is None
     assert Path(job.checkpoint, "commits", "1").exists()
 
 
-def test_a_job_ends_when_any_of_its_outputs_fails(feed, settings):
-    live = dataclasses.replace(settings, continuous=True)
+def test_a_job_ends_when_any_of_its_outputs_fails(spark, feed, settings):
+    def broken_output(batch, batch_id):
+        raise OSError("the disk is gone")
+
+    feed.send({})
+    job = StreamJob(spark, "two_outputs", dataclasses.replace(settings, continuous=True))
+    job.each_batch(feed.stream, lambda batch, batch_id: None, broken_output)
+    with pytest.raises(StreamingQueryException, match="the disk is gone"):
+        job.wait()
+    assert not job.query.isActive
+
+
+def test_ingestion_can_be_told_to_fail_on_a_bad_payload(feed, settings):
     feed.send(b"oops")
-    job = counters.start_location_counts(feed.stream, live)
-    job.start_alongside(lambda: ingest.start_listen_ingest(feed.stream, live, on_bad="fail"))
     with pytest.raises(StreamingQueryException, match="no JSON object"):
-        job.wait()
-    assert not any(query.isActive for query in job.queries)
+        ingest.start_listen_ingest(feed.stream, settings, on_bad="fail").wait()
 
 
 @pytest.mark.parametrize(
@@ -207,4 +215,4 @@ def test_empty_batches_are_not_handed_over(spark, feed, settings):
 def test_batches_can_be_shown_on_the_console(spark, feed, settings):
     feed.send_times([1, 2])
     job = StreamJob(spark, "console", settings).show(decode_listens(feed.stream, "ts")).wait()
-    assert job.queries[0].lastProgress["sink"]["numOutputRows"] == 2
+    assert job.query.lastProgress["sink"]["numOutputRows"] == 2
