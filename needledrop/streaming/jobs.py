@@ -1,6 +1,7 @@
 """What all streaming jobs share: where they write, when they run, and how they end."""
 
 import threading
+import time
 import zlib
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -60,6 +61,7 @@ class StreamJob:
         self.query: StreamingQuery | None = None
         self.outputs: dict[str, Callable[[], DataFrame]] = {}
         self._views: list[str] = []
+        self._stopping, self._interruptible = False, True
 
         # Alone, the tables would take new batches for replays, and the checkpoint would go on
         # counting from nothing.
@@ -95,9 +97,15 @@ class StreamJob:
         """Start handing over each batch's result as it is. `handle` must read all of it, once."""
 
         def handle_and_offer(batch: DataFrame, batch_id: int) -> None:
+            is_last = self._stopping
             handle(batch, batch_id)
             self._renew_views()
+            # A stream with a backlog is never idle, so it waits here to be stopped between writes.
+            self._interruptible = is_last
+            while is_last and self.query.isActive:
+                time.sleep(_POLL_SECONDS)
 
+        self._interruptible = False
         self._renew_views()
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle_and_offer))
 
@@ -128,9 +136,9 @@ class StreamJob:
         return self.wait().read(output)
 
     def stop(self) -> Self:
-        """Let the batch in progress finish, then stop."""
-        finished = _last_batch(self.query)
-        while self.query.status["isTriggerActive"] and _last_batch(self.query) == finished:
+        """Stop as soon as that interrupts no handler. The next start resumes without a gap."""
+        self._stopping = True
+        while self.query.status["isTriggerActive"] and not self._interruptible:
             if self.query.awaitTermination(_POLL_SECONDS):
                 break
         self.query.stop()
@@ -151,11 +159,6 @@ class StreamJob:
         return self
 
 
-def _last_batch(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return progress and progress["batchId"]
-
-
 def maintain(
     name: str,
     totals: DataFrame,

@@ -4,6 +4,7 @@ The events, and the broken payloads among them, are made up for the tests.
 """
 
 import dataclasses
+import threading
 import time
 from pathlib import Path
 from unittest.mock import patch
@@ -158,6 +159,19 @@ def test_a_continuous_job_is_readable_between_batches_and_stops_cleanly(spark, f
     assert Path(job.checkpoint, "commits", "1").exists()
 
 
+def test_a_job_with_a_backlog_stops_on_request_and_resumes(feed, settings):
+    feed.send_times(*[[1]] * 6)
+    requested = threading.Event()
+    requested.set()
+    live = dataclasses.replace(settings, continuous=True, interval="0 seconds")
+    job = counters.start_location_counts(feed.stream, live)
+    while job.query.isActive and not job.query.lastProgress:
+        time.sleep(0.05)
+    assert job.wait(until=requested).query.exception() is None
+    assert job.read().first().event_count < 6
+    assert counters.start_location_counts(feed.stream, settings).result().first().event_count == 6
+
+
 def test_a_job_ends_when_any_of_its_outputs_fails(spark, feed, settings):
     def broken_output(batch, batch_id):
         raise OSError("the disk is gone")
