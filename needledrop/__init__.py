@@ -1,3 +1 @@
 """Event-stream analytics and track recommendations for a music service, on PySpark."""
-
-__version__ = "0.1.0"

@@ -63,6 +63,7 @@ def popular_only(totals: DataFrame) -> DataFrame:
 
 
 def liked_artists(scored: DataFrame) -> DataFrame:
+    """The artists with a positive score per user, by the names in the events."""
     return liked_only(preference_totals(scored, "artist", "artist_name"), "artist")
 
 

@@ -31,7 +31,11 @@ def as_text(records: DataFrame) -> DataFrame:
 
 def preview(records: DataFrame, size: int = 10) -> DataFrame:
     """The first records by partition and offset, with the payload as `data` if it is JSON."""
-    first = top_rows(records, RECORD_POSITION, size, "preview_rank")
+    # Finding the positions first lets the scan skip nearly all payloads.
+    positions = records.select(*RECORD_POSITION).orderBy(*RECORD_POSITION).limit(size)
+    partition, offset = positions.agg(*map(F.max, RECORD_POSITION)).first()
+    in_reach = (F.col("partition_id") <= partition) & (F.col("record_offset") <= offset)
+    first = top_rows(records.where(in_reach), RECORD_POSITION, size, "preview_rank")
     return first.select("preview_rank", *RECORD_POSITION, json_text("record_value").alias("data"))
 
 

@@ -75,6 +75,7 @@ class ActionModel:
         return featured.select("seq", "label", probability.alias("probability"))
 
     def save(self, folder: str) -> None:
+        """Write the model to a new folder, for `load`."""
         self.lifts.write.parquet(f"{folder}/lifts")
         regression = {"weights": self.weights, "intercept": self.intercept}
         Location(self.lifts.sparkSession, f"{folder}/regression.json").write_json(regression)

@@ -59,6 +59,7 @@ class TrackModel(NamedTuple):
         )
 
     def save(self, folder: str) -> None:
+        """Write the model to a new folder, for `load`."""
         for name, table in self._asdict().items():
             table.write.parquet(f"{folder}/{name}")
 

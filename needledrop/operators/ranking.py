@@ -50,6 +50,7 @@ class Shelves:
     def arrange(
         cls, items: DataFrame, keys: Sequence[str], item: str, order: Sequence[Column | str]
     ) -> Self:
+        """Rank each shelf's items in ascending `order`, which must leave no ties."""
         ranked = with_running(items, keys, order, shelf_rank=running_count())
         return cls(materialize(ranked), keys, item)
 

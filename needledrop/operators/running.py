@@ -6,7 +6,7 @@ corrected by what the key's other slices contribute, which takes one summary row
 sample only places the cuts: results are exact wherever they fall.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,6 +34,12 @@ class Running(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
+class _Cuts(NamedTuple):
+    positions: Column
+    count: int
+    key_hashes: list[int]
+
+
 def running_fold(
     value: Column | str,
     aggregate: Callable[[Column | str], Column],
@@ -87,47 +93,47 @@ def with_running(
     `rows` is read more than once, so materialize it first if it is costly or not repeatable.
     """
     order = [F.col(part) if isinstance(part, str) else part for part in order]
-    key_hash = F.xxhash64(F.lit(0), *keys)
     parts = [part.alias(f"order_{index}") for index, part in enumerate(order)]
-    placed = rows.withColumn(_POSITION, F.struct(key_hash.alias("key_hash"), *parts))
+    placed = rows.withColumn(_POSITION, F.struct(_key_hash(keys).alias("key_hash"), *parts))
 
     row_count = rows.count()
     cuts = None if keys and row_count <= SMALL_INPUT_ROWS else _choose_cuts(placed, row_count)
     if cuts is None:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: how.over_rows(whole_key) for name, how in values.items()})
+    return _scan_in_slices(placed, keys, order, values, cuts).select(*rows.columns, *values)
+
 
+def _scan_in_slices(
+    placed: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Mapping[str, Running],
+    cuts: _Cuts,
+) -> DataFrame:
     sliced = _with_slice(placed, cuts)
     slice_keys = [*keys, _SLICE]
+    within_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    local = sliced.withColumns({name: how.over_rows(within_slice) for name, how in values.items()})
+
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    from_other_slices = [
+        how.over_summaries(F.col(name), across_slices).alias(name) for name, how in values.items()
+    ]
     carried = (
-        sliced.where(key_hash.isin(cuts.key_hashes))
+        sliced.where(_key_hash(keys).isin(cuts.key_hashes))
         .groupBy(*slice_keys)
         .agg(*[how.summary.alias(name) for name, how in values.items()])
-        .select(
-            *slice_keys,
-            *[
-                how.over_summaries(F.col(name), across_slices).alias(f"_carried_{name}")
-                for name, how in values.items()
-            ],
-        )
+        .select(*slice_keys, F.struct(*from_other_slices).alias("_carried"))
     )
-    within_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    local = sliced.withColumns({name: how.over_rows(within_slice) for name, how in values.items()})
     # `carried` has at most two rows per cut, and the cuts are a part of the bounded sample.
-    return join_by(local, F.broadcast(carried), slice_keys, "left").select(
-        *rows.columns,
-        *[
-            how.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, how in values.items()
-        ],
+    return join_by(local, F.broadcast(carried), slice_keys, "left").withColumns(
+        {name: how.combine(F.col(name), F.col("_carried")[name]) for name, how in values.items()}
     )
 
 
-class _Cuts(NamedTuple):
-    positions: Column
-    count: int
-    key_hashes: list[int]
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _choose_cuts(placed: DataFrame, row_count: int) -> _Cuts | None:

@@ -117,6 +117,7 @@ class SnapshotTable(VersionedTable):
         return max((part.version for part in self.parts()), default=SEED_VERSION) + 1
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace the table, unless this version is there already. By default it is the next."""
         version = self.next_version() if version is None else version
         if not self.has(version):
             self._write(rows, version)
@@ -130,6 +131,7 @@ class AppendTable(VersionedTable):
     """A table that each batch adds its rows to exactly once."""
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Add rows, unless this version is there already."""
         if not self.has(version):
             self.commit(self.stage(rows, version))
 

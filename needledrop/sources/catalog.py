@@ -8,6 +8,8 @@ from needledrop.sources.tables import read_table
 
 
 class Catalog(NamedTuple):
+    """The three tables as they are, orphans and namesakes included."""
+
     tracks: DataFrame
     albums: DataFrame
     artists: DataFrame

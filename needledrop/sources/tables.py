@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Read a table as a stream of its files."""
     return stream_files(spark, table_path(folder, name), TABLES[name], files_per_batch)
 
 

@@ -152,14 +152,16 @@ def _restored(changelog: DataFrame) -> DataFrame:
 def start_song_counts_view(records: DataFrame, settings: JobSettings) -> StreamJob:
     """The view `user_song_counts`: all records per user, unreadable ones under null.
 
-    Any aggregating statement over a schemaless topic can be kept current in the same way.
+    The topic is offered to SQL as `listen_documents`, with the one schemaless column `data`. Any
+    aggregating statement over it can be kept current in the same way.
     """
-    schemaless(records).createOrReplaceTempView("listen_documents")
-    totals = records.sparkSession.sql(
-        """
+    documents = schemaless(records)
+    documents.createOrReplaceTempView("listen_documents")
+    statement = """
         SELECT from_json(data, 'userId STRING').userId AS user_id, count(*) AS total_songs
-        FROM listen_documents
+        FROM {listen_documents}
         GROUP BY user_id
-        """
-    )
+    """
+    # The statement is bound to this stream, since another job in the session may take the name.
+    totals = records.sparkSession.sql(statement, listen_documents=documents)
     return maintain("user_song_counts", totals, ["user_id"], settings)

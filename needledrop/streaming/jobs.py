@@ -40,6 +40,7 @@ class JobSettings:
 
     @classmethod
     def under(cls, folder: str, **timing) -> Self:
+        """Settings that keep output and checkpoint side by side in one folder."""
         return cls(f"{folder}/output", f"{folder}/checkpoint", **timing)
 
     @classmethod
