@@ -28,7 +28,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows per key, with their `place` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a hot key sends few rows.
+    Spark applies the limit in every task before the shuffle, so a hot key sends few rows. It does
+    so for counts up to spark.sql.optimizer.windowGroupLimitThreshold, by default 1,000.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

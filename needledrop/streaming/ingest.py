@@ -71,7 +71,10 @@ def enrich(listens: DataFrame, playable: DataFrame) -> DataFrame:
 
 
 def start_enrichment(listens: DataFrame, playable: DataFrame, settings: JobSettings) -> StreamJob:
-    """Append each event once, enriched from the catalog as it is when the job starts."""
+    """Append each event once, enriched from the catalog as it is when the job starts.
+
+    The stream keeps no state, so Spark plans each batch adaptively and splits a hit track's rows.
+    """
     enriched = enrich(listens, materialize(playable))
     return StreamJob(listens.sparkSession, "enriched_listens", settings).append_files(enriched)
 
