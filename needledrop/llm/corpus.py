@@ -35,16 +35,22 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by hash and so the same in every run.
+
+    A filter thins the rows first, so that the final selection is small however many tasks read.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.struct("*")), 11) / 2**53
+    count, lowest = rows.select(draw.alias("draw")).agg(F.count("*"), F.min("draw")).first()
+    share = max(2 * limit / (count or 1), lowest or 0.0)
+    drawn = rows.select(draw.alias("draw"), F.struct("*").alias("row"))
+    return drawn.where(F.col("draw") <= share).orderBy("draw").limit(limit).select("row.*")
+
+
 def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """At most `limit` rows of `doc_id` and boolean `label`, the same ones in every run.
+    """A `bounded_sample` of `doc_id` and boolean `label`, one row per document.
 
-    Null ids and labels are ignored. A document labelled both ways counts as true.
+    Null ids and labels are ignored. A document sampled with both labels counts as true.
     """
-    return (
-        labels.select("doc_id", F.col(column).cast("boolean").alias("label"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    known = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
+    return bounded_sample(known, limit).groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -5,9 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needledrop.llm import bpe, mixing, search, secrets, simhash, suffix_dedup
-from needledrop.llm.corpus import read_corpus_table
+from needledrop.llm import bpe, mixing, quality, search, secrets, simhash, suffix_dedup, toxicity
+from needledrop.llm.corpus import in_fold, read_corpus_table
+from needledrop.llm.html_extraction import main_text, train_labeller
 
+# The number of folds, and the one whose labels are held out to measure a model.
+QUALITY_FOLD, TOXICITY_FOLD = (3, 1), (4, 2)
+TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -18,6 +22,33 @@ def default_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(os.path.join(folder, VOCABULARY_FILE))
 
 
+def learned_lexicon(spark: SparkSession, folder: str) -> toxicity.Lexicon:
+    """The lexicon learned from a folder's documents and labels, without the held-out fold."""
+    labels = read_corpus_table(spark, folder, "labels").where(~in_fold(*TOXICITY_FOLD))
+    return toxicity.learn_lexicon(read_corpus_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, by a ranker that has not seen the held-out third of labels."""
+    labels = read_corpus_table(spark, folder, "labels").where(~in_fold(*QUALITY_FOLD))
+    scored = quality.classify_quality(read_corpus_table(spark, folder, "documents"), labels)
+    return _verdicts(scored, QUALITY_FOLD, 0.5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that has not seen the held-out quarter of labels."""
+    score = toxicity.toxicity(learned_lexicon(spark, folder))
+    scored = read_corpus_table(spark, folder, "documents").select("doc_id", score.alias("score"))
+    return _verdicts(scored, TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and other furniture."""
+    pages = read_corpus_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text(train_labeller(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 bytes seen earlier, and a digest of the rest."""
     cut = suffix_dedup.remove_repeats(read_corpus_table(spark, folder, "documents"), length=100)
@@ -82,3 +113,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), max_copies=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
+def _verdicts(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*fold).alias("held_out"), "score", predicted)

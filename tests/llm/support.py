@@ -1,12 +1,13 @@
 """Small corpora for the tests. All text in them is made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, table_rows
 
 SYLLABLES = "ba ne ri to lu mé ka so vi da ön pe gu ha".split()
 ODD_TEXTS = [None, "", " ", "\n\t ", "x", "Ünï 😀  字 ", "a\x00b"]
@@ -32,3 +33,10 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def held_out_counts(scored: DataFrame, folder: str, label: str) -> Counter:
+    """How often each (label, predicted) pair occurs among the labelled held-out documents."""
+    labels = {row["doc_id"]: row[label] for row in table_rows(folder, "labels")}
+    rows = scored.where("held_out").collect()
+    return Counter((labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels)
