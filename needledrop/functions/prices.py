@@ -4,38 +4,42 @@ Events carry prices as floating-point numbers, whose sums depend on the order of
 on a half-cent boundary would then round differently from one run or batching to the next.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HALF_CENT = 0.005
-# Prices from ten billion on don't fit the decimals and are summed apart, as they come.
-_SUMS = ("price_count", "price_sum", "oversized_price_sum")
+# Whole parts and fractions are summed apart, since one decimal can't hold both. Whole parts of over
+# 24 digits, where a double is millions off the nearest cent anyway, form an `excess` of doubles.
+_SUMS = ("price_count", "price_wholes", "price_fractions", "price_excess")
 
 
 def price_sums(price: Column) -> list[Column]:
     """Aggregates over the finite prices that can be added up again, for `with_mean_price`."""
     finite = F.when(F.abs(price) < float("inf"), price)
-    exact, oversized = finite.try_cast("decimal(28,18)"), F.when(F.abs(finite) >= 1e10, finite)
-    sums = [F.count(finite), F.sum(exact), F.sum(oversized)]
+    whole = (finite - finite % 1).try_cast("decimal(24,0)")
+    fraction = finite.try_cast("decimal(34,18)") % 1
+    excess = F.when(F.abs(finite) >= 1e24, finite)
+    sums = [F.count(finite), F.sum(whole), F.sum(fraction.cast("decimal(28,18)")), F.sum(excess)]
     return [total.alias(name) for name, total in zip(_SUMS, sums)]
 
 
 def with_mean_price(totals: DataFrame) -> DataFrame:
     """Replace the `price_sums` by `avg_price`, rounded half up to cents; null without prices."""
-    count, total, oversized = map(F.col, _SUMS)
+    count, wholes, fractions, excess = map(F.zeroifnull, _SUMS)
     # Decimal division would lose digits on its own. Every half-cent boundary times the count is a
     # whole number of tenths of a cent, so whole-number division of those decides exactly.
-    tenths = F.floor(F.abs(total), F.lit(3)) * 1000 + count * 5
-    cents = F.call_function("div", tenths, F.nullifzero(count * 10))
-    exact = F.when(total < 0, -cents).otherwise(cents) / 100
-    rough = F.round((oversized + F.coalesce(total, F.lit(0))) / count, 2)
-    mean = F.when(oversized.isNull(), exact).otherwise(rough)
+    low, high = (wholes.cast("decimal(34,0)") + to(fractions, F.lit(3)) for to in (F.floor, F.ceil))
+    padded = F.when(low < 0, -high).otherwise(low) + count * F.lit(Decimal("0.005"))
+    rounded = F.try_divide(padded - F.try_mod(padded, count * F.lit(Decimal("0.01"))), count)
+    mean = F.when(low < 0, -rounded).otherwise(rounded).cast("double") + F.try_divide(excess, count)
     return totals.withColumn("avg_price", mean).drop(*_SUMS)
 
 
 def weighted_price(weight: Column, price: Column) -> Column:
     """A whole number times a floating-point price in cents, free of binary rounding noise."""
-    exact = F.try_multiply(weight, price.try_cast("decimal(17,2)"))
+    exact = F.try_multiply(weight, price.try_cast("decimal(26,2)"))
     return F.coalesce(exact.cast("double"), weight * price)
 
 

@@ -38,6 +38,7 @@ def test_mean_price_rounds_the_exact_mean_half_up(spark):
     choices = [0.99, 1.0, 1.005, -0.015, 0.49499999999999994, 0.1 + 0.2, None, math.nan, -math.inf]
     groups = [dice.choices(choices, k=dice.randrange(1, 7)) for _ in range(2000)]
     groups += [[1e300, 1e300], [1e19] * 3, [9e19] * 4, [123456789012.345]]
+    groups += [[10000000424.85, 10000000177.46], [-1e13 - 0.25, 0.02], [1e20, -1e20, 0.05]]
     rows = [(group, price) for group, prices in enumerate(groups) for price in prices]
     sums = frame(spark, rows, "g int, p double").groupBy("g").agg(*price_sums(F.col("p")))
     assert dict(with_mean_price(sums).collect()) == dict(enumerate(map(exact_mean, groups)))
