@@ -6,8 +6,11 @@ parser reaches the seal, in second place, only if the payload is exactly one doc
 a secret of this process, so a payload cannot bring a forged one along.
 """
 
+import re
 import secrets
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,11 @@ _STANDARD_JSON = {
 _SEAL_FIELD, _SEAL_VALUE = "__seal", secrets.token_hex(12)
 _SEAL = f'{{"{_SEAL_FIELD}":"{_SEAL_VALUE}"}}'
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# The parser refuses numbers of over 1,000 digits. No double depends on digits past these.
+_MAX_DIGITS = 330
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# What a text field holds after the parser has passed a fraction or exponent through a double.
+_RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -33,7 +41,7 @@ def utf8_text(data: Column | str) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether text is exactly one standard JSON document of any kind. Never null."""
-    sealed = F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+    sealed = F.concat(F.lit("["), _with_short_numbers(text), F.lit(f",{_SEAL}]"))
     elements = F.from_json(sealed, "array<string>", _STANDARD_JSON)
     return F.slice(elements, 2, 2).eqNullSafe(F.lit([_SEAL]))
 
@@ -124,11 +132,45 @@ def _mark_strings(data: str) -> Column:
     return F.when(text.contains('\\"'), by_pattern).otherwise(after_every_quote)
 
 
-def _with_object(records: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
+def _with_short_numbers(text: Column) -> Column:
+    """Cut overlong runs of digits outside strings, which leaves JSON as valid as it was."""
+    suspect = (F.octet_length(text) > 3 * _MAX_DIGITS) & text.rlike(rf"\d{{{_MAX_DIGITS + 1}}}")
+    pattern = rf'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{{{_MAX_DIGITS}}})\d++'
+    return F.when(suspect, F.regexp_replace(text, pattern, "$1$2")).otherwise(text)
+
+
+def _parsed(text: Column, shape: StructType | MapType) -> Column:
+    """The sealed parse, as the only element of an array.
+
+    The rare payload with a fraction in a text field is parsed again with that number in quotes, so
+    that it keeps its spelling.
+    """
     wrapper = schemas.fields(elements=ArrayType(shape), irregular=schemas.TEXT)
-    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f",{_SEAL}]}}"))
-    parsed = with_computed(records, "payload", F.from_json(wrapped, wrapper, _STANDARD_JSON))
 
+    def parse(document: Column) -> Column:
+        parts = F.lit('{"elements":['), _with_short_numbers(document), F.lit(f",{_SEAL}]}}")
+        return F.from_json(F.concat(*parts), wrapper, _STANDARD_JSON)
+
+    fields = shape.fields[:-1] if isinstance(shape, StructType) else []
+    names = [field.name for field in fields if field.dataType == schemas.TEXT]
+    if not names:
+        return F.array(parse(text))
+    number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+
+    def is_respelled(value: Column) -> Column:
+        too_long = F.octet_length(value) >= _MAX_DIGITS
+        return (value < ":") & (too_long | value.rlike(_RESPELLED_NUMBER))
+
+    def checked(first: Column) -> Column:
+        doubts = [is_respelled(F.get(first["elements"], 0)[name]) for name in names]
+        second = parse(F.regexp_replace(text, number_field, '$1"$2"'))
+        return F.when(reduce(or_, doubts), second).otherwise(first)
+
+    return F.transform(F.array(parse(text)), checked)
+
+
+def _with_object(records: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
+    parsed = records.select("*", F.explode(_parsed(text, shape)).alias("payload"))
     elements, irregular = F.col("payload.elements"), F.col("payload.irregular")
     sealed = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL_FIELD] == _SEAL_VALUE)
     # Spark steps over a field it can't convert, be it mistyped or broken, and hands back the text

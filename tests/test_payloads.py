@@ -84,6 +84,15 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
     assert in_order(decoded, *DECLARED.names) == list(cases.values())
 
 
+def test_numbers_keep_their_spelling_as_text_and_may_be_of_any_length(spark):
+    digits = "7" * 1100
+    numbers = ["12345678901234567890.5", "1e999", "-1.50", digits, f'"{digits}"', '"1.0"']
+    payloads = [f'{{"extra": 0.{digits}, "name" : {text}, "id": 1}}'.encode() for text in numbers]
+    decoded = decode_records(topic(spark, payloads), DECLARED)
+    assert in_order(decoded, "name", "id") == [(text.strip('"'), 1) for text in numbers]
+    assert bag(topic(spark, payloads).select(payload_defect("record_value"))) == {(None,): 6}
+
+
 def test_bad_payloads_are_kept_dropped_or_fatal(spark):
     mixed = topic(spark, [{"userId": "7"}, b"oops", [{"userId": "8"}], {}])
     assert bag(decode_listens(mixed), "user_id") == {("7",): 1, (None,): 3}
