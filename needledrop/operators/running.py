@@ -86,17 +86,22 @@ def next_value(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    row_count: int | None = None,
+    **values: Running,
 ) -> DataFrame:
     """Add the named running values per key, in ascending `order`. No keys means over all rows.
 
     `rows` is read more than once, so materialize it first if it is costly or not repeatable.
+    A rough `row_count`, if one is at hand, saves one of those passes.
     """
     order = [F.col(part) if isinstance(part, str) else part for part in order]
     parts = [part.alias(f"order_{index}") for index, part in enumerate(order)]
     placed = rows.withColumn(_POSITION, F.struct(_key_hash(keys).alias("key_hash"), *parts))
 
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     cuts = None if keys and row_count <= SMALL_INPUT_ROWS else _choose_cuts(placed, row_count)
     if cuts is None:
         whole_key = Window.partitionBy(*keys).orderBy(*order)

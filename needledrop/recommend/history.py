@@ -20,7 +20,7 @@ from needledrop.operators.running import (
     running_sum,
     with_running,
 )
-from needledrop.plans.workspace import materialize
+from needledrop.plans.workspace import materialize, materialize_counting
 from needledrop.recommend.picks import USER, USER_ARTIST, active_users, pick_columns
 
 
@@ -54,10 +54,12 @@ def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
     advances = _shelf_advances(events, shelves).selectExpr(
         *pair, "reached AS start", "0L AS score", "NULL AS met", "shelf_rank + 1 AS next_rank"
     )
+    changes, change_count = materialize_counting(ratings.unionByName(advances))
     states = with_running(
-        materialize(ratings.unionByName(advances)),
+        changes,
         USER_ARTIST,
         ["start", "next_rank"],
+        change_count,
         artist_score=running_sum("score"),
         first_met=running_min("met"),
         shelf_rank=running_max("next_rank"),
@@ -76,10 +78,12 @@ def _shelf_advances(events: DataFrame, shelves: Shelves) -> DataFrame:
     first_seen = events.groupBy(*USER, "user_events", "track_id").agg(
         F.min("event_number").alias("seen_at")
     )
+    located, located_count = materialize_counting(shelves.locate(first_seen))
     prefixes = with_running(
-        materialize(shelves.locate(first_seen)),
+        located,
         USER_ARTIST,
         ["shelf_rank"],
+        located_count,
         seen_tracks=running_count(),
         reached=running_max("seen_at"),
     )
