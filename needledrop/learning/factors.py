@@ -6,11 +6,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.operators.joins import broadcast_if_small, join_by
+from needledrop.operators.joins import join_by
+from needledrop.operators.running import running_sum, with_running
 from needledrop.plans.tasks import tasks_for
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.plans.workspace import materialize, materialize_counting, materialize_measuring
 
 MAX_CELLS_PER_SHARD = 100_000
+MAX_IDS = 2**32
 # Every block of ALS sends to every other one.
 _MAX_BLOCKS = 2_000
 
@@ -32,33 +34,32 @@ def factorize(
 ) -> Factors:
     """Run implicit ALS on distinct (`row`, `column`, `strength`) cells with keys of any type.
 
-    ALS wants 32-bit ids, so keys are hashed; the rare keys that collide share a vector. It also
+    ALS wants 32-bit ids, so keys are numbered densely, and too many of them are an error. It also
     gathers all cells of an id in one task. A key with more than `shard_size` cells therefore gets
     several ids, each with a random share of the cells, and the mean of their vectors.
     """
-    cells, cell_count = materialize_measuring(cells, F.count("*"))
+    cells, cell_count = materialize_counting(cells)
     if not cell_count:
         no_vector = F.array().cast("array<float>").alias("vector")
         return Factors(cells.select(row, no_vector), cells.select(column, no_vector))
 
-    shard_count = F.ceil(F.count("*") / shard_size).alias("shards")
-    shards = {key: cells.groupBy(key).agg(shard_count) for key in (row, column)}
+    numbered = {key: _numbered(cells, key, shard_size) for key in (row, column)}
     ratings = cells.withColumnRenamed("strength", "rating")
-    shard = F.pmod(F.xxhash64(row, column), F.coalesce("shards", F.lit(1)))
+    cell_id = (F.col("first_id") + F.pmod(F.xxhash64(row, column), "shards")).cast("int")
     for id_column, key in [("user", row), ("item", column)]:
-        busy = broadcast_if_small(shards[key].where("shards > 1"))
-        ratings = join_by(ratings, busy, [key], "left")
-        ratings = ratings.withColumn(id_column, F.hash(key, shard)).drop("shards")
+        ratings = join_by(ratings, numbered[key], [key]).withColumn(f"_{id_column}", cell_id)
+        ratings = ratings.drop("first_id", "shards")
+    ratings = ratings.selectExpr("_user AS user", "_item AS item", "rating")
 
     als = ALS(rank=dimensions, implicitPrefs=True, seed=0, **als_settings)
     blocks = min(tasks_for(cells.sparkSession, cell_count), _MAX_BLOCKS)
     model = als.setNumBlocks(blocks).fit(materialize(ratings))
 
     def vectors(key: str, learned: DataFrame) -> DataFrame:
-        ids = shards[key].selectExpr(key, "explode(sequence(0L, shards - 1)) AS shard")
+        ids = numbered[key].selectExpr(key, "explode(sequence(first_id, first_id + shards - 1)) id")
         means = [f"float(avg(features[{at}]))" for at in range(dimensions)]
         return (
-            ids.join(learned, F.hash(key, "shard") == F.col("id"))
+            ids.join(learned, "id")
             .groupBy(key)
             .agg(F.expr(f"array({', '.join(means)})").alias("vector"))
         )
@@ -66,6 +67,18 @@ def factorize(
     return Factors(vectors(row, model.userFactors), vectors(column, model.itemFactors))
 
 
+def _numbered(cells: DataFrame, key: str, shard_size: int) -> DataFrame:
+    """Each key with its number of `shards`, which have consecutive ids from `first_id` on."""
+    shards = F.ceil(F.count("*") / shard_size).alias("shards")
+    keys, key_count = materialize_counting(cells.groupBy(key).agg(shards))
+    so_far = with_running(keys, [], [key], key_count, ids=running_sum("shards"))
+    first_id = (F.col("ids") - F.col("shards") - 2**31).alias("first_id")
+    numbered, ids = materialize_measuring(so_far.select(key, "shards", first_id), F.sum("shards"))
+    if ids > MAX_IDS:
+        raise OverflowError(f"{key} needs {ids} ids, but ALS has only {MAX_IDS}")
+    return numbered
+
+
 def dot(left: str, right: str) -> Column:
     """The dot product of two vector columns."""
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")

@@ -5,19 +5,18 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needledrop import schemas
 from needledrop.functions.scoring import is_identified, is_positive_action
 from needledrop.operators.joins import join_by
-from needledrop.operators.ranking import top_rows
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.operators.running import running_count, with_running
+from needledrop.plans.workspace import materialize, materialize_counting
 
-# Genres are free text. The most common get an axis each while clustering; any others share a few.
-_OWN_AXES = 48
-_SHARED_AXES = 16
 _CLUSTERS_PER_SEGMENT = 8
 
 _Cluster = tuple[np.ndarray, int]
@@ -38,7 +37,7 @@ def segment_users(
     `distance` is the exact squared distance to the mean of the segment, over all genres.
     """
     tastes = materialize(_genre_shares(interactions, tracks, min_rows))
-    assigned = _assign(materialize(_as_points(tastes)), segments, seed)
+    assigned = _assign(tastes, segments, seed)
     shares = materialize(tastes.join(assigned, "user_id"))
 
     genre_sums = shares.groupBy("segment", "genre").agg(F.sum("share").alias("share_sum"))
@@ -75,48 +74,49 @@ def _genre_shares(interactions: DataFrame, tracks: DataFrame, min_rows: int) ->
     return regulars.withColumn("share", F.col("count") / F.col("positive_rows")).drop("count")
 
 
-def _as_points(tastes: DataFrame) -> DataFrame:
-    """Each user's shares as a `point`, an array of fixed length."""
-    weights = tastes.groupBy("genre").agg(F.sum("share").alias("weight"))
-    common = top_rows(weights, [F.desc("weight"), "genre"], _OWN_AXES)
-    shared_axis = _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_SHARED_AXES))
-    axes = f"sequence(0L, {_OWN_AXES + _SHARED_AXES - 1})"
-    return (
-        tastes.join(F.broadcast(common), "genre", "left")
-        .groupBy("user_id", F.coalesce(F.col("place") - 1, shared_axis).alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("by_axis"))
-        .selectExpr("user_id", f"transform({axes}, axis -> nvl(by_axis[axis], 0)) AS point")
-    )
-
-
-def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
+def _assign(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
     """Cluster in two levels: many fine clusters on Spark, whose few centers are then merged.
 
     One run of k-means with few centers often settles on a poor local optimum, and restarts would
     each read all users again.
     """
-    fine = _fine_clusters(points, segments * _CLUSTERS_PER_SEGMENT, seed)
+    genres, size = materialize_counting(tastes.select("genre").distinct())
+    axes = with_running(genres, [], ["genre"], size, axis=running_count())
+    placed = materialize(tastes.join(axes.selectExpr("genre", "int(axis - 1) AS axis"), "genre"))
+    fine = _fine_clusters(placed, size, segments * _CLUSTERS_PER_SEGMENT, seed)
     if not fine:
-        return points.select("user_id", F.lit(0).alias("segment"))
-    centers = _merge_clusters(fine, segments)
-    distances = """transform(centers, center ->
-        aggregate(zip_with(center, point, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"""
+        return tastes.select("user_id", F.lit(0).alias("segment"))
+
+    centers = np.array(_merge_clusters(fine, segments))
+    by_axis = pa.table({"axis": np.arange(size), "centers": centers.T.tolist()})
+    # A user's own squared length is the same for all centers and is left out.
+    distances = [
+        float(center @ center) - 2 * F.sum(F.col("share") * F.col("centers")[segment])
+        for segment, center in enumerate(centers)
+    ]
     return (
-        points.withColumn("centers", F.array(*map(F.lit, centers)))
-        .withColumn("distances", F.expr(distances))
+        placed.join(tastes.sparkSession.createDataFrame(by_axis), "axis")
+        .groupBy("user_id")
+        .agg(F.array(*distances).alias("distances"))
         .selectExpr("user_id", "int(array_position(distances, array_min(distances))) - 1 segment")
     )
 
 
-def _fine_clusters(points: DataFrame, count: int, seed: int) -> list[_Cluster]:
-    """At most `count` centers with their sizes. Users with one taste are one weighted point."""
-    distinct, size = materialize_measuring(points.groupBy("point").count(), F.count("*"))
-    if size <= count:
-        return [(np.array(point), users) for point, users in distinct.take(count)]
+def _fine_clusters(placed: DataFrame, size: int, count: int, seed: int) -> list[_Cluster]:
+    """At most `count` centers with their sizes. Users with one taste are one weighted point.
+
+    Points are sparse vectors of `size` axes, one per genre. Spark has no function that builds one,
+    but reads them from JSON.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries")
+    points = placed.groupBy("user_id").agg(entries).groupBy("entries").count()
+    sparse = f"struct(0 AS type, {size} AS size, entries.axis AS indices, entries.share AS values)"
+    document = F.expr(f"to_json(struct({sparse} AS features))")
+    vector = F.from_json(document, schemas.fields(features=VectorUDT()))["features"]
+    features, point_count = materialize_counting(points.select(vector.alias("features"), "count"))
+    if point_count <= count:
+        return [(point.toArray(), users) for point, users in features.take(count)]
     k_means = KMeans(k=count, maxIter=5, initMode="random", weightCol="count", seed=seed)
-    features = distinct.withColumn("features", array_to_vector("point"))
     model = k_means.fit(features)
     centers = model.clusterCenters()
     sizes = model.transform(features).groupBy("prediction").sum("count").take(count)

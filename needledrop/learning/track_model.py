@@ -21,8 +21,6 @@ from needledrop.plans.workspace import materialize
 from needledrop.recommend.picks import USER
 
 _LATENT_WEIGHT = 0.1
-_ARTIST_SHELVES_PER_USER = 5
-_FACTOR_SHELVES_PER_USER = 2
 
 
 class TrackModel(NamedTuple):
@@ -121,12 +119,10 @@ class TrackModel(NamedTuple):
         ).where("shelf IS NOT NULL")
 
     def _shelves_of(self, users: DataFrame) -> DataFrame:
-        by_taste = [F.desc("taste"), "artist_id"]
-        favorites = top_per_group(self.tastes, USER, by_taste, _ARTIST_SHELVES_PER_USER)
-        by_artist = favorites.selectExpr(*USER, "'artist ' || artist_id AS shelf")
-        strongest = F.slice(F.sort_array("vector", asc=False), 1, _FACTOR_SHELVES_PER_USER)
-        loadings = self.users.withColumn("loading", F.explode(F.array_distinct(strongest)))
-        by_factor = loadings.selectExpr(*USER, "'factor ' || array_position(vector, loading) shelf")
+        """Every artist that a user likes, every factor, and the overall shelf."""
+        by_artist = self.tastes.selectExpr(*USER, "'artist ' || artist_id AS shelf")
+        factors = "explode(transform(vector, (loading, at) -> 'factor ' || (at + 1))) AS shelf"
+        by_factor = self.users.selectExpr(*USER, factors)
         personal = by_artist.unionByName(by_factor).join(users, USER, "left_semi")
         return personal.unionByName(users.withColumn("shelf", F.lit("overall")))
 

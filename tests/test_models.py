@@ -9,9 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from needledrop.learning import factors as factor_limits
 from needledrop.learning.action_model import ActionModel, labeled_examples
 from needledrop.learning.embeddings import session_embeddings
 from needledrop.learning.factors import factorize
+from needledrop.learning.segments import segment_users
+from needledrop.learning.track_model import TrackModel
 from needledrop.queries import models
 from needledrop.recommend.evaluation import split_by_arrival
 from needledrop.sources.catalog import playable_tracks
@@ -174,3 +177,35 @@ def test_a_busy_key_is_learned_in_shards_and_gets_one_vector(spark):
     assert (len(fans), len(items)) == (8, 24)
     scores = [np.dot(dict(fans)["fan0"], vector) for _, vector in sorted(items)]
     assert min(scores[0::2]) > max(scores[1::2])
+
+
+def test_keys_with_one_32_bit_hash_get_their_own_vectors(spark, monkeypatch):
+    names = spark.range(300_000).selectExpr("'fan' || id AS fan")
+    by_hash = names.groupBy(F.expr("hash(fan, 0L)")).agg(F.collect_list("fan").alias("fans"))
+    twins = by_hash.where("size(fans) > 1").first().fans
+    cells = [(fan, item, 1.0) for item, fan in enumerate(twins)]
+    table = frame(spark, cells, "fan string, item long, strength double")
+    assert len({tuple(row.vector) for row in factorize(table, "fan", "item", 2).rows.collect()}) == 2
+    monkeypatch.setattr(factor_limits, "MAX_IDS", 1)
+    with pytest.raises(OverflowError, match="fan needs 2 ids"):
+        factorize(table, "fan", "item", 2)
+
+
+def test_each_of_a_hundred_genres_has_its_own_axis(spark):
+    tracks = spark.range(100).selectExpr("id AS track_id", "'genre' || id AS genre")
+    plays = tracks.selectExpr("string(track_id) AS user_id", "track_id", "'play' AS action_type")
+    members = segment_users(plays, tracks, segments=100, min_rows=1).members.collect()
+    assert len({row.segment for row in members}) == 100
+
+
+def test_a_users_sixth_artist_can_supply_the_best_track(spark):
+    tastes = [("fan", artist, 0.2 - artist / 100) for artist in range(6)]
+    tracks = [(artist, artist, 9 - artist, 1.0 if artist == 5 else 0.1, None) for artist in range(6)]
+    columns = "track_id long, artist_id long, fans long, appeal double, vector array<float>"
+    model = TrackModel(
+        frame(spark, [], "user_id string, vector array<float>"),
+        frame(spark, tastes, "user_id string, artist_id long, taste double"),
+        frame(spark, tracks, columns),
+    )
+    history = frame(spark, [("fan", 99)] * 10, "user_id string, track_id long")
+    assert model.recommend(history, count=1).first().track_id == 5
