@@ -1,20 +1,23 @@
 """Approximate nearest neighbors among sparse vectors, in work linear in their entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
 from needledrop.operators.ranking import top_per_group
-from needledrop.plans.workspace import materialize
+from needledrop.operators.running import running_count, with_running
+from needledrop.plans.workspace import materialize, materialize_counting
+
+_TABLES_PER_BREADTH, _HASHES_PER_TABLE = 4, 6
+_PAIR = ["id", "size", "neighbor", "neighbor_size"]
 
 
 def cosine_neighbors(vectors: DataFrame, count: int, breadth: int = 3) -> DataFrame:
     """(`id`, `place`, `neighbor`, `similarity`) from (`id`, `feature`, positive `weight`) entries.
 
-    The similarities are exact; the choice of neighbors is approximate. A feature adds most to a
-    cosine with the vectors that lean on it most, so each feature proposes its `count * breadth`
-    strongest vectors (champion lists; Manning et al., "Introduction to Information Retrieval",
-    section 7.1.3). The best proposals are then scored in full. More breadth, more recall.
+    The similarities are exact; the choice of neighbors is approximate. Locality-sensitive hashing
+    proposes vectors that agree in many features, and champion lists add the best of those that
+    share only one or two. All proposals are then scored in full. More breadth, more recall.
     """
     vectors = materialize(vectors)
     norms = vectors.groupBy("id").agg(
@@ -23,18 +26,8 @@ def cosine_neighbors(vectors: DataFrame, count: int, breadth: int = 3) -> DataFr
     scaled = join_by(vectors, norms, ["id"]).withColumn("weight", F.col("weight") / F.col("norm"))
     entries = materialize(scaled.drop("norm"))
 
-    shortlist = count * breadth
-    champions = top_per_group(entries, ["feature"], [F.desc("weight"), "id"], shortlist + 1)
-    champions = champions.selectExpr(
-        "feature", "id AS neighbor", "size AS neighbor_size", "weight AS neighbor_weight"
-    )
-    proposals = (
-        join_by(entries, champions, ["feature"])
-        .where("id <> neighbor")
-        .groupBy("id", "size", "neighbor", "neighbor_size")
-        .agg(F.expr("sum(weight * neighbor_weight)").alias("at_least"))
-    )
-    candidates = top_per_group(proposals, ["id"], [F.desc("at_least"), "neighbor"], shortlist)
+    hashed = _hashed_together(entries, breadth * _TABLES_PER_BREADTH, count + 1)
+    candidates = hashed.union(_champions(entries, count * breadth)).distinct()
 
     # Walking the shorter vector of a pair keeps a very long one from being copied to each partner.
     oriented = candidates.selectExpr(
@@ -51,3 +44,52 @@ def cosine_neighbors(vectors: DataFrame, count: int, breadth: int = 3) -> DataFr
     )
     best = top_per_group(cosines, ["id"], [F.desc("similarity"), "neighbor"], count)
     return best.select("id", "place", "neighbor", "similarity")
+
+
+def _hashed_together(entries: DataFrame, tables: int, bucket_size: int) -> DataFrame:
+    """Pairs that share a bucket in one of several tables. Every vector is in every table.
+
+    A hash draws one of a vector's features by squared weight (Moulton and Jiang, "Maximally
+    Consistent Sampling", 2018). Vectors are sorted by a row of such hashes and cut into buckets of
+    one size, so the denser an audience is, the more hashes the members of a bucket agree in.
+    """
+    feature = F.xxhash64("feature")
+
+    def drawn(number: int) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64("table", F.lit(number), feature), 11) + 0.5
+        return F.max_by(feature, F.log(uniform / 2**53) / F.pow("weight", 2))
+
+    signed, count = materialize_counting(
+        entries.withColumn("table", F.explode(F.lit(list(range(tables)))))
+        .groupBy("table", "id", "size")
+        .agg(F.array(*map(drawn, range(_HASHES_PER_TABLE))).alias("hashes"))
+        .withColumn("first", F.col("hashes")[0])
+    )
+    order = ["hashes", F.xxhash64("table", "id")]
+    placed = with_running(signed, ["table", "first"], order, count, number=running_count())
+    return (
+        placed.groupBy("table", "first", F.ceil(F.col("number") / bucket_size))
+        .agg(F.collect_list(F.struct("id", "size")).alias("members"))
+        .selectExpr("members", "inline(members)")
+        .selectExpr("id", "size", "inline(members) AS (neighbor, neighbor_size)")
+        .where("id <> neighbor")
+    )
+
+
+def _champions(entries: DataFrame, shortlist: int) -> DataFrame:
+    """Pairs with the vectors that lean most on a shared feature, to which it adds the most.
+
+    See Manning et al., "Introduction to Information Retrieval", section 7.1.3.
+    """
+    champions = top_per_group(entries, ["feature"], [F.desc("weight"), "id"], shortlist + 1)
+    champions = champions.selectExpr(
+        "feature", "id AS neighbor", "size AS neighbor_size", "weight AS neighbor_weight"
+    )
+    proposals = (
+        join_by(entries, champions, ["feature"])
+        .where("id <> neighbor")
+        .groupBy("id", "size", "neighbor", "neighbor_size")
+        .agg(F.expr("sum(weight * neighbor_weight)").alias("at_least"))
+    )
+    best = top_per_group(proposals, ["id"], [F.desc("at_least"), "neighbor"], shortlist)
+    return best.select(*_PAIR)

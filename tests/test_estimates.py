@@ -12,9 +12,10 @@ import pytest
 
 from needledrop.analytics import audience
 from needledrop.functions.scoring import ACTION_SCORES
+from needledrop.operators.neighbors import cosine_neighbors
 from needledrop.queries import listening, preferences
 from needledrop.queries.statements import expected_sql
-from tests.support import data_folder, run_sql, table_rows
+from tests.support import data_folder, frame, run_sql, table_rows
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -135,6 +136,18 @@ def test_similar_users_are_nearly_the_closest(spark, folder):
     assert sum(row.similarity for rows in lists.values() for row in rows) >= 0.9 * best
 
 
+def test_in_dense_audiences_anyone_can_be_a_close_neighbor(spark):
+    chance = np.random.default_rng(0)
+    weights = chance.integers(1, 7, (2000, 25)) * (chance.random((2000, 25)).argsort() < 6)
+    entries = [(user, artist, weights[user, artist]) for user, artist in np.argwhere(weights)]
+    found = cosine_neighbors(frame(spark, entries, "id long, feature long, weight long"), 5).collect()
+
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    best = np.sort(units @ units.T)[:, -6:-1].sum()
+    assert sum(row.similarity for row in found) >= 0.9 * best
+    assert len({row.neighbor for row in found}) >= 1900
+
+
 def test_flow_ranks_equal_a_dense_power_iteration(spark, awkward_folder):
     placed = [
         row
