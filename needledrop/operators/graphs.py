@@ -1,13 +1,20 @@
 """Iterative graph algorithms as joins and aggregations, with a checkpoint per iteration."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
-from needledrop.plans.tasks import tasks_for
+from needledrop.plans.tasks import ship_with_tasks, tasks_for
 from needledrop.plans.workspace import cached, materialize, materialize_measuring
 
 MAX_EDGES_PER_SHARD = 10_000
+_EDGES_PER_FOREST = 2**20
+
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,6 +35,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS component")
 
 
+def spanning_forests(edges: DataFrame) -> DataFrame:
+    """Far fewer (`source`, `target`) edges with the same components, without a shuffle.
+
+    Within a task's edges, every node becomes the `source` of one edge to its component's root.
+    """
+
+    def reduce_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _EDGES_PER_FOREST:
+                held = [_forest(held)]
+                if len(held[0]) >= _EDGES_PER_FOREST // 2:
+                    yield held.pop()
+        if held:
+            yield _forest(held)
+
+    edges = edges.select("source", "target")
+    return edges.mapInArrow(reduce_edges, edges.schema)
+
+
+def lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges as two rows of ends, each node's lowest connected one."""
+    roots = np.arange(node_count)
+    while ((reached := roots[ends])[0] != reached[1]).any():
+        np.minimum.at(roots, reached.max(0), reached.min(0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _forest(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
+    roots = lowest_reachable(ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
+    return pa.record_batch({"source": ends.dictionary, "target": ends.dictionary.take(roots)})
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end down to that node's own lowest neighbor."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))

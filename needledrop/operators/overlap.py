@@ -6,28 +6,36 @@ hubs here, are therefore never paired. Each item notes its hubs in a bit mask in
 
 * Two items with an ordinary fan in common are found through that fan, and their masks tell
   exactly how many hubs they share as well.
-* Two items that share nothing but hubs overlap by an amount that their masks alone decide. Among
-  the items with one mask, those with the fewest fans are the most similar ones, so only they can
-  be anybody's nearest. The others need not be listed.
+* Two items that share nothing but hubs overlap by an amount that their masks and sizes decide.
+  They are found by a similarity join with a lower bound per item: the wanted similarity, or the
+  item's last place so far. An item searches only through as many of its rarest hubs as a partner
+  must share one of (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Pairs are
+  compared in passing, tile by tile, and only the best are kept.
 
 No fan and no pair that matters is left out. What remains quadratic is an ordinary fan's own number
 of items, and that work is cut into tiles of equal size.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needledrop.operators.graphs import spanning_forests
 from needledrop.operators.joins import join_by
 from needledrop.operators.ranking import top_per_group, top_rows
-from needledrop.plans.tasks import tasks_for
-from needledrop.plans.workspace import materialize, materialize_measuring
+from needledrop.plans.tasks import parallelism, tasks_for
+from needledrop.plans.workspace import materialize, materialize_counting, materialize_measuring
 
-MAX_HUBS = 63
+MAX_HUBS = 1024
 HUB_MIN_ITEMS = 128
 TILE_SIZE = 128
+# Masks are compared without output, so their tiles can be this many times wider.
+_MASK_TILE_FACTOR = 16
 
-_SHARED_FANS = "ordinary_fans + bit_count(one.hubs & other.hubs)"
-_SMALLEST_FIRST = ("member.fans", "member.item")
+# Items that are equal in these columns relate alike to all others through hubs.
+_KIND = ["hubs", "fans"]
+_RATING = ["item", "other", "shared_fans", "similarity"]
 
 
 class FanOverlap:
@@ -37,105 +45,143 @@ class FanOverlap:
         self._min_shared = min_shared
         fans = materialize(fans)
         activity = fans.groupBy("fan").count().where(F.col("count") >= hub_min_items)
-        hubs = top_rows(activity, [F.desc("count"), "fan"], MAX_HUBS).selectExpr(
-            "fan", "shiftleft(1L, place - 1) AS hub_bit"
-        )
-        self._fans = fans.join(F.broadcast(materialize(hubs)), "fan", "left")
-        self.items = materialize(
-            self._fans.groupBy("item").agg(
-                F.count("*").alias("fans"), F.expr("coalesce(bit_or(hub_bit), 0)").alias("hubs")
-            )
-        )
-        self._members = self.items.selectExpr("item", "hubs", "struct(item, fans, hubs) AS member")
-        self._masked = self._members.where(F.bit_count("hubs") >= min_shared).drop("item")
-        self._mask_pairs = materialize(_overlapping_masks(self._masked, min_shared))
+        busiest = top_rows(activity, [F.desc("count"), "fan"], MAX_HUBS)
+        hubs, hub_count = materialize_counting(busiest.selectExpr("fan", "place - 1 AS hub"))
+        self._words = range(math.ceil(hub_count / 64) or 1)
+        self._fans = fans.join(F.broadcast(hubs), "fan", "left")
+        words = [F.expr(f"bit_or(if(hub div 64 = {at}, 1L << hub % 64, 0))") for at in self._words]
+        per_item = self._fans.groupBy("item")
+        self.items = materialize(per_item.agg(F.count("*").alias("fans"), F.array(words).alias("hubs")))
+        self._masked = self.items.where(f"{self._common('hubs', 'hubs')} >= {min_shared}")
 
     def nearest(self, count: int) -> DataFrame:
         """Each `item`'s most similar `other` items by `place`, ties to the lower one.
 
         `similarity` is `shared_fans` divided by the number of fans of one or both.
         """
+        best_first = [F.desc("similarity"), "other"]
         both_ways = self._through_ordinary_fans().selectExpr(
-            "stack(2, one, other, other, one) AS (one, other)", "ordinary_fans"
+            "stack(2, item, other, other, item) AS (item, other)", "shared_fans", "similarity"
         )
+        ordinary = top_per_group(both_ways, ["item"], best_first, count)
+        partners, partner_count = materialize_counting(self._smallest_per_mask(count + 1))
+        if not partner_count:
+            return ordinary
+
+        def best(kinds: DataFrame, among: DataFrame) -> DataFrame:
+            # One more than wanted, since an item may find itself.
+            return top_per_group(self._through_hubs(kinds, among), _KIND, best_first, count + 1)
+
+        ordinary = materialize(ordinary)
+        kinds = materialize(
+            self._masked.join(ordinary.where(F.col("place") == count), "item", "left")
+            .groupBy(*_KIND)
+            .agg(F.min(F.zeroifnull("similarity")).alias("bound"))
+        )
+        # A search among a few partners raises the bounds, which then prune the search among all.
+        stride = math.ceil(math.sqrt(partner_count / (count + 1)))
+        trial = best(kinds, partners.where(F.hash("item") % stride == 0))
+        reached = trial.where(F.col("place") > count).select(*_KIND, "similarity")
+        kinds = materialize(kinds.union(reached).groupBy(*_KIND).agg(F.max("bound").alias("bound")))
+
+        found = join_by(self._masked, best(kinds, partners), _KIND).where("item <> other")
         pairs = (
-            both_ways.unionByName(self._best_through_hubs(count))
-            .groupBy("one", "other")
-            .agg(F.max("ordinary_fans").alias("ordinary_fans"))
+            found.select(*_RATING)
+            .union(ordinary.select(*_RATING))
+            .groupBy("item", "other")
+            .agg(*[F.max(name).alias(name) for name in ("shared_fans", "similarity")])
         )
-        return top_per_group(_rated(pairs), ["item"], [F.desc("similarity"), "other"], count)
+        return top_per_group(pairs, ["item"], best_first, count)
 
     def links(self, min_similarity: float) -> DataFrame:
-        """Enough (`item`, `other`) pairs of that similarity to connect all that such pairs do.
+        """Enough (`item`, `other`) pairs to connect all that pairs of that similarity do.
 
         If two items are linked by hubs alone, so are the smallest items of their two masks, and
-        each of the two reaches its mask's smallest by way of its own best partner.
+        each of the two to the other mask's smallest. Items of one kind follow their lowest.
         """
-        smallest = self._smallest_per_mask(1)
-        between_masks = (
-            self._mask_pairs.join(smallest.selectExpr("hubs", "member AS one"), "hubs")
-            .join(smallest.selectExpr("hubs AS partner", "member AS other"), "partner")
-            .selectExpr("one", "other", "0L AS ordinary_fans")
-        )
-        through_hubs = self._best_through_hubs(1).unionByName(between_masks)
-        pairs = _rated(self._through_ordinary_fans().unionByName(through_hubs))
-        return pairs.where(F.col("similarity") >= min_similarity).select("item", "other")
+        ordinary = self._through_ordinary_fans().where(F.col("similarity") >= min_similarity)
+        kinds = self._masked.groupBy(*_KIND).agg(F.min("item").alias("source"))
+        kinds = materialize(kinds.withColumn("bound", F.lit(min_similarity)))
+        found = self._through_hubs(kinds, self._smallest_per_mask(1), min_similarity)
+        forests = materialize(spanning_forests(found.withColumnRenamed("other", "target")))
+        followers = join_by(self._masked, kinds.join(forests, "source", "left_semi"), _KIND)
+        return ordinary.select("item", "other").union(forests).union(followers.select("item", "source"))
 
     def _through_ordinary_fans(self) -> DataFrame:
-        members = self._members.where(F.col("member.fans") >= self._min_shared)
-        ordinary = self._fans.where("hub_bit IS NULL").join(members, "item")
+        members = self.items.where(F.col("fans") >= self._min_shared)
+        ordinary = self._fans.where("hub IS NULL").join(members, "item")
         return (
-            _co_occurrences(ordinary.selectExpr("fan AS owner", "member"))
+            _co_occurrences(ordinary.selectExpr("fan AS owner", "struct(item, fans, hubs) member"))
             .groupBy("one", "other")
-            .agg(F.count("*").alias("ordinary_fans"))
-            .where(f"{_SHARED_FANS} >= {self._min_shared}")
+            .count()
+            .withColumn("shared_fans", F.expr(f"count + {self._common('one.hubs', 'other.hubs')}"))
+            .where(F.col("shared_fans") >= self._min_shared)
+            .selectExpr(
+                "one.item AS item",
+                "other.item AS other",
+                "shared_fans",
+                "shared_fans / (one.fans + other.fans - shared_fans) AS similarity",
+            )
         )
 
-    def _best_through_hubs(self, count: int) -> DataFrame:
-        """For each item and number of shared hubs, the `count` partners with the fewest fans."""
-        partners = self._smallest_per_mask(count + 1).withColumnRenamed("hubs", "partner")
-        offered = self._mask_pairs.join(partners, "partner").selectExpr(
-            "hubs", "bit_count(hubs & partner) AS shared_hubs", "member"
+    def _through_hubs(self, kinds: DataFrame, partners: DataFrame, least: float = 0) -> DataFrame:
+        """Each kind with the `other` items that hubs alone make as similar as its `bound` asks.
+
+        No bound may be below `least`. A pair is reported at its rarest common hub only.
+        """
+        others = partners.selectExpr("item AS other", "fans AS other_fans", "hubs AS other_hubs")
+        rarer = """transform(hubs, (word, at) ->
+            CASE WHEN at > hub div 64 THEN word WHEN at = hub div 64 THEN word & (-2L << hub % 64)
+            ELSE 0 END)"""
+        pairs = _join_in_tiles(
+            self._by_rare_hub(kinds, "hubs", "bound * fans").withColumn("rarer", F.expr(rarer)),
+            self._by_rare_hub(others, "other_hubs", f"{least} * other_fans"),
         )
-        shortlists = top_per_group(offered, ["hubs", "shared_hubs"], _SMALLEST_FIRST, count + 1)
         return (
-            join_by(self._masked.withColumnRenamed("member", "one"), shortlists, ["hubs"])
-            .where("one <> member")
-            .selectExpr("one", "member AS other", "0L AS ordinary_fans")
+            pairs.where(f"{self._common('rarer', 'other_hubs')} = 0")
+            .withColumn("shared_fans", F.expr(self._common("hubs", "other_hubs")).cast("bigint"))
+            .withColumn("similarity", F.expr("shared_fans / (fans + other_fans - shared_fans)"))
+            .where(f"shared_fans >= {self._min_shared} AND similarity >= bound")
+            .select(*kinds.columns, *_RATING[1:])
+        )
+
+    def _by_rare_hub(self, rows: DataFrame, mask: str, shared: str) -> DataFrame:
+        """Each row once per `hub`, but for the busiest ones, which alone make less than `shared`."""
+        needed = f"greatest({self._min_shared}, ceil({shared} - 1e-6))"
+        listed = f"""filter(sequence({64 * len(self._words) - 1}, 0),
+            hub -> getbit({mask}[int(hub div 64)], hub % 64) = 1)"""
+        return rows.withColumn("listed", F.expr(listed)).selectExpr(
+            *rows.columns,
+            f"explode(slice(listed, 1, int(greatest(size(listed) - {needed} + 1, 0)))) AS hub",
         )
 
+    def _common(self, one: str, other: str) -> str:
+        return " + ".join(f"bit_count({one}[{at}] & {other}[{at}])" for at in self._words)
+
     def _smallest_per_mask(self, count: int) -> DataFrame:
-        return top_per_group(self._masked, ["hubs"], _SMALLEST_FIRST, count).drop("place")
+        """Among the items with one mask, those with the fewest fans are the most similar ones."""
+        return top_per_group(self._masked, ["hubs"], ["fans", "item"], count).drop("place")
 
 
-def _rated(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("shared_fans", F.expr(_SHARED_FANS)).selectExpr(
-        "one.item AS item",
-        "other.item AS other",
-        "shared_fans",
-        "shared_fans / (one.fans + other.fans - shared_fans) AS similarity",
+def _join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on `hub`, with the pairs of each hub spread over a grid of tiles."""
+    width = TILE_SIZE * _MASK_TILE_FACTOR
+    sides = left.selectExpr("hub", "true AS is_left").union(right.selectExpr("hub", "false"))
+    grid = sides.groupBy("hub").agg(
+        F.ceil(F.count_if("is_left") / width).alias("rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / width).alias("columns"),
     )
+    # The grid has a row per hub, so at most MAX_HUBS.
+    grid = F.broadcast(materialize(grid.where("rows > 0 AND columns > 0")))
 
+    def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
+        every = F.explode(F.expr(f"sequence(0L, {across}s - 1)")).alias(across)
+        mine = F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own)
+        return side.join(grid, "hub").select(*side.columns, mine, every)
 
-def _overlapping_masks(masked: DataFrame, min_shared: int) -> DataFrame:
-    """(`hubs`, `partner`) for masks in use that share enough bits, each mask with itself too."""
-    masks = masked.select("hubs").distinct()
-    # The busiest hubs have the lowest bits. Masks with enough bits in common still meet after
-    # each has given up its lowest `min_shared - 1`, which spares the largest groups.
-    searchable = masks.withColumn("rest", F.col("hubs"))
-    for _ in range(min_shared - 1):
-        searchable = searchable.withColumn("rest", F.expr("rest & (rest - 1)"))
-    by_bit = searchable.selectExpr(
-        "hubs AS member",
-        f"explode(filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit(rest, bit) = 1)) AS owner",
-    )
-    different = (
-        _co_occurrences(by_bit)
-        .where(f"bit_count(one & other) >= {min_shared}")
-        .distinct()
-        .selectExpr("stack(2, one, other, other, one) AS (hubs, partner)")
-    )
-    return different.unionByName(masks.withColumn("partner", F.col("hubs")))
+    tile = ["hub", "row", "column"]
+    rows = tiled(left, "row", "column").repartition(parallelism(left.sparkSession), *tile)
+    return rows.join(tiled(right, "column", "row"), tile)
 
 
 def _co_occurrences(members: DataFrame) -> DataFrame:

@@ -164,12 +164,7 @@ def test_page_rank_with_dead_ends_lone_nodes_and_sharded_edges(spark, monkeypatc
     assert dict(found.collect()) == pytest.approx(ranks, abs=1e-12)
 
 
-@pytest.mark.parametrize("hub_min_items", [2, 20, math.inf])
-def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_min_items):
-    monkeypatch.setattr(overlap, "TILE_SIZE", 16)
-    dice = random.Random(7)
-    sizes = [140, 120, 90, 60] + [dice.randrange(1, 7) for _ in range(120)]
-    likes = [(fan, item) for fan, n in enumerate(sizes) for item in dice.sample(range(150), n)]
+def assert_exact_overlap(fan_bases: overlap.FanOverlap, likes: list[tuple], thresholds: list[float]):
     fans = defaultdict(set)
     for fan, item in likes:
         fans[item].add(fan)
@@ -183,13 +178,38 @@ def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_mi
         for _, partners in itertools.groupby(ranked, lambda pair: pair[0])
         for place, (a, negated, b, shared) in zip([1, 2, 3], partners)
     ]
-    fan_bases = overlap.FanOverlap(frame(spark, likes, "fan int, item int"), 2, hub_min_items)
     assert bag(fan_bases.nearest(3)) == bag(nearest)
-    for threshold in (0.5, 0.7):
+    for threshold in thresholds:
         every_link = [(a, b) for a, negated, b, _ in ranked if -negated >= threshold]
         assert lowest_reachable(bag(fan_bases.links(threshold))) == lowest_reachable(every_link)
 
 
+@pytest.mark.parametrize("hub_min_items", [2, 20, math.inf])
+def test_fan_overlap_is_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_min_items):
+    monkeypatch.setattr(overlap, "TILE_SIZE", 2 if hub_min_items == 2 else 16)
+    dice = random.Random(7)
+    sizes = [140, 120, 90, 60] + [dice.randrange(1, 7) for _ in range(120)]
+    likes = [(fan, item) for fan, n in enumerate(sizes) for item in dice.sample(range(150), n)]
+    fan_bases = overlap.FanOverlap(frame(spark, likes, "fan int, item int"), 2, hub_min_items)
+    assert_exact_overlap(fan_bases, likes, [0.5, 0.7])
+
+
+def test_a_hundred_varied_busy_accounts_store_few_pairs(spark, monkeypatch):
+    dice, items, stored = random.Random(8), 600, []
+    likes = [(fan, item) for fan in range(100) for item in dice.sample(range(items), 130 + fan)]
+    table = frame(spark, likes, "fan int, item int")
+    checkpoint = type(table).checkpoint
+
+    def counting(rows):
+        stored.append((rows := checkpoint(rows)).count())
+        return rows
+
+    fan_bases = overlap.FanOverlap(table, 2)
+    monkeypatch.setattr(type(table), "checkpoint", counting)
+    assert_exact_overlap(fan_bases, likes, [0.36])
+    assert fan_bases.links(0.2).count() + sum(stored) < items**2 / 30
+
+
 def test_items_of_shared_accounts_are_not_paired_up(spark):
     items = 20_000
     likes = spark.range(3 * items).selectExpr("id % 3 AS fan", "id div 3 AS item")
