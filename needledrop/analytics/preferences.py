@@ -4,7 +4,7 @@ The `*_totals` functions are plain sums, which run on batches and streams alike
 again. Means and thresholds are separate steps, because a stream must keep counting every group.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.functions.prices import exact_revenue, price_sums, weighted_price, with_mean_price
@@ -96,10 +96,14 @@ def artist_score_trace(scored: DataFrame) -> DataFrame:
     return with_running(events, pair, ["seq"], running_score=running_sum("action_score"))
 
 
+def revenue_order() -> list[Column]:
+    """Highest revenue score first, then by track; nulls always last."""
+    return [F.desc_nulls_last("revenue_score"), *map(F.asc_nulls_last, TRACK_KEYS)]
+
+
 def leaderboard(totals: DataFrame, size: int = 20) -> DataFrame:
     """The track totals with the highest revenue score, numbered by `place`."""
-    order = [F.desc_nulls_last("revenue_score"), *map(F.asc_nulls_last, TRACK_KEYS)]
-    best = top_rows(popular_only(totals), order, size)
+    best = top_rows(popular_only(totals), revenue_order(), size)
     return best.select("place", *TRACK_KEYS, "popularity_score", "revenue_score")
 
 

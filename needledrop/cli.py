@@ -14,27 +14,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from needledrop.analytics.topic_health import landing_report
+from needledrop.functions.times import TICKS_PER_SECOND
 from needledrop.publishing.files import publish_folder
 from needledrop.publishing.frames import publish_frames
 from needledrop.publishing.player import publish_actions
+from needledrop.publishing.webcam import publish_jpeg_folder
 from needledrop.queries.registry import named_queries
 from needledrop.session import build_session
+from needledrop.sinks.archive import TARGET_FILE_BYTES
 from needledrop.sinks.tables import open_table
+from needledrop.sinks.views import Transform, open_view
 from needledrop.sources.catalog import playable_tracks
 from needledrop.sources.database import import_catalog
-from needledrop.sources.events import decode_interactions, decode_listens
+from needledrop.sources.events import BAD_PAYLOAD_POLICIES, decode_interactions, decode_listens
 from needledrop.sources.tables import read_table
 from needledrop.sources.topics import START_POLICIES, FolderTopic, KafkaTopic, Topic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
+from needledrop.streaming.archiving import archive_topic
+from needledrop.streaming.console import start_watch
+from needledrop.streaming.jobs import JobSettings, StreamJob
 from needledrop.streaming.recommender import start_recommender
 from needledrop.streaming.retries import start_retry_filter
 
-Starter = Callable[[DataFrame, JobSettings], StreamJob]
+Starter = Callable[..., StreamJob]
 
 
 def _decoding(decode: Transform, start: Starter) -> Starter:
-    return lambda records, settings: start(decode(records), settings)
+    return lambda records, settings, **options: start(decode(records), settings, **options)
 
 
 # The jobs that need nothing but a topic's records.
@@ -56,6 +62,28 @@ TOPIC_JOBS: dict[str, Starter] = {
     "spike-alerts": listening.start_spike_alerts,
     "quarantine": ingest.start_quarantine,
     "retry-filter": start_retry_filter,
+    "watch-listens": _decoding(decode_listens, partial(start_watch, "listen_watch")),
+    "watch-revenue": _decoding(decode_interactions, preferences.start_revenue_watch),
+}
+
+_WINDOW_OPTIONS = {
+    "--window": {"dest": "length", "default": windows.WINDOW_LENGTH, "help": "a window's length"},
+    "--unit": {"choices": list(TICKS_PER_SECOND), "default": "seconds", "help": "the unit of ts"},
+}
+_WATCH_OPTIONS = {
+    "--rows": {"type": int, "default": 20, "help": "rows to show of each batch"},
+    "--truncate": {"action": "store_true", "help": "shorten long values"},
+}
+# The flags of single jobs, which are passed on by name.
+JOB_OPTIONS = {
+    "play-counter": {"--counter": {"choices": list(counters.COUNTER_FIELDS), "default": "user"}},
+    "location-counts": {"--mode": {"choices": ["update", "complete"], "default": "update"}},
+    "listen-ingest": {"--on-bad": {"choices": BAD_PAYLOAD_POLICIES, "default": "keep"}},
+    "window-updates": _WINDOW_OPTIONS
+    | {"--slide": {"help": "time between windows"}, "--watermark": {"help": "longest lateness"}},
+    "closed-windows": _WINDOW_OPTIONS | {"--watermark": {"default": windows.WATERMARK_DELAY}},
+    "watch-listens": _WATCH_OPTIONS,
+    "watch-revenue": _WATCH_OPTIONS,
 }
 
 
@@ -86,9 +114,11 @@ def _parser() -> ArgumentParser:
     stream.set_defaults(run=_run_stream)
     choice = stream.add_subparsers(dest="job", required=True)
     jobs = {name: choice.add_parser(name) for name in ("recommender", "counters", *TOPIC_JOBS)}
-    for job in jobs.values():
-        _add_topic_options(job)
+    for name, job in jobs.items():
+        _add_reader_options(job)
         _add_job_options(job)
+        own = [job.add_argument(flag, **how) for flag, how in JOB_OPTIONS.get(name, {}).items()]
+        job.set_defaults(passed_on=[option.dest for option in own])
     jobs["recommender"].add_argument(
         "--tables", required=True, help="folder with the catalog and any saved_recommendations"
     )
@@ -96,14 +126,27 @@ def _parser() -> ArgumentParser:
         "--restore-from", nargs="+", default=[], metavar="TOPIC", help="changelogs to start from"
     )
 
-    read = commands.add_parser("read", help="read a table that a job keeps, even while it runs")
-    read.add_argument("table", help="the table's folder")
+    archive = commands.add_parser("archive", help="store a topic by date and merge small files")
+    _add_reader_options(archive)
+    archive.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
+    archive.add_argument("--grace", type=float, default=0, help="seconds to keep replaced files")
+    archive.set_defaults(run=_archive)
+
+    read = commands.add_parser("read", help="read a view that a job keeps, even while it runs")
+    read.add_argument("view", help="OUTPUT/NAME: the job's output folder and the view's name")
+    read.add_argument("--stored", action="store_true", help="read a table's folder as it is stored")
     read.add_argument("--output", help="a new folder for a copy; without it, rows are shown")
-    read.set_defaults(run=_read_table)
+    read.set_defaults(run=_read_view)
+
+    superseded = commands.add_parser("superseded", help="list a table's folders that can go")
+    superseded.add_argument("table", help="the table's folder")
+    superseded.set_defaults(run=_list_superseded)
 
-    publish = commands.add_parser("publish", help="put actions, frames or files on a topic")
-    publish.add_argument("what", choices=["actions", "frames", "files"])
+    publish = commands.add_parser("publish", help="put actions, frames, JPEGs or files on a topic")
+    publish.add_argument("what", choices=["actions", "frames", "jpegs", "files"])
     publish.add_argument("folder", help="the folder of tables, or of the files")
+    publish.add_argument("--ordered", action="store_true", help="send actions in order of time")
+    publish.add_argument("--rejects", help="folder for the list of images that can't be decoded")
     _add_topic_options(publish)
     publish.set_defaults(run=_publish, batch_size=None)
 
@@ -120,14 +163,21 @@ def _add_topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--kafka-settings", type=_json_file, help="JSON file of client properties")
 
 
-def _add_job_options(parser: ArgumentParser) -> None:
+def _add_reader_options(parser: ArgumentParser) -> None:
+    _add_topic_options(parser)
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--checkpoint", required=True, help="folder for its position and state")
     parser.add_argument("--start", choices=START_POLICIES, default="earliest")
     parser.add_argument("--batch-size", type=int, help="most files or Kafka records in a batch")
+
+
+def _add_job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--continuous", action="store_true", help="keep running until stopped")
     parser.add_argument("--interval", default=JobSettings.interval, help="time between batches")
     parser.add_argument("--show", action="store_true", help="show each output at the end")
+    parser.add_argument(
+        "--watch", type=int, default=0, metavar="ROWS", help="show the job's tables after each batch"
+    )
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -152,8 +202,21 @@ def _run_query(spark: SparkSession, options: Namespace) -> None:
     _deliver(named_queries()[options.name](spark, options.tables), options.output)
 
 
-def _read_table(spark: SparkSession, options: Namespace) -> None:
-    _deliver(open_table(spark, options.table).read(), options.output)
+def _read_view(spark: SparkSession, options: Namespace) -> None:
+    folder, _, name = options.view.rstrip("/").rpartition("/")
+    source = open_table(spark, options.view) if options.stored else open_view(spark, folder, name)
+    _deliver(source.read(), options.output)
+
+
+def _list_superseded(spark: SparkSession, options: Namespace) -> None:
+    for part in open_table(spark, options.table).superseded():
+        print(part.path)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    records = _topic(spark, options, options.topic).stream(options.start, options.checkpoint)
+    settings = JobSettings(options.output, options.checkpoint)
+    archive_topic(records, settings, options.file_bytes, options.grace)
 
 
 def _import_catalog(spark: SparkSession, options: Namespace) -> None:
@@ -164,9 +227,12 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     topic, folder = _topic(spark, options, options.topic), options.folder
     if options.what == "actions":
         actions = read_table(spark, folder, "player_actions")
-        landed = publish_actions(actions, playable_tracks(spark, folder), topic)
+        landed = publish_actions(actions, playable_tracks(spark, folder), topic, options.ordered)
     elif options.what == "frames":
-        landed = publish_frames(read_table(spark, folder, "camera_frames"), "image_bytes", topic)
+        frames = read_table(spark, folder, "camera_frames")
+        landed, _ = publish_frames(frames, "image_bytes", topic, options.rejects)
+    elif options.what == "jpegs":
+        landed, _ = publish_jpeg_folder(folder, topic, options.rejects)
     else:
         landed = publish_folder(folder, topic)
     landing_report(landed).orderBy("partition_id").show()
@@ -198,7 +264,8 @@ def _stop_requests() -> Iterator[threading.Event]:
 def _start_job(spark: SparkSession, options: Namespace) -> StreamJob:
     topic = partial(_topic, spark, options)
     records = topic(options.topic).stream(options.start, options.checkpoint)
-    settings = JobSettings(options.output, options.checkpoint, options.continuous, options.interval)
+    timing = options.continuous, options.interval
+    settings = JobSettings(options.output, options.checkpoint, *timing, options.watch)
     if options.job == "recommender":
         catalog = partial(playable_tracks, spark, options.tables)
         saved = read_table(spark, options.tables, "saved_recommendations", missing_ok=True)
@@ -209,4 +276,5 @@ def _start_job(spark: SparkSession, options: Namespace) -> StreamJob:
         old_logs = [topic(name).read() for name in options.restore_from]
         old_log = reduce(DataFrame.unionByName, old_logs) if old_logs else None
         return counters.start_counters(records, settings, changelogs, old_log)
-    return TOPIC_JOBS[options.job](records, settings)
+    own = {name: getattr(options, name) for name in options.passed_on}
+    return TOPIC_JOBS[options.job](records, settings, **own)

@@ -22,6 +22,11 @@ class Location:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
+    @property
+    def uri(self) -> str:
+        """The full address, with special characters escaped."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -36,24 +41,35 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give this file or folder a name that is still free in its folder."""
-        target = self._hadoop_path(self._path.getParent(), name)
+        self.move(f"{self._path.getParent().toString()}/{name}")
+
+    def move(self, path: str) -> None:
+        """Move this file or folder to a free path on the same file system."""
+        target = self._hadoop_path(path)
         if self._system.exists(target) or not self._system.rename(self._path, target):
-            raise OSError(f"cannot rename {self._path.toString()} to {name}")
+            raise OSError(f"cannot move {self._path.toString()} to {path}")
 
     def find(self, pattern: str) -> dict[str, int]:
         """Paths below this folder that match a glob, with their modification times in ms."""
-        glob = self._hadoop_path(f"{escape_glob(self._path.toString())}/{pattern}")
-        found = self._system.globStatus(glob) or []
+        found = self._matching(pattern)
         return {status.getPath().toString(): status.getModificationTime() for status in found}
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file below this folder that matches a glob."""
+        return [status.getLen() for status in self._matching(pattern)]
+
+    def set_modified(self, millis: int) -> None:
+        """Change a file's modification time, where the file system allows that."""
+        self._system.setTimes(self._path, millis, -1)
+
+    def overwrite_json(self, content: Any) -> None:
+        """Write a small JSON file in place; a crash may leave half of it."""
+        self._write(self._path, content)
+
     def write_json(self, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
         draft = self._hadoop_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        self._write(draft, content)
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
@@ -63,3 +79,14 @@ class Location:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+    def _matching(self, pattern: str) -> list:
+        glob = self._hadoop_path(f"{escape_glob(self._path.toString())}/{pattern}")
+        return self._system.globStatus(glob) or []
+
+    def _write(self, path: Any, content: Any) -> None:
+        stream = self._system.create(path, True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()

@@ -1,4 +1,4 @@
-"""Writing pixels as a baseline JPEG file (ITU-T T.81) with 4:2:0 chroma, with NumPy only."""
+"""Writing pixels as a baseline JPEG file (ITU-T T.81), with NumPy only."""
 
 import heapq
 import struct
@@ -35,21 +35,24 @@ _DCT = (np.cos((2 * _COLUMN + 1) * _ROW * np.pi / 16) / np.where(_ROW, 2, 8**0.5
 _AC, _END_OF_BLOCK = 256, 0
 
 
-def encode_jpeg(pixels: np.ndarray, quality: int) -> bytes:
-    """Encode a (height, width, 3) array of blue, green and red at a quality from 1 to 100."""
+def encode_jpeg(pixels: np.ndarray, quality: int, span: int = 2) -> bytes:
+    """Encode a (height, width, 3) array of blue, green and red at a quality from 1 to 100.
+
+    Squares of `span` by `span` pixels share their color: 2 is the usual 4:2:0, and 1 is 4:4:4.
+    """
     height, width, _ = pixels.shape
     percent = 5000 // quality if quality < 50 else 200 - 2 * quality
     steps = np.array([_LUMINANCE.split(), _CHROMINANCE.split()], int)[:, _ZIGZAG]
     steps = np.clip((steps * percent + 50) // 100, 1, 255).astype(np.uint8)
 
-    symbols, extra_bits, extra_sizes = _symbols(_quantized_blocks(pixels, steps))
+    symbols, extra_bits, extra_sizes = _symbols(_quantized_blocks(pixels, steps, span))
     frequencies = np.bincount(symbols, minlength=2 * _AC).reshape(2, _AC)
     codes, sizes, (dc_table, ac_table) = zip(*map(_huffman_code, frequencies))
     words = np.concatenate(codes)[symbols] << extra_sizes | extra_bits
     segments = {
         0xE0: b"JFIF\0" + struct.pack(">BBBHHBB", 1, 1, 0, 1, 1, 0, 0),
         0xDB: b"\x00" + steps[0].tobytes() + b"\x01" + steps[1].tobytes(),
-        0xC0: struct.pack(">BHH10B", 8, height, width, 3, 1, 0x22, 0, 2, 0x11, 1, 3, 0x11, 1),
+        0xC0: struct.pack(">BHH10B", 8, height, width, 3, 1, 0x11 * span, 0, 2, 0x11, 1, 3, 0x11, 1),
         0xC4: b"\x00" + dc_table + b"\x10" + ac_table,
         0xDA: bytes([3, 1, 0, 2, 0, 3, 0, 0, 63, 0]),
     }
@@ -58,17 +61,18 @@ def encode_jpeg(pixels: np.ndarray, quality: int) -> bytes:
     return b"\xff\xd8" + header + scan.replace(b"\xff", b"\xff\x00") + b"\xff\xd9"
 
 
-def _quantized_blocks(pixels: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Zigzag coefficients, six blocks per 16 x 16 tile, with each DC term as a difference."""
-    padding = [(0, -pixels.shape[0] % 16), (0, -pixels.shape[1] % 16), (0, 0)]
+def _quantized_blocks(pixels: np.ndarray, steps: np.ndarray, span: int) -> np.ndarray:
+    """Zigzag coefficients of each tile's luma and two chroma blocks; DC terms as differences."""
+    side, lumas = 8 * span, span**2
+    padding = [(0, -pixels.shape[0] % side), (0, -pixels.shape[1] % side), (0, 0)]
     planes = np.pad(pixels, padding, "edge") @ np.array(_TO_YCBCR, np.float32).T
-    tiles = planes.reshape(-1, 16, planes.shape[1] // 16, 16, 3).transpose(0, 2, 4, 1, 3)
-    tiles = tiles.reshape(-1, 3, 16, 16)
-    luma = (tiles[:, 0] - 128).reshape(-1, 2, 8, 2, 8).swapaxes(2, 3).reshape(-1, 4, 8, 8)
-    chroma = sum(tiles[:, 1:, y::2, x::2] for y in (0, 1) for x in (0, 1)) / 4
-    spectra = (_DCT @ np.concatenate([luma, chroma], axis=1) @ _DCT.T).reshape(-1, 6, 64)
-    blocks = np.rint(spectra[:, :, _ZIGZAG] / steps[[0, 0, 0, 0, 1, 1]]).astype(np.int64)
-    for component in (blocks[:, :4, 0], blocks[:, 4, 0], blocks[:, 5, 0]):
+    tiles = planes.reshape(-1, side, planes.shape[1] // side, side, 3).transpose(0, 2, 4, 1, 3)
+    tiles = tiles.reshape(-1, 3, side, side)
+    luma = (tiles[:, 0] - 128).reshape(-1, span, 8, span, 8).swapaxes(2, 3).reshape(-1, lumas, 8, 8)
+    chroma = sum(tiles[:, 1:, y::span, x::span] for y, x in np.ndindex(span, span)) / lumas
+    spectra = (_DCT @ np.concatenate([luma, chroma], axis=1) @ _DCT.T).reshape(-1, lumas + 2, 64)
+    blocks = np.rint(spectra[:, :, _ZIGZAG] / steps[[0] * lumas + [1, 1]]).astype(np.int64)
+    for component in (blocks[:, :lumas, 0], blocks[:, -2, 0], blocks[:, -1, 0]):
         component[...] = np.diff(component.ravel(), prepend=0).reshape(component.shape)
     return blocks.reshape(-1, 64)
 

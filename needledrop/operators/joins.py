@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.plans.workspace import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+STATIC_COPIES = 16
 
 
 def join_by(
@@ -28,11 +29,31 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Left to itself, Spark shuffles the whole other side before it learns how small this one is.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-    stored, size = materialize_measuring(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    stored, is_small = _measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def join_static(stream: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left-join a stateful stream, in which adaptive execution is off, to a table as it is now.
+
+    A table too large to broadcast is joined in several copies, among which `spread` deals out
+    the rows of each key.
+    """
+    stored, is_small = _measured(table)
+    if is_small:
+        return stream.join(F.broadcast(stored), key, "left")
+    copies = stored.withColumn("_copy", F.explode(F.lit(list(range(STATIC_COPIES)))))
+    dealt = stream.withColumn("_copy", F.pmod(F.hash(spread), F.lit(STATIC_COPIES)))
+    return dealt.join(copies, [key, "_copy"], "left").drop("_copy")
 
 
 def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that agree with some row of `keys` in all of its columns."""
     return join_by(table, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The materialized rows, and whether they are few enough to broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
+    stored, size = materialize_measuring(rows, F.sum(row_bytes))
+    return stored, size <= MAX_BROADCAST_BYTES

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.functions.headers import as_headers
+from needledrop.sources.folders import list_files, with_content
 from needledrop.sources.topics import Topic
 
 
@@ -18,12 +19,9 @@ def publish_bytes(
 
 
 def publish_folder(folder: str, topic: Topic, pattern: str = "*") -> DataFrame:
-    """Publish the files below a folder, each with its `path` in a header.
-
-    Spark's file sources pass over files of zero bytes and names that start with '_' or '.'.
-    """
-    reader = topic.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return publish_bytes(reader.load(folder, "binaryFile"), "content", topic, headers=["path"])
+    """Publish every file below a folder, empty and hidden ones too, with its `path` as header."""
+    files = with_content(list_files(topic.spark, folder, pattern), folder)
+    return publish_bytes(files, "content", topic, headers=["path"])
 
 
 def payload_digests(records: DataFrame) -> DataFrame:

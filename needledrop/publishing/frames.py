@@ -1,6 +1,8 @@
 """Camera frames: decoding and scaling them on the executors, and publishing them as JPEG."""
 
+import logging
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from needledrop import schemas
 from needledrop.functions import jpeg, png
-from needledrop.plans.tasks import parallelism, ship_with_tasks
+from needledrop.plans.tasks import ship_with_tasks
+from needledrop.plans.workspace import cached, materialize_counting
 from needledrop.publishing.files import publish_bytes
 from needledrop.sources.topics import Topic
 
@@ -22,6 +25,14 @@ _FRAMES_PER_BATCH = 16
 _OUTCOME = schemas.fields(decoded=schemas.FLAG, source_width=schemas.INT, source_height=schemas.INT)
 
 ship_with_tasks(__name__, png.__name__, jpeg.__name__)
+logger = logging.getLogger(__name__)
+
+
+class Delivery(NamedTuple):
+    """The records as they `landed`, and the columns that identify each `rejected` frame."""
+
+    landed: DataFrame
+    rejected: DataFrame
 
 
 def resize(frames: DataFrame, image: str, size: tuple[int, int] = FRAME_SIZE) -> DataFrame:
@@ -31,21 +42,50 @@ def resize(frames: DataFrame, image: str, size: tuple[int, int] = FRAME_SIZE) ->
     Pixels are lines from the top, each pixel blue, green, red. A frame that is no readable image
     has `decoded` false and nulls otherwise.
     """
-    return _convert(frames, image, size, "pixels", lambda pixels: pixels.tobytes())
+    return _convert(_spread(frames), image, size, "pixels", lambda pixels: pixels.tobytes())
 
 
 def to_jpeg(
-    frames: DataFrame, image: str, size: tuple[int, int] = FRAME_SIZE, quality: int = JPEG_QUALITY
+    frames: DataFrame,
+    image: str,
+    size: tuple[int, int] = FRAME_SIZE,
+    quality: int = JPEG_QUALITY,
+    spread: bool = True,
 ) -> DataFrame:
-    """Like `resize`, but with each frame as the file `jpeg`."""
+    """Like `resize`, but with each frame as the file `jpeg`. Don't `spread` decoded images."""
     if not 1 <= quality <= 100:
         raise ValueError(f"quality must be from 1 to 100, not {quality}")
+    frames = _spread(frames) if spread else frames
     return _convert(frames, image, size, "jpeg", lambda pixels: jpeg.encode_jpeg(pixels, quality))
 
 
-def publish_frames(frames: DataFrame, image: str, topic: Topic) -> DataFrame:
-    """Publish each readable frame as a keyless JPEG record, with its other columns as headers."""
-    return publish_bytes(to_jpeg(frames, image), "jpeg", topic, frames.drop(image).columns)
+def publish_frames(
+    frames: DataFrame, image: str, topic: Topic, rejects: str | None = None
+) -> Delivery:
+    """Publish each readable frame as a keyless JPEG record, with its other columns as headers.
+
+    Those columns of the unreadable frames are added to the Parquet folder `rejects`.
+    """
+    return deliver_frames(to_jpeg(frames, image), topic, rejects)
+
+
+def deliver_frames(converted: DataFrame, topic: Topic, rejects: str | None) -> Delivery:
+    """Publish the result of `to_jpeg`, and count and set aside what it could not decode."""
+    details = converted.drop("decoded", "jpeg").columns
+    with cached(converted):
+        landed = publish_bytes(converted, "jpeg", topic, details)
+        undecoded = converted.where("NOT decoded").drop("jpeg", *_OUTCOME.names)
+        rejected, count = materialize_counting(undecoded)
+    if rejects:
+        rejected.write.mode("append").parquet(rejects)
+    logger.info("%d frames could not be decoded", count)
+    return Delivery(landed, rejected)
+
+
+def _spread(frames: DataFrame) -> DataFrame:
+    """Deal out an input so small that its scan would leave cores idle; others stay in place."""
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    return frames if frames.rdd.getNumPartitions() >= cores else frames.repartition(cores)
 
 
 def _convert(
@@ -73,8 +113,7 @@ def _convert(
                 rows = list(map(convert, batch.slice(first, _FRAMES_PER_BATCH).to_pylist()))
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # Scans are split by bytes, and decoding an image costs far more than shuffling it.
-    return frames.repartition(parallelism(frames.sparkSession)).mapInArrow(convert_batches, schema)
+    return frames.mapInArrow(convert_batches, schema)
 
 
 def _unpack(image: dict | None) -> np.ndarray | None:

@@ -15,9 +15,12 @@ from needledrop.sources.topics import Topic
 logger = logging.getLogger(__name__)
 
 
-def publish_actions(actions: DataFrame, playable: DataFrame, topic: Topic) -> DataFrame:
-    """Publish each distinct action on a playable track, keyed by user and in order of time.
+def publish_actions(
+    actions: DataFrame, playable: DataFrame, topic: Topic, ordered: bool = False
+) -> DataFrame:
+    """Publish each distinct action on a playable track, keyed by user.
 
+    With `ordered`, each user's records go out in order of time, as the recommender needs them.
     Logs how many records each partition received, and returns the records as they landed.
     """
     events = (
@@ -26,7 +29,7 @@ def publish_actions(actions: DataFrame, playable: DataFrame, topic: Topic) -> Da
         .withColumn("timestamp", iso_utc(F.col("acted_at")))
     )
     payload = F.struct(*INTERACTION_PAYLOAD.names).cast(INTERACTION_PAYLOAD)
-    order = ["acted_at", "action_id"]
+    order = ["acted_at", "action_id"] if ordered else []
     messages = events.select(
         F.col("user_id").alias("record_key"),
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("record_value"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from needledrop.analytics import audience, lateness, sequences
+from needledrop.analytics import audience, lateness, sequences, subscriptions
 from needledrop.plans.workspace import scratch_folder
 from needledrop.queries.inputs import listen_topic
 from needledrop.recommend.serving import answer_counts
@@ -139,6 +139,11 @@ def daily_audience(spark: SparkSession, folder: str) -> DataFrame:
     return audience.audience_by_day(read_table(spark, folder, "listens"))
 
 
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's free and paid periods, with the times from and to which they were valid."""
+    return subscriptions.level_periods(read_table(spark, folder, "listens"))
+
+
 def approx_audience_rollup(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from needledrop.recommend.serving import answer_recommendations
 from needledrop.sinks.tables import SnapshotTable
 from needledrop.sources.catalog import playable_tracks
 from needledrop.sources.tables import read_table
+from needledrop.sources.topics import FolderTopic
 from needledrop.streaming.jobs import JobSettings
+from needledrop.streaming.player_loop import run_player_loop
 from needledrop.streaming.preferences import start_unlock_notices
 from needledrop.streaming.recommender import start_recommender
 
@@ -28,6 +30,18 @@ def live_recommender(spark: SparkSession, folder: str) -> DataFrame:
     return job.result()
 
 
+def player_to_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: player actions published, run through the recommender, and requests answered."""
+    return run_player_loop(
+        read_table(spark, folder, "player_actions"),
+        read_table(spark, folder, "lookup_requests"),
+        FolderTopic(spark, scratch_folder(spark), "player-events"),
+        lambda: playable_tracks(spark, folder),
+        JobSettings.scratch(spark),
+        saved=read_table(spark, folder, "saved_recommendations", missing_ok=True),
+    )
+
+
 def recommendation_unlocks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: one notice per user when their tenth interaction unlocks recommendations."""
     scored = scored_archive_stream(spark, folder)

@@ -10,8 +10,12 @@ _FOLDER = files(__package__) / "sql"
 
 
 def expected_sql(query: str) -> str:
-    """The statement for a query, with the shared definitions that it names put in front."""
-    statement = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+    """The statement for a query."""
+    return with_shared((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared(statement: str) -> str:
+    """A statement with the shared definitions that it names put in front."""
     shared = _shared_definitions()
     needed: dict[str, str] = {}
 

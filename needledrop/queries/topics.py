@@ -117,7 +117,8 @@ def resize_frames(spark: SparkSession, folder: str) -> DataFrame:
 def camera_frame_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Readable camera frames published to `output` as keyless 360 by 240 JPEGs, and read back."""
     images = read_table(spark, folder, "camera_frames").drop("captured_at")
-    landed = frames.publish_frames(images, "image_bytes", _target(spark, output, "camera-frames"))
+    topic = _target(spark, output, "camera-frames")
+    landed, _ = frames.publish_frames(images, "image_bytes", topic, f"{topic.path}-rejects")
     return landed.select(
         header_text("frame_id").cast("bigint").alias("frame_id"),
         "record_key",

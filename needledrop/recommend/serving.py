@@ -14,12 +14,15 @@ def recommendation_snapshots(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, RECOMMENDATION, "json")
 
 
-def answer_recommendations(requests: DataFrame, stored: DataFrame) -> DataFrame:
+def answer_recommendations(
+    requests: DataFrame, stored: DataFrame, with_score: bool = False
+) -> DataFrame:
     """Each 'recommendation' request with the user's stored track, if it is `found`.
 
     A table that hasn't been published yet reads as empty, so nobody is found in it.
     """
-    shown = ["track_id", "track_name", "artist_name", "album_title", "price_text", "generated_at"]
+    track = ["track_id", "track_name", "artist_name", "album_title"]
+    shown = [*track, *(["score"] if with_score else []), "price_text", "generated_at"]
     answers = (
         stored.where(F.col("user_id").isNotNull())
         .withColumns({"found": F.lit(True), "price_text": price_text(F.col("unit_price"))})

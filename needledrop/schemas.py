@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 FLAG, BYTES, INSTANT = BooleanType(), BinaryType(), TimestampType()
+LONGS = ArrayType(LONG)
 
 
 def fields(**types: DataType) -> StructType:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from needledrop.files import Location, escape_glob
-from needledrop.operators.joins import restrict_to
 from needledrop.sources.tables import empty_table
 
 SEED_VERSION = -1
 MERGE_FAN_IN = 8
+BATCHES_PER_GROUP = 256
 
 _MARKER = "_COMPLETE"
 
@@ -46,10 +46,11 @@ class VersionedTable:
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The complete writes with a version below `before`, oldest first."""
-        return [part for part in self._find("v*") if before is None or part.version < before]
+        found = self._find(f"{self._folder(None)}v*")
+        return [part for part in found if before is None or part.version < before]
 
     def has(self, version: int) -> bool:
-        return bool(self._find(f"v{version}_*"))
+        return bool(self._find(f"{self._folder(version)}v{version}_*"))
 
     def read(self) -> DataFrame:
         """The table as of its last complete write; empty if there is none."""
@@ -57,40 +58,45 @@ class VersionedTable:
 
     def superseded(self) -> list[Part]:
         """The parts that no reader needs any more, and which are therefore safe to remove."""
-        parts = self.parts()
-        settled = [p for p in parts if p.version <= parts[-1].version - self.grace_versions]
-        return sorted(set(settled) - set(self._current(settled)))
+        return self._superseded(self.parts())
+
+    def new_part(self, version: int, level: int) -> Part:
+        name = f"{self._folder(version)}v{version}_{level}_{uuid.uuid4().hex}"
+        return Part(version, level, f"{self.path}/{name}")
 
     def stage(self, rows: DataFrame, version: int, level: int = 0) -> Part:
         """Write rows without making them visible."""
-        part = Part(version, level, f"{self.path}/v{version}_{level}_{uuid.uuid4().hex}")
+        part = self.new_part(version, level)
         rows.select(*self.schema.names).write.format(self.file_format).save(part.path)
         return part
 
     def commit(self, part: Part) -> Part:
         """Make staged rows visible."""
-        definition = {
-            "kind": type(self).__name__,
-            "schema": self.schema.jsonValue(),
-            "options": self._options(),
-        }
-        Location(self.spark, f"{part.path}/{_MARKER}").write_json(definition)
+        Location(self.spark, f"{part.path}/{_MARKER}").write_json(self.definition())
+        self._written.append(part)
         return part
 
+    def definition(self) -> dict:
+        """What `define_table` needs to open this table in another process."""
+        kind, schema = type(self).__name__, self.schema.jsonValue()
+        return {"kind": kind, "schema": schema, "options": self._options()}
+
     def _options(self) -> dict:
         return {"file_format": self.file_format}
 
     def _write(self, rows: DataFrame, version: int, level: int = 0) -> Part:
-        part = self.commit(self.stage(rows, version, level))
-        self._written.append(part)
-        return part
+        return self.commit(self.stage(rows, version, level))
+
+    def _folder(self, version: int | None) -> str:
+        """The subfolder for a version's parts, or a pattern for those of all versions."""
+        return ""
 
     def _find(self, pattern: str) -> list[Part]:
         parts = []
         for marker in Location(self.spark, self.path).find(f"{pattern}/{_MARKER}"):
-            name = marker.split("/")[-2]
-            version, level, _ = name.removeprefix("v").split("_")
-            parts.append(Part(int(version), int(level), f"{self.path}/{name}"))
+            names = marker.split("/")[-2 - pattern.count("/") : -1]
+            version, level, _ = names[-1].removeprefix("v").split("_")
+            parts.append(Part(int(version), int(level), "/".join([self.path, *names])))
         return sorted(parts)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
@@ -103,9 +109,13 @@ class VersionedTable:
         """Those of the parts, given oldest first, that make up the table."""
         return list(parts)
 
-    def _clean_up(self) -> None:
+    def _superseded(self, parts: Sequence[Part]) -> list[Part]:
+        settled = [p for p in parts if p.version <= parts[-1].version - self.grace_versions]
+        return sorted(set(settled) - set(self._current(settled)))
+
+    def _clean_up(self, parts: Sequence[Part]) -> None:
         """Remove superseded parts that this object wrote; those of earlier runs are left alone."""
-        for part in set(self._written) & set(self.superseded()):
+        for part in set(self._written) & set(self._superseded(parts)):
             Location(self.spark, part.path).delete()
             self._written.remove(part)
 
@@ -121,19 +131,40 @@ class SnapshotTable(VersionedTable):
         version = self.next_version() if version is None else version
         if not self.has(version):
             self._write(rows, version)
-        self._clean_up()
+        self._clean_up(self.parts())
 
     def _current(self, parts: Sequence[Part]) -> list[Part]:
         return list(parts[-1:])
 
 
 class AppendTable(VersionedTable):
-    """A table that each batch adds its rows to exactly once."""
+    """A table that each batch adds its rows to exactly once.
+
+    Versions are kept in subfolders of BATCHES_PER_GROUP, so a batch lists a folder of bounded size.
+    A group's many small parts are merged once, when the next group begins.
+    """
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows, unless this version is there already."""
-        if not self.has(version):
-            self.commit(self.stage(rows, version))
+        """Add rows, unless the table has reached this version already."""
+        group = self._group(version)
+        if group and group[-1].version >= version:
+            return
+        self._write(rows, version)
+        if not group and len(small := self._current(self._group(version - BATCHES_PER_GROUP))) > 1:
+            self._write(self._scan(small).hint("rebalance"), small[-1].version, level=1)
+        # Whatever is older than the group before was either removed or is there to stay.
+        self._written = [p for p in self._written if p.version > version - 2 * BATCHES_PER_GROUP]
+        self._clean_up(sorted(self._written))
+
+    def _group(self, version: int) -> list[Part]:
+        return self._find(f"{self._folder(version)}v*")
+
+    def _folder(self, version: int | None) -> str:
+        return f"g{'*' if version is None else version // BATCHES_PER_GROUP}/"
+
+    def _current(self, parts: Sequence[Part]) -> list[Part]:
+        merged = {self._folder(part.version) for part in parts if part.level}
+        return [part for part in parts if part.level or self._folder(part.version) not in merged]
 
 
 class KeyedTable(VersionedTable):
@@ -175,20 +206,13 @@ class KeyedTable(VersionedTable):
             if len(run) < MERGE_FAN_IN:
                 break
             merged = self._combine(run) if retain is None else self._combine(run).where(retain)
-            parts.append(self._write(merged, version, level + 1))
-        self._clean_up()
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a version, by default as it is now.
-
-        `matching` holds some of the key columns and keeps only the rows with those values. It is
-        applied to the stored parts, so the rest of the table isn't combined.
-        """
-        return self._combine(self._current(self.parts(before)), matching)
+            # Sorted files let a filter on the first key skip most of a large part.
+            parts.append(self._write(merged.sortWithinPartitions(*self.keys), version, level + 1))
+        self._clean_up(parts)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that a recent version wrote."""
-        return self._scan(self._find(f"v{version}_0_*"))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it was before a version, by default as it is now."""
+        return self._combine(self._current(self.parts(before)))
 
     def _current(self, parts: Sequence[Part]) -> list[Part]:
         """A part has absorbed all earlier ones of a lower level."""
@@ -197,22 +221,23 @@ class KeyedTable(VersionedTable):
             current = [earlier for earlier in current if earlier.level >= part.level] + [part]
         return current
 
-    def _combine(self, parts: Sequence[Part], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts[:1]).withColumn("_age", F.lit(0))
-        for age, part in enumerate(parts[1:], start=1):
-            rows = rows.unionByName(self._scan([part]).withColumn("_age", F.lit(-age)))
-        if parts and matching is not None:
-            rows = restrict_to(rows, matching)
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan(parts)
         if len(parts) <= 1:
-            return rows.drop("_age")
+            return rows
         if self.merge:
             return self._merged(rows)
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
-        newest = rows.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("newest"))
+        folder = F.substring_index("_metadata.file_path", "/v", -1)
+        version = F.substring_index(folder, "_", 1).cast("bigint")
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, version).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*self.schema.names)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = [F.expr(aggregate).alias(name) for name, aggregate in self.merge.items()]
+        merged = [
+            F.expr(aggregate).cast(self.schema.toNullable()[name].dataType).alias(name)
+            for name, aggregate in self.merge.items()
+        ]
         return rows.groupBy(*self.keys).agg(*merged).select(*self.schema.names)
 
     def _options(self) -> dict:
@@ -221,10 +246,13 @@ class KeyedTable(VersionedTable):
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
     """Open a table that another process writes, by the definition in its newest marker."""
-    markers = Location(spark, path).find(f"v*/{_MARKER}")
+    markers = Location(spark, path).find(f"{{v*,g*/v*}}/{_MARKER}")
     if not markers:
         raise FileNotFoundError(f"no table has been published in {path}")
-    definition = Location(spark, max(markers, key=markers.get)).read_json()
+    return define_table(spark, path, Location(spark, max(markers, key=markers.get)).read_json())
+
+
+def define_table(spark: SparkSession, path: str, definition: Mapping) -> VersionedTable:
     kinds = {kind.__name__: kind for kind in (SnapshotTable, AppendTable, KeyedTable)}
     schema = StructType.fromJson(definition["schema"])
     return kinds[definition["kind"]](spark, path, schema, **definition["options"])

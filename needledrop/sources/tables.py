@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from needledrop.files import Location, escape_glob
 from needledrop.schemas import TABLES
 
+# By default Spark ignores a new file that is dated a week before the newest one it has read.
+_NO_AGE_LIMIT = "10000000d"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lives: one Parquet file, or a folder of them."""
@@ -32,7 +35,7 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or a folder's present and future files, oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pattern = escape_glob(path)

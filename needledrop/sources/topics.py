@@ -7,21 +7,20 @@ import json
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from needledrop.files import Location, escape_glob
-from needledrop.operators.running import running_count, with_running
-from needledrop.plans.workspace import materialize
 from needledrop.schemas import HEADERS, RECORD, extended
-from needledrop.sources.tables import stream_files
+from needledrop.sources.tables import empty_table, stream_files
 
 START_POLICIES = ("earliest", "latest", "none")
 
 _START = "start.json"
-_VISIBLE = "[!_.]*"
+# Each publishing task has this many offsets to itself. Spark numbers a task's rows in 33 bits.
+_OFFSETS_PER_TASK, _ROW_BITS = 2**28, 33
 _WITH_HEADERS = extended(RECORD, headers=HEADERS)
 
 
@@ -49,7 +48,8 @@ class Topic(ABC):
         """Append messages and return them as they landed; a failed write raises.
 
         Messages have `record_value` and may have `record_key` and `headers`. Those with one key
-        go to one partition, sorted by the `order` columns.
+        go to one partition. Sorting them there by the `order` columns costs a shuffle, and on
+        Kafka one task per key, so ask for it only if readers need it.
         """
         given = {name: F.col(name) for name in messages.columns}
         wire = [
@@ -140,7 +140,8 @@ class FolderTopic(Topic):
     """A topic kept as Parquet files, such as an archived one.
 
     It has one publisher at a time. Each publish is a subfolder that appears all at once, so that a
-    reader can't see a key's later records before its earlier ones.
+    reader can't see a key's later records before its earlier ones. Its files are dated in order
+    of arrival, which is how a stream with `files_per_batch` takes them. Offsets rise with gaps.
     """
 
     def __init__(
@@ -153,11 +154,10 @@ class FolderTopic(Topic):
     ):
         super().__init__(spark, name or _file_name(path))
         self.path, self.partitions, self.files_per_batch = path, partitions, files_per_batch
-        self._last_offsets: dict[int, int] = {}
-        self._scanned: set[str] = set()
+        self._end: dict[str, int] | None = None
 
     def read(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
-        records = self._load([self.path]).drop("headers")
+        records = self._load(self.path).drop("headers")
         if start_offsets is None:
             return records
         first = _by_partition(start_offsets)
@@ -174,58 +174,64 @@ class FolderTopic(Topic):
             return records
         start = Location(self.spark, f"{checkpoint}/{_START}")
         if at_end and not self._has_position(checkpoint):
-            start.write_json(self._newest_files())
+            ends = self.read().groupBy("partition_id").agg(F.max("record_offset"))
+            start.write_json(ends.collect())
         if not start.exists():
             return records
-        # A filter on file metadata skips the history without opening it.
-        end = start.read_json()
-        written = F.unix_millis("_metadata.file_modification_time")
-        known = F.col("_metadata.file_name").isin(end["files"])
-        return records.where((written >= end["written"]) & ~known).select(*RECORD.names)
+        last_known = _by_partition(dict(start.read_json()))
+        return records.where(last_known.isNull() | (F.col("record_offset") > last_known))
 
     def _append(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        last_offset = F.coalesce(_by_partition(self._scan_ends()), F.lit(-1))
-        route = F.when(F.col("record_key").isNull(), F.xxhash64("_serial"))
+        """One pass: offsets come from task and row, and each task arrives a millisecond later."""
+        end = self._find_end()
+        began = max(time.time_ns() // 1_000_000, end["millis"])
+        if order:
+            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+        task, row = F.shiftright("_serial", _ROW_BITS), F.col("_serial") % 2**_ROW_BITS
+        too_many = F.raise_error(f"a task may publish at most {_OFFSETS_PER_TASK} records")
+        row = F.when(row < _OFFSETS_PER_TASK, row).otherwise(too_many)
+        route = F.when(F.isnull("record_key"), F.xxhash64("_serial", F.lit(began)))
         route = route.otherwise(F.xxhash64("record_key"))
-        routed = materialize(
-            messages.withColumn("_serial", F.monotonically_increasing_id()).withColumn(
-                "partition_id", F.pmod(route, F.lit(self.partitions)).cast("int")
-            )
-        )
-        numbered = with_running(routed, ["partition_id"], [*order, "_serial"], _n=running_count())
-        landed = numbered.withColumns(
+        landed = messages.withColumn("_serial", F.monotonically_increasing_id()).withColumns(
             {
                 "topic": F.lit(self.name),
-                "record_offset": last_offset + F.col("_n"),
-                "broker_time": F.current_timestamp(),
+                "partition_id": F.pmod(route, F.lit(self.partitions)).cast("int"),
+                "record_offset": end["offset"] + task * _OFFSETS_PER_TASK + row,
+                "broker_time": F.timestamp_millis(began + task),
             }
         )
-        name = f"publish={uuid.uuid4().hex}"
-        draft = f"{self.path}/.{name}"
-        landed.select(*_WITH_HEADERS.names).write.parquet(draft)
-        Location(self.spark, draft).rename(name)
-        return self._load([f"{self.path}/{name}"])
-
-    def _scan_ends(self) -> dict[int, int]:
-        """Each partition's last offset, reading only what hasn't been looked at before."""
-        if unread := set(Location(self.spark, self.path).find(_VISIBLE)) - self._scanned:
-            ends = self._load(unread).groupBy("partition_id").agg(F.max("record_offset"))
-            for partition, offset in ends.collect():
-                self._last_offsets[partition] = max(offset, self._last_offsets.get(partition, -1))
-            self._scanned |= unread
-        return self._last_offsets
-
-    def _newest_files(self) -> dict:
-        """The topic's end: its latest modification time, and the files that have it."""
-        topic = Location(self.spark, self.path)
-        below = f"{{{_VISIBLE},{_VISIBLE}/{_VISIBLE}}}"
-        times = topic.find("" if topic.is_file() else below)
-        newest = max(times.values(), default=0)
-        return {"written": newest, "files": [_file_name(p) for p in times if times[p] == newest]}
-
-    def _load(self, paths: Iterable[str]) -> DataFrame:
+
+        draft, written = f"{self.path}/.{uuid.uuid4().hex}", Observation()
+        landed = landed.select(*_WITH_HEADERS.names).observe(written, *_end_columns())
+        landed.write.option("maxRecordsPerFile", 0).parquet(draft)
+        if not written.get.get("offset"):
+            Location(self.spark, draft).delete()
+            return empty_table(self.spark, _WITH_HEADERS)
+        for file in Location(self.spark, draft).find("part-*"):
+            Location(self.spark, file).set_modified(began + int(_file_name(file).split("-")[1]))
+        Location(self.spark, draft).rename(_file_name(self._publish_at(end)))
+        self._end = written.get
+        return self._load(self._publish_at(end))
+
+    def _find_end(self) -> dict[str, int]:
+        """The next free offset and millisecond. Records are read only after another publisher."""
+        if self._end is None or Location(self.spark, self._publish_at(self._end)).exists():
+            self._end = {"offset": 0, "millis": 0}
+            if Location(self.spark, self.path).exists():
+                self._end = self.read().agg(*_end_columns()).first().asDict()
+        return self._end
+
+    def _publish_at(self, end: Mapping[str, int]) -> str:
+        return f"{self.path}/publish={end['offset']}"
+
+    def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.schema(_WITH_HEADERS)
-        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True)
+        return reader.parquet(escape_glob(path), recursiveFileLookup=True)
+
+
+def _end_columns() -> list[Column]:
+    lasts = {"offset": F.max("record_offset"), "millis": F.max(F.unix_millis("broker_time"))}
+    return [F.greatest(last + 1, F.lit(0)).alias(name) for name, last in lasts.items()]
 
 
 def _file_name(path: str) -> str:

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from needledrop import schemas
 from needledrop.functions.payloads import json_text
 from needledrop.plans.tasks import ship_with_tasks
+from needledrop.sinks.views import Transform, unchanged
 from needledrop.sources.topics import Topic
 from needledrop.streaming.ingest import start_routing
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform, unchanged
+from needledrop.streaming.jobs import JobSettings, StreamJob
 
 JsonHandler = Callable[[Any], Mapping[str, Any]]
 

@@ -1,6 +1,7 @@
 """Play counters over the listen topic. Every event counts as a play, whatever its page."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from needledrop import schemas
 from needledrop.analytics.changelog import restore_counts, to_messages
 from needledrop.functions.payloads import payload_defect, with_payload
 from needledrop.functions.scoring import is_identified
-from needledrop.functions.times import arrival_order
-from needledrop.operators.running import running_count
-from needledrop.sinks.tables import SEED_VERSION, AppendTable, KeyedTable
+from needledrop.plans.workspace import cached
+from needledrop.sinks.tables import AppendTable, KeyedTable
+from needledrop.sinks.views import presenter
 from needledrop.sources.events import decode_listens, schemaless
 from needledrop.sources.topics import FolderTopic, Topic
-from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
-from needledrop.streaming.keyed_state import start_keyed_folds
+from needledrop.streaming.jobs import JobSettings, StreamJob, drain, maintain
+from needledrop.streaming.keyed_state import initial_rows, start_running_totals
+from needledrop.streaming.ordering import BY_ARRIVAL
 
 # Per counter: the payload field it counts by, its changelog topic and its per-event message.
 COUNTER_FIELDS = {"user": "userId", "artist": "artist"}
@@ -26,12 +28,6 @@ COUNTER_MESSAGES = {
 }
 
 _COUNTER_KEYS = ["counter", "counter_key"]
-_COUNTER_TABLE = schemas.fields(
-    counter=schemas.TEXT,
-    counter_key=schemas.TEXT,
-    restored_count=schemas.LONG,
-    songplays=schemas.LONG,
-)
 _USER_COUNT = schemas.fields(user_id=schemas.TEXT, songplays=schemas.LONG)
 _UNREADABLE = schemas.extended(schemas.RECORD, reason=schemas.TEXT)
 _ADDED_UP = {"songplays": "sum(songplays)"}
@@ -42,7 +38,7 @@ def start_identified_counts(records: DataFrame, settings: JobSettings) -> Stream
     job = StreamJob(records.sparkSession, "identified_play_counts", settings)
     counts = KeyedTable(job.spark, f"{job.folder}/counts", _USER_COUNT, ["user_id"], _ADDED_UP)
     unreadable = AppendTable(job.spark, f"{job.folder}/unreadable", _UNREADABLE)
-    job.offer_view(job.name, counts.read)
+    job.offer_view(job.name, counts)
     job.outputs["unreadable_records"] = unreadable.read
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -78,12 +74,12 @@ def start_play_counter(
     shown_key = F.coalesce(key, F.lit("None"))
     message = F.format_string(COUNTER_MESSAGES[counter], shown_key, "songplays")
     columns = [*schemas.RECORD_POSITION, key, "songplays", message.alias("message")]
-    return start_keyed_folds(
+    return start_running_totals(
         f"{counter}_play_counter",
         decode_listens(records, field, on_bad="drop"),
         [key],
-        arrival_order(),
-        {"songplays": running_count()},
+        BY_ARRIVAL,
+        {"songplays": F.lit(1)},
         lambda counted: counted.select(*columns),
         settings,
     )
@@ -105,39 +101,40 @@ def start_counters(
 
     Outputs are `play_counters` with both, `user_plays` and `artist_plays`. New values go to the
     topic that `changelogs` gives for a counter. After state is lost, a new job can start from the
-    records of those topics: `restore_from` is applied once, before the first batch.
+    records of those topics: `restore_from` is applied once, with the first batch.
     """
     job = StreamJob(records.sparkSession, "play_counters", settings)
-    added_up = {"restored_count": "sum(restored_count)", **_ADDED_UP}
-    table = KeyedTable(job.spark, job.folder, _COUNTER_TABLE, _COUNTER_KEYS, added_up)
-    if restore_from is not None:
-        table.seed(_restored(restore_from))
-
-    def only(counts: DataFrame, counter: str) -> DataFrame:
-        return counts.where(F.col("counter") == counter).select("counter_key", "songplays")
-
-    job.offer_view(job.name, table.read)
+    plays = decode_listens(records, *COUNTER_FIELDS.values(), on_bad="drop").selectExpr(
+        "stack(2, 'user', user_id, 'artist', artist) AS (counter, counter_key)",
+        "0L AS restored_count",
+        "1L AS songplays",
+    )
+    restored = None if restore_from is None else _restored(restore_from)
+    totals = (
+        plays.unionByName(initial_rows(job, restored, plays.schema))
+        .groupBy(*_COUNTER_KEYS)
+        .agg(*[F.sum(name).alias(name) for name in ("restored_count", "songplays")])
+    )
+    table = KeyedTable(job.spark, job.folder, totals.schema, _COUNTER_KEYS)
+    job.offer_view(job.name, table)
     for counter in COUNTER_FIELDS:
-        job.offer_view(f"{counter}_plays", lambda counter=counter: only(table.read(), counter))
+        job.offer_view(f"{counter}_plays", table, partial(one_counter, counter=counter))
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        plays = batch.selectExpr(
-            "stack(2, 'user', user_id, 'artist', artist) AS (counter, counter_key)",
-            "0L AS restored_count",
-            "1L AS songplays",
-        )
-        table.upsert(plays, batch_id)
-        if changelogs:
-            # The first batch logs the restored keys too, so the new logs stand on their own.
-            is_first = all(part.version == SEED_VERSION for part in table.parts(before=batch_id))
-            touched = None if is_first else table.changes(batch_id).select(*_COUNTER_KEYS)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            if table.has(batch_id):
+                drain(changed)
+            table.upsert(changed, batch_id)
             # A replayed batch publishes the same values again, which a changelog tolerates.
-            changed = table.read(matching=touched)
-            for counter, topic in changelogs.items():
-                topic.publish(to_messages(only(changed, counter)))
+            for counter, topic in (changelogs or {}).items():
+                topic.publish(to_messages(one_counter(changed, counter)))
+
+    return job.each_result(totals, store, "update")
+
 
-    listens = decode_listens(records, *COUNTER_FIELDS.values(), on_bad="drop")
-    return job.each_batch(listens.select("user_id", "artist"), count, cache=False)
+@presenter
+def one_counter(counts: DataFrame, counter: str) -> DataFrame:
+    return counts.where(F.col("counter") == counter).select("counter_key", "songplays")
 
 
 def _restored(changelog: DataFrame) -> DataFrame:

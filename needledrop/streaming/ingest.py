@@ -15,8 +15,9 @@ from needledrop.functions.scoring import ACTION_SCORES, with_scores
 from needledrop.plans.workspace import materialize
 from needledrop.schemas import INTERACTION_PAYLOAD, RECORD, RECORD_POSITION
 from needledrop.sinks.tables import AppendTable
+from needledrop.sinks.views import Transform
 from needledrop.sources.events import decode_listens
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform
+from needledrop.streaming.jobs import JobSettings, StreamJob
 
 
 def start_listen_ingest(

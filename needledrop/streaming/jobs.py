@@ -13,30 +13,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from needledrop.files import Location, escape_glob
 from needledrop.plans.workspace import cached, scratch_folder
-from needledrop.sinks.tables import KeyedTable, SnapshotTable
+from needledrop.sinks.tables import KeyedTable, SnapshotTable, VersionedTable
+from needledrop.sinks.views import Transform, View, unchanged
 
 BatchHandler = Callable[[DataFrame, int], None]
-Transform = Callable[[DataFrame], DataFrame]
 
 _POLL_SECONDS = 0.2
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 @dataclass(frozen=True)
 class JobSettings:
     """Where a job keeps its tables and its progress. Starting it again with both resumes it.
 
     By default a job works off what has arrived and ends. With `continuous`, it looks for new
-    records at every `interval` until it is stopped.
+    records at every `interval` until it is stopped. With `watch`, it prints that many rows of
+    each of its tables after every batch.
     """
 
     output: str
     checkpoint: str
     continuous: bool = False
     interval: str = "3 seconds"
+    watch: int = 0
 
     @classmethod
     def under(cls, folder: str, **timing) -> Self:
@@ -74,9 +72,11 @@ class StreamJob:
         progress.make_folder()
         tables.make_folder()
 
-    def offer_view(self, name: str, read: Callable[[], DataFrame]) -> None:
-        """Add an output that is also a SQL view of this name, renewed after every batch."""
-        self.outputs[name] = read
+    def offer_view(self, name: str, table: VersionedTable, present: Transform = unchanged) -> None:
+        """Add `present(table)` as an output, as a SQL view and for `open_view` elsewhere."""
+        view = View(table, present)
+        view.announce(self.settings.output, name)
+        self.outputs[name] = view.read
         self._views.append(name)
 
     def each_batch(self, stream: DataFrame, *handlers: BatchHandler, cache: bool = True) -> Self:
@@ -101,6 +101,9 @@ class StreamJob:
             is_last = self._stopping
             handle(batch, batch_id)
             self._renew_views()
+            for name in self.outputs if self.settings.watch else ():
+                print(f"{name} after batch {batch_id}")
+                self.read(name).show(self.settings.watch, truncate=False)
             # A stream with a backlog is never idle, so it waits here to be stopped between writes.
             self._interruptible = is_last
             while is_last and self.query.isActive:
@@ -116,10 +119,12 @@ class StreamJob:
         self.outputs[self.name] = lambda: reader.parquet(escape_glob(self.folder))
         return self._start(stream.writeStream.format("parquet").option("path", self.folder))
 
-    def show(self, stream: DataFrame, mode: str = "append", rows: int = 20) -> Self:
-        """Start printing the first rows of each batch's result, with values in full."""
+    def show(
+        self, stream: DataFrame, mode: str = "append", rows: int = 20, truncate: bool = False
+    ) -> Self:
+        """Start printing the first rows of each batch's result, by default with values in full."""
         writer = stream.writeStream.format("console").outputMode(mode)
-        return self._start(writer.options(numRows=rows, truncate=False))
+        return self._start(writer.options(numRows=rows, truncate=truncate))
 
     def read(self, output: str | None = None) -> DataFrame:
         """An output as of the last finished batch; by default the one named like the job."""
@@ -186,14 +191,14 @@ def maintain(
 
     def store(result: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
-            _drain(result)
+            drain(result)
         else:
             write(result, batch_id)
 
-    job.offer_view(name, lambda: present(table.read()))
+    job.offer_view(name, table, present)
     return job.each_result(totals, store, mode)
 
 
-def _drain(result: DataFrame) -> None:
+def drain(result: DataFrame) -> None:
     """Run a replayed batch without output; Spark saves an aggregate's state only as it is read."""
     result.write.format("noop").mode("append").save()

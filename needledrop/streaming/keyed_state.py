@@ -1,64 +1,94 @@
-"""Per-key state that is visible after every single event of a stream.
+"""Per-key totals that are visible after every single event, kept in Spark's state store.
 
-Spark's arbitrary-state operators hand all of a key's rows in a batch to one task. Here the state
-is a set of associative folds instead: a batch is scanned in parallel slices and continued from the
-values that earlier batches left in a keyed table.
+Spark's arbitrary-state operators hand all of a key's rows in a batch to one task. An aggregate in
+update mode doesn't: it combines rows before the shuffle, looks up only the keys of the batch, and
+emits their new totals. An event's own value is that total less the events that follow it in the
+batch, and those are summed in parallel slices.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from needledrop.operators.joins import join_by
-from needledrop.operators.running import Running, with_running
-from needledrop.plans.workspace import cached
-from needledrop.sinks.tables import AppendTable, KeyedTable
-from needledrop.sources.tables import empty_table
-from needledrop.streaming.jobs import JobSettings, StreamJob, Transform, unchanged
+from needledrop.files import Location
+from needledrop.operators.running import running_min, running_sum, with_running
+from needledrop.plans.workspace import materialize
+from needledrop.sinks.tables import AppendTable
+from needledrop.sinks.views import Transform
+from needledrop.sources.tables import empty_table, stream_files
+from needledrop.streaming.jobs import JobSettings, StreamJob
+from needledrop.streaming.ordering import Ordering
 
 
-def start_keyed_folds(
+def each_batch_with_totals(
+    job: StreamJob,
+    events: DataFrame,
+    totals: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+) -> StreamJob:
+    """Start handing over each batch's events, the rows of `totals` that they changed, and its id."""
+    both = events.select(F.struct("*").alias("event")).unionByName(
+        totals.select(F.struct("*").alias("total")), allowMissingColumns=True
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off, so work goes on in the job's.
+        rows = materialize(empty_table(job.spark, both.schema).union(batch))
+        parts = (rows.where(F.isnotnull(part)).select(f"{part}.*") for part in both.columns)
+        handle(*parts, batch_id)
+
+    return job.each_result(both, split, "update")
+
+
+def start_running_totals(
     name: str,
     events: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    folds: Mapping[str, Running],
+    ordering: Ordering,
+    amounts: Mapping[str, Column],
     emit: Transform,
     settings: JobSettings,
-    narrow: Transform = unchanged,
+    lowest: Sequence[str] = (),
 ) -> StreamJob:
-    """Give each event its key's `folds` so far, and append what `emit` makes of those rows.
+    """Give each event its key's sums of the whole `amounts` so far; append what `emit` makes of it.
 
-    Folds come from `running_fold` and its shorthands. Within a batch, events count in `order`.
-    `narrow` can first remove those of a batch's events that cannot affect what is emitted.
+    The `lowest` columns must rise with the order, and get their value in the key's first event.
     """
     job = StreamJob(events.sparkSession, name, settings)
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[how.summary.alias(fold) for fold, how in folds.items()])
-
-    def continued(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        carried = earlier.select(*keys, F.struct(*folds).alias("_earlier"))
-        so_far = {
-            fold: how.combine(F.col(fold), F.col("_earlier")[fold]) for fold, how in folds.items()
-        }
-        return join_by(rows, carried, keys, "left").withColumns(so_far).drop("_earlier")
-
-    no_events = empty_table(job.spark, events.schema)
-    no_state = summarize(no_events)
-    state = KeyedTable(job.spark, f"{job.folder}/state", no_state.schema, keys)
-    emitted_schema = emit(join_by(no_events, no_state, keys)).schema
-    emitted = AppendTable(job.spark, f"{job.folder}/emitted", emitted_schema)
+    events = events.withColumns({total: value.cast("bigint") for total, value in amounts.items()})
+    totals = events.groupBy(*keys).agg(
+        *[F.sum(total).alias(total) for total in amounts],
+        *[F.min(column).alias(column) for column in lowest],
+    )
+    emitted = AppendTable(job.spark, f"{job.folder}/emitted", emit(events).schema)
     job.outputs[name] = emitted.read
 
-    def advance(whole_batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(narrow(whole_batch)) as batch,
-            cached(state.read(before=batch_id, matching=batch.select(*keys))) as earlier,
-        ):
-            running = with_running(batch, keys, order, **folds)
-            emitted.append(emit(continued(running, earlier)), batch_id)
-            state.upsert(continued(summarize(batch), earlier), batch_id)
+    is_event = F.isnotnull(ordering.position)
+    undone = {
+        f"_before_{total}": running_sum(F.when(is_event, -F.col(total)).otherwise(F.col(total)))
+        for total in amounts
+    } | {column: running_min(F.when(~is_event, F.col(column))) for column in lowest}
+    so_far = {total: F.col(f"_before_{total}") + F.col(total) for total in amounts}
+
+    def advance(batch: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        if count := ordering.check(job, batch, batch_id):
+            rows = changed.unionByName(batch, allowMissingColumns=True)
+            walked = with_running(rows, keys, ordering.reversed_columns(), count, **undone)
+            emitted.append(emit(walked.where(is_event).withColumns(so_far)), batch_id)
+
+    return each_batch_with_totals(job, events, totals, advance)
+
 
-    return job.each_batch(events, advance, cache=False)
+def initial_rows(job: StreamJob, rows: DataFrame | None, schema: StructType) -> DataFrame:
+    """A stream that brings `rows` into a new job's first batch, and nothing on later starts."""
+    folder = f"{job.folder}/initial"
+    if not Location(job.spark, folder).exists():
+        draft = f"{job.folder}/.{uuid.uuid4().hex}"
+        Location(job.spark, draft).make_folder()
+        if rows is not None:
+            rows.write.mode("append").parquet(draft)
+        Location(job.spark, draft).rename("initial")
+    return stream_files(job.spark, folder, schema)

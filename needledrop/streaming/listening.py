@@ -4,6 +4,8 @@ Each keeps a plain count-like aggregate that no arrival order can upset, and der
 view from the stored aggregate, which is far smaller than the events.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from needledrop.analytics.audience import listener_sketches
 from needledrop.functions.scoring import is_identified
 from needledrop.functions.times import MICROS_PER_SECOND, floor_div, floor_to, is_plausible
 from needledrop.operators.ranking import top_per_group
+from needledrop.sinks.views import presenter
 from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
 
 _HOUR = 3600
@@ -34,25 +37,27 @@ def start_sessions(listens: DataFrame, settings: JobSettings, gap_seconds: int =
             F.count("track_id").alias("track_events"),
         )
     )
-
-    def sessions(stored: DataFrame) -> DataFrame:
-        # The window holds one row per slot of the calendar, however busy the account is.
-        in_time = Window.partitionBy("user_id").orderBy("slot")
-        silence = F.col("first_ts") - F.lag("last_ts").over(in_time)
-        return (
-            stored.withColumn("opens", silence > gap_seconds)
-            .withColumn("session", F.count_if("opens").over(in_time))
-            .groupBy("user_id", "session")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("event_count").alias("event_count"),
-                F.sum("track_events").alias("track_events"),
-            )
-            .drop("session")
+    present = partial(sessions, gap_seconds=gap_seconds)
+    return maintain("listening_sessions", slots, ["user_id", "slot"], settings, present)
+
+
+@presenter
+def sessions(stored: DataFrame, gap_seconds: int) -> DataFrame:
+    # The window holds one row per slot of the calendar, however busy the account is.
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    silence = F.col("first_ts") - F.lag("last_ts").over(in_time)
+    return (
+        stored.withColumn("opens", silence > gap_seconds)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("event_count").alias("event_count"),
+            F.sum("track_events").alias("track_events"),
         )
-
-    return maintain("listening_sessions", slots, ["user_id", "slot"], settings, sessions)
+        .drop("session")
+    )
 
 
 def start_hourly_chart(listens: DataFrame, settings: JobSettings, size: int = 10) -> StreamJob:
@@ -62,19 +67,21 @@ def start_hourly_chart(listens: DataFrame, settings: JobSettings, size: int = 10
         .groupBy(floor_to(F.col("ts"), _HOUR).alias("hour"), "artist")
         .agg(F.count("*").alias("songplays"))
     )
-
-    def chart(stored: DataFrame) -> DataFrame:
-        charted = top_per_group(stored, ["hour"], [F.desc("songplays"), "artist"], size)
-        before = stored.selectExpr(f"hour + {_HOUR} AS hour", "artist", "songplays AS plays_before")
-        return charted.join(before, ["hour", "artist"], "left").selectExpr(
-            "timestamp_seconds(hour) AS hour_start",
-            "place",
-            "artist",
-            "songplays",
-            "coalesce(plays_before, 0) AS previous_plays",
-        )
-
-    return maintain("hourly_chart", plays, ["hour", "artist"], settings, chart)
+    present = partial(chart, size=size)
+    return maintain("hourly_chart", plays, ["hour", "artist"], settings, present)
+
+
+@presenter
+def chart(stored: DataFrame, size: int) -> DataFrame:
+    charted = top_per_group(stored, ["hour"], [F.desc("songplays"), "artist"], size)
+    before = stored.selectExpr(f"hour + {_HOUR} AS hour", "artist", "songplays AS plays_before")
+    return charted.join(before, ["hour", "artist"], "left").selectExpr(
+        "timestamp_seconds(hour) AS hour_start",
+        "place",
+        "artist",
+        "songplays",
+        "coalesce(plays_before, 0) AS previous_plays",
+    )
 
 
 def start_artist_listeners(listens: DataFrame, settings: JobSettings) -> StreamJob:
@@ -99,27 +106,31 @@ def start_spike_alerts(
     """
     minute = floor_div(F.unix_micros("broker_time"), _MINUTE_MICROS)
     arrivals = records.groupBy(minute.alias("minute")).agg(F.count("*").alias("record_count"))
-
-    def alerts(stored: DataFrame) -> DataFrame:
-        # Each minute adds itself to the baselines it is part of, which needs no global window.
-        followers = f"explode(sequence(minute + 1, minute + {baseline_minutes})) AS minute"
-        recent = stored.selectExpr(followers, "record_count").groupBy("minute")
-        recent = recent.agg(F.sum("record_count").alias("recent"))
-        count = F.col("record_count")
-        spike = (
-            (count >= min_records)
-            & (count * baseline_minutes >= factor * F.col("recent"))
-            & (F.col("minute") >= stored.agg(F.min("minute")).scalar() + baseline_minutes)
-        )
-        return (
-            stored.join(recent, "minute", "left")
-            .fillna({"recent": 0})
-            .select(
-                F.timestamp_micros(F.col("minute") * _MINUTE_MICROS).alias("minute_start"),
-                count,
-                (F.col("recent") / baseline_minutes).alias("baseline"),
-                spike.alias("spike"),
-            )
+    present = partial(
+        alerts, baseline_minutes=baseline_minutes, factor=factor, min_records=min_records
+    )
+    return maintain("traffic_alerts", arrivals, ["minute"], settings, present)
+
+
+@presenter
+def alerts(stored: DataFrame, baseline_minutes: int, factor: int, min_records: int) -> DataFrame:
+    # Each minute adds itself to the baselines it is part of, which needs no global window.
+    followers = f"explode(sequence(minute + 1, minute + {baseline_minutes})) AS minute"
+    recent = stored.selectExpr(followers, "record_count").groupBy("minute")
+    recent = recent.agg(F.sum("record_count").alias("recent"))
+    count = F.col("record_count")
+    spike = (
+        (count >= min_records)
+        & (count * baseline_minutes >= factor * F.col("recent"))
+        & (F.col("minute") >= stored.agg(F.min("minute")).scalar() + baseline_minutes)
+    )
+    return (
+        stored.join(recent, "minute", "left")
+        .fillna({"recent": 0})
+        .select(
+            F.timestamp_micros(F.col("minute") * _MINUTE_MICROS).alias("minute_start"),
+            count,
+            (F.col("recent") / baseline_minutes).alias("baseline"),
+            spike.alias("spike"),
         )
-
-    return maintain("traffic_alerts", arrivals, ["minute"], settings, alerts)
+    )

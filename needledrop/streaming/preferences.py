@@ -1,6 +1,7 @@
 """Live tables of what users like, from a stream of scored interactions."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from needledrop.analytics import preferences
 from needledrop.functions.scoring import MIN_INTERACTIONS
-from needledrop.operators.ranking import top_per_group
-from needledrop.operators.running import running_count, running_min, running_sum
 from needledrop.sinks.tables import KeyedTable
-from needledrop.streaming.jobs import BatchHandler, JobSettings, StreamJob, Transform, maintain
-from needledrop.streaming.keyed_state import start_keyed_folds
+from needledrop.sinks.views import Transform, presenter
+from needledrop.streaming.console import start_watch
+from needledrop.streaming.jobs import BatchHandler, JobSettings, StreamJob, maintain
+from needledrop.streaming.keyed_state import start_running_totals
+from needledrop.streaming.ordering import BY_SEQ
 
 
 class SummedView(NamedTuple):
@@ -32,40 +34,52 @@ class SummedView(NamedTuple):
         schema = self.totals(scored).schema
         added_up = {name: f"sum({name})" for name in schema.names if name not in self.keys}
         table = KeyedTable(job.spark, f"{job.folder}/{self.name}", schema, self.keys, added_up)
-        job.offer_view(self.name, lambda: self.present(table.read()))
+        job.offer_view(self.name, table, self.present)
         return lambda batch, batch_id: table.upsert(self.totals(batch), batch_id)
 
 
 def user_view(min_interactions: int = MIN_INTERACTIONS) -> SummedView:
     """`user_interactions`: active users with their count and total score."""
-
-    def active(stored: DataFrame) -> DataFrame:
-        return preferences.active_only(stored, min_interactions)
-
+    active = partial(active_users, min_interactions=min_interactions)
     return SummedView("user_interactions", ["user_id"], preferences.user_totals, active)
 
 
 def artist_view() -> SummedView:
     """`artist_preferences`: the artists each user likes, highest score first."""
-    keys = ["user_id", "artist_name"]
 
     def totals(scored: DataFrame) -> DataFrame:
         return preferences.preference_totals(scored, "artist", "artist_name")
 
-    def liked(stored: DataFrame) -> DataFrame:
-        return preferences.liked_only(stored, "artist").orderBy(F.desc("artist_score"), *keys)
-
-    return SummedView("artist_preferences", keys, totals, liked)
+    return SummedView("artist_preferences", ["user_id", "artist_name"], totals, liked_artists)
 
 
 def track_view() -> SummedView:
     """`track_revenue`: popular tracks, highest revenue score first."""
-    keys = preferences.TRACK_KEYS
+    return SummedView("track_revenue", preferences.TRACK_KEYS, preferences.track_totals, by_revenue)
+
+
+@presenter
+def active_users(totals: DataFrame, min_interactions: int) -> DataFrame:
+    return preferences.active_only(totals, min_interactions)
+
 
-    def popular(stored: DataFrame) -> DataFrame:
-        return preferences.popular_only(stored).orderBy(F.desc("revenue_score"), *keys)
+@presenter
+def liked_artists(totals: DataFrame) -> DataFrame:
+    liked = preferences.liked_only(totals, "artist")
+    return liked.orderBy(F.desc("artist_score"), "user_id", "artist_name")
 
-    return SummedView("track_revenue", keys, preferences.track_totals, popular)
+
+@presenter
+def by_revenue(totals: DataFrame) -> DataFrame:
+    return preferences.popular_only(totals).orderBy(*preferences.revenue_order())
+
+
+def start_revenue_watch(
+    scored: DataFrame, settings: JobSettings, rows: int = 20, truncate: bool = False
+) -> StreamJob:
+    """Print the tracks with the highest revenue score after every batch."""
+    ranking = by_revenue(preferences.track_totals(scored)).limit(rows)
+    return start_watch("revenue_ranking", ranking, settings, "complete", rows, truncate)
 
 
 def start_backfilled_scores(
@@ -95,7 +109,7 @@ def start_backfilled_scores(
     live = as_totals(scored, "live")
     table = KeyedTable(job.spark, job.folder, live.schema, ["user_id", "artist_name"], merge)
     table.seed(as_totals(archive, "archive"))
-    job.offer_view(job.name, table.read)
+    job.offer_view(job.name, table)
     return job.each_batch(live, table.upsert, cache=False)
 
 
@@ -107,7 +121,7 @@ def start_seen_tracks(interactions: DataFrame, settings: JobSettings) -> StreamJ
     latest = {"last_seq": "max(last_seq)", "last_action": "max_by(last_action, last_seq)"}
     job = StreamJob(interactions.sparkSession, "seen_tracks", settings)
     table = KeyedTable(job.spark, job.folder, actions.schema, ["user_id", "track_id"], latest)
-    job.offer_view(job.name, table.read)
+    job.offer_view(job.name, table)
     return job.each_batch(actions, table.upsert, cache=False)
 
 
@@ -115,20 +129,13 @@ def start_unlock_notices(
     scored: DataFrame, settings: JobSettings, min_interactions: int = MIN_INTERACTIONS
 ) -> StreamJob:
     """Append one notice per user, in the batch whose event unlocks their recommendations."""
-    folds = {
-        "interactions": running_count(),
-        "first_seq": running_min("seq"),
-        "score_at_unlock": running_sum("action_score"),
-    }
+    amounts = {"interactions": F.lit(1), "score_at_unlock": F.col("action_score")}
 
     def notices(events: DataFrame) -> DataFrame:
         unlocking = events.where(F.col("interactions") == min_interactions)
         return unlocking.selectExpr("user_id", "first_seq", "seq AS unlock_seq", "score_at_unlock")
 
-    def earliest(batch: DataFrame) -> DataFrame:
-        return top_per_group(batch, ["user_id"], ["seq"], min_interactions).drop("place")
-
-    events = scored.select("user_id", "seq", "action_score")
-    return start_keyed_folds(
-        "unlocks", events, ["user_id"], ["seq"], folds, notices, settings, narrow=earliest
+    events = scored.selectExpr("user_id", "seq", "action_score", "seq AS first_seq")
+    return start_running_totals(
+        "unlocks", events, ["user_id"], BY_SEQ, amounts, notices, settings, lowest=["first_seq"]
     )

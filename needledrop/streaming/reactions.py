@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from needledrop import schemas
 from needledrop.functions.times import MICROS_PER_SECOND, floor_to
+from needledrop.operators.joins import restrict_to
 from needledrop.operators.running import running_min, with_running
 from needledrop.plans.workspace import cached
 from needledrop.sinks.tables import KeyedTable
+from needledrop.sinks.views import presenter
 from needledrop.streaming.jobs import JobSettings, StreamJob
 
 REACTIONS = ("like", "dislike", "skip")
@@ -42,25 +44,32 @@ def start_reaction_matches(
         job.spark,
         f"{job.folder}/actions",
         relevant.schema,
-        [*_PAIR, "slot", "action_id", "action_type"],
+        ["slot", *_PAIR, "action_id", "action_type"],
         {"micros": "min(micros)"},
     )
     matches = KeyedTable(
         job.spark, f"{job.folder}/matches", _MATCH, ["action_id", *_PAIR], {"first": "min(first)"}
     )
-    shown = ["action_id", *_PAIR, "first.reaction_id", "first.reaction", "first.reaction_micros"]
-    job.offer_view(job.name, lambda: matches.read().select(*shown))
+    job.offer_view(job.name, matches, flat_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("slot") - limit, F.max("slot") + limit).first()
+        # The range reaches the scan, which then skips the actions of all other times.
+        in_range = stored.read(before=batch_id).where(F.col("slot").between(first, last))
         slots = f"explode(array(slot - {limit}, slot, slot + {limit})) AS slot"
-        close_in_time = batch.selectExpr(*_PAIR, slots)
-        with cached(stored.read(before=batch_id, matching=close_in_time)) as nearby:
+        with cached(restrict_to(in_range, batch.selectExpr(*_PAIR, slots))) as nearby:
             matches.upsert(_first_reactions(batch.unionByName(nearby), limit), batch_id)
         stored.upsert(batch, batch_id)
 
     return job.each_batch(relevant, match)
 
 
+@presenter
+def flat_matches(matches: DataFrame) -> DataFrame:
+    reaction = ["first.reaction_id", "first.reaction", "first.reaction_micros"]
+    return matches.select("action_id", *_PAIR, *reaction)
+
+
 def _first_reactions(actions: DataFrame, limit: int) -> DataFrame:
     """An as-of match: walking back in time, each play takes the earliest reaction passed so far."""
     is_play = F.col("action_type") == "play"

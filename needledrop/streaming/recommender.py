@@ -1,35 +1,55 @@
 """The live recommender and the user profiles behind it.
 
-A profile is not one growing value per user but the user's rows in a keyed table: one per artist
-name and track, with the events, score and first position there. A shared account's profile is
-thus spread over many tasks like any other data.
+A profile is not one growing value per user but many rows in Spark's state store, by artist and by
+track. A shared account's profile is thus spread over many tasks, and a batch reads only the rows
+that its own events change.
 """
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needledrop.functions.scoring import ACTION_SCORES, MIN_INTERACTIONS
-from needledrop.functions.times import arrival_order, iso_utc
-from needledrop.operators.joins import join_by
-from needledrop.operators.ranking import Shelves
-from needledrop.plans.workspace import cached
-from needledrop.recommend.picks import USER, USER_ARTIST, artist_shelves, as_activity, latest_picks
-from needledrop.schemas import RECOMMENDATION
+from needledrop.operators.joins import join_by, join_static
+from needledrop.recommend import offers
+from needledrop.recommend.picks import USER, USER_ARTIST, artist_shelves, as_activity
 from needledrop.sinks.tables import KeyedTable
+from needledrop.sinks.views import View, presenter
 from needledrop.sources.events import decode_interactions
 from needledrop.streaming import preferences
-from needledrop.streaming.jobs import BatchHandler, JobSettings, StreamJob
+from needledrop.streaming.jobs import JobSettings, StreamJob, maintain
+from needledrop.streaming.keyed_state import each_batch_with_totals
+from needledrop.streaming.ordering import BY_ARRIVAL, BatchNote
 
 _RECOMMENDER = "recommendations"
 
 
-def recommendation_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that a live recommender keeps below `output`, for any process to read."""
-    return KeyedTable(spark, f"{output}/{_RECOMMENDER}/picks", RECOMMENDATION, USER)
+class _LiveCatalog:
+    """The ranked `shelves` and their `digest`, loaded again when they have served their time."""
+
+    def __init__(self, load: Callable[[], DataFrame], seconds: float):
+        self._load, self._seconds, self._due = load, seconds, None
+        self._reload()
+
+    def refresh(self) -> None:
+        if self._due is not None and time.monotonic() >= self._due:
+            self._reload()
+        self._due = self._due or time.monotonic() + self._seconds
+
+    def _reload(self) -> None:
+        self.shelves, self._due = artist_shelves(self._load()), None
+        self.digest = self.shelves.items.selectExpr("nvl(bit_xor(xxhash64(*)), 0)").first()[0]
+
+
+def recommendation_table(spark: SparkSession, output: str) -> View:
+    """The row per user that a live recommender keeps below `output`, for any process to read."""
+    path = f"{output}/{_RECOMMENDER}/offers"
+    table = KeyedTable(spark, path, offers.OFFERS, USER_ARTIST, offers.NEWEST_OFFERS)
+    return View(table, recommendations)
 
 
 def start_recommender(
@@ -41,52 +61,62 @@ def start_recommender(
     min_events: int = MIN_INTERACTIONS,
     catalog_seconds: float = 600,
 ) -> StreamJob:
-    """Turn the interaction topic into `recommendations` and three preference views, in one pass.
+    """Turn the interaction topic into `recommendations` and three preference views, in one query.
 
     The table starts as `saved`, if given. It always holds what picking after every single event
-    would have left, however the events were batched. `load_catalog` returns the playable tracks;
-    they are loaded and ranked again every `catalog_seconds`.
+    would have left, however the events were batched. `load_catalog` returns the playable tracks.
+    They are loaded again every `catalog_seconds`, and if they have changed, all offers are renewed.
     """
-    scored = decode_interactions(records, scores).drop("client_time", "track_length_ms")
     job = StreamJob(records.sparkSession, _RECOMMENDER, settings)
-    table = recommendation_table(job.spark, settings.output)
+    table, present = recommendation_table(job.spark, settings.output)
     if saved is not None:
-        table.seed(saved)
-    job.offer_view(job.name, table.read)
-    started = time.monotonic()
-
-    @lru_cache(maxsize=1)
-    def shelves_during(period: float) -> Shelves:
-        return artist_shelves(load_catalog())
-
-    def pick(activity: DataFrame, batch_id: int) -> None:
-        shelves = shelves_during((time.monotonic() - started) // catalog_seconds)
-        picks = latest_picks(activity, shelves.named_in(activity), min_events)
-        # Stored profile rows are sums, so only a pick made at one of this batch's events is news.
-        fresh = picks.where(F.col("last_position.batch") == batch_id)
-        table.upsert(fresh.withColumn("generated_at", iso_utc(F.current_timestamp())), batch_id)
+        table.seed(offers.saved_offers(saved))
+    job.offer_view(job.name, table, present)
 
+    catalog, last_digest = _LiveCatalog(load_catalog, catalog_seconds), BatchNote(job, "catalog")
+    events = _placed(decode_interactions(records, scores), catalog.shelves.items)
     views = [preferences.user_view(min_events), preferences.artist_view(), preferences.track_view()]
-    summing = [view.attach(job, scored) for view in views]
-    return job.each_batch(scored, _with_profiles(job, scored, arrival_order(), pick), *summing)
+    summing = [view.attach(job, events) for view in views]
+
+    def advance(batch: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        digest = last_digest.before(batch_id)
+        if count := BY_ARRIVAL.check(job, batch, batch_id):
+            catalog.refresh()
+            if digest not in (None, catalog.digest):
+                changed = _with_untouched(changed, table.read(before=batch_id))
+            digest = catalog.digest
+            with ThreadPoolExecutor(len(summing)) as pool:
+                in_this_job = inheritable_thread_target(job.spark)
+                sums = [pool.submit(in_this_job(add), batch, batch_id) for add in summing]
+                renewed = offers.renewed_offers(batch, changed, catalog.shelves, min_events, count)
+                table.upsert(renewed.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+                for outcome in sums:
+                    outcome.result()
+        last_digest.save(batch_id, digest)
+
+    return each_batch_with_totals(job, events, offers.profile_totals(events), advance)
 
 
 def start_profile_summaries(
     scored: DataFrame, settings: JobSettings, order: Sequence[str] = ("seq",)
 ) -> StreamJob:
-    """The view `user_profiles`, in which each batch renews the rows of the users it touched."""
-    job = StreamJob(scored.sparkSession, "user_profiles", settings)
-    schema = summarize_profiles(as_activity(scored, F.struct(*order))).schema
-    table = KeyedTable(job.spark, f"{job.folder}/summaries", schema, USER)
-    job.offer_view(job.name, table.read)
+    """The view `user_profiles`. Each batch publishes the parts of profiles that it changed."""
+    keys = [*USER_ARTIST, "track_id"]
+    activity = as_activity(scored, F.struct(*order)).groupBy(*keys)
+    totals = activity.agg(
+        F.sum("events").alias("events"),
+        F.sum("score").alias("score"),
+        F.min("position").alias("position"),
+    )
+    return maintain("user_profiles", totals, keys, settings, summarize_profiles)
 
-    def publish(activity: DataFrame, batch_id: int) -> None:
-        table.upsert(summarize_profiles(activity), batch_id)
 
-    needed = scored.select(*USER_ARTIST, "track_id", "action_score", *order)
-    return job.each_batch(needed, _with_profiles(job, needed, order, publish))
+@presenter
+def recommendations(stored: DataFrame) -> DataFrame:
+    return offers.best_offers(stored)
 
 
+@presenter
 def summarize_profiles(activity: DataFrame) -> DataFrame:
     """Per user: the events, the distinct tracks and artists, and the best-liked artist."""
     per_artist = activity.groupBy(*USER_ARTIST).agg(
@@ -112,26 +142,25 @@ def summarize_profiles(activity: DataFrame) -> DataFrame:
     )
 
 
-def _with_profiles(
-    job: StreamJob, scored: DataFrame, order: Sequence[Column | str], handle: BatchHandler
-) -> BatchHandler:
-    """A handler that gives `handle` a batch's events with their users' profiles, as activity."""
-
-    def activity_of(events: DataFrame, batch_id: int) -> DataFrame:
-        return as_activity(events, F.struct(F.lit(batch_id).cast("bigint").alias("batch"), *order))
+def _placed(scored: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Events as `offers` takes them.
 
-    profiles = KeyedTable(
-        job.spark,
-        f"{job.folder}/profiles",
-        activity_of(scored, 0).schema,
-        [*USER_ARTIST, "track_id"],
-        {"events": "sum(events)", "score": "sum(score)", "position": "min(position)"},
+    An event may misspell its artist, so its track counts as seen under the catalog's spelling. For
+    a track released since the job started, the event's own spelling has to do.
+    """
+    listed = tracks.selectExpr("track_id", "artist_name AS shelf_artist")
+    needed = scored.drop("client_time", "track_length_ms")
+    return join_static(needed, listed, "track_id", F.col("record_offset")).withColumns(
+        {
+            "shelf_artist": F.coalesce("shelf_artist", "artist_name"),
+            "position": offers.as_position(BY_ARRIVAL.columns()),
+            "countdown": offers.as_position(BY_ARRIVAL.reversed_columns()),
+        }
     )
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        events = activity_of(batch, batch_id)
-        with cached(profiles.read(before=batch_id, matching=batch.select(*USER))) as earlier:
-            handle(events.unionByName(earlier), batch_id)
-        profiles.upsert(events, batch_id)
 
-    return advance
+def _with_untouched(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored pairs that the batch left alone, so that a new catalog reaches them too."""
+    touched = changed.select(*USER_ARTIST)
+    others = join_by(offers.stored_profiles(stored), touched, USER_ARTIST, "left_anti")
+    return changed.unionByName(others, allowMissingColumns=True)

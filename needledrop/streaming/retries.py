@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from needledrop import schemas
-from needledrop.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, arrival_order, floor_to
+from needledrop.functions.times import MICROS_PER_SECOND, arrival_order, floor_to
 from needledrop.plans.workspace import cached
 from needledrop.sinks.tables import AppendTable, KeyedTable
 from needledrop.streaming.jobs import JobSettings, StreamJob
@@ -18,13 +18,14 @@ def start_retry_filter(
     records: DataFrame,
     settings: JobSettings,
     within_seconds: int = 600,
-    memory_seconds: int = SECONDS_PER_DAY,
+    memory_seconds: int | None = None,
 ) -> StreamJob:
     """Append each record unless the same key and value arrived at most `within_seconds` before.
 
     A dropped copy prolongs the chain, which `dropDuplicatesWithinWatermark` doesn't do. Copies are
     first reduced to one row per time slot as long as the limit, since only a slot's first copy can
-    stay. Fingerprints are kept for `memory_seconds`, in case one partition lags behind the others.
+    stay. Fingerprints are never forgotten, unless `memory_seconds` says how far one partition may
+    lag behind the others.
     """
     limit = within_seconds * MICROS_PER_SECOND
     job = StreamJob(records.sparkSession, "deduplicated_records", settings)
@@ -38,7 +39,9 @@ def start_retry_filter(
             since = slots.agg(F.min("slot")).first()[0] - limit
             earlier = seen.read(before=batch_id).where(F.col("slot") >= since)
             kept.append(_chain_starts(slots, earlier, limit), batch_id)
-            remembered = F.col("slot") >= since - memory_seconds * MICROS_PER_SECOND
+            remembered = None
+            if memory_seconds is not None:
+                remembered = F.col("slot") >= since - memory_seconds * MICROS_PER_SECOND
             seen.upsert(slots, batch_id, retain=remembered)
 
     return job.each_batch(records, filter_batch)

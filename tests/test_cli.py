@@ -41,6 +41,26 @@ def test_published_actions_can_be_streamed_and_the_table_read(spark, tmp_path):
     places = ["--topic", topic, "--output", output, "--checkpoint", str(tmp_path / "checkpoint")]
     cli.main(["publish", "actions", data_folder("sf0.001"), "--topic", topic])
     cli.main(["stream", "user-interactions", *places])
-    cli.main(["read", f"{output}/user_interactions", "--output", copy])
+    cli.main(["read", f"{output}/user_interactions", "--stored", "--output", copy])
     counted = sum(row.interaction_count for row in spark.read.parquet(copy).collect())
     assert counted == FolderTopic(spark, topic).read().count() > 0
+
+    cli.main(["read", f"{output}/user_interactions", "--output", f"{copy}-finished"])
+    active = spark.read.parquet(copy).where("interaction_count >= 10")
+    assert bag(spark.read.parquet(f"{copy}-finished")) == bag(active)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "shown", "times"),
+    [
+        (["play-counter", "--counter=artist"], "Artist Kite has been played 2 times.", 1),
+        (["window-updates", "--window=1 hour", "--slide=20 minutes"], "|paid |2 ", 3),
+        (["location-counts", "--mode=complete"], "location_counts after batch", 2),
+    ],
+)
+def test_jobs_take_their_own_flags_and_can_be_watched(tmp_path, capsys, arguments, shown, times):
+    for offset in range(2):
+        add_file(tmp_path / "topic", records([{"artist": "Kite", "level": "paid", "ts": 9999}], offset))
+    places = [f"--{to}={tmp_path / to}" for to in ("topic", "output", "checkpoint")]
+    cli.main(["stream", *arguments, *places, "--batch-size=1", "--watch=5"])
+    assert capsys.readouterr().out.count(shown) == times

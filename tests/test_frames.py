@@ -6,12 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from needledrop.functions.headers import header_text
 from needledrop.functions.jpeg import encode_jpeg
 from needledrop.functions.png import decode_png, resize_bilinear
-from needledrop.publishing.frames import resize
+from needledrop.publishing.frames import publish_frames, resize
+from needledrop.publishing.webcam import publish_jpeg_folder
 from needledrop.queries import topics
+from needledrop.sources.tables import read_table
+from needledrop.sources.topics import FolderTopic
 from tests.images import bilinear_pixel, png_file, random_pixels
-from tests.support import data_folder, table_rows
+from tests.support import bag, data_folder, table_rows
 
 SHAPES = st.tuples(st.integers(1, 9), st.integers(1, 9), st.integers(1, 4))
 
@@ -106,3 +110,27 @@ def test_published_frames_are_keyless_jpegs_of_the_resized_pixels(spark):
         expected = np.frombuffer(resized[row.frame_id], np.uint8).reshape(240, 360, 3)
         assert row.record_key is None and row.byte_count < expected.size / 10
         assert np.abs(decode_with_java(spark, row.record_value) - expected).mean() < 8
+
+
+def test_every_frame_is_published_or_rejected(spark, awkward_folder, tmp_path):
+    frames, rejects = read_table(spark, awkward_folder, "camera_frames"), str(tmp_path / "rejects")
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    landed, _ = publish_frames(frames, "image_bytes", topic, rejects)
+    published = bag(landed.select(header_text("frame_id").cast("bigint")))
+    assert published.total() == 4
+    assert published + bag(spark.read.parquet(rejects), "frame_id") == bag(frames, "frame_id")
+
+
+def test_a_folder_of_jpegs_is_published_and_other_files_are_set_aside(spark, tmp_path):
+    whole = encode_jpeg(random_pixels(50, 30), 90)
+    good = dict.fromkeys(["a+b 50%.jpg", "_DSC0001.jpg", "märz/é.jpg"], whole)
+    bad = {"empty.jpg": b"", "cut.jpg": whole[:-200], "notes": b"text", "shell": b"\xff\xd8\xff\xd9"}
+    (tmp_path / "web cam" / "märz").mkdir(parents=True)
+    for name, content in (good | bad).items():
+        (tmp_path / "web cam" / name).write_bytes(content)
+    topic, rejects = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "rejects")
+    publish_jpeg_folder(str(tmp_path / "web cam"), topic, rejects)
+
+    assert bag(spark.read.parquet(rejects)) == bag(zip(bad))
+    [((key, value), copies)] = bag(topic.read(), "record_key", "record_value").items()
+    assert (key, copies, decode_with_java(spark, value).shape) == (None, len(good), (240, 360, 3))

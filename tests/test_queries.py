@@ -10,6 +10,7 @@ from needledrop.queries.statements import expected_sql, stated_queries
 from tests import awkward
 from tests.support import assert_matches_sql, data_folder
 
+READ_THE_CLOCK = {"live_recommender", "player_to_recommendation"}
 CASES = [(name, tables) for name in stated_queries() for tables in ("typical", "awkward")]
 CASES += [(name, "empty") for name in named_queries()]
 
@@ -26,7 +27,7 @@ def checks(request, spark, awkward_folder, tmp_path_factory) -> Iterator[dict[st
         if tables == "empty":
             assert result.collect() == []
         else:
-            timeless = result.drop("generated_at") if name == "live_recommender" else result
+            timeless = result.drop("generated_at") if name in READ_THE_CLOCK else result
             assert_matches_sql(timeless, expected_sql(name), folders[tables])
 
     selected = [item for item in request.session.items if item.module is request.module]

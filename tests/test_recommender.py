@@ -1,13 +1,16 @@
 """The recommendation rule on hand-made histories, in batch and live."""
 
 import datetime
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from needledrop import schemas
 from needledrop.analytics import preferences
-from needledrop.functions.scoring import with_scores
+from needledrop.functions.scoring import ACTION_SCORES, with_scores
+from needledrop.operators import joins
 from needledrop.publishing.player import publish_actions
 from needledrop.queries.recommendations import lookup_recommendations
 from needledrop.recommend import picks
@@ -140,13 +143,63 @@ def test_the_catalog_is_read_again_when_it_is_due(spark, playable, settings, tmp
     assert bag(job.result(), *PICK) == bag([("fan", 3, 11)])
 
 
+def test_a_new_catalog_reaches_offers_that_no_event_touches(spark, playable, settings, tmp_path):
+    def run(catalog, user: str, first_offset: int):
+        play = {"user_id": user, "action_type": "play", "track_id": 1, "artist_name": "A"}
+        add_file(tmp_path / "topic", records([play] * 10, first_offset))
+        stream = FolderTopic(spark, str(tmp_path / "topic")).stream()
+        return bag(start_recommender(stream, lambda: catalog, settings).result(), *PICK)
+
+    assert run(playable, "early", 0) == bag([("early", 2, 10)])
+    without = playable.where("track_id <> 2")
+    assert run(without, "late", 10) == bag([("early", 3, 10), ("late", 3, 10)])
+
+
+def picked_one_by_one(history: list[dict]) -> list[tuple]:
+    counts, scores, seen, picked = Counter(), defaultdict(Counter), defaultdict(set), {}
+    for event in history:
+        user = event["user_id"]
+        counts[user] += 1
+        scores[user][event["artist_name"]] += ACTION_SCORES[event["action_type"]]
+        seen[user].add(event["track_id"])
+        offers = [
+            (-score, met, -(PRICES[track] or 99), track)
+            for met, (artist, score) in enumerate(scores[user].items())
+            for track in ARTISTS
+            if score > 0 and ARTISTS[track] == artist and track not in seen[user]
+        ]
+        if offers and counts[user] >= 10:
+            picked[user] = (user, min(offers)[-1], -min(offers)[0])
+    return list(picked.values())
+
+
+def test_live_picks_equal_picking_after_every_event(spark, playable, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    dice = random.Random(3)
+    history = [
+        {
+            "user_id": dice.choice([None, str(dice.randrange(250)), str(dice.randrange(250))]),
+            "action_type": dice.choice(list(ACTION_SCORES)),
+            "track_id": dice.choices([track, None, 99], [20, 1, 1])[0],
+            "artist_name": dice.choices([ARTISTS[track], "B", "b", None], [12, 1, 1, 1])[0],
+        }
+        for track in dice.choices(list(ARTISTS), k=6000)
+    ]
+    for first in range(0, len(history), 1500):
+        add_file(tmp_path / "topic", records(history[first : first + 1500], first))
+    stream = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1).stream()
+    job = start_recommender(stream, lambda: playable, settings)
+    assert bag(job.result(), *PICK) == bag(picked_one_by_one(history))
+
+
 def test_from_button_presses_to_an_answered_request(spark, playable, settings, tmp_path):
     presses = [
         event | {"action_id": -number, "acted_at": NOON + datetime.timedelta(seconds=number)}
         for number, event in enumerate(events())
     ]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    publish_actions(frame(spark, presses[::-1], schemas.TABLES["player_actions"]), playable, topic)
+    actions = frame(spark, presses[::-1], schemas.TABLES["player_actions"])
+    publish_actions(actions, playable, topic, ordered=True)
     start_recommender(topic.stream(), lambda: playable, settings).wait()
 
     asking = [(number, "recommendation", user, NOON) for number, user in enumerate(HISTORIES)]

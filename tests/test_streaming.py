@@ -6,6 +6,7 @@ The events, and the broken payloads among them, are made up for the tests.
 import dataclasses
 import threading
 import time
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,14 +14,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from needledrop.operators.running import running_fold
+from needledrop import schemas
+from needledrop.functions.times import arrival_order
+from needledrop.sinks import tables
 from needledrop.sinks.tables import VersionedTable
+from needledrop.sinks.views import open_view
 from needledrop.sources.events import decode_interactions, decode_listens
 from needledrop.sources.topics import FolderTopic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
-from needledrop.streaming.jobs import StreamJob
-from needledrop.streaming.keyed_state import start_keyed_folds
-from tests.support import add_file, bag, records
+from needledrop.streaming.console import start_watch
+from needledrop.streaming.jobs import StreamJob, maintain
+from needledrop.streaming.processors import start_keyed_processor
+from needledrop.streaming.retries import start_retry_filter
+from tests.support import add_file, bag, configured, record, records
 
 
 class Feed:
@@ -116,19 +122,124 @@ def test_a_late_event_joins_two_sessions(feed, settings):
 
 def test_callers_can_keep_their_own_state_per_key(feed, settings):
     feed.send_times([1, 4], [2, 1])
-    flags = running_fold("ts", F.bit_or, lambda a, b: F.coalesce(a.bitwiseOR(b), a, b))
-    job = start_keyed_folds(
-        "flags",
-        decode_listens(feed.stream),
-        ["user_id"],
-        ["record_offset"],
-        {"flags": flags},
-        lambda events: events.select("record_offset", "flags"),
-        settings,
-    )
+
+    def add_flag(flags: int, event: dict) -> tuple[int, dict]:
+        return flags | event["ts"], event | {"flags": flags | event["ts"]}
+
+    result = schemas.fields(record_offset=schemas.LONG, flags=schemas.LONG)
+    listens = decode_listens(feed.stream)
+    job = start_keyed_processor("flags", listens, ["user_id"], 0, add_flag, result, settings)
     assert bag(job.result()) == bag([(0, 1), (1, 5), (2, 7), (3, 7)])
 
 
+def test_a_callers_state_outlives_a_crash_and_keeps_null_and_empty_keys_apart(feed, settings):
+    def previous(history: list, event: dict) -> tuple[list, dict | None]:
+        history.append(event["ts"])
+        return history, {"user": event["user_id"], "ts": history[-2]} if history[1:] else None
+
+    def run() -> StreamJob:
+        result = schemas.fields(user=schemas.TEXT, ts=schemas.LONG)
+        listens = decode_listens(feed.stream)
+        return start_keyed_processor("lag", listens, ["user_id"], [], previous, result, settings)
+
+    feed.send({"ts": 2**62 + 1}, {"ts": 2, "userId": ""}, {"ts": 3})
+    for commit in Path(run().wait().checkpoint).glob("commits/*"):
+        commit.unlink()
+    feed.send({"userId": ""}, {})
+    assert bag(run().result()) == bag([(None, 2**62 + 1), ("", 2), (None, 3)])
+
+
+@pytest.mark.parametrize("order", [[], ["id"]])
+def test_counters_on_a_published_topic_do_not_depend_on_batching(spark, tmp_path, settings, order):
+    messages = spark.range(0, 900, 1, 3).selectExpr(
+        "id",
+        "if(id % 3 = 0, 'hot', string(id % 40)) AS record_key",
+        "to_json(struct(string(id % 7) AS artist)) AS record_value",
+    )
+    topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=1)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(topic.publish(messages, order).inputFiles()) > 1
+    topic.publish(messages.limit(50))
+
+    plays, expected = Counter(), []
+    for row in decode_listens(topic.read()).orderBy(*arrival_order()).collect():
+        plays[row.artist] += 1
+        expected.append((row.record_offset, plays[row.artist]))
+    emitted = counters.start_play_counter(topic.stream(), settings, "artist").result()
+    assert bag(emitted, "record_offset", "songplays") == bag(expected)
+
+
+def test_a_job_that_needs_order_fails_if_offsets_go_back(feed, settings):
+    add_file(feed.folder, [record({}, 0), record({}, 5)])
+    counters.start_play_counter(feed.stream, settings).wait()
+    add_file(feed.folder, [record({}, 3), record({}, 9)])
+    with pytest.raises(StreamingQueryException, match="went back from 5 to 3 in partition 0"):
+        counters.start_play_counter(feed.stream, settings).wait()
+
+
+def test_a_batch_touches_only_the_state_of_its_own_keys(feed, settings):
+    feed.send(*[{"userId": user} for user in range(500)])
+    feed.send({"userId": 7})
+    job = counters.start_play_counter(feed.stream, settings).wait()
+    [state] = job.query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (500, 1)
+
+
+def test_a_hit_track_is_split_when_a_batch_is_joined_to_the_catalog(spark, feed, settings):
+    def enrich(batch, batch_id):
+        joined = batch.join(spark.range(9000).selectExpr("id AS track_id"), "track_id", "left")
+        joined.collect()
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+
+    plans = []
+    for _ in range(4):
+        feed.send(*[{"track_id": number if number % 3 else 0} for number in range(3000)])
+    small_limits = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    listens = decode_listens(FolderTopic(spark, str(feed.folder)).stream(), "track_id")
+    with configured(spark, small_limits):
+        StreamJob(spark, "enriching", settings).each_batch(listens, enrich).wait()
+    assert "skew=true" in plans[0]
+
+
+def test_a_retry_in_a_lagging_partition_is_recognized(feed, settings, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
+    for rows in [record("a", 0), record("b", 1, at=9 * 86_400), record("a", 0, partition=1, at=5)]:
+        add_file(feed.folder, [rows])
+    assert bag(start_retry_filter(feed.stream, settings).result(), "partition_id") == {(0,): 2}
+
+
+def test_another_session_reads_a_finished_view_by_folder_and_name(spark, feed, settings):
+    like = {"artist_name": "A", "action_type": "like", "unit_price": 0.99}
+    feed.send(like, like | {"unit_price": 1.0}, {"artist_name": "B", "action_type": "skip"})
+    preferences.artist_view().start(decode_interactions(feed.stream), settings).wait()
+    view = open_view(spark.newSession(), settings.output, "artist_preferences")
+    assert bag(view.read()) == bag([(None, "A", 2, 6, 1.0)])
+    with pytest.raises(FileNotFoundError, match="no view"):
+        open_view(spark, settings.output, "unknown")
+
+
+def test_a_stored_view_runs_only_marked_functions(spark, feed, settings):
+    totals = feed.stream.groupBy("topic").count()
+    maintain("private", totals, ["topic"], settings, lambda stored: stored).wait()
+    with pytest.raises(LookupError, match="presenter"):
+        open_view(spark, settings.output, "private")
+
+
+@pytest.mark.parametrize(("mode", "second"), [("update", ("b", 2)), ("complete", ("a", 1))])
+def test_a_watch_records_the_first_rows_of_each_batch(feed, settings, mode, second):
+    feed.send({"location": "a"})
+    feed.send({"location": "b"}, {"location": "b"})
+    counts = decode_listens(feed.stream).groupBy("location").count()
+    counts = counts.orderBy("location") if mode == "complete" else counts
+    shown = start_watch("locations", counts, settings, mode, rows=1).result()
+    assert bag(shown) == bag([(1, 1, "a", 1), (2, 1, *second)])
+
+
 def test_unreadable_records_are_reported_beside_the_counts(feed, settings):
     feed.send({"userId": 7}, b"oops", {"userId": "7"}, {"userId": ""}, [1])
     job = counters.start_identified_counts(feed.stream, settings).wait()
@@ -201,7 +312,7 @@ def test_output_and_checkpoint_are_only_resumed_together(feed, settings, moved,
         ingest.start_listen_ingest(feed.stream, mismatched)
 
 
-@pytest.mark.parametrize("failing_write", ["emitted/v1_", "state/v1_"])
+@pytest.mark.parametrize("failing_write", ["/v0_", "/v1_"])
 def test_a_crash_between_the_writes_of_a_batch_is_harmless(feed, settings, failing_write):
     commit = VersionedTable.commit
 

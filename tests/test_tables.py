@@ -52,6 +52,16 @@ def test_a_batch_is_appended_once(spark, path, pairs):
     assert bag(table.read()) == bag([("a", 0), ("a", 1), ("a", 10)])
 
 
+def test_appended_batches_are_merged_and_no_folder_grows(spark, path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 3)
+    table = AppendTable(spark, path, PAIRS)
+    table.grace_versions = 1
+    for version in [*range(8), 1, 7]:
+        table.append(pairs(("a", version)), version)
+    assert bag(open_table(spark, path).read()) == bag(("a", version) for version in range(8))
+    assert [len(list(group.iterdir())) for group in sorted(Path(path).iterdir())] == [1, 1, 2]
+
+
 def test_an_upsert_replaces_its_keys_and_keeps_the_others(spark, path, pairs):
     table = KeyedTable(spark, path, PAIRS, ["key"])
     table.seed(pairs((None, 1), ("", 2), ("a", 3)))
@@ -59,7 +69,7 @@ def test_an_upsert_replaces_its_keys_and_keeps_the_others(spark, path, pairs):
     table.upsert(pairs(("replayed", 0)), 0)
     table.seed(pairs(("late seed", 0)))
     assert bag(table.read()) == bag([(None, None), ("", 2), ("a", 3), ("b", 4)])
-    assert bag(table.read(before=0, matching=pairs((None, 0)).select("key"))) == bag([(None, 1)])
+    assert bag(table.read(before=0)) == bag([(None, 1), ("", 2), ("a", 3)])
 
 
 @pytest.mark.parametrize("summed", [False, True])

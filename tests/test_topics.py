@@ -5,6 +5,8 @@ The records, and the broken payloads among them, are made up for the tests.
 
 import hashlib
 import json
+import os
+import time
 from unittest.mock import patch
 
 import pytest
@@ -51,7 +53,7 @@ def test_published_keys_keep_their_partition_and_order(spark, folder):
     landed = topic.read().orderBy("record_offset").collect()
     for partition in range(3):
         positions = [row.record_offset for row in landed if row.partition_id == partition]
-        assert positions == list(range(len(positions)))
+        assert positions == sorted(set(positions))
     for key in {row.record_key for row in landed} - {None}:
         rows = [row for row in landed if row.record_key == key]
         assert len({row.partition_id for row in rows}) == 1
@@ -104,6 +106,39 @@ def test_subscribing_at_the_end_skips_earlier_publishes_and_lone_files(spark, to
     assert start_reader("archive", lone_file, settings, "latest").result().isEmpty()
 
 
+@pytest.mark.parametrize("start", ["earliest", "latest"])
+def test_new_records_arrive_whatever_their_files_name_or_date(topic, folder, settings, start):
+    def deliver(subfolder: str, offset: int, days_old: int) -> list[int]:
+        add_file(folder / subfolder, [record({}, offset)])
+        os.utime(next((folder / subfolder).iterdir()), (0, time.time() - days_old * 86_400))
+        return offsets(start_reader("reader", topic, settings, start).result())
+
+    history = deliver("first", 0, days_old=0)
+    assert deliver("same file name", 1, days_old=0) == [*history, 1]
+    assert deliver("written long ago", 2, days_old=9) == [*history, 1, 2]
+
+
+def test_publishers_can_take_turns(spark, folder):
+    publishers = [FolderTopic(spark, str(folder), partitions=1) for _ in range(2)]
+    for turn in range(4):
+        publishers[turn % 2].publish(frame(spark, [], "record_value binary"))
+        publishers[turn % 2].publish(frame(spark, [(bytes([turn]),)], "record_value binary"))
+    landed = publishers[0].read()
+    for order in ("record_offset", "broker_time"):
+        assert b"".join(row.record_value for row in landed.orderBy(order).collect()) == b"\0\1\2\3"
+
+
+def test_publishing_without_an_order_is_a_single_stage(spark, topic):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "publishing")
+    try:
+        topic.publish(spark.range(1000).selectExpr("string(id) AS record_value"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    [job] = context.statusTracker().getJobIdsForGroup("publishing")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+
 def test_an_unfinished_publish_is_invisible(spark, topic, settings):
     topic.publish(frame(spark, [(b"whole",)], "record_value binary"))
     with patch.object(Location, "rename", side_effect=OSError), pytest.raises(OSError):
@@ -166,6 +201,16 @@ def test_a_folder_of_files_can_be_published(topic, tmp_path):
     assert (key, value, path.split("/")[-1]) == (None, b"\x00\xff", "a.png")
 
 
+def test_empty_and_hidden_files_are_published_too(topic, tmp_path):
+    contents = {"empty.jpg": b"", "_DSC0001.jpg": b"a", ".cache/50% [é].gz": b"b"}
+    (tmp_path / "my photos" / ".cache").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "my photos" / name).write_bytes(content)
+    landed = publish_folder(str(tmp_path / "my photos"), topic)
+    expected = [(f"{tmp_path}/my photos/{name}", content) for name, content in contents.items()]
+    assert bag(landed.select(header_text("path"), "record_value")) == bag(expected)
+
+
 def test_compacting_twice_changes_nothing(spark, awkward_folder):
     compacted = queries.changelog_compaction(spark, awkward_folder)
     assert bag(compact(compacted)) == bag(compacted)
