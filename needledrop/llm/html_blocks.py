@@ -14,9 +14,12 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNRENDERED_TAGS = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio canvas iframe noscript object script select style svg template textarea "
+    "title video".split()
 )
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 IMPLIED_ENDS = {
@@ -67,7 +70,7 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed and trimmed."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     return reader.blocks
 

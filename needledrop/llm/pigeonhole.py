@@ -42,7 +42,7 @@ class Part:
         return np.array([_mask(choice) for choice in choices], np.uint64)
 
     def costs(self, fingerprints: np.ndarray, distance: int) -> np.ndarray:
-        """Estimated candidates plus probes per fingerprint, for thresholds from -1 to `distance`."""
+        """Estimated candidates plus probes per fingerprint, for thresholds -1 to `distance`."""
         total = max(self.histograms[0].sum(), 1)
         at_distance = np.zeros((len(fingerprints), distance + 1))
         at_distance[:, 0] = total

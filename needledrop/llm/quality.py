@@ -94,7 +94,8 @@ def classify_quality(
         known = ranked.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
         known = known.agg(F.max("strength").alias("strength")).toArrow().sort_by("doc_id")
         reject_share = quantiles.share_for(known["strength"].to_numpy(), np.asarray(known["label"]))
-    return ranked.withColumn("score", 1 / (1 + F.exp(quantiles.at(reject_share) - F.col("strength"))))
+    shortfall = quantiles.at(reject_share) - F.col("strength")
+    return ranked.withColumn("score", 1 / (1 + F.exp(shortfall)))
 
 
 def preference_pairs(sample: DataFrame, pairs_per_label: int = 5, seed: int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ _BYTE_CLASSES = [
     "#$%&*+/<=>@[\\]^_`{|}~",
     "\n",
 ]
-_CLASS_MEMBERS = np.array([[chr(byte) in members for byte in range(256)] for members in _BYTE_CLASSES])
+_CLASS_MEMBERS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_CLASSES])
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _SHORT_WORD_BYTES = 3
 

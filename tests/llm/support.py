@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, table_rows
 
 SYLLABLES = "ba ne ri to lu mé ka so vi da ön pe gu ha".split()
-ODD_TEXTS = [None, "", " ", "\n\t ", "x", "Ünï 😀  字 ", "a\x00b"]
+ODD_TEXTS = [None, "", " ", "\n\t ", "x", "Ünï 😀 \u00a0字\u2028", "a\x00b"]
 
 
 def words(chance: random.Random, count: int) -> list[str]:

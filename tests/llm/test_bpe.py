@@ -17,8 +17,8 @@ from tests.support import bag, data_folder, frame, table_rows
 TRICKY = [
     "It's WE'LL 'twas ''s x'd'm 1234.5",
     "aaaaaaa abababab !!!!!!!!! ......",
-    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯",
-    "é ́ İI ΟΔΟΣ ẞ ǅ Å  x　y​z\x85q\x1cr",
+    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|>\u0338",
+    "e\u0301 \u0301 İI ΟΔΟΣ ẞ ǅ Å \u2000x\u3000y\u200bz\x85q\x1cr",
     "ha" * 20_000,
 ]
 vocabulary = cache(queries.default_vocabulary)
@@ -50,7 +50,8 @@ def test_every_latin_character_is_split_as_by_the_tokenizers_library():
 
 
 def test_encoding_and_decoding_on_spark(spark):
-    rows = [*enumerate([*TRICKY, *ODD_TEXTS, prose(random.Random(0), 30_000)]), (0, "a"), (None, "a")]
+    texts = [*TRICKY, *ODD_TEXTS, prose(random.Random(0), 30_000)]
+    rows = [*enumerate(texts), (0, "a"), (None, "a")]
     encoded = bpe.encode(with_clashing(documents(spark, rows), "ids"), vocabulary())
     expected = [(doc_id, tuple(library_ids(text))) for doc_id, text in rows]
     assert bag((row.doc_id, tuple(row.ids)) for row in encoded.collect()) == bag(expected)

@@ -7,7 +7,15 @@ import struct
 import xxhash
 from pyspark.sql import functions as F
 
-from needledrop.llm.fingerprints import LANES, combine, delete, fingerprint, insert, likeness, to_hex
+from needledrop.llm.fingerprints import (
+    LANES,
+    combine,
+    delete,
+    fingerprint,
+    insert,
+    likeness,
+    to_hex,
+)
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashing
 from tests.support import bag, frame
 
@@ -15,7 +23,8 @@ PAIRS = "first string, second string"
 
 
 def plain_fingerprint(text: str | None) -> str:
-    digests = [hashlib.sha256(line.encode()).digest() for line in re.findall("[^\r\n]+", text or "")]
+    lines = re.findall("[^\r\n]+", text or "")
+    digests = [hashlib.sha256(line.encode()).digest() for line in lines]
     seeds = [xxhash.xxh64_intdigest(struct.pack("<i", lane), 42) for lane in range(LANES)]
     entries = [[xxhash.xxh64_digest(digest, seed)[:2] for digest in digests] for seed in seeds]
     sums = [sum(int.from_bytes(entry, signed=True) for entry in lane) for lane in entries]
@@ -55,7 +64,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     def lines(start: int) -> str:
         return "\n".join(map(str, range(start, start + 30)))
 
-    rows = [(shift, lines(n), lines(n + shift)) for shift in (0, 10, 30) for n in range(0, 4000, 99)]
+    starts = range(0, 4000, 99)
+    rows = [(shift, lines(n), lines(n + shift)) for shift in (0, 10, 30) for n in starts]
     pairs = frame(spark, [*rows, (0, None, ""), (30, "", "a")], f"shift int, {PAIRS}")
     found = pairs.select("shift", likeness(fingerprint("first"), fingerprint("second"))).collect()
     same, half, none = ([value for s, value in found if s == shift] for shift in (0, 10, 30))

@@ -32,7 +32,7 @@ def corpus() -> list[tuple]:
     counts = {"hot": 900, "B": 150, "a": 300, "～": 40, "😀": 120, "tiny": 3, None: 90}
     sources = [name for name, count in counts.items() for _ in range(count)]
     rows = [(name, "w\t" * int(chance.lognormvariate(3, 1))) for name in sources]
-    rows += [("hot", "w " * 20_000), ("a", None), ("a", " "), ("blank", ""), ("a", "w w")]
+    rows += [("hot", "w " * 20_000), ("a", None), ("a", " "), ("blank", ""), ("a", "w\u00a0w")]
     return [(doc_id, *row) for doc_id, row in enumerate(rows)] + [(None, "B", "w w")] * 2
 
 

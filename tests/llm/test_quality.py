@@ -56,4 +56,5 @@ def test_held_out_accuracy(spark):
     scored = queries.quality_scores(spark, folder)
     counts = held_out_counts(scored, folder, "quality")
     assert counts[0, 0] + counts[1, 1] >= 0.98 * counts.total()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored.collect())
+    for row in scored.collect():
+        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1)

@@ -28,7 +28,7 @@ def terms_in(text: str) -> list[str]:
         "$l!meto@d",
         "slimetoad$$$",
         "ѕlіmеtοаd",
-        "ｓlime​to\xadad",
+        "ｓlime\u200bto\xadad",
         "slime\xadtoad",
     ],
 )
