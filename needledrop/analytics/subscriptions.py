@@ -18,7 +18,7 @@ def level_periods(listens: DataFrame) -> DataFrame:
     without a listener, a known level or a plausible time neither count nor end a period.
     """
     usable = is_identified() & F.col("level").isin(*LEVELS) & is_plausible(F.col("ts"))
-    # Walking backwards, the next row is the event before, and the count is of the events still left.
+    # Walking backwards, the next row is the event before, and the count is of the events left.
     walked = with_running(
         listens.where(usable).select("user_id", "ts", "seq", "level"),
         ["user_id"],

@@ -176,7 +176,7 @@ def _add_job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", default=JobSettings.interval, help="time between batches")
     parser.add_argument("--show", action="store_true", help="show each output at the end")
     parser.add_argument(
-        "--watch", type=int, default=0, metavar="ROWS", help="show the job's tables after each batch"
+        "--watch", type=int, default=0, metavar="ROWS", help="show the tables after each batch"
     )
 
 

@@ -49,10 +49,11 @@ def encode_jpeg(pixels: np.ndarray, quality: int, span: int = 2) -> bytes:
     frequencies = np.bincount(symbols, minlength=2 * _AC).reshape(2, _AC)
     codes, sizes, (dc_table, ac_table) = zip(*map(_huffman_code, frequencies))
     words = np.concatenate(codes)[symbols] << extra_sizes | extra_bits
+    components = [1, 0x11 * span, 0, 2, 0x11, 1, 3, 0x11, 1]
     segments = {
         0xE0: b"JFIF\0" + struct.pack(">BBBHHBB", 1, 1, 0, 1, 1, 0, 0),
         0xDB: b"\x00" + steps[0].tobytes() + b"\x01" + steps[1].tobytes(),
-        0xC0: struct.pack(">BHH10B", 8, height, width, 3, 1, 0x11 * span, 0, 2, 0x11, 1, 3, 0x11, 1),
+        0xC0: struct.pack(">BHH10B", 8, height, width, 3, *components),
         0xC4: b"\x00" + dc_table + b"\x10" + ac_table,
         0xDA: bytes([3, 1, 0, 2, 0, 3, 0, 0, 63, 0]),
     }

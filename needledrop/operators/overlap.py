@@ -50,8 +50,9 @@ class FanOverlap:
         self._words = range(math.ceil(hub_count / 64) or 1)
         self._fans = fans.join(F.broadcast(hubs), "fan", "left")
         words = [F.expr(f"bit_or(if(hub div 64 = {at}, 1L << hub % 64, 0))") for at in self._words]
-        per_item = self._fans.groupBy("item")
-        self.items = materialize(per_item.agg(F.count("*").alias("fans"), F.array(words).alias("hubs")))
+        self.items = materialize(
+            self._fans.groupBy("item").agg(F.count("*").alias("fans"), F.array(words).alias("hubs"))
+        )
         self._masked = self.items.where(f"{self._common('hubs', 'hubs')} >= {min_shared}")
 
     def nearest(self, count: int) -> DataFrame:
@@ -105,7 +106,8 @@ class FanOverlap:
         found = self._through_hubs(kinds, self._smallest_per_mask(1), min_similarity)
         forests = materialize(spanning_forests(found.withColumnRenamed("other", "target")))
         followers = join_by(self._masked, kinds.join(forests, "source", "left_semi"), _KIND)
-        return ordinary.select("item", "other").union(forests).union(followers.select("item", "source"))
+        through_hubs = forests.union(followers.select("item", "source"))
+        return ordinary.select("item", "other").union(through_hubs)
 
     def _through_ordinary_fans(self) -> DataFrame:
         members = self.items.where(F.col("fans") >= self._min_shared)
@@ -146,7 +148,7 @@ class FanOverlap:
         )
 
     def _by_rare_hub(self, rows: DataFrame, mask: str, shared: str) -> DataFrame:
-        """Each row once per `hub`, but for the busiest ones, which alone make less than `shared`."""
+        """Each row once per `hub`, except the busiest, which alone make less than `shared`."""
         needed = f"greatest({self._min_shared}, ceil({shared} - 1e-6))"
         listed = f"""filter(sequence({64 * len(self._words) - 1}, 0),
             hub -> getbit({mask}[int(hub div 64)], hub % 64) = 1)"""

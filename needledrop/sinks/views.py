@@ -54,7 +54,8 @@ class View(NamedTuple):
         }
         count, newest = _definitions(self.table.spark, folder, name)
         if newest != json.loads(json.dumps(definition)):
-            Location(self.table.spark, f"{folder}/_views/{name}/{count}.json").write_json(definition)
+            file = Location(self.table.spark, f"{folder}/_views/{name}/{count}.json")
+            file.write_json(definition)
 
 
 def open_view(spark: SparkSession, folder: str, name: str) -> View:

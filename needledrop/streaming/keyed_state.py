@@ -29,7 +29,7 @@ def each_batch_with_totals(
     totals: DataFrame,
     handle: Callable[[DataFrame, DataFrame, int], None],
 ) -> StreamJob:
-    """Start handing over each batch's events, the rows of `totals` that they changed, and its id."""
+    """Start handing over each batch's events, the rows of `totals` they changed, and its id."""
     both = events.select(F.struct("*").alias("event")).unionByName(
         totals.select(F.struct("*").alias("total")), allowMissingColumns=True
     )

@@ -30,8 +30,8 @@ class Ordering(NamedTuple):
         found = lanes.agg(F.min(self.position), F.max(self.position), F.count("*")).collect()
         for lane, first, last, _ in found:
             if first < reached.get(lane, first):
-                where = f" in partition {lane}" if lane else ""
-                raise ValueError(f"{self.position} went back from {reached[lane]} to {first}{where}")
+                problem = f"{self.position} went back from {reached[lane]} to {first}"
+                raise ValueError(f"{problem} in partition {lane}" if lane else problem)
             reached[lane] = last
         note.save(batch_id, reached)
         return sum(count for *_, count in found)

@@ -31,10 +31,10 @@ def start_keyed_processor(
 ) -> StreamJob:
     """Call `step(state, event)` for each key's events in order, and append what it emits.
 
-    It returns the new state and a dict with the fields of `result`, or None to emit nothing. Events,
-    states and results are JSON values, which keeps nulls and 64-bit numbers exact. An exception
-    fails the job. An arbitrary function can't be split, so a key's events in one batch go to one
-    task: choose a fine key such as user and track, and use `start_running_totals` for sums.
+    It returns the new state and a dict with the fields of `result`, or None to emit nothing.
+    Events, states and results are JSON values, which keeps nulls and 64-bit numbers exact. An
+    exception fails the job. An arbitrary function can't be split, so a key's events in one batch
+    go to one task: choose a fine key such as user and track, or `start_running_totals` for sums.
     """
     # Grouping by one text keeps null and empty keys apart without a detour through pandas types.
     prepared = events.select(

@@ -59,8 +59,9 @@ def test_published_actions_can_be_streamed_and_the_table_read(spark, tmp_path):
     ],
 )
 def test_jobs_take_their_own_flags_and_can_be_watched(tmp_path, capsys, arguments, shown, times):
+    listen = {"artist": "Kite", "level": "paid", "ts": 9999}
     for offset in range(2):
-        add_file(tmp_path / "topic", records([{"artist": "Kite", "level": "paid", "ts": 9999}], offset))
+        add_file(tmp_path / "topic", records([listen], offset))
     places = [f"--{to}={tmp_path / to}" for to in ("topic", "output", "checkpoint")]
     cli.main(["stream", *arguments, *places, "--batch-size=1", "--watch=5"])
     assert capsys.readouterr().out.count(shown) == times

@@ -140,7 +140,8 @@ def test_in_dense_audiences_anyone_can_be_a_close_neighbor(spark):
     chance = np.random.default_rng(0)
     weights = chance.integers(1, 7, (2000, 25)) * (chance.random((2000, 25)).argsort() < 6)
     entries = [(user, artist, weights[user, artist]) for user, artist in np.argwhere(weights)]
-    found = cosine_neighbors(frame(spark, entries, "id long, feature long, weight long"), 5).collect()
+    vectors = frame(spark, entries, "id long, feature long, weight long")
+    found = cosine_neighbors(vectors, 5).collect()
 
     units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
     best = np.sort(units @ units.T)[:, -6:-1].sum()

@@ -124,7 +124,8 @@ def test_every_frame_is_published_or_rejected(spark, awkward_folder, tmp_path):
 def test_a_folder_of_jpegs_is_published_and_other_files_are_set_aside(spark, tmp_path):
     whole = encode_jpeg(random_pixels(50, 30), 90)
     good = dict.fromkeys(["a+b 50%.jpg", "_DSC0001.jpg", "märz/é.jpg"], whole)
-    bad = {"empty.jpg": b"", "cut.jpg": whole[:-200], "notes": b"text", "shell": b"\xff\xd8\xff\xd9"}
+    bad = {"empty.jpg": b"", "cut.jpg": whole[:-200], "notes": b"text"}
+    bad["markers only.jpg"] = whole[:2] + whole[-2:]
     (tmp_path / "web cam" / "märz").mkdir(parents=True)
     for name, content in (good | bad).items():
         (tmp_path / "web cam" / name).write_bytes(content)

@@ -185,7 +185,8 @@ def test_keys_with_one_32_bit_hash_get_their_own_vectors(spark, monkeypatch):
     twins = by_hash.where("size(fans) > 1").first().fans
     cells = [(fan, item, 1.0) for item, fan in enumerate(twins)]
     table = frame(spark, cells, "fan string, item long, strength double")
-    assert len({tuple(row.vector) for row in factorize(table, "fan", "item", 2).rows.collect()}) == 2
+    one, other = factorize(table, "fan", "item", 2).rows.collect()
+    assert one.vector != other.vector
     monkeypatch.setattr(factor_limits, "MAX_IDS", 1)
     with pytest.raises(OverflowError, match="fan needs 2 ids"):
         factorize(table, "fan", "item", 2)
@@ -200,7 +201,7 @@ def test_each_of_a_hundred_genres_has_its_own_axis(spark):
 
 def test_a_users_sixth_artist_can_supply_the_best_track(spark):
     tastes = [("fan", artist, 0.2 - artist / 100) for artist in range(6)]
-    tracks = [(artist, artist, 9 - artist, 1.0 if artist == 5 else 0.1, None) for artist in range(6)]
+    tracks = [(n, n, 9 - n, 1.0 if n == 5 else 0.1, None) for n in range(6)]
     columns = "track_id long, artist_id long, fans long, appeal double, vector array<float>"
     model = TrackModel(
         frame(spark, [], "user_id string, vector array<float>"),

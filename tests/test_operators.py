@@ -164,7 +164,7 @@ def test_page_rank_with_dead_ends_lone_nodes_and_sharded_edges(spark, monkeypatc
     assert dict(found.collect()) == pytest.approx(ranks, abs=1e-12)
 
 
-def assert_exact_overlap(fan_bases: overlap.FanOverlap, likes: list[tuple], thresholds: list[float]):
+def assert_exact_overlap(fan_bases: overlap.FanOverlap, likes: list, thresholds: list) -> None:
     fans = defaultdict(set)
     for fan, item in likes:
         fans[item].add(fan)

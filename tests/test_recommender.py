@@ -173,7 +173,7 @@ def picked_one_by_one(history: list[dict]) -> list[tuple]:
     return list(picked.values())
 
 
-def test_live_picks_equal_picking_after_every_event(spark, playable, settings, tmp_path, monkeypatch):
+def test_live_picks_equal_picking_one_by_one(spark, playable, settings, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     dice = random.Random(3)
     history = [

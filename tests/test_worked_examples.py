@@ -23,7 +23,8 @@ CATALOG = {
     ],
 }
 # Ann plays Ash six times and then Birch four times. The others have a single event.
-HISTORY = [("ann", "play", 1)] * 6 + [("ann", "play", 4)] * 4 + [("bo", "like", 1), ("cy", "skip", 5)]
+HISTORY = [("ann", "play", 1)] * 6 + [("ann", "play", 4)] * 4
+HISTORY += [("bo", "like", 1), ("cy", "skip", 5)]
 
 
 @pytest.fixture
