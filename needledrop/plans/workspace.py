@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_releasing(rows: DataFrame) -> DataFrame:
+    """Materialize a small result of large shuffles, and have Spark release those right away."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        # A DataFrame takes on this setting when it is made.
+        rows = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+    return materialize(rows)
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
     """Materialize rows and, in the same pass, evaluate a numeric aggregate; 0 without rows."""
     observation = Observation()
