@@ -21,16 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needledrop.llm.anchors import anchor_runs
-from needledrop.llm.batches import flat_bytes, limited, ranges, run_heads
+from needledrop.llm.anchors import Runs, anchor_runs
+from needledrop.llm.batches import flat_bytes, limited, list_array, offsets_of, ranges, run_heads
 from needledrop.llm.corpus import IDENTITY, identity, text_or_empty
 from needledrop.llm.suffix_sort import Q, later_occurrences
 
-_BYTES_PER_SCAN = 2**22
+_BYTES_PER_SCAN = 2**23
 _BYTES_PER_SORT = 2**19
 _PLACE = [*IDENTITY, "start", "end"]
 _PLACE_SCHEMA = "id_order long, text_hash long, start int, end int"
-_SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_PIECE_SCHEMA = f"{_PLACE_SCHEMA}, anchor long, periodic boolean, piece binary"
+
+_Rows = pa.RecordBatch | pa.Table
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 4096) -> DataFrame:
@@ -52,7 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 4096) -
         F.col("doc_id").cast("long"), *identity(), text_or_empty().cast("binary").alias("text")
     )
     pieces = texts.join(_shared_anchors(texts, length, max_bucket), IDENTITY).mapInArrow(
-        partial(_cut_pieces, length=length), f"{_PLACE_SCHEMA}, piece binary, anchor long"
+        partial(_cut_pieces, length=length), _PIECE_SCHEMA
     )
     settled = F.when(F.isnull("piece"), F.xxhash64(*IDENTITY))
     spans = (
@@ -62,7 +64,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 4096) -
         .mapInArrow(partial(_find_repeats, length=length), _PLACE_SCHEMA)
         .repartition(*IDENTITY)
         .groupBy(*IDENTITY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     return texts.join(spans, IDENTITY, "left").mapInArrow(
         _cut_spans, "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
@@ -108,16 +110,14 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
     for batch in limited(batches, "text", _BYTES_PER_SCAN):
         data, offsets = flat_bytes(batch["text"])
         runs = anchor_runs(data, offsets, length)
-        chosen = _among(runs.anchor, batch["shared"])
-        places = {name: batch[name].take(runs.document) for name in IDENTITY}
-        places["start"] = runs.start.astype(np.int32)
-        places["end"] = (runs.start + runs.windows + length - 1).astype(np.int32)
-        starts = (offsets[runs.document] + runs.start)[chosen]
+        shared = _among(runs.anchor, batch["shared"])
+        runs = Runs(*(column[shared] for column in runs))
+        starts, sizes = offsets[runs.document] + runs.start, runs.windows + length - 1
         pieces, settled = _split_copies(
-            pa.table(places)
-            .filter(chosen)
-            .append_column("piece", _slices(data, starts, runs.windows[chosen] + length - 1))
-            .append_column("anchor", pa.array(runs.anchor[chosen]))
+            _spans(batch, runs.document, runs.start, runs.start + sizes)
+            .append_column("anchor", pa.array(runs.anchor))
+            .append_column("periodic", pa.array(runs.occurrences > 1))
+            .append_column("piece", _slices(data, starts, sizes))
         )
         crowded = _among(pieces["anchor"], batch["crowded"])
         yield from _to_send(pieces.filter(~crowded), settled)
@@ -139,8 +139,9 @@ def _single_windows(pieces: pa.RecordBatch, length: int) -> pa.Table:
     starts = _window_starts(offsets, length)
     return (
         _places(pieces, offsets, starts, starts + length)
-        .append_column("piece", _slices(data, starts, length))
         .append_column("anchor", pa.nulls(len(starts), pa.int64()))
+        .append_column("periodic", pa.repeat(False, len(starts)))
+        .append_column("piece", _slices(data, starts, length))
     )
 
 
@@ -148,32 +149,49 @@ def _window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     return ranges(offsets[:-1], np.diff(offsets) - length + 1)
 
 
-def _places(
-    pieces: pa.RecordBatch | pa.Table, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.Table:
+def _places(pieces: _Rows, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     """Translate ranges in the pieces' joined bytes to ranges in their documents."""
     owners = np.searchsorted(offsets, starts, "right") - 1
     shift = pieces["start"].to_numpy()[owners] - offsets[owners]
-    return pa.table(
-        {name: pieces[name].take(owners) for name in IDENTITY}
-        | {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
-    )
+    return _spans(pieces, owners, starts + shift, ends + shift)
+
+
+def _spans(rows: _Rows, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Ranges in the documents of the rows that `owners` points to."""
+    bounds = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    return pa.table({name: rows[name].take(owners) for name in IDENTITY} | bounds)
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite ranges, ordered by start, that overlap or touch: each union's first range and size."""
+    reach = np.maximum.accumulate(ends)
+    heads = starts > np.append(-1, reach)[:-1]
+    return np.flatnonzero(heads), reach[np.roll(heads, -1)] - starts[heads]
+
+
+def _on_one_line(pieces: pa.Table) -> list[np.ndarray]:
+    """Starts and ends of pieces in corpus order, with their documents set far apart."""
+    documents = np.cumsum(run_heads(*(pieces[name].to_numpy() for name in IDENTITY)))
+    return [documents << 32 | pieces[bound].to_numpy() for bound in ("start", "end")]
 
 
 def _split_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The earliest piece of each content in corpus order, and the later copies."""
+    """The earliest piece of each content in corpus order, and the spans of the later copies."""
     pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
     # Repeated rows of one document bring the same place more than once.
     pieces = pieces.filter(run_heads(*(pieces[name].to_numpy() for name in _PLACE)))
     # Contents are numbered in order of first appearance.
     contents = pieces["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
     earliest = run_heads(np.maximum.accumulate(contents))
-    return pieces.filter(earliest), pieces.filter(~earliest)
+    copies = pieces.select(_PLACE).filter(~earliest)
+    heads, sizes = _joined(*_on_one_line(copies))
+    starts = copies["start"].to_numpy()[heads]
+    return pieces.filter(earliest), _spans(copies, heads, starts, starts + sizes)
 
 
 def _to_send(pieces: pa.Table, settled: pa.Table) -> list[pa.RecordBatch]:
-    blank = [pa.nulls(len(settled), pa.binary()), pa.nulls(len(settled), pa.int64())]
-    settled = pa.table([*settled.select(_PLACE).columns, *blank], schema=pieces.schema)
+    for field in list(pieces.schema)[len(_PLACE) :]:
+        settled = settled.append_column(field, pa.nulls(len(settled), field.type))
     return [*pieces.to_batches(), *settled.to_batches()]
 
 
@@ -186,7 +204,7 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
             pieces, settled = _split_copies(pa.concat_tables([*waiting, pa.table(some)]))
             unfinished = pc.field("anchor") == some["anchor"][-1]
             waiting = [pieces.filter(unfinished)]
-            yield from settled.select(_PLACE).to_batches()
+            yield from settled.to_batches()
             yield from _later_spans(pieces.filter(~unfinished), length)
     for pieces in waiting:
         yield from _later_spans(pieces, length)
@@ -195,7 +213,7 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
 def _later_spans(pieces: pa.Table, length: int) -> list[pa.RecordBatch]:
     """Sort the suffixes of distinct pieces in corpus order and report the repeated windows."""
     _, buckets, sizes = np.unique(pieces["anchor"], return_inverse=True, return_counts=True)
-    has_rivals = (sizes[buckets] > 1) | (pc.binary_length(pieces["piece"]).to_numpy() > length)
+    has_rivals = (sizes[buckets] > 1) | np.asarray(pieces["periodic"], bool)
     if not has_rivals.any():
         return []
     pieces = pieces.filter(has_rivals)
@@ -208,36 +226,33 @@ def _later_spans(pieces: pa.Table, length: int) -> list[pa.RecordBatch]:
 
 def _distinct_places(pieces: pa.Table, length: int) -> np.ndarray:
     """A mask of the windows not yet brought by a piece from a repeated row of their document."""
-    documents = np.cumsum(run_heads(*(pieces[name].to_numpy() for name in IDENTITY)))
-    starts, ends = pieces["start"].to_numpy(), pieces["end"].to_numpy()
-    places = ranges(documents << 32 | starts, ends - starts - length + 1)
-    return run_heads(np.maximum.accumulate(places))
+    starts, ends = _on_one_line(pieces)
+    return run_heads(np.maximum.accumulate(ranges(starts, ends - starts - length + 1)))
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in limited(batches, "text", _BYTES_PER_SCAN):
-        spans = [_merged(found or []) for found in batch["spans"].to_pylist()]
+        counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(batch)), counts)
+        bounds = batch["spans"].flatten().flatten()
+        starts, ends = (np.sort(owners << 32 | bound.to_numpy()) for bound in bounds)
+        heads, sizes = _joined(starts, ends)
+        owners, starts = np.divmod(starts[heads], 2**32)
+        spans = _spans(batch, owners, starts, starts + sizes).select(["start", "end"])
+
+        data, offsets = flat_bytes(batch["text"])
+        keep = np.ones(len(data), bool)
+        keep[ranges(offsets[owners] + starts, sizes)] = False
+        left = np.diff(offsets) - np.bincount(owners, sizes, len(batch)).astype(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "spans": pa.array(spans, _SPANS_TYPE),
-                "kept": pa.array(map(_without, batch["text"].to_pylist(), spans), pa.binary()),
+                "n_bytes": np.diff(offsets),
+                "spans": list_array(np.bincount(owners, minlength=len(batch)), _structs(spans)),
+                "kept": _slices(data[keep], offsets_of(left)[:-1], left),
             }
         )
 
 
-def _merged(spans: list[dict]) -> list[dict]:
-    """Join spans, ordered by start, that overlap or touch."""
-    merged = spans[:1]
-    for span in spans:
-        if span["start"] > merged[-1]["end"]:
-            merged.append(span)
-        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-    return merged
-
-
-def _without(text: bytes, spans: list[dict]) -> bytes:
-    starts = [0, *(span["end"] for span in spans)]
-    ends = [*(span["start"] for span in spans), len(text)]
-    return b"".join(text[start:end] for start, end in zip(starts, ends))
+def _structs(rows: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([c.combine_chunks() for c in rows.columns], rows.column_names)
