@@ -47,6 +47,8 @@ _PAGE_TAGS = ("html", "body", "main")
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits; eight already name no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Path(NamedTuple):
@@ -70,7 +72,7 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed and trimmed."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     return reader.blocks
 
@@ -119,6 +121,10 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             self._link_length += len(data) * self._path.link
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip "<![...>" as browsers do; the base class fails on the kinds it doesn't know."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()

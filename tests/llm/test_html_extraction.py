@@ -4,6 +4,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from needledrop.llm import lstm, queries
 from needledrop.llm.html_blocks import page_blocks
@@ -13,6 +15,9 @@ from tests.support import bag, data_folder, frame, table_rows
 
 PAGES = "page_id long, html string"
 MENU = "<ul>" + "<li><a href='/'>{short}</a>" * 5 + "</ul>"
+# Pieces of broken markup, made up for the test.
+DEBRIS = "<p> </p> <li> <td> <b> </b> <svg> </svg> <![ if <! <!-- --> <? <a = \" > </ & x".split()
+DEBRIS += [" ", "<p/>", "<script>", "<div class>", "<span class=ad>", "&#" + "9" * 5000, "&#xD800;"]
 LAYOUTS = {
     "semantic": f"""<header><h1>{{short}}</h1><nav>{MENU}</nav></header>
         <div id=cookieNotice><p>{{long}}</div><main><article><header><h1>{{title}}</h1></header>
@@ -49,6 +54,12 @@ def test_pages_are_cut_into_clean_blocks(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(DEBRIS), max_size=30))
+def test_any_debris_can_be_read(pieces):
+    assert all(block.text == block.text.strip() != "" for block in page_blocks("".join(pieces)))
+
+
 def test_unclosed_furniture_ends_with_its_sibling():
     blocks = page_blocks("<p class=ad>a<p>b <span class=ad>c</span> d<ul><li class=ad>e<li>f")
     assert [block.text for block in blocks if block.path.furniture] == ["a", "c", "e"]
