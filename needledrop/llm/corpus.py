@@ -16,7 +16,8 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
-    return F.coalesce(column, F.lit(""))
+    """A text that is never null, with any bytes that aren't UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def identity(doc_id: Column | str = "doc_id", text: Column | str = "text") -> list[Column]:
