@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.llm.batches import offsets_of, portions, ranges
+from needledrop.operators.graphs import lowest_reachable
 from needledrop.operators.joins import join_by
 from needledrop.plans.tasks import parallelism
+from needledrop.plans.workspace import materialize
 
 BITS = 64
 # Candidate counts are estimated from exact histograms of this many bits each.
@@ -86,10 +88,12 @@ def hamming_links(fingerprints: DataFrame, distance: int, max_tile: int = 512) -
     )
     probes = slices.selectExpr(*bucket, "own AS row", "other AS column", "probes")
     members = slices.selectExpr(*bucket, "other AS row", "own AS column", "members")
-    return (
-        probes.join(members, [*bucket, "row", "column"])
+    tile = [*bucket, "row", "column"]
+    # A repeated task may find another forest, so forests are stored before anything shuffles them.
+    return materialize(
+        probes.repartition(parallelism(fingerprints.sparkSession), *tile)
+        .join(members, tile)
         .select("probes", "members")
-        .repartition(parallelism(fingerprints.sparkSession))
         .mapInArrow(partial(_verify, distance=distance), "source long, target long")
     )
 
@@ -255,9 +259,5 @@ def _verify(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
 def _stars(edges: np.ndarray) -> np.ndarray:
     """Edges with the same components, one from each node to the lowest that it reaches."""
     nodes, ends = np.unique(edges, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while ((reached := roots[ends])[0] != reached[1]).any():
-        np.minimum.at(roots, reached.max(0), reached.min(0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    roots = lowest_reachable(ends, len(nodes))
     return np.stack([nodes, nodes[roots]]).compress(nodes != nodes[roots], axis=1)
