@@ -7,7 +7,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needledrop.llm.batches import limited
@@ -51,9 +51,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     A null id links but names no group, so a group of only such rows has a null `component_id`.
     Other columns are ignored, and no rows give no rows.
     """
-    members = _members(docs, shingle_words, max_distance)
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return join_by(members, names, ["component"]).select("doc_id", "fingerprint", "component_id")
+    signed = materialize(_signed(docs, shingle_words))
+    classes = _classes(signed, F.col("doc_id"), max_distance)
+    names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = join_by(classes, names, ["component"])
+    return join_by(signed, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -64,39 +66,41 @@ def drop_near_duplicates(
     The smallest id stays, with null last. Of rows equal in id and text, one stays.
     """
     keepers = (
-        _members(docs, shingle_words, max_distance)
+        _classes(_signed(docs, shingle_words), F.struct(*IDENTITY), max_distance)
         .groupBy("component")
-        .agg(F.min(F.struct(*IDENTITY)).alias("keeper"))
+        .agg(F.min("first").alias("keeper"))
         .select("keeper.*")
     )
-    among_repeats = Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.to_json("row")))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    among_repeats = Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(other_columns))
     return (
         docs.select(*identity(), F.struct("*").alias("row"))
-        .join(keepers, IDENTITY, "left_semi")
         .withColumn("repeat", F.row_number().over(among_repeats))
         .where("repeat = 1")
+        .join(keepers, IDENTITY)
         .select("row.*")
     )
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's identity, `fingerprint` and `component`: the lowest fingerprint it reaches."""
+def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     texts = docs.select(
         F.col("doc_id").cast("long"), *identity(), text_or_empty().cast("binary").alias("text")
     )
-    signed = materialize(
-        texts.mapInArrow(
-            partial(_sign, shingle_words=shingle_words),
-            "doc_id long, id_order long, text_hash long, fingerprint long",
-        )
+    return texts.mapInArrow(
+        partial(_sign, shingle_words=shingle_words),
+        "doc_id long, id_order long, text_hash long, fingerprint long",
     )
-    links = hamming_links(materialize(signed.select("fingerprint").distinct()), max_distance)
+
+
+def _classes(signed: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """Per `fingerprint`: the `first` value of `order`, and a label of its `component`."""
+    classes = materialize(signed.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    links = hamming_links(classes, max_distance)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return signed.join(components, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    linked = classes.join(components, "fingerprint", "left")
+    return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _sign(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
