@@ -1,8 +1,12 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
+Null texts count as empty, long ones are read whole, further columns pass through until the last
+stage, and no documents give no rows. Repeated rows are near-duplicates, so one of them stays.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from needledrop.files import escape_glob
 from needledrop.llm import bpe, mixing, queries, secrets, simhash, toxicity
 from needledrop.llm.corpus import read_corpus_table
 from needledrop.plans.workspace import scratch_folder
+from needledrop.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(escape_glob(f"{output}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline", options.local), options.tables, options.output)
