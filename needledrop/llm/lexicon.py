@@ -94,17 +94,16 @@ class Matcher:
         self._automaton.make_automaton()
 
     def search(self, text: str) -> tuple[int, list[Hit]]:
-        """The number of words in a text, and its hits in order. A stuttered word hits once."""
+        """The number of words in a text, and its hits in order. A stuttered word hits twice."""
         words = self._folding.words(text)
         padded = f"  {' '.join(words)}  "
         spans, hits, excused_until = self._spans(padded), [], 0
         for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
             before = padded[padded.rindex(" ", 0, start) + 1 : start]
-            matched = padded[start + 1 : end]
+            matched, after = padded[start + 1 : end], padded[end + 1 : padded.index(" ", end + 1)]
             if None in spans[start, end]:
                 excused_until = max(excused_until, end)
-            elif end > excused_until and matched != before:
-                after = padded[end + 1 : padded.index(" ", end + 1)]
+            elif end > excused_until and not before == matched == after:
                 hits.append(Hit(before, matched, after, tuple(sorted(spans[start, end]))))
         return len(words), hits
 

@@ -40,6 +40,7 @@ def test_words_stems_phrases_and_exceptions():
     assert terms_in("slimetoads unslimetoad scrub mud brains") == []
     assert terms_in("grubby, Mud-Brain; grub") == ["grub*", "mud brain", "grub*"]
     assert terms_in("a sp0tted  slimetoad is no slimetoad") == ["slimetoad"]
+    assert terms_in("grub " * 50) == ["grub*"] * 2
 
 
 def test_scores_rise_with_weight_and_fall_with_length(spark):
