@@ -31,7 +31,7 @@ from needledrop.sources.tables import read_table
 from needledrop.sources.topics import START_POLICIES, FolderTopic, KafkaTopic, Topic
 from needledrop.streaming import counters, ingest, listening, preferences, windows
 from needledrop.streaming.archiving import archive_topic
-from needledrop.streaming.console import start_watch
+from needledrop.streaming.console import start_tail
 from needledrop.streaming.jobs import JobSettings, StreamJob
 from needledrop.streaming.recommender import start_recommender
 from needledrop.streaming.retries import start_retry_filter
@@ -62,7 +62,7 @@ TOPIC_JOBS: dict[str, Starter] = {
     "spike-alerts": listening.start_spike_alerts,
     "quarantine": ingest.start_quarantine,
     "retry-filter": start_retry_filter,
-    "watch-listens": _decoding(decode_listens, partial(start_watch, "listen_watch")),
+    "watch-listens": _decoding(decode_listens, start_tail),
     "watch-revenue": _decoding(decode_interactions, preferences.start_revenue_watch),
 }
 

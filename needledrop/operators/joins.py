@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from needledrop.plans.workspace import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-STATIC_COPIES = 16
 
 
 def join_by(
@@ -33,18 +32,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def join_static(stream: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+def join_static(
+    stream: DataFrame, table: DataFrame, key: str, spread: Column, copies: int = 16
+) -> DataFrame:
     """Left-join a stateful stream, in which adaptive execution is off, to a table as it is now.
 
-    A table too large to broadcast is joined in several copies, among which `spread` deals out
-    the rows of each key.
+    A table too large to broadcast is partitioned and sorted once and stays cached, so that no
+    batch shuffles it. It is kept in several `copies`, among which `spread` deals out a key's rows.
     """
     stored, is_small = _measured(table)
     if is_small:
         return stream.join(F.broadcast(stored), key, "left")
-    copies = stored.withColumn("_copy", F.explode(F.lit(list(range(STATIC_COPIES)))))
-    dealt = stream.withColumn("_copy", F.pmod(F.hash(spread), F.lit(STATIC_COPIES)))
-    return dealt.join(copies, [key, "_copy"], "left").drop("_copy")
+    copied = stored.withColumn("_copy", F.explode(F.lit(list(range(copies)))))
+    tasks, keys = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_copy"]
+    arranged = copied.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    arranged.count()
+    dealt = stream.withColumn("_copy", F.pmod(F.hash(spread), F.lit(copies)))
+    return dealt.join(arranged.hint("merge"), keys, "left").drop("_copy")
 
 
 def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ from needledrop.sinks.tables import AppendTable
 from needledrop.streaming.jobs import JobSettings, StreamJob
 
 
+def start_tail(events: DataFrame, settings: JobSettings, **display) -> StreamJob:
+    """Print the first of each batch's new events and store nothing; see `StreamJob.show`."""
+    return StreamJob(events.sparkSession, "tail", settings).show(events, **display)
+
+
 def start_watch(
     name: str,
     stream: DataFrame,

@@ -136,6 +136,17 @@ def lowest_reachable(edges) -> dict:
     return {node: label for node, label in lowest.items() if node != label}
 
 
+def test_a_large_static_table_is_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    events = spark.range(60).selectExpr("id", "id % 3 AS key")
+    table = spark.range(2).selectExpr("id AS key", "id + 10 AS value")
+    joined = joins.join_static(events, table, "key", F.col("id"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("InMemoryRelation")[0].count("Exchange") == 1
+    assert bag(joined, "key", "value") == {(0, 10): 20, (1, 11): 20, (2, None): 20}
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     dice = random.Random(6)
     edges = list(itertools.pairwise(dice.sample(range(150), 150)))
