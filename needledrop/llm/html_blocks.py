@@ -52,13 +52,13 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Path(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them; `furniture` counts such marks."""
 
     block_tag: str = ""
     layout: int = 0
     names: int = 0
     article: bool = False
-    furniture: bool = False
+    furniture: int = 0
     link: bool = False
     unrendered: bool = False
 
@@ -74,7 +74,7 @@ def page_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
-    return reader.blocks
+    return _unwrapped(reader.blocks)
 
 
 def path_bit(name: str) -> int:
@@ -140,6 +140,17 @@ class _BlockReader(HTMLParser):
             self._parts, self._link_length = [], 0
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Discount marks around the whole page, such as one big form, if its article is inside."""
+    wrappers = min((block.path.furniture for block in blocks), default=0)
+    if not wrappers or not any(path.article and path.furniture == wrappers for *_, path in blocks):
+        return blocks
+    return [
+        Block(text, link_share, path._replace(furniture=path.furniture - wrappers))
+        for text, link_share, path in blocks
+    ]
+
+
 def _entered(outer: Path, tag: str, attributes: dict[str, str | None]) -> Path:
     """The path inside an element."""
     if outer.unrendered or tag in UNRENDERED_TAGS:
@@ -159,6 +170,6 @@ def _entered(outer: Path, tag: str, attributes: dict[str, str | None]) -> Path:
         outer.layout if tag in INLINE_TAGS else outer.layout | path_bit("div" if telling else tag),
         outer.names | sum({path_bit(name) for name in names}),
         outer.article or not ARTICLE_NAMES.isdisjoint(names),
-        (outer.furniture and tag != "main") or hidden or not FURNITURE_NAMES.isdisjoint(names),
+        0 if tag == "main" else outer.furniture + (hidden or not FURNITURE_NAMES.isdisjoint(names)),
         outer.link or tag == "a",
     )

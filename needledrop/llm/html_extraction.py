@@ -85,7 +85,7 @@ def extract_texts(labeller: lstm.Network, pages: Sequence[str]) -> list[str]:
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """Per block: its marks and shape, its hashed tag path, and its shares of hashed words."""
     shapes = [
-        (path.article, path.furniture, links, len(text).bit_length() / 8, text[-1] in ".!?", 1)
+        (path.article, path.furniture > 0, links, len(text).bit_length() / 8, text[-1] in ".!?", 1)
         for text, links, path in blocks
     ]
     masks = np.array([(block.path.layout, block.path.names) for block in blocks], np.uint64)

@@ -29,6 +29,10 @@ LAYOUTS = {
         <div class="post has-comments"><h2>{{title}}</h2><blockquote>{{first}}</blockquote>
         <table><tr><td>{{heading}}<td>{{second}}</table><p class=sponsored>{{long}}</div>
         <div id=sidebar><p>{{long}}</div><div class=x17>{{short}}</div>""",
+    "wrapped in a form": f"""<form><div class=nav>{MENU}</div><div id=story><h1>{{title}}</h1>
+        {{first}}<br><br>{{heading}}<pre>{{second}}</pre></div><footer>{{long}}</footer></form>""",
+    "only furniture marked": f"""<nav>{MENU}</nav><div><h1>{{title}}</h1><p>{{first}}
+        <h3>{{heading}}</h3><p>{{second}}</div><div id=comments><p>{{long}}<p>{{long}}</div>""",
     "unmarked": f"""<div>{MENU}</div><div><h1>{{title}}</h1><p>{{first}}<p>{{heading}}
         <p>{{second}}</div><div>&copy; {{short}}</div>""",
 }
