@@ -25,12 +25,14 @@ from needledrop.llm.anchors import Runs, anchor_runs
 from needledrop.llm.batches import flat_bytes, limited, list_array, offsets_of, ranges, run_heads
 from needledrop.llm.corpus import IDENTITY, identity, text_or_empty
 from needledrop.llm.suffix_sort import Q, later_occurrences
+from needledrop.plans.workspace import materialize_releasing
 
 _BYTES_PER_SCAN = 2**23
 _BYTES_PER_SORT = 2**19
 _PLACE = [*IDENTITY, "start", "end"]
 _PLACE_SCHEMA = "id_order long, text_hash long, start int, end int"
 _PIECE_SCHEMA = f"{_PLACE_SCHEMA}, anchor long, periodic boolean, piece binary"
+_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
 
 _Rows = pa.RecordBatch | pa.Table
 
@@ -53,7 +55,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 4096) -
     texts = docs.select(
         F.col("doc_id").cast("long"), *identity(), text_or_empty().cast("binary").alias("text")
     )
-    pieces = texts.join(_shared_anchors(texts, length, max_bucket), IDENTITY).mapInArrow(
+    shared = materialize_releasing(_shared_anchors(texts, length, max_bucket))
+    pieces = texts.join(shared, IDENTITY).mapInArrow(
         partial(_cut_pieces, length=length), _PIECE_SCHEMA
     )
     settled = F.when(F.isnull("piece"), F.xxhash64(*IDENTITY))
@@ -66,9 +69,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_bucket: int = 4096) -
         .groupBy(*IDENTITY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return texts.join(spans, IDENTITY, "left").mapInArrow(
-        _cut_spans, "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
-    )
+    return texts.join(spans, IDENTITY, "left").mapInArrow(_cut_spans, _RESULT_SCHEMA)
 
 
 def _shared_anchors(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
@@ -241,8 +242,9 @@ def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = _spans(batch, owners, starts, starts + sizes).select(["start", "end"])
 
         data, offsets = flat_bytes(batch["text"])
-        keep = np.ones(len(data), bool)
-        keep[ranges(offsets[owners] + starts, sizes)] = False
+        turns = (offsets[owners] + [starts, starts + sizes]).T.ravel()
+        stretches = np.diff(turns, prepend=0, append=len(data))
+        keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         left = np.diff(offsets) - np.bincount(owners, sizes, len(batch)).astype(np.int64)
         yield pa.record_batch(
             {
