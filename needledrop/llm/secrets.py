@@ -6,6 +6,7 @@ unchanged files cost one scan in all, and a new rule does not repeat the old one
 as built-in Spark functions.
 """
 
+import codecs
 import hashlib
 import json
 from collections.abc import Sequence
@@ -199,20 +200,20 @@ def _redacted(text: Column, findings: Column, marker: str) -> Column:
     """Join the gaps between findings by the marker.
 
     With starts and ends each in ascending order, a gap lies between the n-th end and the next
-    start exactly if that start is later. Cutting from an array of characters keeps the work
-    linear, where a substring would walk the text from its beginning for every gap.
+    start exactly if that start is later. Cutting from UTF-32 keeps the work linear, where a
+    substring of the text would walk it from its beginning for every gap.
     """
     ends = F.concat(F.array(F.lit(0)), F.sort_array(findings["end"]))
     starts = F.concat(findings["start"], F.array(F.length(text) + 1))
     bounds = F.arrays_zip(ends.alias("after"), starts.alias("before"))
     gaps = F.filter(bounds, lambda gap, number: (number == 0) | (gap["before"] > gap["after"]))
 
-    def joined(characters: Column) -> Column:
+    def joined(wide: Column) -> Column:
         def cut(gap: Column) -> Column:
-            size = gap["before"] - gap["after"]
-            places = F.slice(F.sequence(gap["after"], gap["before"]), 1, size)
-            return F.array_join(F.transform(places, lambda place: F.get(characters, place)), "")
+            part = F.substring(wide, 4 * gap["after"] + 1, 4 * (gap["before"] - gap["after"]))
+            # The decoder would swallow a byte order mark of the text's own at the beginning.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         return F.array_join(F.transform(gaps, cut), marker)
 
-    return F.transform(F.array(F.split(text, "")), joined)[0]
+    return F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]
