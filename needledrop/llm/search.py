@@ -24,6 +24,7 @@ _QUERIES_PER_STEP, _CANDIDATES_PER_STEP = 256, 2048
 # Nothing can be ruled out until there are scores to beat, so the first step is short.
 _FIRST_CANDIDATES = 128
 _COMPONENTS_PER_STEP = 2**17
+_FEW_PAIRS = 0.05
 _LONG = np.iinfo(np.int64)
 
 
@@ -55,7 +56,6 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = _usable(queries), _usable(candidates)
     query_count, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     block_rows = max(block_components // max(query_width or 1, width or 1), 1)
@@ -70,6 +70,7 @@ def top_k(
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, k)
 
+    queries, candidates = _usable(queries), _usable(candidates)
     asked = queries.select("*", own(rows).alias("row"), every(columns).alias("column"))
     offered = candidates.select("*", every(rows).alias("row"), own(columns).alias("column"))
     best = (
@@ -140,12 +141,8 @@ def _improved(best: np.ndarray, queries: _Vectors, candidates: _Vectors, k: int)
     to_beat[best[0, last]] = np.where(best[2, last] > _LONG.min, best[2, last], -np.inf)
 
     asking, offered = _survivors(queries, candidates, to_beat)
-    scores = np.empty(len(asking), np.int64)
-    for start in range(0, len(asking), step := ceil(_COMPONENTS_PER_STEP / queries.values.shape[1])):
-        pairs = slice(start, start + step)
-        left, right = queries.values[asking[pairs]], candidates.values[offered[pairs]]
-        scores[pairs] = np.einsum("ij,ij->i", left, right).clip(_LONG.min, _LONG.max)
-
+    scores = _products(queries.values, candidates.values, asking, offered)
+    scores = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
     good = scores >= to_beat[asking]
     merged = np.hstack([best, [asking[good], candidates.ids[offered[good]], scores[good]]])
     merged = merged[:, np.lexsort([merged[1], ~merged[2], merged[0]])]
@@ -153,17 +150,29 @@ def _improved(best: np.ndarray, queries: _Vectors, candidates: _Vectors, k: int)
 
 
 def _survivors(queries: _Vectors, candidates: _Vectors, to_beat: np.ndarray) -> np.ndarray:
-    """Query and candidate numbers of the pairs that no resolution rules out."""
+    """Query and candidate numbers of the pairs that no resolution rules out.
+
+    Summaries keep the norms, so the score cap that follows from their distance is simply their
+    own inner product. It is a matrix product while many pairs are left, then one per pair.
+    """
+    to_beat = to_beat - 1e-9 * (queries.squared_norms + candidates.squared_norms.max())
     alive = queries.ids[:, None] != candidates.ids
-    columns = np.arange(len(candidates.ids))
-    # Summaries keep the norms, so the score cap from their distance is their own inner product.
-    rounding = 1e-9 * (queries.squared_norms + candidates.squared_norms.max())
-    for asked, offered in zip(queries.summaries, candidates.summaries):
-        alive &= asked @ offered[columns].T >= (to_beat - rounding)[:, None]
-        if not (wanted := alive.any(0)).all():
-            alive, columns = alive[:, wanted], columns[wanted]
-    asking, places = np.nonzero(alive)
-    return np.stack([asking, columns[places]])
+    resolutions = zip(queries.summaries, candidates.summaries)
+    for asked, offered in resolutions:
+        alive &= asked @ offered.T >= to_beat[:, None]
+        if np.count_nonzero(alive) < _FEW_PAIRS * alive.size:
+            break
+    pairs = np.array(np.nonzero(alive))
+    for asked, offered in resolutions:
+        pairs = pairs[:, _products(asked, offered, *pairs) >= to_beat[pairs[0]]]
+    return pairs
+
+
+def _products(left: np.ndarray, right: np.ndarray, *pairs: np.ndarray) -> np.ndarray:
+    """The inner products of the rows that two arrays of numbers point to."""
+    steps = len(pairs[0]) * left.shape[1] // _COMPONENTS_PER_STEP + 1
+    parts = zip(*(np.array_split(numbers, steps) for numbers in pairs))
+    return np.concatenate([np.einsum("ij,ij->i", left[one], right[other]) for one, other in parts])
 
 
 def _places(groups: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from needledrop.llm import queries, search
@@ -44,6 +46,18 @@ def test_results_equal_brute_force_with_ties(spark, block_components):
     assert bag(found) == bag(brute_force(asked, rows, 5))
 
 
+def test_smooth_vectors_are_mostly_ruled_out_and_still_exact():
+    values = np.random.default_rng(2).integers(-9, 10, (3000, 64)).cumsum(1)
+    rows = list(enumerate(values.tolist()))
+    block = [{"vec_id": n, "vector": vector, "asks": n < 20} for n, vector in rows]
+    with patch.object(search, "_products", wraps=search._products) as products:
+        found = search._search_block(pa.Table.from_pylist(block), 5)
+    scored = sum(len(call.args[2]) for call in products.mock_calls if call.args[0].dtype != float)
+    assert scored < 0.1 * 20 * len(rows)
+    expected = [(query, *match) for query, _, *match in brute_force(rows[:20], rows[20:], 5)]
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
 @pytest.mark.parametrize("size", [2**28, 2**62])
 def test_large_scores_are_exact_or_clamped(spark, size):
     rows = [(1, [size, 1]), (2, [size, 2]), (3, [size, 3]), (4, [-size, 0]), (5, [1, 1])]
