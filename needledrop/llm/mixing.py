@@ -4,7 +4,8 @@ Among all sampling rates that give each source its target number of words, the c
 closest in relative entropy to taking every document once (Hainmueller, "Entropy Balancing for
 Causal Effects", 2012). They are exponential tilts, min(max_copies, exp(multiplier * size)), with
 one multiplier per source from Newton's method on the convex dual. Rates are then rounded to whole
-copies such that the targets still hold.
+copies such that the targets still hold. Long documents move a source's total most, so their rates
+depart furthest from one.
 
 Everything runs as built-in Spark functions. Sources stay in DataFrames, since there may be
 millions, and documents are only ever summed per source, since one source may hold most of them.
@@ -22,6 +23,7 @@ from needledrop.plans.workspace import materialize
 
 Weighting = Callable[[DataFrame], DataFrame]
 
+_SPACES = " \t\n\v\f\r"
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 # Priorities for rounding up are numbers of this many digits of this many bits.
@@ -42,7 +44,9 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of stretches between ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    # Shrinking each word to one character needs far less memory than a list of a huge text's words.
+    trimmed = F.ltrim(text_or_empty(text), F.lit(_SPACES))
+    return F.octet_length(F.regexp_replace(trimmed, f"[^{_SPACES}]+[{_SPACES}]*", ".")).cast("long")
 
 
 def mix_sources(
