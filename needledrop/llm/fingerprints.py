@@ -7,11 +7,10 @@ paragraphs it touches. Entries are half as wide as lanes, so sums rarely wrap, a
 double as random projections that tell how much two documents share. They guard against accidents,
 not against forgery.
 
-All functions are built-in column expressions on single rows. So nothing is shuffled, and ids,
-other columns, repeated rows and empty tables need no care.
+Everything runs as built-in Spark functions on single rows, so nothing is shuffled.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.llm.corpus import text_or_empty
@@ -21,6 +20,30 @@ LANE_BITS = 32
 _ENTRY_BITS = 16
 
 
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """Add the `fingerprint` of each whole `text`, in place of any column of that name.
+
+    Null and empty texts have the fingerprint of no paragraphs, and equal texts tie. Ids, other
+    columns and repeated rows pass through, and no rows give no rows.
+    """
+    return docs.withColumn("fingerprint", fingerprint("text"))
+
+
+def compare_revisions(revisions: DataFrame) -> DataFrame:
+    """Tell how near each `text` is to its `edited_text`, and to some `other_text`.
+
+    Adds `fingerprint`, the `edited_fingerprint` that is derived from it, and the likenesses
+    `near_edited` and `near_other`. Odd rows fare as in `fingerprint_documents`.
+    """
+    edited = updated("fingerprint", "text", "edited_text")
+    return (
+        fingerprint_documents(revisions)
+        .withColumn("edited_fingerprint", edited)
+        .withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
+        .withColumn("near_other", likeness("fingerprint", fingerprint("other_text")))
+    )
+
+
 def paragraphs(text: Column | str) -> Column:
     """The lines of a text that are not empty. A null text has none."""
     return F.array_remove(F.split(text_or_empty(text), r"[\r\n]"), "")
@@ -33,12 +56,21 @@ def fingerprint(text: Column | str) -> Column:
 
 def insert(lanes: Column | str, text: Column | str) -> Column:
     """The fingerprint after adding the paragraphs of `text` to the document."""
-    return _shifted(lanes, text, 1)
+    return _shifted(lanes, paragraphs(text), 1)
 
 
 def delete(lanes: Column | str, text: Column | str) -> Column:
     """The fingerprint after taking the paragraphs of `text` out of the document."""
-    return _shifted(lanes, text, -1)
+    return _shifted(lanes, paragraphs(text), -1)
+
+
+def updated(lanes: Column | str, before: Column | str, after: Column | str) -> Column:
+    """The fingerprint after an edit. Paragraphs that stayed in their place aren't hashed again."""
+
+    def changed(text: Column | str, other: Column | str) -> Column:
+        return F.array_compact(F.zip_with(paragraphs(text), paragraphs(other), F.nullif))
+
+    return _shifted(_shifted(lanes, changed(before, after), -1), changed(after, before), 1)
 
 
 def combine(first: Column | str, second: Column | str) -> Column:
@@ -51,9 +83,16 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     This is the Tanimoto coefficient of the lanes. Unrelated documents score about 0.03.
     """
-    product = _total(F.zip_with(first, second, lambda a, b: a.cast("double") * b))
-    apart = _total(F.zip_with(first, second, lambda a, b: (a.cast("double") - b) ** 2))
-    return F.greatest(F.coalesce(F.try_divide(product, product + apart), F.lit(1.0)), F.lit(0.0))
+    pairs = F.zip_with(first, second, lambda a, b: F.array(a, b).cast("array<double>"))
+
+    def add(sums: Column, pair: Column) -> Column:
+        return F.array(sums[0] + pair[0] * pair[1], sums[1] + (pair[0] - pair[1]) ** 2)
+
+    def coefficient(sums: Column) -> Column:
+        product, apart = sums[0], sums[1]
+        return F.when(apart == 0, 1.0).when(product > 0, product / (product + apart)).otherwise(0.0)
+
+    return F.aggregate(pairs, F.lit([0.0, 0.0]), add, coefficient)
 
 
 def to_hex(lanes: Column | str) -> Column:
@@ -62,7 +101,7 @@ def to_hex(lanes: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(digits, lambda d: F.lpad(d, LANE_BITS // 4, "0")), ""))
 
 
-def _shifted(lanes: Column | str, text: Column | str, sign: int) -> Column:
+def _shifted(lanes: Column | str, lines: Column, sign: int) -> Column:
     def add_vector(sums: Column, digest: Column) -> Column:
         def add_entry(total: Column, lane: Column) -> Column:
             return total + sign * F.shiftright(F.xxhash64(lane, digest), 64 - _ENTRY_BITS)
@@ -70,7 +109,7 @@ def _shifted(lanes: Column | str, text: Column | str, sign: int) -> Column:
         return F.transform(sums, add_entry)
 
     return F.aggregate(
-        F.transform(paragraphs(text), lambda paragraph: F.unhex(F.sha2(paragraph, 256))),
+        F.transform(lines, lambda paragraph: F.unhex(F.sha2(paragraph, 256))),
         F.transform(lanes, lambda lane: lane.cast("long")),
         add_vector,
         lambda sums: F.transform(sums, _wrapped),
@@ -80,7 +119,3 @@ def _shifted(lanes: Column | str, text: Column | str, sign: int) -> Column:
 def _wrapped(total: Column) -> Column:
     """The signed remainder modulo 2 ** LANE_BITS."""
     return F.shiftright(F.shiftleft(total, 64 - LANE_BITS), 64 - LANE_BITS).cast("int")
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

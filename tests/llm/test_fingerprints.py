@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from needledrop.llm.fingerprints import (
     LANES,
     combine,
+    compare_revisions,
     delete,
     fingerprint,
+    fingerprint_documents,
     insert,
     likeness,
     to_hex,
@@ -34,8 +36,8 @@ def plain_fingerprint(text: str | None) -> str:
 def test_fingerprints_equal_plain_sums_and_need_no_python(spark):
     texts = [*ODD_TEXTS, "a\r\nb\n\na", prose(random.Random(0), 30_000)]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]
-    docs = with_clashing(documents(spark, rows), "x", "y")
-    found = docs.select("doc_id", to_hex(fingerprint("text")))
+    docs = with_clashing(documents(spark, rows), "x", "y", "fingerprint")
+    found = fingerprint_documents(docs).select("doc_id", to_hex("fingerprint"))
     assert bag(found) == bag((doc_id, plain_fingerprint(text)) for doc_id, text in rows)
     assert "Python" not in plan_of(found)
 
@@ -60,6 +62,16 @@ def test_edits_are_applied_without_reading_the_rest(spark):
     assert all(map(all, checks.collect()))
 
 
+def test_a_revision_gets_the_fingerprint_of_its_own_text(spark):
+    texts = [None, "", "a\nb\nc", "a\nB\nc\nd", "c\nb\na", "a\na"]
+    rows = [(before, after, before) for before in texts for after in texts]
+    revisions = frame(spark, rows, "text string, edited_text string, other_text string")
+    compared = compare_revisions(revisions).withColumn("hex", to_hex("edited_fingerprint"))
+    for row in compared.collect():
+        assert row.hex == plain_fingerprint(row.edited_text) and row.near_other == 1
+        assert (row.near_edited == 1) == (row.hex == plain_fingerprint(row.text))
+
+
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     def lines(start: int) -> str:
         return "\n".join(map(str, range(start, start + 30)))
@@ -74,4 +86,4 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert documents(spark, []).select(fingerprint("text")).isEmpty()
+    assert fingerprint_documents(documents(spark, [])).isEmpty()
