@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give `doc_id`, token `ids` and `n_tokens` for every copy in the mix."""
-    encoded = bpe.encode(docs, queries.default_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give each copy in the mix its `packed_ids`, and the `decoded` text that a model will see."""
+    return bpe.round_trip(docs, queries.default_vocabulary())
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -32,9 +33,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(not secrets_in(row.text) and row.n_chars == len(row.text) for row in redacted)
 
     assert set(mixed) < set(redacted) and set(Counter(mixed).values()) == {1, 2, 3}
-    assert sorted((row.doc_id, row.ids) for row in tokens) == sorted(
-        (row.doc_id, library_ids(row.text)) for row in mixed
-    )
+    ids = [(row.doc_id, np.frombuffer(row.packed_ids, "<u4").tolist()) for row in tokens]
+    assert sorted(ids) == sorted((row.doc_id, library_ids(row.text)) for row in mixed)
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(random.Random(0), 30_000)] * 2], ids=len)
