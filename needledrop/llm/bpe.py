@@ -38,7 +38,7 @@ _PRE_TOKENIZERS = [
 # Latin text is already composed, and every Unicode version agrees on its letters and cases.
 _BEYOND_LATIN = r"[^\x{21}-\x{24F}]"
 
-_BYTES_PER_INDEX = 2**24
+_BYTES_PER_INDEX = 2**23
 _CHUNKS_PER_STEP = 2**18
 
 
