@@ -9,8 +9,6 @@ a secret of this process, so a payload cannot bring a forged one along.
 import re
 import secrets
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +27,6 @@ _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 # The parser refuses numbers of over 1,000 digits. No double depends on digits past these.
 _MAX_DIGITS = 330
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-# What a text field holds after the parser has passed a fraction or exponent through a double.
-_RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -78,7 +74,7 @@ def with_payload(records: DataFrame, declared: StructType) -> DataFrame:
     takes any non-string as its JSON text. Declare only the fields you need; others are skipped.
     """
     shape = schemas.extended(declared, **{_SEAL_FIELD: schemas.TEXT})
-    return _with_object(records, utf8_text("record_value"), shape)
+    return _with_object(records, _with_quoted_numbers("record_value", declared), shape)
 
 
 def payload_columns(declared: StructType) -> list[Column]:
@@ -132,45 +128,35 @@ def _mark_strings(data: str) -> Column:
     return F.when(text.contains('\\"'), by_pattern).otherwise(after_every_quote)
 
 
-def _with_short_numbers(text: Column) -> Column:
-    """Cut overlong runs of digits outside strings, which leaves JSON as valid as it was."""
-    suspect = (F.octet_length(text) > 3 * _MAX_DIGITS) & text.rlike(rf"\d{{{_MAX_DIGITS + 1}}}")
-    pattern = rf'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{{{_MAX_DIGITS}}})\d++'
-    return F.when(suspect, F.regexp_replace(text, pattern, "$1$2")).otherwise(text)
-
+def _with_quoted_numbers(data: str, declared: StructType) -> Column:
+    """A payload's text with the numbers in text fields quoted, so that they keep their spelling.
 
-def _parsed(text: Column, shape: StructType | MapType) -> Column:
-    """The sealed parse, as the only element of an array.
-
-    The rare payload with a fraction in a text field is parsed again with that number in quotes, so
-    that it keeps its spelling.
+    The parser would pass a fraction through a double. Only the rare payloads that are long, or
+    have a fraction outside the declared number fields, are rewritten.
     """
-    wrapper = schemas.fields(elements=ArrayType(shape), irregular=schemas.TEXT)
-
-    def parse(document: Column) -> Column:
-        parts = F.lit('{"elements":['), _with_short_numbers(document), F.lit(f",{_SEAL}]}}")
-        return F.from_json(F.concat(*parts), wrapper, _STANDARD_JSON)
+    names = {re.escape(field.name): field.dataType == schemas.TEXT for field in declared}
+    text_names = "|".join(name for name, is_text in names.items() if is_text)
+    elsewhere = "".join(f'(?<!"{name}":)' for name, is_text in names.items() if not is_text)
+    has_fraction = F.col(data).cast("string").rlike(rf':(?=\s*+-?\d++[.eE])(?<=["\s]:){elsewhere}')
+    number_field = rf'("(?:{text_names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    text, is_long = utf8_text(data), F.octet_length(data) > 3 * _MAX_DIGITS
+    quoted = F.regexp_replace(text, number_field, '$1"$2"')
+    return F.when(is_long | has_fraction, quoted).otherwise(text)
 
-    fields = shape.fields[:-1] if isinstance(shape, StructType) else []
-    names = [field.name for field in fields if field.dataType == schemas.TEXT]
-    if not names:
-        return F.array(parse(text))
-    number_field = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
 
-    def is_respelled(value: Column) -> Column:
-        too_long = F.octet_length(value) >= _MAX_DIGITS
-        return (value < ":") & (too_long | value.rlike(_RESPELLED_NUMBER))
-
-    def checked(first: Column) -> Column:
-        doubts = [is_respelled(F.get(first["elements"], 0)[name]) for name in names]
-        second = parse(F.regexp_replace(text, number_field, '$1"$2"'))
-        return F.when(reduce(or_, doubts), second).otherwise(first)
-
-    return F.transform(F.array(parse(text)), checked)
+def _with_short_numbers(text: Column, size: Column | None = None) -> Column:
+    """Cut overlong runs of digits outside strings, which leaves JSON as valid as it was."""
+    size = F.octet_length(text) if size is None else size
+    pattern = rf'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{{{_MAX_DIGITS}}})\d++'
+    return F.when(size > 3 * _MAX_DIGITS, F.regexp_replace(text, pattern, "$1$2")).otherwise(text)
 
 
 def _with_object(records: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
-    parsed = records.select("*", F.explode(_parsed(text, shape)).alias("payload"))
+    wrapper = schemas.fields(elements=ArrayType(shape), irregular=schemas.TEXT)
+    text = _with_short_numbers(text, F.octet_length("record_value"))
+    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f",{_SEAL}]}}"))
+    parsed = with_computed(records, "payload", F.from_json(wrapped, wrapper, _STANDARD_JSON))
+
     elements, irregular = F.col("payload.elements"), F.col("payload.irregular")
     sealed = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL_FIELD] == _SEAL_VALUE)
     # Spark steps over a field it can't convert, be it mistyped or broken, and hands back the text

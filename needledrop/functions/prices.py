@@ -19,7 +19,7 @@ def price_sums(price: Column) -> list[Column]:
     """Aggregates over the finite prices that can be added up again, for `with_mean_price`."""
     finite = F.when(F.abs(price) < float("inf"), price)
     whole = (finite - finite % 1).try_cast("decimal(24,0)")
-    fraction = finite.try_cast("decimal(34,18)") % 1
+    fraction = finite.try_cast("decimal(34,18)") - whole.try_cast("decimal(16,0)")
     excess = F.when(F.abs(finite) >= 1e24, finite)
     sums = [F.count(finite), F.sum(whole), F.sum(fraction.cast("decimal(28,18)")), F.sum(excess)]
     return [total.alias(name) for name, total in zip(_SUMS, sums)]
