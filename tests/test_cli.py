@@ -4,7 +4,10 @@ import pytest
 
 from needledrop import cli
 from needledrop.analytics.changelog import restore_counts
+from needledrop.functions.jpeg import encode_jpeg
+from needledrop.sinks.archive import Archive
 from needledrop.sources.topics import FolderTopic
+from tests.images import random_pixels
 from tests.support import add_file, bag, data_folder, records
 
 
@@ -65,3 +68,14 @@ def test_jobs_take_their_own_flags_and_can_be_watched(tmp_path, capsys, argument
     places = [f"--{to}={tmp_path / to}" for to in ("topic", "output", "checkpoint")]
     cli.main(["stream", *arguments, *places, "--batch-size=1", "--watch=5"])
     assert capsys.readouterr().out.count(shown) == times
+
+
+def test_jpegs_are_published_watched_and_archived(spark, tmp_path):
+    (tmp_path / "camera").mkdir()
+    (tmp_path / "camera" / "frame.jpg").write_bytes(encode_jpeg(random_pixels(8, 8), 90))
+    places = [f"--{to}={tmp_path / to}" for to in ("topic", "output", "checkpoint")]
+    cli.main(["publish", "jpegs", str(tmp_path / "camera"), places[0]])
+    cli.main(["stream", "watch-listens", "--rows=1", "--truncate", *places])
+    cli.main(["archive", *places])
+    [archived] = Archive(spark, str(tmp_path / "output" / "archive")).read().collect()
+    assert archived.record_value.startswith(b"\xff\xd8")
