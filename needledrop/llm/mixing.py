@@ -86,7 +86,7 @@ def _sized(docs: DataFrame, *more: Column) -> DataFrame:
 def _plan(
     sized: DataFrame, weigh: Weighting, budget: float, max_copies: int, seed: int
 ) -> DataFrame:
-    """Per source: `source_size`, `target`, `multiplier` and the `cutoff` for rounding up."""
+    """Per source: `source_size`, `target`, `multiplier` and the cutoffs for rounding up."""
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be positive")
     by_size = materialize(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
@@ -96,7 +96,11 @@ def _plan(
         "weight", F.greatest("weight", F.lit(0.0))
     )
     tilted = _solve_dual(by_size, _targets(materialize(weighted), budget, max_copies), max_copies)
-    return _with_cutoffs(sized, tilted, max_copies, seed)
+
+    rate, priority = _rate(max_copies), _priority(max_copies, seed)
+    short = _with_cutoff(sized, tilted, rate, priority, overshoot=0)
+    short = short.withColumnsRenamed({"cutoff": "first_cutoff", "gap": "first_gap"})
+    return _with_cutoff(sized, short, rate, _topping_up(priority), overshoot=0.5)
 
 
 def _targets(weighted: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -160,13 +164,15 @@ def _exact_sum(values: Column) -> Column:
     return F.sum(values.cast("decimal(38, 9)")).cast("double")
 
 
-def _with_cutoffs(sized: DataFrame, tilted: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    """Add the priority below which documents round up, so that words come closest to the target.
+def _with_cutoff(
+    sized: DataFrame, plan: DataFrame, rate: Column, priority: Column, overshoot: float
+) -> DataFrame:
+    """Add the `cutoff` in priority below which documents round up, and the `gap` to the target.
 
-    It is found digit by digit from histograms of priorities, which needs no sort of a source.
+    The last to round up may pass the target by `overshoot` times its size. The cutoff is found
+    digit by digit from histograms of priorities, which needs no sort of a source.
     """
-    rate, priority = _rate(max_copies), _priority(max_copies, seed)
-    plan = tilted.withColumn("cutoff", F.lit(0).cast("long"))
+    plan = plan.withColumn("cutoff", F.lit(0).cast("long"))
     columns = plan.columns
     for shift in range((_DIGITS - 1) * _DIGIT_BITS, -1, -_DIGIT_BITS):
         # Digit -1 gathers what rounds up for certain, and the digit after the last what doesn't.
@@ -179,22 +185,23 @@ def _with_cutoffs(sized: DataFrame, tilted: DataFrame, max_copies: int, seed: in
         )
         source = Window.partitionBy("source")
         taken = F.sum("sure").over(source) + F.sum("words").over(source.orderBy("digit"))
-        # At the last digit, documents also round up if that overshoots by less than half of them.
-        too_many = taken - (0 if shift else F.col("words") / 2) > F.col("target")
-        first_excess = F.min(F.when(F.col("too_many"), F.col("digit")))
+        allowance = 0 if shift else overshoot * F.col("words")
+        too_many = F.col("taken") > F.col("target") + allowance
+        first_excess = F.min(F.when(too_many, F.col("digit")))
+        gap = F.max(F.when(too_many, F.col("target") - F.col("taken") + F.col("words")))
         chosen = F.greatest(F.coalesce(first_excess, F.lit(2**_DIGIT_BITS)), F.lit(0))
         plan = broadcast_if_small(
-            histogram.withColumn("too_many", too_many)
+            histogram.withColumn("taken", taken)
             .groupBy(*columns)
-            .agg(F.shiftleft(chosen, shift).alias("more"))
+            .agg(F.shiftleft(chosen, shift).alias("more"), F.zeroifnull(gap).alias("gap"))
             .withColumn("cutoff", F.col("cutoff") + F.col("more"))
-            .select(*columns)
+            .drop("more")
         )
     return plan
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    rounds_up = _priority(max_copies, seed) < F.col("cutoff")
+    rounds_up = _topping_up(_priority(max_copies, seed)) < F.col("cutoff")
     copies = F.when(rounds_up, F.ceil("rate")).otherwise(F.floor("rate"))
     rated = join_by(sized, plan, ["source"]).withColumn("rate", _rate(max_copies))
     return rated.withColumn("copies", copies.cast("int"))
@@ -215,3 +222,10 @@ def _priority(max_copies: int, seed: int) -> Column:
     against, favor = draw * (1 - fraction), (1 - draw) * fraction
     place = F.floor(against / (against + favor) * (2 ** (_DIGITS * _DIGIT_BITS) - 1))
     return F.when(fraction > 0, place).otherwise(2**62)
+
+
+def _topping_up(priority: Column) -> Column:
+    """The queue after its front has rounded up: documents that fit well into the gap go ahead."""
+    too_long = (2 * F.col("size") > F.col("first_gap")).cast("long")
+    place = F.shiftright(too_long * 2 ** (_DIGITS * _DIGIT_BITS) + priority, 1)
+    return F.when(priority < F.col("first_cutoff"), -1).otherwise(place)
