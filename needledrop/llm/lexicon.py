@@ -94,7 +94,7 @@ class Matcher:
         self._automaton.make_automaton()
 
     def search(self, text: str) -> tuple[int, list[Hit]]:
-        """The number of words in a text, and its hits in order. A stuttered word hits twice."""
+        """The number of words in a text, and all its hits outside exception phrases, in order."""
         words = self._folding.words(text)
         padded = f"  {' '.join(words)}  "
         spans, hits, excused_until = self._spans(padded), [], 0
@@ -103,7 +103,7 @@ class Matcher:
             matched, after = padded[start + 1 : end], padded[end + 1 : padded.index(" ", end + 1)]
             if None in spans[start, end]:
                 excused_until = max(excused_until, end)
-            elif end > excused_until and not before == matched == after:
+            elif end > excused_until:
                 hits.append(Hit(before, matched, after, tuple(sorted(spans[start, end]))))
         return len(words), hits
 

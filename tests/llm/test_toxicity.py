@@ -40,7 +40,14 @@ def test_words_stems_phrases_and_exceptions():
     assert terms_in("slimetoads unslimetoad scrub mud brains") == []
     assert terms_in("grubby, Mud-Brain; grub") == ["grub*", "mud brain", "grub*"]
     assert terms_in("a sp0tted  slimetoad is no slimetoad") == ["slimetoad"]
-    assert terms_in("grub " * 50) == ["grub*"] * 2
+    assert terms_in("grub " * 50) == ["grub*"] * 50
+
+
+def test_a_long_run_of_one_insult_is_rejected(spark):
+    docs = documents(spark, [(count, "slimetoad " * count) for count in (2, 3, 50, 5000)])
+    scores = [score for _, score in sorted(docs.select("doc_id", toxicity(LEXICON)).collect())]
+    assert scores == sorted(scores)
+    assert drop_toxic(docs, LEXICON, 0.3).isEmpty()
 
 
 def test_scores_rise_with_weight_and_fall_with_length(spark):
