@@ -98,6 +98,8 @@ def learn_lexicon(
     uses = _uses(examples, terms, [])
     if exceptions := _exceptions(uses, max_terms):
         uses = _uses(examples, terms, exceptions)
+    # Exceptions need every context; only the evidence for a term is bounded per document.
+    uses = uses.withColumn("contexts", F.slice("contexts", 1, _CONTEXTS_PER_DOCUMENT))
     uses = uses.withColumn("term", F.explode_outer("terms"))
     contexts = uses.select("term", "label", F.explode("contexts")).distinct()
     counts = materialize(_by_label(contexts, "term", F.lit(1)))
@@ -168,8 +170,8 @@ def _uses_in(matcher: Matcher, example: dict) -> Iterator[dict]:
     for *context, terms in hits:
         contexts[terms].append(tuple(context))
     for terms, found in contexts.items():
-        some = sorted(set(found))[:_CONTEXTS_PER_DOCUMENT]
-        yield example | {"words": words, "terms": terms, "hits": len(found), "contexts": some}
+        distinct = sorted(set(found))
+        yield example | {"words": words, "terms": terms, "hits": len(found), "contexts": distinct}
 
 
 def _exceptions(uses: DataFrame, limit: int) -> list[str]:

@@ -81,6 +81,19 @@ def test_terms_and_exceptions_are_learned_and_copies_prove_nothing(spark):
     assert bag(drop_toxic(docs, lexicon, 0.3), "text") == bag((text,) for text in clean)
 
 
+def test_exceptions_are_judged_by_all_contexts_of_a_document(spark):
+    def text(number: int, phrase: str) -> str:
+        sorted_first = " ".join(f"{letter}{'x' * number} toad" for letter in "abc")
+        return f"{sorted_first} fine {phrase} z{'x' * number}"
+
+    toxic = [text(n, "wet toad") for n in range(40)]
+    clean = [text(n, "tree toad") for n in range(40, 43)]
+    clean += [f"wet toad {word}" for word in ("hops", "sits", "swims")] + ["fine"] * 400
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    assert learn_lexicon(docs, frame(spark, labels, LABELS)).exceptions == ["tree toad"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "anything")], [(1, None), (2, "")]])
 def test_without_evidence_the_lexicon_is_empty(spark, rows):
     docs = documents(spark, rows)
