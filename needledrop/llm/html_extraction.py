@@ -6,9 +6,10 @@ It needs no hand-made labels: pages that mark their article and furniture teach
 shown with those marks partly erased, so that it also learns to judge a block by its context.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, compress
+from itertools import chain, compress, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from needledrop.llm.html_blocks import PATH_BITS, Block, page_blocks
 
 _WORD_BUCKETS = 64
 _STATE_SIZE = 16
-_PAGES_PER_STEP, _BLOCKS_PER_EXAMPLE = 16, 48
+_EXAMPLES_PER_STEP, _BLOCKS_PER_EXAMPLE = 16, 48
 _BYTES_PER_PARSE, _BLOCKS_PER_PASS = 2**22, 2**13
 
 # The columns of a block's vector. Sparse parts are scaled down, so that marks speak loudest.
@@ -37,11 +38,11 @@ _PATH_SCALE = 0.25
 def train_labeller(
     pages: DataFrame, max_pages: int = 512, steps: int = 300, seed: int = 0
 ) -> lstm.Network:
-    """Train on the `html` of at most `max_pages` pages; of a long one, on both its ends."""
+    """Train on all blocks in the `html` of at most `max_pages` pages."""
 
     @F.arrow_udf("binary")
     def vectors(html: pa.Array) -> pa.Array:
-        examples = (_both_ends(page_blocks(page.as_py())) for page in html)
+        examples = (page_blocks(page.as_py()) for page in html)
         return pa.array([block_vectors(blocks).tobytes() for blocks in examples], pa.binary())
 
     sample = bounded_sample(pages.select(text_or_empty("html").alias("html")), max_pages)
@@ -102,27 +103,36 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def fit_labeller(pages: Sequence[np.ndarray], steps: int = 300, seed: int = 0) -> lstm.Network:
-    """Train on pages of block vectors. If none marks an article, all but links stands in for it."""
+    """Train on pages of block vectors. If none marks an article, all but links stands in for it.
+
+    A long page is read in consecutive windows. Training takes more than `steps` steps if that is
+    needed to see every window.
+    """
     marked = [page for page in pages if (page[:, _ARTICLE] > page[:, _FURNITURE]).any()]
     if not marked:
         marked = [page.copy() for page in pages]
         for page in marked:
             page[:, _ARTICLE] = page[:, _LINK_SHARE] < 0.5
+    windows = [window for page in marked for window in _windows(page)]
+    steps = max(steps, math.ceil(len(windows) / _EXAMPLES_PER_STEP))
     chance = np.random.default_rng(seed)
     network = lstm.Network.initial(_WIDTH, _STATE_SIZE, chance)
-    lstm.train(network, _training_batches(marked, chance), steps)
+    lstm.train(network, _training_batches(windows, chance), steps)
     return network
 
 
-def _both_ends(blocks: list[Block]) -> list[Block]:
-    half = _BLOCKS_PER_EXAMPLE // 2
-    return blocks[:half] + blocks[half:][-half:]
+def _windows(page: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(page, math.ceil(len(page) / _BLOCKS_PER_EXAMPLE))
 
 
-def _training_batches(pages: Sequence[np.ndarray], chance: np.random.Generator) -> Iterator[tuple]:
-    while pages:
-        picks = chance.integers(len(pages), size=(_PAGES_PER_STEP, 2))
-        vectors, labels = zip(*(_varied(pages[own], pages[other], chance) for own, other in picks))
+def _training_batches(windows: list[np.ndarray], chance: np.random.Generator) -> Iterator[tuple]:
+    """Endless batches, in which every window has its turn before any comes again."""
+    turns = chain.from_iterable(map(chance.permutation, repeat(len(windows))))
+    while windows:
+        others = chance.integers(len(windows), size=_EXAMPLES_PER_STEP)
+        picks = zip(islice(turns, _EXAMPLES_PER_STEP), others)
+        varied = (_varied(windows[own], windows[other], chance) for own, other in picks)
+        vectors, labels = zip(*varied)
         yield np.vstack(vectors), np.array([len(page) for page in vectors]), np.hstack(labels)
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from needledrop.llm import lstm, queries
+from needledrop.llm import html_extraction, lstm, queries
 from needledrop.llm.html_blocks import page_blocks
 from needledrop.llm.html_extraction import extract_texts, main_text, train_labeller
 from tests.llm.support import prose, with_clashing
@@ -113,6 +113,29 @@ def test_odd_and_very_long_pages(spark, labeller):
     assert bag(pages.select("page_id", main_text(labeller))) == bag(expected)
 
 
+def test_an_article_between_long_furniture_is_learned(spark):
+    chance = random.Random(3)
+    menu, footer = "<li><a href='/'>Home</a>" * 60, "<p>Small print." * 60
+    articles = [" ".join(prose(chance, 40).split()) for _ in range(20)]
+    pages = [f"<ul>{menu}</ul><article><p>{text}</article><div>{footer}</div>" for text in articles]
+    labeller = train_labeller(frame(spark, enumerate(pages), PAGES))
+    assert extract_texts(labeller, pages) == articles
+
+
+def test_training_sees_every_block_of_a_long_page(spark, monkeypatch):
+    seen, varied = [], html_extraction._varied
+
+    def recording(window, *others):
+        seen.extend(map(bytes, window))
+        return varied(window, *others)
+
+    monkeypatch.setattr(html_extraction, "_varied", recording)
+    chance = random.Random(4)
+    page = "<article><p>Story.</article>" + "".join(f"<p>{prose(chance, 9)}" for _ in range(2000))
+    train_labeller(frame(spark, [(1, page)], PAGES), steps=1)
+    assert set(seen) == set(map(bytes, html_extraction.block_vectors(page_blocks(page))))
+
+
 def test_no_rows_give_no_rows(spark):
     pages = frame(spark, [], PAGES)
     assert pages.select(main_text(train_labeller(pages))).isEmpty()
