@@ -16,7 +16,11 @@ from needledrop.sinks.views import presenter
 from needledrop.sources.events import decode_listens, schemaless
 from needledrop.sources.topics import FolderTopic, Topic
 from needledrop.streaming.jobs import JobSettings, StreamJob, drain, maintain
-from needledrop.streaming.keyed_state import initial_rows, start_running_totals
+from needledrop.streaming.keyed_state import (
+    each_batch_with_totals,
+    initial_rows,
+    start_running_totals,
+)
 from needledrop.streaming.ordering import BY_ARRIVAL
 
 # Per counter: the payload field it counts by, its changelog topic and its per-event message.
@@ -30,22 +34,18 @@ COUNTER_MESSAGES = {
 _COUNTER_KEYS = ["counter", "counter_key"]
 _USER_COUNT = schemas.fields(user_id=schemas.TEXT, songplays=schemas.LONG)
 _UNREADABLE = schemas.extended(schemas.RECORD, reason=schemas.TEXT)
-_ADDED_UP = {"songplays": "sum(songplays)"}
 
 
 def start_identified_counts(records: DataFrame, settings: JobSettings) -> StreamJob:
     """Count plays per signed-in user, and list skipped payloads in `unreadable_records`."""
     job = StreamJob(records.sparkSession, "identified_play_counts", settings)
-    counts = KeyedTable(job.spark, f"{job.folder}/counts", _USER_COUNT, ["user_id"], _ADDED_UP)
+    counts = KeyedTable(job.spark, f"{job.folder}/counts", _USER_COUNT, ["user_id"])
     unreadable = AppendTable(job.spark, f"{job.folder}/unreadable", _UNREADABLE)
     job.offer_view(job.name, counts)
     job.outputs["unreadable_records"] = unreadable.read
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(batch.where(is_identified()).withColumn("songplays", F.lit(1)), batch_id)
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        others = batch.where("no_object IS NOT NULL").select("no_object.*")
+    def store(others: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        counts.upsert(changed, batch_id)
         explained = others.withColumn("reason", payload_defect("record_value"))
         unreadable.append(explained.where("reason IS NOT NULL"), batch_id)
 
@@ -53,7 +53,9 @@ def start_identified_counts(records: DataFrame, settings: JobSettings) -> Stream
         F.col("payload.userId").alias("user_id"),
         F.when(F.col("payload").isNull(), F.struct(*schemas.RECORD.names)).alias("no_object"),
     )
-    return job.each_batch(decoded, count, report)
+    totals = decoded.where(is_identified()).groupBy("user_id").agg(F.count("*").alias("songplays"))
+    no_objects = decoded.where("no_object IS NOT NULL").select("no_object.*")
+    return each_batch_with_totals(job, no_objects, totals, store)
 
 
 def start_location_counts(

@@ -19,10 +19,20 @@ from needledrop.plans.workspace import materialize
 from needledrop.sinks.tables import AppendTable
 from needledrop.sinks.views import Transform
 from needledrop.sources.tables import empty_table, stream_files
-from needledrop.streaming.jobs import JobSettings, StreamJob
+from needledrop.streaming.jobs import BatchHandler, JobSettings, StreamJob
 from needledrop.streaming.ordering import Ordering
 
 
+def each_update(job: StreamJob, stream: DataFrame, handle: BatchHandler) -> StreamJob:
+    """Start handing over what each batch changes in a stateful stream, to be read at will."""
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off, so work goes on in the job's.
+        handle(materialize(empty_table(job.spark, stream.schema).union(batch)), batch_id)
+
+    return job.each_result(stream, hand_over, "update")
+
+
 def each_batch_with_totals(
     job: StreamJob,
     events: DataFrame,
@@ -34,13 +44,11 @@ def each_batch_with_totals(
         totals.select(F.struct("*").alias("total")), allowMissingColumns=True
     )
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution off, so work goes on in the job's.
-        rows = materialize(empty_table(job.spark, both.schema).union(batch))
+    def split(rows: DataFrame, batch_id: int) -> None:
         parts = (rows.where(F.isnotnull(part)).select(f"{part}.*") for part in both.columns)
         handle(*parts, batch_id)
 
-    return job.each_result(both, split, "update")
+    return each_update(job, both, split)
 
 
 def start_running_totals(

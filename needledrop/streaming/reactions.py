@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from needledrop import schemas
 from needledrop.functions.times import MICROS_PER_SECOND, floor_to
-from needledrop.operators.joins import restrict_to
 from needledrop.operators.running import running_min, with_running
-from needledrop.plans.workspace import cached
 from needledrop.sinks.tables import KeyedTable
 from needledrop.sinks.views import presenter
 from needledrop.streaming.jobs import JobSettings, StreamJob
+from needledrop.streaming.keyed_state import each_update
 
 REACTIONS = ("like", "dislike", "skip")
 
 _PAIR = ["user_id", "track_id"]
+_SLOT = [*_PAIR, "slot"]
 _REACTION = schemas.fields(
     reaction_micros=schemas.LONG, reaction_id=schemas.LONG, reaction=schemas.TEXT
 )
@@ -28,40 +28,33 @@ def start_reaction_matches(
 ) -> StreamJob:
     """The view `play_reactions`: each play with the first reaction to its track, if one is in time.
 
-    Actions may arrive in any order, so none is dropped. Each batch is matched together with the
-    stored actions close to it in time, and a play keeps the earliest reaction ever found for it.
+    Actions may arrive in any order, so none is dropped. The state holds a user's plays of a track
+    per time slot as long as the limit, with the reactions of that slot and the next. A batch
+    matches the slots that it changed, and a play keeps the earliest reaction ever found for it.
     """
     limit = within_seconds * MICROS_PER_SECOND
     micros = F.unix_micros("acted_at")
-    relevant = (
+    own, is_play = floor_to(micros, limit), F.col("action_type") == "play"
+    reached = F.when(is_play, F.array(own)).otherwise(F.array(own, own - limit))
+    action = F.struct("action_id", "action_type", micros.alias("micros"))
+    slots = (
         actions.dropna(subset=_PAIR)
         .where(F.col("action_type").isin("play", *REACTIONS))
-        .withColumns({"micros": micros, "slot": floor_to(micros, limit)})
-        .select(*_PAIR, "slot", "action_id", "action_type", "micros")
+        .withColumn("slot", F.explode(reached))
+        .groupBy(*_SLOT)
+        .agg(F.collect_set(action).alias("actions"))
     )
     job = StreamJob(actions.sparkSession, "play_reactions", settings)
-    stored = KeyedTable(
-        job.spark,
-        f"{job.folder}/actions",
-        relevant.schema,
-        ["slot", *_PAIR, "action_id", "action_type"],
-        {"micros": "min(micros)"},
-    )
     matches = KeyedTable(
         job.spark, f"{job.folder}/matches", _MATCH, ["action_id", *_PAIR], {"first": "min(first)"}
     )
     job.offer_view(job.name, matches, flat_matches)
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("slot") - limit, F.max("slot") + limit).first()
-        # The range reaches the scan, which then skips the actions of all other times.
-        in_range = stored.read(before=batch_id).where(F.col("slot").between(first, last))
-        slots = f"explode(array(slot - {limit}, slot, slot + {limit})) AS slot"
-        with cached(restrict_to(in_range, batch.selectExpr(*_PAIR, slots))) as nearby:
-            matches.upsert(_first_reactions(batch.unionByName(nearby), limit), batch_id)
-        stored.upsert(batch, batch_id)
+    def match(changed: DataFrame, batch_id: int) -> None:
+        nearby = changed.select(*_SLOT, F.inline("actions"))
+        matches.upsert(_first_reactions(nearby, limit), batch_id)
 
-    return job.each_batch(relevant, match)
+    return each_update(job, slots, match)
 
 
 @presenter
@@ -75,7 +68,7 @@ def _first_reactions(actions: DataFrame, limit: int) -> DataFrame:
     is_play = F.col("action_type") == "play"
     reaction = F.when(~is_play, F.struct("micros", "action_id", "action_type"))
     backwards = [-F.col("micros"), is_play, "action_id"]
-    plays = with_running(actions, _PAIR, backwards, next=running_min(reaction)).where(is_play)
+    plays = with_running(actions, _SLOT, backwards, next=running_min(reaction)).where(is_play)
     delay = F.col("next.micros") - F.col("micros")
     first = F.struct(delay, "next.action_id", "next.action_type").cast(_REACTION)
     return plays.select("action_id", *_PAIR, F.when(delay <= limit, first).alias("first"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from needledrop import schemas
 from needledrop.functions.times import MICROS_PER_SECOND, arrival_order, floor_to
-from needledrop.plans.workspace import cached
-from needledrop.sinks.tables import AppendTable, KeyedTable
+from needledrop.operators.joins import join_by
+from needledrop.sinks.tables import AppendTable
 from needledrop.streaming.jobs import JobSettings, StreamJob
+from needledrop.streaming.keyed_state import each_batch_with_totals
 
-_SIGHTING = schemas.fields(fingerprint=schemas.BYTES, slot=schemas.LONG, last_micros=schemas.LONG)
+_SLOT = ["fingerprint", "slot"]
 _FINGERPRINT = """unhex(sha2(concat(
     coalesce(sha2(record_key, 256), '-'), coalesce(sha2(record_value, 256), '-')), 256))"""
 
@@ -30,40 +31,48 @@ def start_retry_filter(
     limit = within_seconds * MICROS_PER_SECOND
     job = StreamJob(records.sparkSession, "deduplicated_records", settings)
     kept = AppendTable(job.spark, f"{job.folder}/records", schemas.RECORD)
-    latest = {"last_micros": "max(last_micros)"}
-    seen = KeyedTable(job.spark, f"{job.folder}/seen", _SIGHTING, ["fingerprint", "slot"], latest)
     job.outputs[job.name] = kept.read
+    micros = F.unix_micros("broker_time")
+    copies = records.withColumns(
+        {"fingerprint": F.expr(_FINGERPRINT), "micros": micros, "slot": floor_to(micros, limit)}
+    )
 
-    def filter_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_per_slot(batch, limit)) as slots:
-            since = slots.agg(F.min("slot")).first()[0] - limit
-            earlier = seen.read(before=batch_id).where(F.col("slot") >= since)
-            kept.append(_chain_starts(slots, earlier, limit), batch_id)
-            remembered = None
-            if memory_seconds is not None:
-                remembered = F.col("slot") >= since - memory_seconds * MICROS_PER_SECOND
-            seen.upsert(slots, batch_id, retain=remembered)
+    def filter_batch(batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
+        kept.append(_chain_starts(batch, seen, limit), batch_id)
 
-    return job.each_batch(records, filter_batch)
+    sightings = _sightings(copies, within_seconds, memory_seconds)
+    return each_batch_with_totals(job, copies, sightings, filter_batch)
 
 
-def _per_slot(records: DataFrame, limit: int) -> DataFrame:
-    micros = F.unix_micros("broker_time")
-    copies = records.groupBy(
-        F.expr(_FINGERPRINT).alias("fingerprint"), floor_to(micros, limit).alias("slot")
-    )
-    return copies.agg(
-        F.min_by(F.struct(*schemas.RECORD.names), F.struct(*arrival_order())).alias("first"),
-        F.max(micros).alias("last_micros"),
+def _sightings(copies: DataFrame, within_seconds: int, memory_seconds: int | None) -> DataFrame:
+    """Per fingerprint and slot: its copies so far, and the time of the last in the slot before."""
+    limit = within_seconds * MICROS_PER_SECOND
+    reach = copies.select("fingerprint", "micros", "slot", F.explode(F.lit([0, 1])).alias("ahead"))
+    reach = reach.withColumn("start", F.timestamp_micros(F.expr(f"slot + ahead * {limit}L")))
+    if memory_seconds is not None:
+        # The newest start is a slot ahead of its record, and a lagging one up to a slot behind.
+        reach = reach.withWatermark("start", f"{memory_seconds + 2 * within_seconds} seconds")
+    totals = reach.groupBy("fingerprint", "start").agg(
+        F.expr("count_if(ahead = 0)").alias("all_copies"),
+        F.expr("max(if(ahead = 1, micros, NULL))").alias("last_before"),
     )
+    slot = F.unix_micros("start").alias("slot")
+    return totals.select("fingerprint", slot, "all_copies", "last_before")
 
 
-def _chain_starts(slots: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:
-    in_time = Window.partitionBy("fingerprint").orderBy("slot", F.col("first").isNotNull())
-    silence = F.unix_micros("first.broker_time") - F.lag("last_micros").over(in_time)
+def _chain_starts(batch: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
+    """The first copy of each slot that is new in this batch and follows a long enough silence."""
+    slots = batch.groupBy(*_SLOT).agg(
+        F.min_by(F.struct(*schemas.RECORD.names), F.struct(*arrival_order())).alias("first"),
+        F.max("micros").alias("last_micros"),
+        F.count("*").alias("copies"),
+    )
+    # Slots that are too old to be remembered still meet the others of their batch.
+    in_batch = F.lag("last_micros").over(Window.partitionBy("fingerprint").orderBy("slot"))
+    silence = F.unix_micros("first.broker_time") - F.greatest(in_batch, "last_before")
     return (
-        slots.unionByName(earlier, allowMissingColumns=True)
+        join_by(slots, seen, _SLOT, "left")
         .withColumn("silence", silence)
-        .where(f"first IS NOT NULL AND (silence IS NULL OR silence > {limit})")
+        .where(f"nvl(all_copies = copies, true) AND nvl(silence > {limit}, true)")
         .select("first.*")
     )

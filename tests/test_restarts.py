@@ -79,6 +79,19 @@ def test_jobs_on_other_streams(interrupted, expect, settings, query):
     expect(interrupted(table, lambda stream: start(stream, settings)).read(), query)
 
 
+@pytest.mark.parametrize(
+    ("table", "start"),
+    [
+        ("listen_records", counters.start_identified_counts),
+        ("interaction_records", start_retry_filter),
+        ("player_actions", start_reaction_matches),
+    ],
+)
+def test_what_a_job_remembers_is_in_the_state_store(spark, settings, awkward_folder, table, start):
+    job = start(stream_table(spark, awkward_folder, table), settings).wait()
+    assert sum(state.numRowsTotal for state in job.query.lastProgress.stateOperators) > 0
+
+
 def test_recommender_and_its_three_views(spark, interrupted, expect, settings, awkward_folder):
     playable = playable_tracks(spark, awkward_folder)
     saved = read_table(spark, awkward_folder, "saved_recommendations")

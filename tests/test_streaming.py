@@ -213,6 +213,15 @@ def test_a_retry_in_a_lagging_partition_is_recognized(feed, settings, monkeypatc
     assert bag(start_retry_filter(feed.stream, settings).result(), "partition_id") == {(0,): 2}
 
 
+def test_old_fingerprints_expire_and_records_behind_them_stay(feed, settings):
+    day = 86_400
+    add_file(feed.folder, [record("a", 0), record("b", 1, at=day)])
+    add_file(feed.folder, [record("b", 2, at=day + 1)])
+    add_file(feed.folder, [record("a", n, partition=1, at=at) for n, at in enumerate([590, 610])])
+    job = start_retry_filter(feed.stream, settings, memory_seconds=3600)
+    assert bag(job.result(), "partition_id", "record_offset") == bag([(0, 0), (0, 1), (1, 0)])
+
+
 def test_another_session_reads_a_finished_view_by_folder_and_name(spark, feed, settings):
     like = {"artist_name": "A", "action_type": "like", "unit_price": 0.99}
     feed.send(like, like | {"unit_price": 1.0}, {"artist_name": "B", "action_type": "skip"})
