@@ -3,6 +3,8 @@
 import copy
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from needledrop.files import Location
 from needledrop.plans.workspace import cached
 from needledrop.sinks.tables import AppendTable
 from needledrop.streaming.jobs import JobSettings, StreamJob
@@ -18,6 +21,8 @@ from needledrop.streaming.ordering import BY_ARRIVAL, Ordering
 
 Step = Callable[[Any, Mapping[str, Any]], tuple[Any, Mapping[str, Any] | None]]
 
+_OUTCOMES_PER_CHUNK = 10_000
+
 
 def start_keyed_processor(
     name: str,
@@ -28,6 +33,7 @@ def start_keyed_processor(
     result: StructType,
     settings: JobSettings,
     ordering: Ordering = BY_ARRIVAL,
+    key_groups: int = 4096,
 ) -> StreamJob:
     """Call `step(state, event)` for each key's events in order, and append what it emits.
 
@@ -35,36 +41,50 @@ def start_keyed_processor(
     Events, states and results are JSON values, which keeps nulls and 64-bit numbers exact. An
     exception fails the job. An arbitrary function can't be split, so a key's events in one batch
     go to one task: choose a fine key such as user and track, or `start_running_totals` for sums.
+
+    Spark's call into Python costs far more than a step, so keys are hashed into `key_groups` that
+    share a call and a state row, in which each key has its own state. A batch rewrites the rows it
+    touches: allow a group per few thousand keys, and more if states are large or batches small.
+    The number is fixed for the life of a checkpoint.
     """
-    # Grouping by one text keeps null and empty keys apart without a detour through pandas types.
+    if key_groups < 1:
+        raise ValueError(f"key_groups must be positive, not {key_groups}")
+    # A key as one text keeps null and empty values apart without a detour through pandas types.
     prepared = events.select(
         F.to_json(F.struct(*keys)).alias("key"),
         F.to_json(F.array(*ordering.columns())).alias("order"),
         F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("event"),
-    )
+    ).withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(key_groups)))
     place = [*ordering.lanes, ordering.position]
 
+    def advance(states: dict[str, str], rows: Iterable[Sequence]) -> Iterator[str]:
+        in_order = sorted(rows, key=lambda row: (row[0], json.loads(row[1])))
+        for key, own_rows in groupby(in_order, itemgetter(0)):
+            state = json.loads(states[key]) if key in states else copy.deepcopy(initial)
+            for row in own_rows:
+                event = json.loads(row[2])
+                outcome = {column: event[column] for column in place}
+                state, outcome["result"] = step(state, event)
+                yield json.dumps(outcome)
+            states[key] = json.dumps(state)
+
     def run(_: tuple, chunks: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        state = json.loads(stored.get[0]) if stored.exists else copy.deepcopy(initial)
-        rows = (row for chunk in chunks for row in chunk.to_numpy())
-        outcomes = []
-        for *_, text in sorted(rows, key=lambda row: json.loads(row[1])):
-            event = json.loads(text)
-            outcome = {column: event[column] for column in place}
-            state, outcome["result"] = step(state, event)
-            outcomes.append(json.dumps(outcome))
-        stored.update((json.dumps(state),))
-        yield pd.DataFrame({"outcome": outcomes})
+        states = json.loads(stored.get[0]) if stored.exists else {}
+        outcomes = advance(states, (row for chunk in chunks for row in chunk.to_numpy().tolist()))
+        while part := list(islice(outcomes, _OUTCOMES_PER_CHUNK)):
+            yield pd.DataFrame({"outcome": part})
+        stored.update((json.dumps(states),))
 
     shape = StructType(events.select(*place).schema.fields).add("result", result)
     handled = (
-        prepared.groupBy("key")
+        prepared.groupBy("key_group")
         .applyInPandasWithState(
-            run, "outcome string", "state string", "append", GroupStateTimeout.NoTimeout
+            run, "outcome string", "states string", "append", GroupStateTimeout.NoTimeout
         )
         .select(F.inline(F.array(F.from_json("outcome", shape, {"mode": "FAILFAST"}))))
     )
     job = StreamJob(events.sparkSession, name, settings)
+    _pin_key_groups(job, key_groups)
     emitted = AppendTable(job.spark, job.folder, result)
     job.outputs[name] = emitted.read
 
@@ -74,3 +94,14 @@ def start_keyed_processor(
                 emitted.append(batch.where(F.isnotnull("result")).select("result.*"), batch_id)
 
     return job.each_result(handled, append, "append")
+
+
+def _pin_key_groups(job: StreamJob, key_groups: int) -> None:
+    """Refuse a checkpoint that was grouped otherwise, in which keys would not find their states."""
+    note = Location(job.spark, f"{job.checkpoint}/key-groups.json")
+    if not note.exists():
+        if Location(job.spark, job.checkpoint).find("offsets/*"):
+            raise ValueError(f"{job.checkpoint} has no key groups; use a new checkpoint and output")
+        note.write_json(key_groups)
+    elif (pinned := note.read_json()) != key_groups:
+        raise ValueError(f"{job.checkpoint} has {pinned} key groups, not {key_groups}")

@@ -149,6 +149,53 @@ def test_a_callers_state_outlives_a_crash_and_keeps_null_and_empty_keys_apart(fe
     assert bag(run().result()) == bag([(None, 2**62 + 1), ("", 2), (None, 3)])
 
 
+def start_trails(stream, settings, **options) -> StreamJob:
+    """Emit, for each listen, how many its user has had and the offset of the one before."""
+
+    def follow(trail: dict, event: dict) -> tuple[dict, dict]:
+        before = trail["offset"]
+        trail.update(number=trail["number"] + 1, offset=event["record_offset"])
+        return trail, trail | {"before": before}
+
+    result = schemas.fields(**dict.fromkeys(["offset", "number", "before"], schemas.LONG))
+    listens, initial = decode_listens(stream, "userId"), {"number": 0, "offset": None}
+    return start_keyed_processor(
+        "trails", listens, ["user_id"], initial, follow, result, settings, **options
+    )
+
+
+def test_many_keys_share_a_bounded_number_of_calls_and_state_rows(feed, settings):
+    feed.send(*[{"userId": str(user)} for user in range(5000)])
+    job = start_trails(feed.stream, settings)
+    assert bag(job.result()) == bag((offset, 1, None) for offset in range(5000))
+    assert job.query.lastProgress.stateOperators[0].numRowsUpdated <= 4096
+
+
+def test_keys_of_one_group_keep_their_own_state_and_order_over_restarts(feed, settings):
+    batches = [["a", None, "", "idle", "a"], ["hot", "a", "hot", None] * 6000, ["idle", "", "hot"]]
+    for users in batches:
+        add_file(feed.folder, records([{"userId": user} for user in users], feed.sent)[::-1])
+        feed.sent += len(users)
+        job = start_trails(feed.stream, settings, key_groups=1).wait()
+
+    expected, numbers, last = [], Counter(), {}
+    for offset, user in enumerate(user for users in batches for user in users):
+        numbers[user] += 1
+        expected.append((offset, numbers[user], last.get(user)))
+        last[user] = offset
+    assert bag(job.read()) == bag(expected)
+
+
+def test_a_checkpoint_with_other_key_groups_is_refused(feed, settings):
+    feed.send_times([1])
+    job = start_trails(feed.stream, settings, key_groups=2).wait()
+    with pytest.raises(ValueError, match="has 2 key groups, not 3"):
+        start_trails(feed.stream, settings, key_groups=3)
+    Path(job.checkpoint, "key-groups.json").unlink()
+    with pytest.raises(ValueError, match="has no key groups"):
+        start_trails(feed.stream, settings, key_groups=2)
+
+
 @pytest.mark.parametrize("order", [[], ["id"]])
 def test_counters_on_a_published_topic_do_not_depend_on_batching(spark, tmp_path, settings, order):
     messages = spark.range(0, 900, 1, 3).selectExpr(
