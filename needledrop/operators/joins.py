dedupe_retried_records: shuffle each payload once

Symptom: The retry filter wrote and read 224 MB of shuffle for 17 MB of records.
Evidence: Whole records moved three times: to group copies (59 MB), to join the totals (57 MB) and to look at the slot before (58 MB). Totals that mostly decide nothing added 26 MB.
Fix: Join the totals where the grouping left the records, and send only those of repeated records. With memory_seconds, the slot before is found from fingerprints and times alone. The stored state keeps its layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 391 -> 316 s, shuffle 2.35 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 104 MB; at 6 GB of input CPU 1144 -> 828 s, shuffle 14.18 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 372 -> 311 s, shuffle 2.35 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 159 -> 104 MB.

@@ -11,15 +11,21 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_by(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    never_null: bool = False,
 ) -> DataFrame:
     """Equi-join on shared key columns with null equal to null, keeping the left side's keys.
 
     Spark gives a null-safe join a shuffle of its own on both sides, even right after a grouping
-    by the same keys. That is the shape in which adaptive execution can split a hot key.
+    by the same keys. That is the shape in which adaptive execution can split a hot key. Keys that
+    are `never_null` are compared plainly, so a side that is grouped by them stays where it is.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    equals = "=" if never_null else "<=>"
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -1,6 +1,6 @@
 """Dropping the copies that a producer sends when it retries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needledrop import schemas
@@ -11,6 +11,8 @@ from needledrop.streaming.jobs import JobSettings, StreamJob
 from needledrop.streaming.keyed_state import each_batch_with_totals
 
 _SLOT = ["fingerprint", "slot"]
+# Records without a time share this slot; all others begin on a whole second.
+_TIMELESS_SLOT = -1
 _FINGERPRINT = """unhex(sha2(concat(
     coalesce(sha2(record_key, 256), '-'), coalesce(sha2(record_value, 256), '-')), 256))"""
 
@@ -34,11 +36,15 @@ def start_retry_filter(
     job.outputs[job.name] = kept.read
     micros = F.unix_micros("broker_time")
     copies = records.withColumns(
-        {"fingerprint": F.expr(_FINGERPRINT), "micros": micros, "slot": floor_to(micros, limit)}
+        {"fingerprint": F.expr(_FINGERPRINT), "micros": micros, "slot": _slot_of(micros, limit)}
     )
 
     def filter_batch(batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
-        kept.append(_chain_starts(batch, seen, limit), batch_id)
+        # A lone copy after an empty slot always stays, so its totals needn't be moved.
+        repeats = seen.where("all_copies > 1 OR (all_copies = 1 AND last_before IS NOT NULL)")
+        if memory_seconds is not None:
+            repeats = _with_forgotten_slots(repeats, batch, limit)
+        kept.append(_chain_starts(batch, repeats, limit), batch_id)
 
     sightings = _sightings(copies, within_seconds, memory_seconds)
     return each_batch_with_totals(job, copies, sightings, filter_batch)
@@ -47,8 +53,9 @@ def start_retry_filter(
 def _sightings(copies: DataFrame, within_seconds: int, memory_seconds: int | None) -> DataFrame:
     """Per fingerprint and slot: its copies so far, and the time of the last in the slot before."""
     limit = within_seconds * MICROS_PER_SECOND
-    reach = copies.select("fingerprint", "micros", "slot", F.explode(F.lit([0, 1])).alias("ahead"))
-    reach = reach.withColumn("start", F.timestamp_micros(F.expr(f"slot + ahead * {limit}L")))
+    reach = copies.select("fingerprint", "micros", F.explode(F.lit([0, 1])).alias("ahead"))
+    start = floor_to(F.col("micros"), limit) + F.expr(f"ahead * {limit}L")
+    reach = reach.withColumn("start", F.timestamp_micros(start))
     if memory_seconds is not None:
         # The newest start is a slot ahead of its record, and a lagging one up to a slot behind.
         reach = reach.withWatermark("start", f"{memory_seconds + 2 * within_seconds} seconds")
@@ -56,23 +63,35 @@ def _sightings(copies: DataFrame, within_seconds: int, memory_seconds: int | Non
         F.expr("count_if(ahead = 0)").alias("all_copies"),
         F.expr("max(if(ahead = 1, micros, NULL))").alias("last_before"),
     )
-    slot = F.unix_micros("start").alias("slot")
+    slot = _slot_of(F.unix_micros("start"), limit).alias("slot")
     return totals.select("fingerprint", slot, "all_copies", "last_before")
 
 
-def _chain_starts(batch: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
-    """The first copy of each slot that is new in this batch and follows a long enough silence."""
-    slots = batch.groupBy(*_SLOT).agg(
-        F.min_by(F.struct(*schemas.RECORD.names), F.struct(*arrival_order())).alias("first"),
-        F.max("micros").alias("last_micros"),
-        F.count("*").alias("copies"),
+def _with_forgotten_slots(repeats: DataFrame, batch: DataFrame, limit: int) -> DataFrame:
+    """Let slots that are too old to be remembered still meet the others of their batch."""
+    ahead = batch.selectExpr("fingerprint", f"slot + {limit}L AS slot", "micros AS last_before")
+    return (
+        repeats.unionByName(ahead, allowMissingColumns=True)
+        .groupBy(*_SLOT)
+        .agg(F.max("all_copies").alias("all_copies"), F.max("last_before").alias("last_before"))
     )
-    # Slots that are too old to be remembered still meet the others of their batch.
-    in_batch = F.lag("last_micros").over(Window.partitionBy("fingerprint").orderBy("slot"))
-    silence = F.unix_micros("first.broker_time") - F.greatest(in_batch, "last_before")
+
+
+def _chain_starts(batch: DataFrame, repeats: DataFrame, limit: int) -> DataFrame:
+    """The first copy of each slot that is new in this batch and follows a long enough silence.
+
+    Payloads are shuffled once: the join takes the slots as the grouping has dealt them out.
+    """
+    record = F.struct(*arrival_order(), "topic", "record_key", "record_value")
+    slots = batch.groupBy(*_SLOT).agg(F.min(record).alias("first"), F.count("*").alias("copies"))
     return (
-        join_by(slots, seen, _SLOT, "left")
-        .withColumn("silence", silence)
+        join_by(slots, repeats, _SLOT, "left", never_null=True)
+        .withColumn("silence", F.expr("first.broker_micros - last_before"))
         .where(f"nvl(all_copies = copies, true) AND nvl(silence > {limit}, true)")
-        .select("first.*")
+        .selectExpr("first.*", "timestamp_micros(first.broker_micros) AS broker_time")
+        .select(*schemas.RECORD.names)
     )
+
+
+def _slot_of(micros: Column, limit: int) -> Column:
+    return F.coalesce(floor_to(micros, limit), F.lit(_TIMELESS_SLOT))

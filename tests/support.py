@@ -5,9 +5,11 @@ import json
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from needledrop import schemas
+from needledrop.plans.workspace import materialize
 
 NOON = datetime.datetime(2025, 3, 10, 12, tzinfo=datetime.UTC)
 
@@ -41,6 +44,31 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+class Shuffle(NamedTuple):
+    columns: str
+    rows: int
+
+
+def shuffles_of(spark: SparkSession, query: Callable[[], DataFrame]) -> list[Shuffle]:
+    """Run a query without automatic broadcasts; list its shuffles, also those of stored steps."""
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    kind = type(spark.range(0))
+    with (
+        configured(spark, fixed),
+        patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as stored,
+    ):
+        materialize(query())
+    nodes = [call.args[0]._jdf.queryExecution().executedPlan() for call in stored.call_args_list]
+    found = []
+    while nodes:
+        node = nodes.pop()
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(node.schema().catalogString(), written))
+    return found
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     """Rows given as tuples, or as dicts in which missing columns are null."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]

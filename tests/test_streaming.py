@@ -26,7 +26,7 @@ from needledrop.streaming.console import start_watch
 from needledrop.streaming.jobs import StreamJob, maintain
 from needledrop.streaming.processors import start_keyed_processor
 from needledrop.streaming.retries import start_retry_filter
-from tests.support import add_file, bag, configured, record, records
+from tests.support import add_file, bag, configured, frame, record, records, shuffles_of
 
 
 class Feed:
@@ -269,6 +269,32 @@ def test_old_fingerprints_expire_and_records_behind_them_stay(feed, settings):
     assert bag(job.result(), "partition_id", "record_offset") == bag([(0, 0), (0, 1), (1, 0)])
 
 
+@pytest.mark.parametrize("memory_seconds", [None, 3600])
+def test_the_retry_filter_shuffles_payloads_once(spark, feed, settings, memory_seconds):
+    feed.send("twice", "twice", *range(20))
+    with patch.object(tables.AppendTable, "append") as append:
+        start_retry_filter(feed.stream, settings, memory_seconds=memory_seconds).wait()
+    shuffles = shuffles_of(spark, lambda: append.call_args_list[0].args[0])
+    assert [rows for columns, rows in shuffles if "record_value" in columns] == [21]
+    if memory_seconds is None:
+        assert [rows for columns, rows in shuffles if "all_copies" in columns] == [1]
+
+
+@pytest.mark.parametrize("memory_seconds", [None, 3600])
+def test_retries_among_odd_records_across_a_restart(feed, settings, memory_seconds):
+    timeless = {"broker_time": None}
+    first = [record(None, 0), record(b"", 1), record(None, 2, key=b""), record("a", 3) | timeless]
+    copies = [record(None, 0), record(None, 4, at=600), record("a", 5) | timeless]
+    add_file(feed.folder, copies + first)
+    start_retry_filter(feed.stream, settings, memory_seconds=memory_seconds).wait()
+
+    later = [record("a", 6), record(b"", 7, at=602), record(None, 10, at=1801)]
+    copies = [record("a", 8) | timeless, record(None, 9, at=1200), record(None, 2, key=b"")]
+    add_file(feed.folder, copies + later)
+    job = start_retry_filter(feed.stream, settings, memory_seconds=memory_seconds)
+    assert bag(job.result()) == bag(frame(job.spark, first + later, schemas.RECORD))
+
+
 def test_another_session_reads_a_finished_view_by_folder_and_name(spark, feed, settings):
     like = {"artist_name": "A", "action_type": "like", "unit_price": 0.99}
     feed.send(like, like | {"unit_price": 1.0}, {"artist_name": "B", "action_type": "skip"})
