recommend_history: stop reshuffling events for joins

Symptom: Replaying the archive wrote and read 207 MB of shuffle for 21 MB of input.
Evidence: Matching events to offers moved each event once per cell size and then regrouped it, 81 MB in four shuffles. Joining each user's total moved all events again, 16 MB.
Fix: Send offers and totals along in one shuffle with the events they belong to and settle them in windows. Offers go by user and block of 64 events, so a busy user still spreads over many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 544 -> 497 s, shuffle 2.19 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 344 -> 117 MB; at 6 GB of input CPU 1660 -> 1283 s, shuffle 14.79 -> 6.76 GB, spill 0.86 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 551 -> 418 s, shuffle 2.14 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 310 -> 117 MB.

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needledrop.operators.joins import join_by
+from needledrop.plans.workspace import materialize
+
+# A block is a cell of 64 points. Each smaller size of cell costs one pass over the block's rows.
+_BLOCK_BITS = 6
+_BLOCK = 2**_BLOCK_BITS
 
 
 def best_covering(
@@ -14,30 +19,95 @@ def best_covering(
     """Give each point the lowest `value` among its key's intervals that cover it.
 
     `points` has distinct rows with a positive whole number in column `at`. `intervals` has the
-    whole numbers `start` (included, positive) and `stop` (excluded). Points that no interval
-    covers drop out.
+    whole numbers `start` (included, positive) and `stop` (excluded), and no null `value`. Points
+    that no interval covers drop out.
 
     Joining points to intervals is quadratic within a key. Instead, the number line is tiled with
     cells of 1, 4, 16, ... points. An interval is the union of at most six cells per size and a
-    point lies in one cell per size, so both meet in an equi-join on the cell. Work grows with
-    n log n, and a hot key spreads over as many tasks as it has cells.
+    point lies in one cell per size. Large cells meet whole blocks of points in an equi-join. Small
+    ones are made only after one shuffle has brought a block's points together with the intervals
+    that begin or end inside it. Work grows with n log n, and a hot key spreads over its blocks.
     """
+    intervals = materialize(intervals.where("start < stop").select(*keys, "start", "stop", value))
+    placed = points.selectExpr("*", f"{at} div {_BLOCK} AS block")
+    by_block = (
+        _block_parts(intervals)
+        .unionByName(_whole_blocks(placed, intervals, keys, value))
+        .unionByName(placed, allowMissingColumns=True)
+        .repartition(*keys, "block")
+    )
+    return _best_within_blocks(by_block, keys, at, value).select(*points.columns, value)
+
+
+def open_stop(last_point: Column) -> Column:
+    """A `stop` for intervals that outlast all points, so that they don't crowd the last block."""
+    return last_point.bitwiseOR(_BLOCK - 1) + 1
+
+
+def _block_parts(intervals: DataFrame) -> DataFrame:
+    """The ends of intervals that cover only a part of their `block`."""
+    ends = f"array_distinct(array(start div {_BLOCK}, (stop - 1) div {_BLOCK}))"
+    return (
+        intervals.selectExpr("*", f"explode({ends}) AS block")
+        .withColumn("start", F.expr(f"greatest(start, block * {_BLOCK})"))
+        .withColumn("stop", F.expr(f"least(stop - 1, start | {_BLOCK - 1}) + 1"))
+        .where(f"stop - start < {_BLOCK}")
+    )
+
+
+def _whole_blocks(
+    placed: DataFrame, intervals: DataFrame, keys: Sequence[str], value: str
+) -> DataFrame:
+    """Each `block` of points as an interval, once per large cell around it that has a `value`."""
     cell_keys = [*keys, "bits", "cell"]
-    cells = (
-        intervals.where("start < stop")
-        .selectExpr("*", _sizes_up_to("stop - start"))
+    long = intervals.where(f"stop - start >= {_BLOCK}")
+    cells = _cells(long, _BLOCK_BITS).groupBy(*cell_keys).agg(F.min(value).alias(value))
+    probes = (
+        placed.where("block > 0")
+        .select(*keys, "block")
+        .distinct()
+        .selectExpr("*", f"block * {_BLOCK} AS start", f"(block + 1) * {_BLOCK} AS stop")
+        .selectExpr("*", _sizes_up_to("start", _BLOCK_BITS))
+        .selectExpr("*", "start >> bits AS cell")
+    )
+    return join_by(probes, cells, cell_keys).drop("bits", "cell")
+
+
+def _best_within_blocks(rows: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """Settle the points among `rows` from the intervals among them, which stay inside a block."""
+    # A point is a single cell. So is an interval up to the block's end: it is carried from there.
+    rows = rows.withColumn("to_end", F.expr(f"stop % {_BLOCK} = 0"))
+    rows = rows.withColumn("start", F.coalesce("start", at))
+    rows = _cells(rows.withColumn("stop", F.expr("if(NOT to_end, stop, start + 1)")), 0)
+
+    # Cells nest, so one sort from the largest size down serves all of the windows.
+    sizes = {f"cell_{bits}": bits for bits in reversed(range(0, _BLOCK_BITS, 2))}
+    first_point = F.expr("shiftleft(cell, bits)")
+    rows = rows.withColumns({name: F.shiftright(first_point, bits) for name, bits in sizes.items()})
+    nest = [*keys, "block"]
+    carried = F.min(F.when(F.col("to_end"), F.col(value)))
+    rows = rows.withColumn("best", carried.over(Window.partitionBy(*nest).orderBy(*sizes)))
+    rows = rows.where(f"{at} IS NOT NULL OR best IS NULL OR {value} < best")
+    for name, bits in sizes.items():
+        nest.append(name)
+        in_cell = F.min(F.when(F.col("bits") == bits, F.col(value))).over(Window.partitionBy(*nest))
+        rows = rows.withColumn("best", F.least("best", in_cell))
+    return rows.where(f"{at} IS NOT NULL AND best IS NOT NULL").withColumn(value, F.col("best"))
+
+
+def _cells(intervals: DataFrame, min_bits: int) -> DataFrame:
+    """Each interval once per `cell` of 2**`bits` points in its tiling, from `min_bits` up."""
+    return (
+        intervals.selectExpr("*", _sizes_up_to("stop - start", min_bits))
         .selectExpr("*", "shiftright(start - 1, bits) + 1 AS low", "shiftright(stop, bits) AS high")
-        .selectExpr("*", "explode(array(low, low + 1, low + 2, high - 3, high - 2, high - 1)) cell")
-        .where("cell >= low AND cell < high")
+        .selectExpr("*", "explode(sequence(0, 5)) AS nth")
+        .where("nth < high - low")
+        .selectExpr("*", "if(nth < 3, low + nth, high + 2 - nth) AS cell")
         # Four sibling cells that are all inside the interval are left to their parent.
         .where("(cell & ~3) < low OR (cell | 3) >= high")
-        .groupBy(*cell_keys)
-        .agg(F.min(value).alias(value))
     )
-    probes = points.selectExpr("*", _sizes_up_to(at)).selectExpr("*", f"{at} >> bits AS cell")
-    return join_by(probes, cells, cell_keys).groupBy(*points.columns).agg(F.min(value).alias(value))
 
 
-def _sizes_up_to(limit: str) -> str:
-    """A generator of `bits`, the base-2 logarithm of each cell size that is at most `limit`."""
-    return f"explode(sequence(0, length(bin({limit})) - 1, 2)) AS bits"
+def _sizes_up_to(limit: str, min_bits: int) -> str:
+    """A generator of `bits`, the base-2 logarithm of each cell size from 2**min_bits to `limit`."""
+    return f"explode(sequence({min_bits}, length(bin({limit})) - 1, 2)) AS bits"

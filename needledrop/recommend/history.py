@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needledrop.functions.scoring import MIN_INTERACTIONS
-from needledrop.operators.intervals import best_covering
-from needledrop.operators.joins import join_by
+from needledrop.operators.intervals import best_covering, open_stop
 from needledrop.operators.ranking import Shelves
 from needledrop.operators.running import (
     next_value,
@@ -31,13 +30,11 @@ def pick_history(
 
     Each row of `activity` must be a single event.
     """
-    numbered = with_running(activity, USER, ["position"], event_number=running_count())
-    users = active_users(activity, min_events).select(*USER, "user_events")
-    events = materialize(join_by(numbered.drop("events"), users, USER))
-
+    events = materialize(_numbered_events(activity, min_events))
     tries = events.where(F.col("event_number") >= min_events)
     tries = tries.select("position", *USER, "event_number")
-    picks = best_covering(tries, _offers(events, shelves), USER, "event_number", "offer")
+    offers = _offers(events, shelves).withColumn("start", F.greatest("start", F.lit(min_events)))
+    picks = best_covering(tries, offers, USER, "event_number", "offer")
     return (
         picks.selectExpr(*tries.columns, "offer.track_id", "-offer.negated_score AS score")
         .join(shelves.items, "track_id")
@@ -45,6 +42,24 @@ def pick_history(
     )
 
 
+def _numbered_events(activity: DataFrame, min_events: int) -> DataFrame:
+    """The events of active users, each with its `event_number` out of `user_events`.
+
+    A user's total sorts before their events, so it reaches them in the shuffle that numbers them.
+    """
+    totals = active_users(activity, min_events).selectExpr(*USER, "user_events AS total")
+    numbered = with_running(
+        activity.unionByName(materialize(totals), allowMissingColumns=True),
+        USER,
+        [F.isnull("total"), "position"],
+        place=running_count(),
+        user_events=running_max("total"),
+    )
+    return numbered.where("total IS NULL AND user_events IS NOT NULL").selectExpr(
+        *USER_ARTIST, "track_id", "score", "position", "place - 1 AS event_number", "user_events"
+    )
+
+
 def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
     """Each artist's `offer` from event number `start` until `stop`; the lowest offer is best."""
     pair = [*USER_ARTIST, "user_events"]
@@ -65,11 +80,11 @@ def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
         shelf_rank=running_max("next_rank"),
         next_change=next_value("start"),
     )
-    return shelves.fetch(states.where("artist_score > 0")).selectExpr(
+    return shelves.fetch(states.where("artist_score > 0")).select(
         *USER,
         "start",
-        "coalesce(next_change, user_events + 1) AS stop",
-        "struct(-artist_score AS negated_score, first_met, track_id) AS offer",
+        F.coalesce("next_change", open_stop(F.col("user_events"))).alias("stop"),
+        F.expr("struct(-artist_score AS negated_score, first_met, track_id)").alias("offer"),
     )
 
 

@@ -21,7 +21,7 @@ from needledrop.operators.running import (
     running_sum,
     with_running,
 )
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, frame, shuffles_of
 
 
 def test_join_by_matches_null_with_null_but_not_with_empty(spark):
@@ -128,6 +128,31 @@ def test_best_covering_interval(spark):
     assert bag(best) == bag(expected)
 
 
+def test_intervals_that_begin_and_end_around_cell_borders(spark):
+    ends = [1, 2, *(border + step for border in (4, 16, 64, 128, 256, 576) for step in (-1, 0, 1))]
+    spans = dict(enumerate(itertools.combinations(ends, 2)))
+    intervals = [(key, *span, 1) for key, span in spans.items()] * 2
+    intervals += [(key, 60, 512, 2) for key in spans]
+    points = list(itertools.product(spans, range(1, 580)))
+    values = {(key, at): 2 for key, at in points if 60 <= at < 512}
+    values |= {(key, at): 1 for key, span in spans.items() for at in range(*span)}
+    best = best_covering(
+        frame(spark, points, "key int, at long"),
+        frame(spark, intervals, "key int, start long, stop long, value int"),
+        ["key"],
+        "at",
+        "value",
+    )
+    assert bag(best) == bag((*point, value) for point, value in values.items())
+
+
+def test_points_and_intervals_are_not_shuffled_once_per_cell(spark):
+    points = spark.range(1, 5001).selectExpr("'hot' AS key", "id AS at")
+    intervals = points.selectExpr("key", "at AS start", "at + at % 300 AS stop", "hash(at) value")
+    shuffles = shuffles_of(spark, lambda: best_covering(points, intervals, ["key"], "at", "value"))
+    assert sum(shuffle.rows for shuffle in shuffles) < 4 * 5000
+
+
 def lowest_reachable(edges) -> dict:
     lowest = {node: node for edge in edges for node in edge}
     while unequal := [(a, b) for a, b in edges if lowest[a] != lowest[b]]:

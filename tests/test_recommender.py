@@ -19,7 +19,7 @@ from needledrop.recommend.history import pick_history
 from needledrop.recommend.serving import answer_recommendations
 from needledrop.sources.topics import FolderTopic
 from needledrop.streaming.recommender import recommendation_table, start_recommender
-from tests.support import NOON, add_file, bag, frame, records
+from tests.support import NOON, add_file, bag, frame, records, shuffles_of
 
 ARTISTS = dict(enumerate("AAABBCCCD", 1))
 PRICES = dict(enumerate([0.99, 1.99, 1.99, 0.99, 1.49, 0.99, None, 1.99, 0.99], 1))
@@ -89,6 +89,22 @@ def test_history_has_a_row_per_successful_try(scored, shelves):
     assert bag(fading, "event_number", "score") == bag([(10, 10), (11, 7), (12, 4), (13, 1)])
 
 
+def test_history_shuffles_whole_events_once(spark, scored, shelves):
+    shuffles = shuffles_of(spark, lambda: pick_history(picks.as_activity(scored), shelves))
+    assert sum("position" in columns and "artist_name" in columns for columns, _ in shuffles) == 1
+
+
+def test_history_with_null_keys_and_repeated_events(spark, shelves):
+    history = [(None, "B", 4, 1), (1, None, 2, 3), (2, "A", None, 1), (2, "A", None, 1)]
+    history += [(3, "Unlisted", 404, 3), (4, "", 3, 0), (5, "B", 1, 0), (6, None, 5, 0)]
+    rows = [(user, *event) for user in (None, "") for event in history] + [("new", 7, "A", 1, 3)]
+    columns = "user_id string, seq long, artist_name string, track_id long, action_score int"
+    found = pick_history(picks.as_activity(frame(spark, rows, columns)), shelves, min_events=2)
+    steps = [(1, 2, 5, 1), (2, 3, 5, 1), (2, 4, 3, 2), (3, 5, 3, 2), (4, 6, 1, 2), (5, 7, 5, 1)]
+    expected = [(user, *step) for user in (None, "") for step in steps]
+    assert bag(found, "user_id", "position", "event_number", "track_id", "score") == bag(expected)
+
+
 def test_unpriced_tracks_rank_first_unless_told_otherwise(playable):
     def of_artist_c(**options):
         first = picks.priciest_tracks(playable, **options).where("artist_name = 'C'")
