@@ -77,10 +77,13 @@ class Shelves:
         Users are never paired with whole shelves: the work grows with what they have seen.
         """
         owner = ["user_id", *self.keys]
-        taken = self.locate(seen.select("user_id", self.item)).select(*owner, "shelf_rank")
-        starts = wanted.select(*owner, F.lit(0).alias("shelf_rank"))
-        free = _first_free_ranks(taken.unionByName(starts), owner, count)
-        return self.fetch(join_by(wanted, free, owner))
+        located = self.locate(seen.select("user_id", self.item))
+        taken = located.selectExpr(*owner, "explode(array(0, shelf_rank)) AS shelf_rank")
+        free = _first_free_ranks(taken, owner, count)
+        # Whoever has seen nothing on a shelf starts at its top.
+        ranks = f"explode(sequence(nvl(shelf_rank, 1), nvl(shelf_rank, {count})))"
+        found = join_by(wanted, free, owner, "left").withColumn("shelf_rank", F.expr(ranks))
+        return self.fetch(found)
 
 
 def _first_free_ranks(taken: DataFrame, owner: Sequence[str], count: int) -> DataFrame:

@@ -28,12 +28,14 @@ def blended_picks(
     def score_sums(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         return rows.groupBy(*USER, *keys).agg(F.sum("score").alias(name))
 
-    artists = score_sums(rated, "artist_score", "artist_id").where("artist_score > 0")
-    albums = score_sums(rated, "album_score", "artist_id", "album_id")
+    artists = materialize(score_sums(rated, "artist_score", "artist_id").where("artist_score > 0"))
+    # Tracks of other artists count for their genre only: they can neither win nor hide a winner.
+    liked = materialize(join_by(rated.drop("genre", "unit_price"), artists, [*USER, "artist_id"]))
+    albums = score_sums(liked, "album_score", "artist_id", "artist_score", "album_id")
     genres = score_sums(rated.where("genre IS NOT NULL"), "genre_score", "genre")
 
     offers = (
-        join_by(_contenders(tracks, rated, artists, albums), genres, [*USER, "genre"], "left")
+        join_by(_contenders(tracks, liked, artists, albums), genres, [*USER, "genre"], "left")
         .withColumn("affinity", F.expr("artist_score + album_score + nvl(genre_score, 0)"))
         .where("affinity > 0")
         .withColumn("revenue_score", exact_revenue(F.col("affinity"), F.col("unit_price")))
@@ -43,7 +45,7 @@ def blended_picks(
 
 
 def _contenders(
-    tracks: DataFrame, rated: DataFrame, artists: DataFrame, albums: DataFrame
+    tracks: DataFrame, seen: DataFrame, artists: DataFrame, albums: DataFrame
 ) -> DataFrame:
     """The few tracks per user and liked artist that can win, instead of all of the artist's.
 
@@ -57,15 +59,11 @@ def _contenders(
     artist_albums = Shelves.arrange(album_leads, ["artist_id", "genre"], "album_id", by_price)
     artist_genres = artist_albums.items.where("shelf_rank = 1").select("artist_id", "genre")
 
-    touched = (
-        join_by(albums, artists, [*USER, "artist_id"])
-        .join(album_leads.select("album_id", "genre"), "album_id")
-        .drop("artist_id")
-    )
+    touched = albums.drop("artist_id").join(album_leads.select("album_id", "genre"), "album_id")
     untouched = artists.join(artist_genres, "artist_id").withColumn("album_score", F.lit(0))
     columns = [*USER, "track_id", "genre", "unit_price", "artist_score", "album_score"]
     return (
-        album_tracks.first_unseen(touched, rated)
+        album_tracks.first_unseen(touched, seen)
         .select(*columns)
-        .unionByName(artist_albums.first_unseen(untouched, rated).select(*columns))
+        .unionByName(artist_albums.first_unseen(untouched, seen).select(*columns))
     )

@@ -107,6 +107,15 @@ def test_first_unseen_items_of_a_shelf(spark, count):
     assert bag(found, "user_id", "shelf", "item") == bag(expected)
 
 
+def test_untouched_shelves_are_not_searched(spark):
+    items = spark.range(20).selectExpr("id AS item", "id % 2 AS shelf")
+    ranked = Shelves.arrange(items, ["shelf"], "item", ["item"])
+    wanted = spark.range(1000).selectExpr("id AS user_id", "id % 2 AS shelf")
+    seen = frame(spark, [(0, 0)], "user_id long, item long")
+    shuffles = shuffles_of(spark, lambda: ranked.first_unseen(wanted, seen))
+    assert [rows for columns, rows in shuffles if "word" in columns] == [1, 1]
+
+
 def test_best_covering_interval(spark):
     dice = random.Random(5)
     starts = [(key, dice.randrange(1, 300)) for key in ("a", None) for _ in range(40)]

@@ -14,6 +14,7 @@ from needledrop.operators import joins
 from needledrop.publishing.player import publish_actions
 from needledrop.queries.recommendations import lookup_recommendations
 from needledrop.recommend import picks
+from needledrop.recommend.blended import blended_picks
 from needledrop.recommend.fallbacks import random_picks
 from needledrop.recommend.history import pick_history
 from needledrop.recommend.serving import answer_recommendations
@@ -105,6 +106,31 @@ def test_history_with_null_keys_and_repeated_events(spark, shelves):
     assert bag(found, "user_id", "position", "event_number", "track_id", "score") == bag(expected)
 
 
+def blend(spark, ratings: list[tuple], tracks: list[tuple]):
+    activity = frame(spark, ratings, "user_id string, track_id long, score long")
+    columns = "track_id long, artist_id long, album_id long, genre string, unit_price decimal(10,2)"
+    activity = activity.selectExpr("*", "1 AS events", "0 AS position")
+    return blended_picks(activity, frame(spark, tracks, columns), min_events=2)
+
+
+def test_blending_searches_only_the_shelves_of_liked_artists(spark):
+    tracks = [(track, track // 2, track // 2, "rock", 1) for track in range(60)]
+    ratings = [("ann", 0, 99)] + [("ann", track, -1) for track in range(2, 60)]
+    shuffles = shuffles_of(spark, lambda: blend(spark, ratings, tracks))
+    assert {rows for columns, rows in shuffles if "word" in columns} == {1}
+    assert bag(blend(spark, ratings, tracks), "track_id", "affinity") == bag([(1, 3 * 99 - 58)])
+
+
+def test_blending_with_null_keys_and_repeated_ids(spark):
+    tracks = [(1, 1, 10, None, 3), (2, 1, 10, None, 2), (3, 1, 11, "dub", None)]
+    tracks += [(4, 1, 11, "dub", 1)] * 2
+    tracks += [(track, artist, 20, None, 1) for track in (5, 6) for artist in (2, 3)]
+    ratings = [(None, 1, 1), (None, 1, 1), ("", 3, 3), ("", None, 3), ("new", 1, 3)]
+    ratings += [("twice", 4, 1), ("twice", 404, 1), ("split", 5, 1), ("split", 1, -1)]
+    found = bag(blend(spark, ratings, tracks), "user_id", "track_id", "affinity")
+    assert found == bag([(None, 2, 4), ("", 1, 3), ("twice", 1, 2), ("split", 6, 2)])
+
+
 def test_unpriced_tracks_rank_first_unless_told_otherwise(playable):
     def of_artist_c(**options):
         first = picks.priciest_tracks(playable, **options).where("artist_name = 'C'")
