recommend_history: move narrower rows for offers

Symptom: Replaying the archive wrote and read 118 MB of shuffle for 21 MB of input.
Evidence: Six shuffles between numbering events and choosing picks moved 58 MB. Their rows carried the user's name and mostly the exact event total, which working out offers doesn't need.
Fix: Carry a user number and the total rounded up to a block instead; both arrive with the shuffle that numbers events. Seen tracks ranked beyond that total can't advance a shelf and are left behind.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 544 -> 497 s, shuffle 2.19 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 344 -> 117 MB; at 6 GB of input CPU 1660 -> 1283 s, shuffle 14.79 -> 6.76 GB, spill 0.86 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 551 -> 418 s, shuffle 2.14 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 310 -> 117 MB.

@@ -20,7 +20,11 @@ from needledrop.operators.running import (
     with_running,
 )
 from needledrop.plans.workspace import materialize, materialize_counting
-from needledrop.recommend.picks import USER, USER_ARTIST, active_users, pick_columns
+from needledrop.recommend.picks import USER, active_users, pick_columns
+
+# Between numbering and the result, a user goes by a number, which is cheaper to move than a name.
+_OWNER = ["user_number"]
+_OWNER_ARTIST = [*_OWNER, "artist_name"]
 
 
 def pick_history(
@@ -31,38 +35,43 @@ def pick_history(
     Each row of `activity` must be a single event.
     """
     events = materialize(_numbered_events(activity, min_events))
-    tries = events.where(F.col("event_number") >= min_events)
-    tries = tries.select("position", *USER, "event_number")
+    event = ["position", *USER, "event_number"]
+    tries = events.where(F.col("event_number") >= min_events).select(*_OWNER, *event)
     offers = _offers(events, shelves).withColumn("start", F.greatest("start", F.lit(min_events)))
-    picks = best_covering(tries, offers, USER, "event_number", "offer")
+    picks = best_covering(tries, offers, _OWNER, "event_number", "offer")
     return (
-        picks.selectExpr(*tries.columns, "offer.track_id", "-offer.negated_score AS score")
+        picks.selectExpr(*event, "offer.track_id", "-offer.negated_score AS score")
         .join(shelves.items, "track_id")
-        .select(*tries.columns, *pick_columns())
+        .select(*event, *pick_columns())
     )
 
 
 def _numbered_events(activity: DataFrame, min_events: int) -> DataFrame:
-    """The events of active users, each with its `event_number` out of `user_events`.
+    """The events of active users, with `event_number`, `user_number` and a `horizon` after the last.
 
-    A user's total sorts before their events, so it reaches them in the shuffle that numbers them.
+    A user's own row sorts before their events, so it reaches them in the shuffle that numbers them.
     """
-    totals = active_users(activity, min_events).selectExpr(*USER, "user_events AS total")
+    users = active_users(activity, min_events).select(
+        *USER,
+        F.monotonically_increasing_id().alias("serial"),
+        open_stop(F.col("user_events")).alias("stop"),
+    )
     numbered = with_running(
-        activity.unionByName(materialize(totals), allowMissingColumns=True),
+        activity.unionByName(materialize(users), allowMissingColumns=True),
         USER,
-        [F.isnull("total"), "position"],
+        [F.isnull("serial"), "position"],
         place=running_count(),
-        user_events=running_max("total"),
-    )
-    return numbered.where("total IS NULL AND user_events IS NOT NULL").selectExpr(
-        *USER_ARTIST, "track_id", "score", "position", "place - 1 AS event_number", "user_events"
+        user_number=running_max("serial"),
+        horizon=running_max("stop"),
     )
+    kept = [*USER, *_OWNER_ARTIST, "horizon", "track_id", "score", "position"]
+    events = numbered.where("serial IS NULL AND user_number IS NOT NULL")
+    return events.selectExpr(*kept, "place - 1 AS event_number")
 
 
 def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
     """Each artist's `offer` from event number `start` until `stop`; the lowest offer is best."""
-    pair = [*USER_ARTIST, "user_events"]
+    pair = ["horizon", *_OWNER_ARTIST]
     ratings = events.where("artist_name IS NOT NULL").selectExpr(
         *pair, "event_number AS start", "score", "event_number AS met", "1L AS next_rank"
     )
@@ -72,7 +81,7 @@ def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
     changes, change_count = materialize_counting(ratings.unionByName(advances))
     states = with_running(
         changes,
-        USER_ARTIST,
+        _OWNER_ARTIST,
         ["start", "next_rank"],
         change_count,
         artist_score=running_sum("score"),
@@ -81,22 +90,24 @@ def _offers(events: DataFrame, shelves: Shelves) -> DataFrame:
         next_change=next_value("start"),
     )
     return shelves.fetch(states.where("artist_score > 0")).select(
-        *USER,
+        *_OWNER,
         "start",
-        F.coalesce("next_change", open_stop(F.col("user_events"))).alias("stop"),
+        F.coalesce("next_change", "horizon").alias("stop"),
         F.expr("struct(-artist_score AS negated_score, first_met, track_id)").alias("offer"),
     )
 
 
 def _shelf_advances(events: DataFrame, shelves: Shelves) -> DataFrame:
     """The event number, `reached`, by which a user had seen a shelf's tracks up to `shelf_rank`."""
-    first_seen = events.groupBy(*USER, "user_events", "track_id").agg(
+    first_seen = events.groupBy("horizon", *_OWNER, "track_id").agg(
         F.min("event_number").alias("seen_at")
     )
-    located, located_count = materialize_counting(shelves.locate(first_seen))
+    # Nobody gets further down a shelf than they have events.
+    reachable = shelves.locate(first_seen).where("shelf_rank < horizon").drop("track_id")
+    located, located_count = materialize_counting(reachable)
     prefixes = with_running(
         located,
-        USER_ARTIST,
+        _OWNER_ARTIST,
         ["shelf_rank"],
         located_count,
         seen_tracks=running_count(),

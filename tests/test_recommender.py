@@ -95,6 +95,26 @@ def test_history_shuffles_whole_events_once(spark, scored, shelves):
     assert sum("position" in columns and "artist_name" in columns for columns, _ in shuffles) == 1
 
 
+def test_history_works_out_offers_without_moving_user_names(spark, scored, shelves):
+    shuffles = shuffles_of(spark, lambda: pick_history(picks.as_activity(scored), shelves))
+    steps = [columns for columns, _ in shuffles if "seen_at" in columns or "_rank" in columns]
+    assert steps and not any("user_id" in columns for columns in steps)
+
+
+def test_history_of_users_who_follow_every_pick(spark):
+    tracks = spark.range(1, 71).selectExpr(
+        "id AS track_id", "'A' AS artist_name", "'Song' AS track_name", "'Album' AS album_title"
+    )
+    shelves = picks.artist_shelves(tracks.selectExpr("*", "1 AS unit_price"))
+    lengths = {None: 63, "": 64, "ann": 65, "bob": 70}
+    steps = [(user, n) for user, length in lengths.items() for n in range(1, length + 1)]
+    columns = "user_id string, seq long, artist_name string, track_id long, action_score int"
+    scored = frame(spark, [(user, n, "A", n, 1) for user, n in steps], columns)
+    found = pick_history(picks.as_activity(scored), shelves)
+    expected = [(user, n, n + 1) for user, n in steps if 10 <= n < 70]
+    assert bag(found, "user_id", "event_number", "track_id") == bag(expected)
+
+
 def test_history_with_null_keys_and_repeated_events(spark, shelves):
     history = [(None, "B", 4, 1), (1, None, 2, 3), (2, "A", None, 1), (2, "A", None, 1)]
     history += [(3, "Unlisted", 404, 3), (4, "", 3, 0), (5, "B", 1, 0), (6, None, 5, 0)]
