dedupe_retried_records: don't shuffle lone payloads

Symptom: The retry filter wrote and read 78 MB of shuffle for 17 MB of records.
Evidence: Grouping whole records took 54 MB for 296,110 rows, although the state store had found only 3,738 repeated slots.
Fix: Mark the hash buckets of repeated slots and append records of other buckets without a shuffle. The broadcast holds at most 2^20 bucket numbers at any size. Stored state and the memory_seconds path are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 391 -> 316 s, shuffle 2.35 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 104 MB; at 6 GB of input CPU 1144 -> 828 s, shuffle 14.18 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 372 -> 311 s, shuffle 2.35 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 159 -> 104 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from needledrop import schemas
 from needledrop.functions.times import MICROS_PER_SECOND, arrival_order, floor_to
 from needledrop.operators.joins import join_by
+from needledrop.plans.workspace import materialize
 from needledrop.sinks.tables import AppendTable
 from needledrop.streaming.jobs import JobSettings, StreamJob
 from needledrop.streaming.keyed_state import each_batch_with_totals
@@ -13,6 +14,8 @@ from needledrop.streaming.keyed_state import each_batch_with_totals
 _SLOT = ["fingerprint", "slot"]
 # Records without a time share this slot; all others begin on a whole second.
 _TIMELESS_SLOT = -1
+# Slots are hashed into this many buckets, which bounds a broadcast of them for any batch.
+_BUCKETS = 2**20
 _FINGERPRINT = """unhex(sha2(concat(
     coalesce(sha2(record_key, 256), '-'), coalesce(sha2(record_value, 256), '-')), 256))"""
 
@@ -42,9 +45,14 @@ def start_retry_filter(
     def filter_batch(batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         # A lone copy after an empty slot always stays, so its totals needn't be moved.
         repeats = seen.where("all_copies > 1 OR (all_copies = 1 AND last_before IS NOT NULL)")
-        if memory_seconds is not None:
-            repeats = _with_forgotten_slots(repeats, batch, limit)
-        kept.append(_chain_starts(batch, repeats, limit), batch_id)
+        if memory_seconds is None:
+            repeats = materialize(repeats)
+            lone, suspects = _split_off_suspects(batch, repeats)
+            staying = lone.unionByName(_chain_starts(suspects, repeats, limit))
+        else:
+            # Forgotten slots have no totals, so any record may be a copy.
+            staying = _chain_starts(batch, _with_forgotten_slots(repeats, batch, limit), limit)
+        kept.append(staying, batch_id)
 
     sightings = _sightings(copies, within_seconds, memory_seconds)
     return each_batch_with_totals(job, copies, sightings, filter_batch)
@@ -67,6 +75,18 @@ def _sightings(copies: DataFrame, within_seconds: int, memory_seconds: int | Non
     return totals.select("fingerprint", slot, "all_copies", "last_before")
 
 
+def _split_off_suspects(batch: DataFrame, repeats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that surely stay, and the rows that share a bucket with a repeated slot.
+
+    Nothing is shuffled to tell them apart. A lone copy among the suspects is only more work.
+    """
+    bucket = F.pmod(F.xxhash64(*_SLOT), F.lit(_BUCKETS))
+    marked = F.broadcast(repeats.select(bucket.alias("bucket")).distinct())
+    batch = batch.withColumn("bucket", bucket)
+    lone = batch.join(marked, "bucket", "left_anti").select(*schemas.RECORD.names)
+    return lone, batch.join(marked, "bucket", "left_semi")
+
+
 def _with_forgotten_slots(repeats: DataFrame, batch: DataFrame, limit: int) -> DataFrame:
     """Let slots that are too old to be remembered still meet the others of their batch."""
     ahead = batch.selectExpr("fingerprint", f"slot + {limit}L AS slot", "micros AS last_before")

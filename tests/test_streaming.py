@@ -275,7 +275,8 @@ def test_the_retry_filter_shuffles_payloads_once(spark, feed, settings, memory_s
     with patch.object(tables.AppendTable, "append") as append:
         start_retry_filter(feed.stream, settings, memory_seconds=memory_seconds).wait()
     shuffles = shuffles_of(spark, lambda: append.call_args_list[0].args[0])
-    assert [rows for columns, rows in shuffles if "record_value" in columns] == [21]
+    moved = 1 if memory_seconds is None else 21
+    assert [rows for columns, rows in shuffles if "record_value" in columns] == [moved]
     if memory_seconds is None:
         assert [rows for columns, rows in shuffles if "all_copies" in columns] == [1]
 
@@ -295,6 +296,16 @@ def test_retries_among_odd_records_across_a_restart(feed, settings, memory_secon
     assert bag(job.result()) == bag(frame(job.spark, first + later, schemas.RECORD))
 
 
+@pytest.mark.parametrize("buckets", [1, 8, 2**20])
+def test_lone_records_stay_once_whichever_bucket_they_share(feed, settings, monkeypatch, buckets):
+    monkeypatch.setattr("needledrop.streaming.retries._BUCKETS", buckets)
+    lone = [*records(range(20)), record(b"", 20), record("a", 21) | {"broker_time": None}]
+    first = [record(None, 22), record("b", 23, at=599), record("c", 24) | {"broker_time": None}]
+    add_file(feed.folder, [*lone, *first, *first, record("b", 25, at=601)])
+    job = start_retry_filter(feed.stream, settings)
+    assert bag(job.result()) == bag(frame(job.spark, lone + first, schemas.RECORD))
+
+
 def test_another_session_reads_a_finished_view_by_folder_and_name(spark, feed, settings):
     like = {"artist_name": "A", "action_type": "like", "unit_price": 0.99}
     feed.send(like, like | {"unit_price": 1.0}, {"artist_name": "B", "action_type": "skip"})
