recommend_blended: search only shelves that can win

Symptom: Blended picks wrote and read 122 MB of shuffle for 21 MB of input.
Evidence: To return 9,411 picks, 411,008 shelves of albums and artists were searched for their first unseen track. The searches and the genre join of what they found moved 67 MB.
Fix: One pass per user and artist gives the sums and the span of seen ids. A top track outside that span sets a bar, and only shelves whose top price can reach it, ties included, are searched: 24,772.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 559 -> 333 s, shuffle 2.21 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 285 -> 84 MB; at 6 GB of input CPU 1756 -> 800 s, shuffle 13.80 -> 4.57 GB, spill 0.28 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 1174 -> 236 MB; with hot keys, at 1 GB of input CPU 695 -> 426 s, shuffle 2.90 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 29 -> 3 s, peak JVM execution memory of a task 888 -> 84 MB.

@@ -1,6 +1,12 @@
-"""The track with the best product of price and a user's artist, album and genre scores."""
+"""The track with the best product of price and a user's artist, album and genre scores.
 
-from pyspark.sql import DataFrame
+Among tracks of equal affinity the priciest wins. Affinity is equal within a genre of an album that
+the user has touched, and within a genre across all of an artist's untouched albums. Each such group
+is a shelf, and nothing on it can score more than its priciest track, the *lead*. So a lead that the
+user surely hasn't seen sets a bar, and only shelves whose lead reaches that bar are searched.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needledrop.functions.prices import exact_revenue
@@ -10,6 +16,8 @@ from needledrop.operators.ranking import Shelves, top_per_group
 from needledrop.plans.workspace import materialize
 from needledrop.recommend.picks import USER, active_users
 
+_OFFER = [*USER, "track_id", "affinity", "unit_price"]
+
 
 def blended_picks(
     activity: DataFrame, playable: DataFrame, min_events: int = MIN_INTERACTIONS
@@ -23,47 +31,102 @@ def blended_picks(
     tracks = materialize(tracks)
     per_track = activity.groupBy(*USER, "track_id").agg(F.sum("score").alias("score"))
     active = active_users(activity, min_events).select(*USER)
-    rated = materialize(join_by(per_track, active, USER, "left_semi").join(tracks, "track_id"))
+    rated = join_by(per_track, active, USER, "left_semi").join(tracks, "track_id")
+    rated = materialize(rated.drop("unit_price"))
+    by_genre = rated.where("genre IS NOT NULL").groupBy(*USER, "genre")
+    genres = materialize(by_genre.agg(F.sum("score").alias("genre_score")))
+    liked = materialize(_liked_tracks(rated))
+    return _best(_contenders(tracks, liked, genres))
 
-    def score_sums(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return rows.groupBy(*USER, *keys).agg(F.sum("score").alias(name))
 
-    artists = materialize(score_sums(rated, "artist_score", "artist_id").where("artist_score > 0"))
-    # Tracks of other artists count for their genre only: they can neither win nor hide a winner.
-    liked = materialize(join_by(rated.drop("genre", "unit_price"), artists, [*USER, "artist_id"]))
-    albums = score_sums(liked, "album_score", "artist_id", "artist_score", "album_id")
-    genres = score_sums(rated.where("genre IS NOT NULL"), "genre_score", "genre")
+def _liked_tracks(rated: DataFrame) -> DataFrame:
+    """Seen tracks of liked artists, with the sums and outermost seen ids of their artist and album.
 
-    offers = (
-        join_by(_contenders(tracks, liked, artists, albums), genres, [*USER, "genre"], "left")
-        .withColumn("affinity", F.expr("artist_score + album_score + nvl(genre_score, 0)"))
-        .where("affinity > 0")
-        .withColumn("revenue_score", exact_revenue(F.col("affinity"), F.col("unit_price")))
+    Tracks of other artists count for their genre only: they can neither win nor hide a winner.
+    Events are already summed per track, so a window holds at most one artist's tracks.
+    """
+    artist = Window.partitionBy(*USER, "artist_id")
+    album = Window.partitionBy(*USER, "artist_id", "album_id")
+    of_artist = {"artist_score": F.sum("score"), "artist_low": F.min("track_id")}
+    of_album = {
+        "album_score": F.sum("score"),
+        "album_low": F.min("track_id"),
+        "album_high": F.max("track_id"),
+    }
+    return (
+        rated.withColumns({name: value.over(artist) for name, value in of_artist.items()})
+        .where("artist_score > 0")
+        .withColumns({name: value.over(album) for name, value in of_album.items()})
+        .drop("genre", "score")
     )
-    best = top_per_group(offers, USER, [F.desc("revenue_score"), "track_id"], 1)
-    return best.select(*USER, "track_id", "affinity", "unit_price", "revenue_score")
-
 
-def _contenders(
-    tracks: DataFrame, seen: DataFrame, artists: DataFrame, albums: DataFrame
-) -> DataFrame:
-    """The few tracks per user and liked artist that can win, instead of all of the artist's.
 
-    Among tracks of equal affinity the priciest wins. Affinity is equal within a genre of an album
-    that the user has touched, and within a genre across all of an artist's untouched albums.
-    """
+def _contenders(tracks: DataFrame, liked: DataFrame, genres: DataFrame) -> DataFrame:
+    """The few tracks per user that can win, instead of all those of their liked artists."""
     by_price = [-F.col("unit_price"), "track_id"]
     priced = tracks.where("unit_price > 0")
     album_tracks = Shelves.arrange(priced, ["album_id", "genre"], "track_id", by_price)
-    album_leads = album_tracks.items.where("shelf_rank = 1").drop("shelf_rank")
+    album_leads = _leads(album_tracks)
     artist_albums = Shelves.arrange(album_leads, ["artist_id", "genre"], "album_id", by_price)
-    artist_genres = artist_albums.items.where("shelf_rank = 1").select("artist_id", "genre")
 
-    touched = albums.drop("artist_id").join(album_leads.select("album_id", "genre"), "album_id")
-    untouched = artists.join(artist_genres, "artist_id").withColumn("album_score", F.lit(0))
-    columns = [*USER, "track_id", "genre", "unit_price", "artist_score", "album_score"]
+    albums, artists = liked.where("track_id = album_low"), liked.where("track_id = artist_low")
+    touched = albums.drop("track_id").join(album_leads, "album_id")
+    touched = touched.withColumn("unseen", F.expr("track_id NOT BETWEEN album_low AND album_high"))
+    touched = _with_affinity(touched, genres).select(*_OFFER, "album_id", "genre", "unseen")
+    touched = materialize(touched)
+    sure = materialize(_best(touched.where("unseen")))
+    bars = materialize(_bars(sure, genres))
+
+    in_doubt = join_by(touched.where("NOT unseen"), bars, USER, "left")
+    untouched = (
+        join_by(artists.select(*USER, "artist_id", "artist_score"), bars, USER, "left")
+        .join(_leads(artist_albums), "artist_id")
+        .where(_reaches_bar("artist_score + greatest(top_genre_score, 0)"))
+        .withColumn("album_score", F.lit(0))
+    )
+    return (
+        sure.select(*_OFFER)
+        .unionByName(_search(album_tracks, in_doubt, liked, "album_id"))
+        .unionByName(_search(artist_albums, _with_affinity(untouched, genres), albums, "artist_id"))
+    )
+
+
+def _bars(sure: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per user, the `bar` that their sure offer sets and their `top_genre_score`, if any."""
     return (
-        album_tracks.first_unseen(touched, seen)
-        .select(*columns)
-        .unionByName(artist_albums.first_unseen(untouched, seen).select(*columns))
+        sure.unionByName(genres, allowMissingColumns=True)
+        .groupBy(*USER)
+        .agg(F.max("revenue_score").alias("bar"), F.max("genre_score").alias("top_genre_score"))
     )
+
+
+def _search(shelves: Shelves, leads: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The first unseen item of each shelf whose lead reaches the bar. `key` ties `seen` to it."""
+    wanted = leads.where(_reaches_bar("affinity")).select(*USER, *shelves.keys, "affinity")
+    wanted = materialize(wanted)
+    nearby = join_by(seen, wanted.select(*USER, key), [*USER, key], "left_semi")
+    return shelves.first_unseen(wanted, nearby).select(*_OFFER)
+
+
+def _reaches_bar(affinity: str) -> Column:
+    """Equal scores count, since the lower track id decides between them."""
+    return exact_revenue(F.expr(affinity), F.col("unit_price")) >= F.zeroifnull("bar")
+
+
+def _with_affinity(leads: DataFrame, genres: DataFrame) -> DataFrame:
+    leads = leads.withColumn("affinity", F.expr("artist_score + album_score"))
+    return (
+        join_by(leads, genres, [*USER, "genre"], "left")
+        .withColumn("affinity", F.expr("affinity + nvl(genre_score, 0)"))
+        .where("affinity > 0")
+    )
+
+
+def _leads(shelves: Shelves) -> DataFrame:
+    return shelves.items.where("shelf_rank = 1").drop("shelf_rank")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    revenue = exact_revenue(F.col("affinity"), F.col("unit_price"))
+    offers = offers.select(*_OFFER, revenue.alias("revenue_score"))
+    return top_per_group(offers, USER, [F.desc("revenue_score"), "track_id"], 1).drop("place")

@@ -141,6 +141,46 @@ def test_blending_searches_only_the_shelves_of_liked_artists(spark):
     assert bag(blend(spark, ratings, tracks), "track_id", "affinity") == bag([(1, 3 * 99 - 58)])
 
 
+def test_blending_leaves_out_shelves_that_cannot_beat_an_unseen_track(spark):
+    tracks = [(track, track // 2, track // 2, None, 1) for track in range(60)]
+    ratings = [("ann", 1, 99)] + [("ann", track, 1) for track in range(2, 60, 2)]
+    shuffles = shuffles_of(spark, lambda: blend(spark, ratings, tracks))
+    assert sum(rows for columns, rows in shuffles if "word" in columns) == 0
+    assert bag(blend(spark, ratings, tracks), "track_id", "affinity") == bag([(0, 2 * 99)])
+
+
+def best_blend(ratings: list[tuple], tracks: list[tuple], user: str | None) -> list[tuple]:
+    """The user's pick, if any, from scoring every track."""
+    own = [(track, score) for rater, track, score in ratings if rater == user]
+    rated = [(row, score) for track, score in own for row in tracks if row[0] == track]
+    offers = []
+    for row in tracks:
+        sums = [
+            sum(score for other, score in rated if row[at] is not None and other[at] == row[at])
+            for at in (1, 2, 3)
+        ]
+        if row[0] not in dict(own) and min(sums[0], sum(sums), row[4] or 0) > 0:
+            offers.append((-sum(sums) * row[4], row[0], sum(sums)))
+    return [(user, *min(offers)[1:])] if offers and len(own) >= 2 else []
+
+
+def test_blending_equals_scoring_every_track(spark):
+    dice = random.Random(3)
+    genres, prices = [None, "", "dub", "rock"], [None, -1, 0, 1, 1, 1, 2, 2, 4]
+    albums = enumerate(dice.choices(range(18), k=60))
+    tracks = [(n, at // 3, at, dice.choice(genres), dice.choice(prices)) for n, at in albums]
+    tracks += dice.sample(tracks, 6)
+    users = [None, "", *map(str, range(400))]
+    ratings = [
+        (user, dice.choice([None, *range(62)]), dice.choice([-3, -1, 0, 1, 1, 3]))
+        for user in users
+        for _ in range(dice.choice([1, 2, 5, 20, 150]))
+    ]
+    expected = [pick for user in users for pick in best_blend(ratings, tracks, user)]
+    assert bag(blend(spark, ratings, tracks), "user_id", "track_id", "affinity") == bag(expected)
+    assert blend(spark, [], tracks).isEmpty() and blend(spark, ratings, []).isEmpty()
+
+
 def test_blending_with_null_keys_and_repeated_ids(spark):
     tracks = [(1, 1, 10, None, 3), (2, 1, 10, None, 2), (3, 1, 11, "dub", None)]
     tracks += [(4, 1, 11, "dub", 1)] * 2
