recommend_blended: move user numbers, not names

Symptom: Blended picks still wrote and read 81 MB of shuffle for 21 MB of input.
Evidence: Every shuffle of ratings or shelves carried the user's name beside a few numbers; the largest moved 7.9 MB for 271,000 rows.
Fix: Number active users in the join that already selects them, and put the name back on the one pick per user.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 559 -> 333 s, shuffle 2.21 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 285 -> 84 MB; at 6 GB of input CPU 1756 -> 800 s, shuffle 13.80 -> 4.57 GB, spill 0.28 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 1174 -> 236 MB; with hot keys, at 1 GB of input CPU 695 -> 426 s, shuffle 2.90 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 29 -> 3 s, peak JVM execution memory of a task 888 -> 84 MB.

@@ -30,13 +30,16 @@ def blended_picks(
     tracks = playable.select("track_id", "artist_id", "album_id", "genre", "unit_price")
     tracks = materialize(tracks)
     per_track = activity.groupBy(*USER, "track_id").agg(F.sum("score").alias("score"))
-    active = active_users(activity, min_events).select(*USER)
-    rated = join_by(per_track, active, USER, "left_semi").join(tracks, "track_id")
-    rated = materialize(rated.drop("unit_price"))
+    # Until the result, `user_id` is a number, which is cheaper to move than a name.
+    number = F.monotonically_increasing_id().alias("number")
+    active = materialize(active_users(activity, min_events).select(*USER, number))
+    rated = join_by(per_track, active, USER).selectExpr("number AS user_id", "track_id", "score")
+    rated = materialize(rated.join(tracks.drop("unit_price"), "track_id"))
     by_genre = rated.where("genre IS NOT NULL").groupBy(*USER, "genre")
     genres = materialize(by_genre.agg(F.sum("score").alias("genre_score")))
     liked = materialize(_liked_tracks(rated))
-    return _best(_contenders(tracks, liked, genres))
+    best = _best(_contenders(tracks, liked, genres)).withColumnRenamed("user_id", "number")
+    return best.join(active, "number").select(*_OFFER, "revenue_score")
 
 
 def _liked_tracks(rated: DataFrame) -> DataFrame:

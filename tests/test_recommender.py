@@ -149,6 +149,13 @@ def test_blending_leaves_out_shelves_that_cannot_beat_an_unseen_track(spark):
     assert bag(blend(spark, ratings, tracks), "track_id", "affinity") == bag([(0, 2 * 99)])
 
 
+def test_blending_meets_the_catalog_without_moving_user_names(spark):
+    tracks = [(track, 1, track // 2, "rock", 1) for track in range(4)]
+    shuffles = shuffles_of(spark, lambda: blend(spark, [("ann", 0, 1)] * 2, tracks))
+    steps = [columns for columns, _ in shuffles if "album_id" in columns or "genre" in columns]
+    assert steps and not any("user_id:string" in columns for columns in steps)
+
+
 def best_blend(ratings: list[tuple], tracks: list[tuple], user: str | None) -> list[tuple]:
     """The user's pick, if any, from scoring every track."""
     own = [(track, score) for rater, track, score in ratings if rater == user]
