recommend_blended: rank apart from the shelf joins

Symptom: With a busy user and a large artist, the last stage needed more task memory once its rows were narrower.
Evidence: That stage held both sorts of a shelf join and the sort that ranks a user's contenders.
Fix: Store the few contenders before ranking them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 559 -> 333 s, shuffle 2.21 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 285 -> 84 MB; at 6 GB of input CPU 1756 -> 800 s, shuffle 13.80 -> 4.57 GB, spill 0.28 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 1174 -> 236 MB; with hot keys, at 1 GB of input CPU 695 -> 426 s, shuffle 2.90 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 29 -> 3 s, peak JVM execution memory of a task 888 -> 84 MB.

@@ -38,7 +38,9 @@ def blended_picks(
     by_genre = rated.where("genre IS NOT NULL").groupBy(*USER, "genre")
     genres = materialize(by_genre.agg(F.sum("score").alias("genre_score")))
     liked = materialize(_liked_tracks(rated))
-    best = _best(_contenders(tracks, liked, genres)).withColumnRenamed("user_id", "number")
+    # Stored first, so that no task holds the sorts of a join and of the ranking at once.
+    contenders = materialize(_contenders(tracks, liked, genres))
+    best = _best(contenders).withColumnRenamed("user_id", "number")
     return best.join(active, "number").select(*_OFFER, "revenue_score")
 
 

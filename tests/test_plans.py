@@ -45,6 +45,10 @@ def test_a_running_value_over_all_rows_is_not_computed_in_one_task(plan_of):
     }
 
 
+def test_blended_picks_are_ranked_apart_from_the_shelf_joins(plan_of):
+    assert "shelf_rank" not in plan_of("recommend_blended")
+
+
 def test_seeking_reaches_the_scan(plan_of):
     [pushed] = re.findall("PushedFilters: (.*)", plan_of("topic_seek_partition"))
     assert "EqualTo(partition_id,0)" in pushed and "GreaterThanOrEqual(record_offset,0)" in pushed
